@@ -1,0 +1,17 @@
+"""Quoting for expressions that are built as Spark SQL text.
+
+Wide, generated projections are written as text because every ``Column`` operation is a call into
+the JVM, and hundreds of those take longer than a small job does to run.
+"""
+
+
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | bool | None) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"double('{value}')" if isinstance(value, float) else str(value)
