@@ -1,0 +1,170 @@
+"""The command line: ``python -m tallyshelf <command> ...``."""
+
+import argparse
+import json
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyshelf.operators.change_rules import Rule, Rules
+from tallyshelf.plans import books, feeds, jobs, loads, products, sales, songs, source_audit
+from tallyshelf.session import build_session
+from tallyshelf.sources.feed import Delivery
+from tallyshelf.sources.files import list_folder
+from tallyshelf.storage.store import Store
+
+FEEDS = {feed.name: feed for feed in feeds.ALL_FEEDS}
+FILES_HELP = "a file, a folder of files, or a table of files whose path ends in .parquet"
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    try:
+        store = args.run(build_session(args.master), args)
+    except loads.BadDeliveryError as error:
+        raise SystemExit(str(error)) from None
+    for name in store.outputs:
+        print(name, *store.folders(name), sep="\t")
+
+
+def _books(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Load pickled book files and report on them."""
+    return jobs.run_books_job(
+        _files(spark, args.books),
+        args.output,
+        top=args.top,
+        pages_over=args.pages_over,
+        strict=args.strict,
+    )
+
+
+def _sales(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Load pickled book files and JSON sales files, and report on their join."""
+    files = _files(spark, args.books), _files(spark, args.sales)
+    return jobs.run_sales_job(*files, args.output, top=args.top, strict=args.strict)
+
+
+def _songs(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Load text and MessagePack song files into one table and report on it."""
+    files = _files(spark, args.text_songs), _files(spark, args.packed_songs)
+    return jobs.run_songs_job(
+        *files, args.output, top=args.top, tempo_over=args.tempo_over, strict=args.strict
+    )
+
+
+def _products(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Load text product files, replay MessagePack change log files and report on the result."""
+    return jobs.run_products_job(
+        _files(spark, args.products),
+        _files(spark, args.updates),
+        args.output,
+        top=args.top,
+        price_under=args.price_under,
+        rules=args.rules,
+        strict=args.strict,
+    )
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Append the files of one feed that were not loaded before to a stored table."""
+    store = Store(spark, args.output)
+    loads.append_delivery(
+        store,
+        args.table,
+        Delivery(FEEDS[args.feed], _files(spark, args.files)),
+        identity="file_id" if _is_table(args.files) else "file_name",
+        id_column=args.id_column,
+        strict=args.strict,
+    )
+    return store
+
+
+def _merge_log(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Bring stored products up to the end of a change log, resuming from the last commit."""
+    store = Store(spark, args.output)
+    opening, log = spark.read.parquet(*args.products), spark.read.parquet(*args.updates)
+    products.merge_change_log(store, opening, log, args.batches, args.rules)
+    return store
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Check the files of one feed without loading them."""
+    store = Store(spark, args.output)
+    deliveries = [Delivery(FEEDS[args.feed], _files(spark, args.files))]
+    with store.transaction() as writes:
+        writes.export("files", source_audit.file_audit(deliveries))
+        writes.export("fields", source_audit.field_census(deliveries))
+        writes.export("bad_values", source_audit.bad_values(deliveries))
+    return store
+
+
+def _outputs(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """List the folders that hold the current outputs."""
+    return Store(spark, args.output)
+
+
+def _files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(location) if _is_table(location) else list_folder(spark, location)
+
+
+def _is_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
+def _rules_file(path: str) -> Rules:
+    declared = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {method: Rule(**rule) for method, rule in declared.items()}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tallyshelf", description="Load and report on shop records.")
+    parser.add_argument("--master", help="the Spark master, if it is not configured elsewhere")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *file_inputs: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for file_input in file_inputs:
+            options.add_argument(file_input, required=True, help=FILES_HELP)
+        options.add_argument("--output", required=True, help="the folder to publish in")
+        return options
+
+    books_job = command("books", _books, "--books")
+    books_job.add_argument("--top", type=int, default=books.TOP_BOOKS)
+    books_job.add_argument("--pages-over", type=int, default=books.LONG_BOOK_PAGES)
+
+    sales_job = command("sales", _sales, "--books", "--sales")
+    sales_job.add_argument("--top", type=int, default=sales.TOP_TITLES)
+
+    songs_job = command("songs", _songs, "--text-songs", "--packed-songs")
+    songs_job.add_argument("--top", type=int, default=songs.TOP_SONGS)
+    songs_job.add_argument("--tempo-over", type=float, default=songs.FAST_TEMPO)
+
+    products_job = command("products", _products, "--products", "--updates")
+    products_job.add_argument("--top", type=int, default=products.TOP_PRODUCTS)
+    products_job.add_argument("--price-under", type=float, default=products.LOW_PRICE)
+
+    append = command("append", _append, "--files")
+    append.add_argument("--table", required=True, help="the name of the stored table")
+    append.add_argument("--id-column", default="id", help="use seq for a change log")
+
+    merge_log = command("merge-log", _merge_log)
+    merge_log.add_argument("--products", required=True, nargs="+", help="Parquet opening stock")
+    merge_log.add_argument("--updates", required=True, nargs="+", help="Parquet change log")
+    merge_log.add_argument("--batches", type=int, default=products.MERGE_BATCHES)
+
+    audit = command("audit", _audit, "--files")
+    command("outputs", _outputs)
+
+    for options in (append, audit):
+        options.add_argument("--feed", required=True, choices=FEEDS)
+    for options in (products_job, merge_log):
+        options.add_argument(
+            "--rules", type=_rules_file, default=products.STOCK_RULES, help="a JSON file of rules"
+        )
+    for options in (books_job, sales_job, songs_job, products_job, append):
+        options.add_argument(
+            "--strict", action="store_true", help="fail on bad input instead of quarantining it"
+        )
+    return parser

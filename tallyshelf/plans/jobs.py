@@ -7,6 +7,7 @@ them all. With ``strict``, any unreadable file or bad record stops the job befor
 
 from pyspark.sql import DataFrame
 
+from tallyshelf.operators.change_rules import Rules
 from tallyshelf.plans import books, feeds, products, sales, songs
 from tallyshelf.plans.loads import (
     QUARANTINE,
@@ -97,6 +98,7 @@ def run_products_job(
     *,
     top: int = products.TOP_PRODUCTS,
     price_under: float = products.LOW_PRICE,
+    rules: Rules = products.STOCK_RULES,
     strict: bool = False,
 ) -> Store:
     """Replay a MessagePack change log on products from text files, and report on what is left.
@@ -112,7 +114,7 @@ def run_products_job(
     updates, bad_updates = load_updates(update_files)
     store = Store(product_files.sparkSession, output)
     with store.transaction() as writes:
-        writes.replace(products.PRODUCTS, products.replay(opening, updates))
+        writes.replace(products.PRODUCTS, products.replay(opening, updates, rules))
         writes.replace(QUARANTINE, bad_products.unionByName(bad_updates))
         stock = writes.written(products.PRODUCTS)
         cheap = products.below_price(stock.orderBy("id"), price_under)

@@ -62,6 +62,7 @@ def file_audit(deliveries: Sequence[Delivery]) -> DataFrame:
     return lookup_join(described, originals, ["source", "digest"], ["file_id"], "left").select(
         "source",
         "file_id",
+        "file_name",
         "byte_count",
         F.when(count > 0, "ok").when(count == 0, "empty").otherwise(UNREADABLE).alias("status"),
         "record_count",
@@ -92,6 +93,7 @@ def _describe_files(delivery: Delivery) -> DataFrame:
     return split.select(
         F.lit(delivery.feed.name).alias("source"),
         "file_id",
+        "file_name",
         F.octet_length(CONTENT).cast("long").alias("byte_count"),
         F.unhex(F.sha2(CONTENT, 256)).alias("digest"),
         F.array_size(RECORDS).cast("long").alias("record_count"),

@@ -121,7 +121,9 @@ LOADED_PRODUCTS_SQL = rf"""
     FROM (SELECT file_id, record_no, map_from_entries(list((field, value))) AS r
           FROM ({TEXT_FIELDS_SQL}) WHERE source = 'product_files' GROUP BY ALL)
     WHERE regexp_full_match(r['quantity'], '[+-]?\d+') AND regexp_full_match(r['views'], '[+-]?\d+')
-      AND regexp_full_match(coalesce(r['price'], 'nan'), '(?i)[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan')
+      AND try_cast(r['quantity'] AS BIGINT) IS NOT NULL
+      AND try_cast(r['views'] AS BIGINT) IS NOT NULL
+      AND regexp_full_match(r['price'], '(?i)[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan') IS NOT FALSE
 """
 
 
@@ -145,7 +147,7 @@ def source_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file is readable, empty or a second copy."""
-    return source_audit.file_audit(_deliveries(spark, data_dir, *feeds.ALL_FEEDS))
+    return source_audit.file_audit(_deliveries(spark, data_dir, *feeds.ALL_FEEDS)).drop("file_name")
 
 
 def source_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
