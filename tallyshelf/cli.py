@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshelf.operators.change_rules import Rule, Rules
 from tallyshelf.plans import books, feeds, jobs, loads, products, sales, songs, source_audit
 from tallyshelf.session import build_session
-from tallyshelf.sources.feed import Delivery
+from tallyshelf.sources.feed import Delivery, Feed
 from tallyshelf.sources.files import list_folder
+from tallyshelf.sources.formats import KeyValueText
 from tallyshelf.storage.store import Store
 
 FEEDS = {feed.name: feed for feed in feeds.ALL_FEEDS}
@@ -47,7 +48,7 @@ def _sales(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 def _songs(spark: SparkSession, args: argparse.Namespace) -> Store:
     """Load text and MessagePack song files into one table and report on it."""
-    files = _files(spark, args.text_songs), _files(spark, args.packed_songs)
+    files = _files(spark, args.text_songs, feeds.TEXT_SONGS), _files(spark, args.packed_songs)
     return jobs.run_songs_job(
         *files, args.output, top=args.top, tempo_over=args.tempo_over, strict=args.strict
     )
@@ -56,7 +57,7 @@ def _songs(spark: SparkSession, args: argparse.Namespace) -> Store:
 def _products(spark: SparkSession, args: argparse.Namespace) -> Store:
     """Load text product files, replay MessagePack change log files and report on the result."""
     return jobs.run_products_job(
-        _files(spark, args.products),
+        _files(spark, args.products, feeds.PRODUCTS),
         _files(spark, args.updates),
         args.output,
         top=args.top,
@@ -72,7 +73,7 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> Store:
     loads.append_delivery(
         store,
         args.table,
-        Delivery(FEEDS[args.feed], _files(spark, args.files)),
+        Delivery(FEEDS[args.feed], _files(spark, args.files, FEEDS[args.feed])),
         identity="file_id" if _is_table(args.files) else "file_name",
         id_column=args.id_column,
         strict=args.strict,
@@ -104,8 +105,13 @@ def _outputs(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.output)
 
 
-def _files(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location) if _is_table(location) else list_folder(spark, location)
+def _files(spark: SparkSession, location: str, feed: Feed | None = None) -> DataFrame:
+    """The files at ``location``. Large ones are cut up if the format of ``feed`` allows it."""
+    if _is_table(location):
+        return spark.read.parquet(location)
+    is_text = feed is not None and isinstance(feed.file_format, KeyValueText)
+    split_at = feed.file_format.record_separator if is_text else None
+    return list_folder(spark, location, split_at=split_at)
 
 
 def _is_table(location: str) -> bool:

@@ -25,3 +25,9 @@ def list_items(text: Column) -> Column:
 
 def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
+
+
+def loose_spelling(text: Column) -> Column:
+    """``text`` as a key that ignores case, outer white space and Unicode form, but not accents."""
+    stripped = F.regexp_replace(text, rf"\A{WHITE_SPACE}++|{WHITE_SPACE}++\z", "")
+    return F.collate(stripped, "UNICODE_CI")

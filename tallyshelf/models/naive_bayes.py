@@ -10,52 +10,53 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.text import words
 from tallyshelf.operators.relational import count_by, top_k
 from tallyshelf.operators.skew import lookup_join
+from tallyshelf.storage.scratch import materialize
 
 
 def predict_label(rows: DataFrame, text: str, label: Column, row_id: str = "id") -> DataFrame:
     """Add a ``prediction`` to every row, learnt from the rows whose ``label`` is not null.
 
     A text gets the likeliest of the labels that share a word with it, or the most common label
-    if there are none. Each distinct text is scored once.
+    if there are none. Unseen words are ignored, and each distinct text is scored once.
     """
     train = rows.select(label.alias("label"), words(F.col(text)).alias("words"))
-    train = train.where(F.col("label").isNotNull())
-    labels = train.groupBy("label").agg(
-        F.count("*").alias("label_rows"), F.sum(F.array_size("words")).alias("label_words")
-    )
-    most_common = top_k(labels, "label_rows", 1, tie_break="label").first()
-    fallback = F.lit(most_common and most_common.label)
-
-    tokens = rows.select(text).distinct().withColumn("word", F.explode(words(F.col(text))))
-    candidates = (
-        lookup_join(tokens, _fit(train, labels), ["word"], [text])
-        .groupBy(text, "label", "log_prior", "word_penalty")
-        .agg(F.sum("evidence").alias("evidence"), F.sum("word_share").alias("word_share"))
-    )
-    # A word's shares add up to 1 over its labels, so this counts the text's known words.
-    known_words = F.round(F.sum("word_share").over(Window.partitionBy(text)))
-    score = F.col("log_prior") + F.col("evidence") - known_words * F.col("word_penalty")
-    best = (
-        candidates.withColumn("score", score)
-        .groupBy(text)
-        .agg(F.max(F.struct("score", "label"))["label"].alias("prediction"))
-    )
+    # Every row also gets a null word, whose count is the label's number of rows.
+    with_null_word = F.concat(F.coalesce("words", F.array()), F.array(F.lit(None)))
+    occurrences = train.dropna(subset="label").withColumn("word", F.explode(with_null_word))
+    counts = materialize(count_by(occurrences, ["word", "label"], "uses"), "word-counts")
+    priors = counts.where(F.col("word").isNull())
+    most_common = top_k(priors, "uses", 1, tie_break="label").first()
+
+    best = _best_labels(rows.select(text).distinct(), text, counts)
+    prediction = F.coalesce("prediction", F.lit(most_common.label if most_common else None))
     predicted = lookup_join(rows, best, [text], [row_id], "left")
-    return predicted.select(*rows.columns, F.coalesce("prediction", fallback).alias("prediction"))
+    return predicted.select(*rows.columns, prediction.alias("prediction"))
+
 
+def _best_labels(texts: DataFrame, text: str, counts: DataFrame) -> DataFrame:
+    """With add-one smoothing, P(word | label) = (uses + 1) / (label's words + vocabulary size).
 
-def _fit(train: DataFrame, labels: DataFrame) -> DataFrame:
-    """With add-one smoothing, log P(word | label) is ``evidence - word_penalty``."""
-    occurrences = train.select("label", F.explode("words").alias("word"))
-    vocabulary_size = occurrences.select("word").distinct().count()
-    counts = count_by(occurrences, ["word", "label"], "uses").withColumn(
-        "word_share", F.col("uses") / F.sum("uses").over(Window.partitionBy("word"))
+    A word that a label lacks adds nothing to the logarithm of the numerators, so those pairs are
+    never built.
+    """
+    word_counts = counts.dropna(subset="word")
+    vocabulary = word_counts.select("word").distinct()
+    is_word = F.col("word").isNotNull()
+    labels = counts.groupBy("label").agg(
+        F.log(F.sum(F.when(~is_word, F.col("uses")))).alias("log_prior"),
+        F.log(F.sum(F.when(is_word, F.col("uses"))) + vocabulary.count()).alias("log_denominator"),
+    )
+
+    tokens = texts.withColumn("word", F.explode(words(F.col(text))))
+    known = lookup_join(tokens, vocabulary, ["word"], [text], "left_semi").withColumn(
+        "known_words", F.count("*").over(Window.partitionBy(text))
+    )
+    candidates = (
+        lookup_join(known, word_counts, ["word"], [text])
+        .groupBy(text, "known_words", "label")
+        .agg(F.sum(F.log1p("uses")).alias("log_numerator"))
     )
-    return lookup_join(counts, labels, ["label"], ["word"]).select(
-        "word",
-        "label",
-        "word_share",
-        F.log1p("uses").alias("evidence"),
-        F.log("label_rows").alias("log_prior"),
-        F.log(F.col("label_words") + vocabulary_size).alias("word_penalty"),
+    scored = lookup_join(candidates, labels, ["label"], [text]).selectExpr(
+        "*", "log_prior + log_numerator - known_words * log_denominator AS score"
     )
+    return scored.groupBy(text).agg(F.max(F.struct("score", "label"))["label"].alias("prediction"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import finite_or_null
 from tallyshelf.operators.skew import lookup_join
+from tallyshelf.storage.scratch import materialize
 
 # A group's own evidence outweighs its parent's offset once it has this many rows.
 PRIOR_ROWS = 20
@@ -54,17 +55,25 @@ def predict_number(
     ]
     trend = mean + _fit_slopes(train, F.col("_label") - mean, scaled)
 
-    offset = F.lit(0.0)
+    residuals = keyed.groupBy(*keys).agg(
+        F.sum(F.col("_label") - trend).alias("residual"), F.count("_label").alias("labelled")
+    )
+    offsets = _group_offsets(materialize(residuals, "group-residuals"), keys)
+    prediction = F.least(F.greatest(trend + F.col("_offset"), F.lit(lowest)), F.lit(highest))
+    joined = lookup_join(keyed, materialize(offsets, "group-offsets"), keys, [row_id])
+    return joined.select(*rows.columns, prediction.alias("prediction"))
+
+
+def _group_offsets(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_offset`` of each finest group, worked out from the coarsest level down."""
+    offsets = residuals.select(*keys, F.lit(0.0).alias("_offset"))
+    blended = f"(coalesce(total, 0) + {PRIOR_ROWS} * _offset) / (size + {PRIOR_ROWS}) AS _offset"
     for key in keys:
-        total, count = f"{key}_residual", f"{key}_rows"
-        evidence = train.groupBy(key).agg(
-            F.sum(F.col("_label") - trend).alias(total), F.count("*").alias(count)
+        evidence = residuals.groupBy(key).agg(
+            F.sum("residual").alias("total"), F.sum("labelled").alias("size")
         )
-        keyed = lookup_join(keyed, evidence, [key], [row_id], "left")
-        blended = (F.col(total) + PRIOR_ROWS * offset) / (F.col(count) + PRIOR_ROWS)
-        offset = F.coalesce(blended, offset)
-    prediction = F.least(F.greatest(trend + offset, F.lit(lowest)), F.lit(highest))
-    return keyed.select(*rows.columns, prediction.alias("prediction"))
+        offsets = lookup_join(offsets, evidence, [key], keys).selectExpr(*keys, blended)
+    return offsets
 
 
 def _fit_slopes(train: DataFrame, target: Column, features: Sequence[Column]) -> Column:

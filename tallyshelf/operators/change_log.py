@@ -23,6 +23,7 @@ long runs are combined instead, which bounds the memory per key and the work per
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -108,10 +109,14 @@ class Replay:
 
     def net(self, effects: DataFrame) -> DataFrame:
         """Merge effects into one per key."""
+        totals = self._totals(effects)
         if not self._ordered:
-            return self._merge(effects.groupBy(self.key))
-        steps = effects.dropna(how="all", subset=[target.steps for target in self._ordered])
-        return fold(effects, plan_blocks(steps, self.key, self.seq), self._merge, self._shrink)
+            return totals
+        steps = [target.steps for target in self._ordered]
+        columns = steps + [target.set_at for target in self._ordered if target.assignments]
+        ordered = effects.select(self.key, self.seq, *columns).dropna(how="all", subset=columns)
+        runs = fold(ordered, plan_blocks(ordered, self.key, self.seq), self._gather, self._shrink)
+        return totals.join(runs.select(self.key, *steps), self.key, "left")
 
     def apply(self, table: DataFrame, net: DataFrame) -> DataFrame:
         """Every row of ``table`` after the net effects. Deleted rows have a ``DELETED_AT``."""
@@ -129,7 +134,7 @@ class Replay:
         A key keeps one row of totals. Its steps since the last assignment stay apart, because a
         late assignment may still land between them.
         """
-        totals = effects.groupBy(self.key).agg(*_named(self._totals()))
+        totals = self._totals(effects)
         kept = [totals]
         for target in self._ordered:
             steps = effects.select(self.key, self.seq, target.steps).dropna()
@@ -140,7 +145,7 @@ class Replay:
             kept.append(steps)
         return union_all(kept).select(effects.columns)
 
-    def _totals(self) -> dict[str, str]:
+    def _totals(self, effects: DataFrame) -> DataFrame:
         totals = {
             self.seq: f"max({identifier(self.seq)})",
             UPDATES: f"sum({UPDATES})",
@@ -148,13 +153,17 @@ class Replay:
         }
         for target in self._targets:
             totals |= target.totals()
-        return totals
+        return effects.groupBy(self.key).agg(*_named(totals))
 
-    def _merge(self, effects: GroupedData) -> DataFrame:
-        # The block plan bounds the number of steps that any one group can gather here.
-        gathered = {target.steps: target.gathered_steps() for target in self._ordered}
-        merged = effects.agg(*_named(self._totals() | gathered))
-        return _with_sql(merged, {target.steps: target.live_steps() for target in self._ordered})
+    def _gather(self, effects: GroupedData) -> DataFrame:
+        gathered = {self.seq: f"max({identifier(self.seq)})"}
+        for target in self._ordered:
+            # The block plan bounds the number of steps that any one group can collect here.
+            gathered[target.steps] = f"flatten(collect_list({target.steps}))"
+            if target.assignments:
+                gathered[target.set_at] = f"max({target.set_at})"
+        live = {target.steps: target.live_steps() for target in self._ordered}
+        return _with_sql(effects.agg(*_named(gathered)), live)
 
     def _shrink(self, effects: DataFrame) -> DataFrame:
         return _with_sql(
@@ -191,7 +200,7 @@ class _Target:
         if self.is_summed:
             columns[self.shift] = _by_method(self.arithmetic, self._increment)
         if self.is_ordered:
-            columns[self.steps] = _by_method(self.arithmetic, lambda rule: self._one_step(rule, seq))
+            columns[self.steps] = _by_method(self.arithmetic, partial(self._as_steps, seq=seq))
         return columns
 
     def totals(self) -> dict[str, str]:
@@ -206,9 +215,6 @@ class _Target:
         """Whether a step at ``seq`` comes after the last assignment, and so still counts."""
         return f"coalesce({seq} > {self.set_at}, true)" if self.assignments else "true"
 
-    def gathered_steps(self) -> str:
-        return f"flatten(collect_list({self.steps}))"
-
     def live_steps(self) -> str:
         return f"sort_array(filter({self.steps}, s -> {self.is_live('s.seq')}))"
 
@@ -244,7 +250,7 @@ class _Target:
     def _increment(self, rule: Rule) -> str:
         return self._typed("-param_num" if rule.action == Action.SUBTRACT else "param_num")
 
-    def _one_step(self, rule: Rule, seq: str) -> str:
+    def _as_steps(self, rule: Rule, seq: str) -> str:
         scales = rule.action == Action.SCALE
         factor, shift = ("1 + param_num / 100", "0") if scales else ("1", self._increment(rule))
         parts = map(self._typed, (factor, shift, literal(rule.floor), "NULL"))

@@ -4,19 +4,31 @@ In each pass every node merges into the member of its neighbourhood with the lea
 removes a constant share of the nodes on average, so even a long chain takes a logarithmic number
 of ever smaller passes. See Boegeholz, Brand and Todor, "In-database connected component analysis",
 ICDE 2020.
+
+A node's neighbourhood is widened to whatever the edges in the same Arrow batch connect it to.
+That costs no shuffle, and it saves the tail of passes over the last few edges.
 """
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.skew import lookup_join
 from tallyshelf.storage.scratch import materialize
 
+# Tasks carry this module's code with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge (``a``, ``b``) links to another.
 
-    A component is named after one of its nodes.
+    Nodes are 64-bit integers, and a component is named after one of its nodes.
     """
     edges = _simplified(edges)
     passes = []
@@ -44,12 +56,34 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node):
+    """For each node, the node of least hash that it is seen to be connected to."""
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, a_hash, b_hash = (column.to_numpy() for column in batch.columns)
+            ends = np.column_stack([np.concatenate([a_hash, b_hash]), np.concatenate([a, b])])
+            by_hash, numbers = np.unique(ends, axis=0, return_inverse=True)
+            nodes = by_hash[:, 1]
+            least = _least_connected(*numbers.reshape(2, -1), len(nodes))
+            yield pa.record_batch({"node": nodes, "offer": nodes[least]})
+
+    def hashed(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+    offers = edges.select("a", "b", hashed("a"), hashed("b")).mapInArrow(
+        offer_leaders, "node long, offer long"
+    )
+    return offers.groupBy("node").agg(F.min_by("offer", hashed("offer")).alias("leader"))
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes numbered from 0, the least one that the edges connect it to."""
+    least = np.arange(count)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
 def _rename_end(edges: DataFrame, leaders: DataFrame, end: str, other_end: str) -> DataFrame:

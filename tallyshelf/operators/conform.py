@@ -47,8 +47,9 @@ def conform(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (
         value = f"nanvl({slot}, NULL)" if types[slot] == "double" else slot
         columns.append(f"{value} AS {identifier(field.name)}")
         if field.reading.checked:
-            reason = f"if({field.checked_when}, {field.reading.problem(raw[field.key], slot)}, NULL)"
-            found = problem_list(reason, field.key, raw[field.key].text)
+            sent = raw[field.key]
+            reason = f"if({field.checked_when}, {field.reading.problem(sent, slot)}, NULL)"
+            found = problem_list(reason, field.key, sent.text)
             reasons.append(reason)
             problems.append(f"if({reason} IS NULL, array(), {found})")
     listed = f"if(coalesce({', '.join(reasons)}) IS NULL, NULL, concat({', '.join(problems)}))"

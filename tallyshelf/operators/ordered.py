@@ -24,7 +24,8 @@ HEAVY = "_heavy"
 _BLOCK = "_block"
 _IS_SEED = "_is_seed"
 
-Accumulate = Callable[[DataFrame, Callable[..., WindowSpec]], DataFrame]
+Over = Callable[..., WindowSpec]
+Accumulate = Callable[[DataFrame, Over], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -101,16 +102,19 @@ def running(
     accumulate: Accumulate,
     within: Sequence[str] = (),
     opening: DataFrame | None = None,
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """Replace the ``state`` columns by their running values along each key.
 
     ``accumulate(rows, over)`` does this for rows that fit in ordinary windows: ``over()`` is the
     window to use, and ``over(column)`` the same window split further by ``column``. It must be
     associative, so that a row of its result can stand in for all the rows up to it. Every block
-    of a heavy key is then started from one such row, which sums up the blocks before it.
+    of a heavy key is then started from one such row, a *seed*, which sums up the blocks before it.
+    The seeds are found by the same procedure one level up, on one row of totals per block.
 
     ``within`` splits each key into independent sequences. ``opening`` has at most one row per
-    sequence, with the state that precedes its first row.
+    sequence, with the state that precedes its first row. ``totals`` are aggregates that give a
+    block's final state, if it does not depend on order; they save sorting heavy keys twice.
     """
     sequence = [blocks.key, *within]
     summary = [*sequence, HEAVY, blocks.position]
@@ -122,24 +126,42 @@ def running(
     def in_blocks(level: int, body: DataFrame, seeds: Sequence[DataFrame] = ()) -> DataFrame:
         parts = [body.withColumn(_IS_SEED, F.lit(False))]
         parts += [seed.withColumn(_IS_SEED, F.lit(True)) for seed in seeds]
-        return accumulate(union_all(parts).withColumn(_BLOCK, blocks.number(level)), over)
+        return union_all(parts).withColumn(_BLOCK, blocks.number(level))
+
+    def block_totals(heavy: DataFrame) -> DataFrame:
+        if totals:
+            last = F.max(blocks.position).alias(blocks.position)
+            return heavy.groupBy(*sequence, HEAVY, _BLOCK).agg(last, *totals)
+        ahead = accumulate(heavy, over).withColumn("_next", F.lead(blocks.position).over(over()))
+        return ahead.where("_next IS NULL").select(*summary, *state)
 
     def scan(level: int, body: DataFrame, seeds: Sequence[DataFrame]) -> DataFrame:
-        if level > blocks.levels:
-            return in_blocks(level, body, seeds)
-        block_totals = (
-            in_blocks(level, body.where(HEAVY))
-            .withColumn("_next", F.lead(blocks.position).over(over()))
-            .where(F.col("_next").isNull())
-            .select(*summary, *state)
-        )
-        before_block = (
-            scan(level + 1, block_totals, [seed.where(HEAVY) for seed in seeds])
-            .select(*summary, _IS_SEED, *(F.lag(name).over(over()).alias(name) for name in state))
-            .where(~F.col(_IS_SEED))
-        )
-        light_seeds = [seed.where(~F.col(HEAVY)) for seed in seeds]
-        return in_blocks(level, body, [before_block, *light_seeds])
+        if level <= blocks.levels:
+            per_block = block_totals(in_blocks(level, body.where(HEAVY)))
+            through_block = scan(level + 1, per_block, [seed.where(HEAVY) for seed in seeds])
+            earlier = (F.lag(name).over(over()).alias(name) for name in state)
+            before_block = through_block.select(*summary, _IS_SEED, *earlier)
+            seeds = [seed.where(~F.col(HEAVY)) for seed in seeds]
+            seeds.append(before_block.where(~F.col(_IS_SEED)))
+        return accumulate(in_blocks(level, body, seeds), over)
 
     scanned = scan(1, blocks.mark(rows), [] if opening is None else [blocks.mark(opening)])
     return scanned.where(~F.col(_IS_SEED)).drop(HEAVY, _BLOCK, _IS_SEED)
+
+
+def running_totals(
+    rows: DataFrame, key: str, position: str, /, **aggregates: Callable[[str], Column]
+) -> DataFrame:
+    """``running`` for columns that each take a plain ``sum``, ``min`` or ``max``."""
+
+    def accumulate(part: DataFrame, over: Over) -> DataFrame:
+        window = so_far(over())
+        return part.withColumns({name: of(name).over(window) for name, of in aggregates.items()})
+
+    blocks = plan_blocks(rows, key, position)
+    totals = [of(name).alias(name) for name, of in aggregates.items()]
+    return running(rows, blocks, list(aggregates), accumulate, totals=totals)
+
+
+def so_far(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, end)

@@ -7,7 +7,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import nan_to_null
@@ -81,7 +81,8 @@ def top_k_per_group(
 ) -> DataFrame:
     """``top_k`` within each group, with a ``position`` from 1.
 
-    Spark cuts every group down to ``k`` rows before the shuffle, so group sizes do not matter.
+    For ``k`` up to 1000, Spark cuts every group down to ``k`` rows before the shuffle, so group
+    sizes do not matter.
     """
     ranking = Window.partitionBy(*keys).orderBy(F.desc(by), tie_break)
     ranked = without_nan(rows).withColumn("position", F.row_number().over(ranking))

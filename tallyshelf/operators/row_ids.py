@@ -26,8 +26,8 @@ def assign_row_ids(
 
 def pin_places(rows: DataFrame) -> DataFrame:
     """Store the rows with the ``TASK`` that holds each and its ``PLACE`` in that task."""
-    placed = rows.withColumns({TASK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
-    return materialize(placed, "places")
+    places = {TASK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(places), "places")
 
 
 def number_places(pinned: DataFrame, id_column: str, first_id: int = 1) -> DataFrame:

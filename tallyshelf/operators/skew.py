@@ -79,8 +79,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], more_than: int, *extra: Col
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates ``rows`` to be within its own threshold for broadcasting."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, as ``explain("cost")`` shows it. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -47,7 +47,9 @@ def linked_editions(books: DataFrame) -> DataFrame:
     grouped = materialize(
         grouped.select("id", F.coalesce("component", "node").alias("work")), "works"
     )
-    works = grouped.groupBy("work").agg(F.min("id").alias("work_id"), F.count("*").alias("work_size"))
+    works = grouped.groupBy("work").agg(
+        F.min("id").alias("work_id"), F.count("*").alias("work_size")
+    )
     return lookup_join(grouped, works, ["work"], ["id"]).drop("work")
 
 

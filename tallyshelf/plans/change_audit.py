@@ -27,7 +27,7 @@ def net_changes(updates: DataFrame) -> DataFrame:
     removed = F.col(DELETED_AT).isNotNull()
     changes = {
         "set_price": F.col("price_set"),
-        "price_factor": F.expr(apply_steps("1D", "price_steps")),
+        "price_factor": F.coalesce(F.expr(apply_steps("1D", "price_steps")), F.lit(1.0)),
         "quantity_delta": F.coalesce("quantity_shift", F.lit(0)),
         "is_available": F.col("is_available_set"),
         "update_count": F.col(UPDATES),
@@ -51,8 +51,8 @@ def command_outcomes(
              WHEN removed_seq < seq THEN 'already_removed'
              ELSE 'applied' END
     """
-    judged = lookup_join(updates, names, ["name"], ["seq"], "left")
-    return judged.withColumn("outcome", F.expr(outcome)).selectExpr(
+    joined = lookup_join(updates, names, ["name"], ["seq"], "left")
+    return joined.withColumn("outcome", F.expr(outcome)).selectExpr(
         "seq", "outcome", "if(outcome = 'applied', lots, 0) AS rows_hit"
     )
 
@@ -68,7 +68,9 @@ def archive_removed(
         writes.replace(PRODUCTS, marked.where(~is_removed).select(*products.columns))
 
 
-def replay_balance(products: DataFrame, updates: DataFrame, rules: Rules = STOCK_RULES) -> DataFrame:
+def replay_balance(
+    products: DataFrame, updates: DataFrame, rules: Rules = STOCK_RULES
+) -> DataFrame:
     """Rows and units per category before and after the log: after = before - removed + moved."""
     table = opening_stock(products).withColumn("opening", F.col("quantity"))
     replay = Replay(rules, table.schema, columns=["quantity"])
@@ -93,7 +95,8 @@ def replay_balance(products: DataFrame, updates: DataFrame, rules: Rules = STOCK
 
 def busiest_names(updates: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """The names that at least ``share`` of all commands address, with estimated counts."""
-    return frequent_values(updates, "name", share).toDF("name", "command_estimate", "total_commands")
+    busiest = frequent_values(updates, "name", share)
+    return busiest.toDF("name", "command_estimate", "total_commands")
 
 
 def _removals(updates: DataFrame, rules: Rules) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyshelf.plans.loads import (
     load_updates,
     require_clean,
 )
+from tallyshelf.session import side_by_side
 from tallyshelf.sinks.json_lines import JsonLayout
 from tallyshelf.sources.feed import Delivery
 from tallyshelf.storage.store import Store
@@ -55,8 +56,9 @@ def run_sales_job(
     """Report on JSON sales by the genre, author and views of the books sold."""
     if strict:
         require_clean([Delivery(feeds.BOOKS, book_files), Delivery(feeds.SALES, sale_files)])
-    catalogue, bad_books = load_books(book_files)
-    sold, bad_sales = load_sales(sale_files)
+    (catalogue, bad_books), (sold, bad_sales) = side_by_side(
+        book_files.sparkSession, lambda: load_books(book_files), lambda: load_sales(sale_files)
+    )
     store = Store(book_files.sparkSession, output)
     with store.transaction() as writes:
         writes.replace("books", catalogue)
@@ -110,8 +112,11 @@ def run_products_job(
         require_clean(
             [Delivery(feeds.PRODUCTS, product_files), Delivery(feeds.UPDATES, update_files)]
         )
-    opening, bad_products = load_products(product_files)
-    updates, bad_updates = load_updates(update_files)
+    (opening, bad_products), (updates, bad_updates) = side_by_side(
+        product_files.sparkSession,
+        lambda: load_products(product_files),
+        lambda: load_updates(update_files),
+    )
     store = Store(product_files.sparkSession, output)
     with store.transaction() as writes:
         writes.replace(products.PRODUCTS, products.replay(opening, updates, rules))

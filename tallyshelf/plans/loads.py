@@ -58,7 +58,7 @@ def load(
 
 def require_clean(deliveries: Sequence[Delivery]) -> None:
     """Raise ``BadDeliveryError`` if anything would be quarantined."""
-    problems = union_all(problem_rows(feed.parse(files)) for feed, files in deliveries)
+    problems = union_all(problem_rows(delivery.parse()) for delivery in deliveries)
     if examples := problems.take(PROBLEMS_SHOWN):
         lines = [
             f"{row.file_name}, record {row.record_no}: {row.field} is {row.reason}"

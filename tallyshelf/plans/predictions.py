@@ -59,5 +59,5 @@ def _with_roles(rows: DataFrame, value: Column) -> tuple[DataFrame, Column]:
 
 
 def _genre_levels() -> list[Column]:
-    """A genre string that is rare on its own is judged by the genre it names first."""
+    """A genre string that is rare on its own borrows from the genre that it names first."""
     return [F.lower(F.trim(F.substring_index("genre", ",", 1))), F.col("genre")]

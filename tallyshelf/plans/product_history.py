@@ -4,39 +4,35 @@ These need a running state along the commands of a name, and one name may have a
 the log. They therefore use ``ordered.running``, which splits such a name between tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.change_log import DELETED_AT, UPDATES, Replay
-from tallyshelf.operators.ordered import plan_blocks, running
+from tallyshelf.operators.ordered import Over, plan_blocks, running, running_totals, so_far
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.skew import join_inner, lookup_join
 from tallyshelf.plans.products import STOCK_RULES, opening_stock
 from tallyshelf.storage.scratch import materialize
 
-Over = Callable[..., WindowSpec]
+_PERIOD = "struct<period_no: long, is_available: boolean, from_seq: long, to_seq: long>"
 
 
 def change_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     """Each row's values just after every command that hit it, up to its first remove."""
     lots = opening_stock(products)
-    # ``amount`` is a price once ``priced`` is true, and until then a factor awaiting one.
-    commands = _effects(products, updates, ["price", "quantity", "is_available"]).select(
+    # ``amount`` is a price once ``priced`` is true, and until then a factor awaiting one. Prices
+    # are never negative, so stopping each factor at zero stops the price there too.
+    factor = "if(price_steps IS NULL, NULL, greatest(price_steps[0].factor, 0))"
+    commands = _effects(products, updates, ["price", "quantity", "is_available"]).selectExpr(
         "name",
         "seq",
         "method",
-        F.col("price_set").isNotNull().alias("priced"),
-        F.coalesce(
-            "price_set",
-            F.when(
-                F.col("price_steps").isNotNull(),
-                F.greatest(F.col("price_steps")[0]["factor"], F.lit(0.0)),
-            ),
-        ).alias("amount"),
-        F.col("quantity_shift").alias("moved"),
-        F.col("is_available_set").alias("flag"),
+        "price_set IS NOT NULL AS priced",
+        f"coalesce(price_set, {factor}) AS amount",
+        "quantity_shift AS moved",
+        "is_available_set AS flag",
         UPDATES,
         DELETED_AT,
     )
@@ -91,12 +87,13 @@ def availability_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
     lots = products.select("name", "id", "is_available")
     events = join_inner(scanned.where(is_turn | is_removal), lots, ["name"], "seq", "id")
 
+    # An event ends the period that has its number and, unless it is a removal, begins the next.
     own = F.col("is_available")
     first_differs = ~F.coalesce("first_flag", own).eqNullSafe(own)
     ended = F.col("flips") + first_differs.cast("long") + is_removal.cast("long")
     nothing = F.lit(None)
     bounds = F.array(
-        F.struct(ended, nothing, nothing, F.col("seq")).cast(_PERIOD),
+        F.struct(ended, nothing, nothing, "seq").cast(_PERIOD),
         F.when(~is_removal, F.struct(ended + 1, "last_flag", "seq", nothing).cast(_PERIOD)),
     )
     later = events.where(ended > 0).select("id", F.inline(bounds)).dropna(subset="period_no")
@@ -108,9 +105,6 @@ def availability_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-_PERIOD = "struct<period_no: long, is_available: boolean, from_seq: long, to_seq: long>"
-
-
 def stock_shortfalls(products: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows whose stock is below zero after some stock command, before any remove.
 
@@ -121,13 +115,9 @@ def stock_shortfalls(products: DataFrame, updates: DataFrame) -> DataFrame:
     commands = _effects(products, updates, ["quantity"]).select(
         "name", "seq", DELETED_AT, F.col("quantity_shift").alias("level")
     )
-    moves = running(
-        commands,
-        plan_blocks(commands, "name", "seq"),
-        ["level", DELETED_AT],
-        _accumulate_with(level=F.sum, deleted_at=F.min),
-    ).where(F.col(DELETED_AT).isNull())
-    lots = products.select("id", "name", "quantity", (-1 - F.col("quantity")).alias("level")).dropna()
+    moves = running_totals(commands, "name", "seq", level=F.sum, **{DELETED_AT: F.min})
+    moves = moves.where(F.col(DELETED_AT).isNull())
+    lots = products.selectExpr("id", "name", "quantity", "-1 - quantity AS level").dropna()
 
     marks = union_all([moves.select("name", "level", "seq"), lots.select("name", "level")])
     levels = materialize(
@@ -139,19 +129,15 @@ def stock_shortfalls(products: DataFrame, updates: DataFrame) -> DataFrame:
         ),
         "stock-levels",
     )
-    short = running(
-        levels,
-        plan_blocks(levels, "name", "level"),
-        ["short_count", "first_seq"],
-        _accumulate_with(short_count=F.sum, first_seq=F.min),
-    ).where(F.col("has_lots") & (F.col("short_count") > 0))
+    short = running_totals(levels, "name", "level", short_count=F.sum, first_seq=F.min)
+    short = short.where("has_lots AND short_count > 0")
     extremes = (
         levels.dropna(subset="last_seq")
         .groupBy("name")
         .agg(F.min("level").alias("lowest"), F.max_by("level", "last_seq").alias("latest"))
     )
-    short_lots = lookup_join(lots, short, ["name", "level"], ["id"])
-    return lookup_join(short_lots, extremes, ["name"], ["id"]).select(
+    short_lots = lookup_join(lots, extremes, ["name"], ["id"]).where("lowest <= level")
+    return lookup_join(short_lots, short, ["name", "level"], ["id"]).select(
         "id",
         "name",
         "first_seq",
@@ -163,47 +149,36 @@ def stock_shortfalls(products: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _effects(products: DataFrame, updates: DataFrame, targets: Sequence[str]) -> DataFrame:
     """The effects of the removes and of the valid commands on ``targets``."""
-    rules = {method: rule for method, rule in STOCK_RULES.items() if rule.target in (*targets, None)}
+    wanted = (*targets, None)
+    rules = {method: rule for method, rule in STOCK_RULES.items() if rule.target in wanted}
     return Replay(rules, products.schema).effects(updates, keep=["method"])
 
 
-def _so_far(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, end)
-
-
-def _accumulate_with(**aggregates):
-    def accumulate(rows: DataFrame, over: Over) -> DataFrame:
-        so_far = _so_far(over())
-        return rows.withColumns({name: of(name).over(so_far) for name, of in aggregates.items()})
-
-    return accumulate
-
-
 def _accumulate_states(rows: DataFrame, over: Over) -> DataFrame:
-    so_far = _so_far(over())
+    window = so_far(over())
     totals = rows.withColumns(
         {
-            "prices_set": F.count_if("priced").over(so_far),
-            "moved": F.sum("moved").over(so_far),
-            "flag": F.last("flag", ignorenulls=True).over(so_far),
-            UPDATES: F.sum(UPDATES).over(so_far),
-            DELETED_AT: F.min(DELETED_AT).over(so_far),
+            "prices_set": F.count_if("priced").over(window),
+            "moved": F.sum("moved").over(window),
+            "flag": F.last("flag", ignorenulls=True).over(window),
+            UPDATES: F.sum(UPDATES).over(window),
+            DELETED_AT: F.min(DELETED_AT).over(window),
         }
     )
     # Each set price starts a new product. NaN can only come from zero times an overflow.
-    amount = F.nanvl(F.product("amount").over(_so_far(over("prices_set"))), F.lit(0.0))
+    amount = F.nanvl(F.product("amount").over(so_far(over("prices_set"))), F.lit(0.0))
     return totals.withColumns({"amount": amount, "priced": F.col("prices_set") > 0})
 
 
 def _accumulate_flips(rows: DataFrame, over: Over) -> DataFrame:
-    so_far = _so_far(over())
-    previous = F.last("last_flag", ignorenulls=True).over(_so_far(over(), end=-1))
+    window = so_far(over())
+    previous = F.last("last_flag", ignorenulls=True).over(so_far(over(), end=-1))
     flipped = F.when(F.col("previous_flag") != F.col("first_flag"), 1).otherwise(0)
     return rows.withColumn("previous_flag", previous).withColumns(
         {
-            "flips": F.sum(F.col("flips") + flipped).over(so_far),
-            "first_flag": F.first("first_flag", ignorenulls=True).over(so_far),
+            "flips": F.sum(F.col("flips") + flipped).over(window),
+            "first_flag": F.first("first_flag", ignorenulls=True).over(window),
             "last_flag": F.coalesce("last_flag", "previous_flag"),
-            DELETED_AT: F.min(DELETED_AT).over(so_far),
+            DELETED_AT: F.min(DELETED_AT).over(window),
         }
     )

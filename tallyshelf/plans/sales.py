@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.dates import calendar_day, calendar_month
 from tallyshelf.functions.numbers import nan_to_null
+from tallyshelf.functions.text import loose_spelling
+from tallyshelf.operators.ordered import running_totals
 from tallyshelf.operators.relational import count_by, sort_by, top_k, top_k_per_group, without_nan
 from tallyshelf.operators.sketches import distinct_estimate, weighted_quantiles
 from tallyshelf.operators.skew import join_inner, lookup_join
@@ -65,11 +67,11 @@ def total_by_author(books: DataFrame, sales: DataFrame) -> DataFrame:
 def of_top_viewed(books: DataFrame, sales: DataFrame, k: int = TOP_TITLES) -> DataFrame:
     """Sale counts of the most viewed books, 0 if unsold.
 
-    Books equal in title and views merge, and their counts add up. The books are chosen first, so
-    only the sales of ``k`` titles are counted.
+    Books equal in title and views merge, and their counts add up. The books are chosen first, which
+    lets Spark discard the sales of all other titles before it counts.
     """
     top = top_k(count_by(books, ["title", "views"], "editions"), "views", k, tie_break="title")
-    sold = count_by(sales.join(top, "title", "left_semi"), ["title"], "sold")
+    sold = count_by(sales, ["title"], "sold").join(top, "title", "left_semi")
     sales_count = F.col("editions") * F.coalesce("sold", F.lit(0))
     counted = top.join(sold, "title", "left").select(
         "title", "views", sales_count.alias("sales_count")
@@ -85,7 +87,7 @@ def monthly_by_genre(books: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def daily_by_place(sales: DataFrame) -> DataFrame:
-    """Sales and revenue per day and channel, leaving out invalid dates. Works on a stream too."""
+    """Sales and revenue per day and channel, leaving out invalid dates."""
     dated = sales.withColumn("sale_day", calendar_day(F.col("date"))).dropna(subset="sale_day")
     return dated.groupBy("sale_day", "place").agg(*_count_and_total())
 
@@ -119,9 +121,32 @@ def per_book(books: DataFrame, sales: DataFrame) -> DataFrame:
 def unknown_titles(books: DataFrame, sales: DataFrame) -> DataFrame:
     """The sold titles that no book has, which the joined reports drop without a word."""
     sold = sales.groupBy("title").agg(*_count_and_total(), F.min("id").alias("first_sale_id"))
-    # An anti join would be pushed below the aggregation, where a hot title is not yet one row.
-    joined = sold.join(count_by(books, ["title"], "editions"), "title", "left")
-    return joined.where(F.col("editions").isNull()).drop("editions")
+    return sold.join(books.select("title").distinct(), "title", "left_anti")
+
+
+def title_repairs(books: DataFrame, sales: DataFrame) -> DataFrame:
+    """The unknown titles that a book has but for case, outer white space or Unicode form.
+
+    Each comes with its sales and the ``catalogue_title`` it most likely means: of the spellings
+    that match, the one that entered the catalogue first.
+    """
+    loosely = loose_spelling(F.col("title")).alias("loosely")
+    spellings = books.groupBy(loosely).agg(F.min_by("title", "id").alias("catalogue_title"))
+    unknown = unknown_titles(books, sales).select("*", loosely)
+    repaired = lookup_join(unknown, spellings, ["loosely"], ["title"])
+    return repaired.select("title", "catalogue_title", "sales_count", "total_sales")
+
+
+def arrival_delays(sales: DataFrame) -> DataFrame:
+    """How many dated sales arrive how many days late, to tell when a day's figures are final.
+
+    A sale is late by the days from its date to the latest date that its channel had sent by then.
+    """
+    dated = sales.select("id", "place", "price", calendar_day(F.col("date")).alias("day"))
+    dated = dated.dropna(subset="day").withColumn("latest", F.col("day"))
+    seen = running_totals(dated, "place", "id", latest=F.max)
+    days_late = F.datediff("latest", "day").cast("long").alias("days_late")
+    return seen.groupBy("place", days_late).agg(*_count_and_total())
 
 
 def fanout_audit(books: DataFrame, sales: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from tallyshelf.operators.relational import (
     sort_descending,
     summarise,
     top_k,
-    union_all,
     without_nan,
 )
 
@@ -65,16 +64,15 @@ def repeated_records(songs: DataFrame) -> DataFrame:
     copies = groups.agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("copies")
     )
-    return copies.where(F.col("copies") > 1).select("first_id", "last_id", "copies", "artist", "song")
+    return copies.where("copies > 1").select("first_id", "last_id", "copies", "artist", "song")
 
 
 def source_overlap(text_songs: DataFrame, packed_songs: DataFrame) -> DataFrame:
     """How often each named song comes from either feed, and whether their durations agree."""
-    both = union_all(
-        [text_songs.withColumn("is_text", F.lit(True)), packed_songs.withColumn("is_text", F.lit(False))]
-    )
     return (
-        both.dropna(subset=["artist", "song"])
+        text_songs.withColumn("is_text", F.lit(True))
+        .unionByName(packed_songs.withColumn("is_text", F.lit(False)))
+        .dropna(subset=["artist", "song"])
         .groupBy("artist", "song")
         .agg(
             F.count_if("is_text").alias("text_count"),

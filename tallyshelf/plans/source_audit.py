@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyshelf.functions.numbers import nan_to_null
+from tallyshelf.operators.conform import PROBLEMS
 from tallyshelf.operators.relational import STATISTICS, union_all
 from tallyshelf.operators.skew import lookup_join
 from tallyshelf.sources.feed import UNREADABLE, Delivery, problem_rows
-from tallyshelf.sources.files import CONTENT, with_content
+from tallyshelf.sources.files import CONTENT, spread, with_content
 from tallyshelf.sources.formats import NO_KEYS, RECORDS, scan_fields
 from tallyshelf.storage.scratch import materialize
 
@@ -72,10 +73,22 @@ def file_audit(deliveries: Sequence[Delivery]) -> DataFrame:
 
 def bad_values(deliveries: Sequence[Delivery]) -> DataFrame:
     """Every value in a readable file that would stop a strict load, with its place and reason."""
-    problems = union_all(problem_rows(feed.parse(files)) for feed, files in deliveries)
+    problems = union_all(problem_rows(delivery.parse()) for delivery in deliveries)
     return problems.where(F.col("reason") != UNREADABLE)
 
 
+def load_balance(deliveries: Sequence[Delivery]) -> DataFrame:
+    """Per feed with any records or damage: what a load would keep and what it would quarantine."""
+    parsed = union_all(part.parse().select("source", "record_no", PROBLEMS) for part in deliveries)
+    is_record, is_good = F.col("record_no").isNotNull(), F.col(PROBLEMS).isNull()
+    return parsed.groupBy("source").agg(
+        F.count_if(~is_record).alias("unreadable_files"),
+        F.count_if(is_record).alias("records"),
+        F.count_if(is_good).alias("good_records"),
+        F.count_if(is_record & ~is_good).alias("bad_records"),
+    )
+
+
 def numeric_column_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Counts and statistics of every numeric column, from one pass over each table."""
     return union_all(_column_stats(name, table) for name, table in tables.items())
@@ -83,13 +96,13 @@ def numeric_column_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _records(deliveries: Sequence[Delivery]) -> DataFrame:
     return union_all(
-        scan_fields(files, feed.file_format).withColumn("source", F.lit(feed.name))
+        scan_fields(spread(files), feed.file_format).withColumn("source", F.lit(feed.name))
         for feed, files in deliveries
     )
 
 
 def _describe_files(delivery: Delivery) -> DataFrame:
-    split = delivery.feed.file_format.split(with_content(delivery.files), NO_KEYS)
+    split = delivery.feed.file_format.split(with_content(spread(delivery.files)), NO_KEYS)
     return split.select(
         F.lit(delivery.feed.name).alias("source"),
         "file_id",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshelf.operators.relational import union_all, without_nan
 from tallyshelf.plans import feeds, loads, songs, source_audit
 from tallyshelf.sources.feed import Delivery, Feed, good_records
+from tallyshelf.sources.files import spread
 from tallyshelf.sources.formats import scan_records
 from tallyshelf.sources.tables import read_table, read_tables
 from tallyshelf.storage.store import scratch_store
@@ -25,8 +26,8 @@ TEXT_FIELDS_SQL = r"""
     ), lines AS (
         SELECT source, file_id, record_no,
                unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
-        FROM (SELECT *, row_number() OVER (PARTITION BY source, file_id ORDER BY place) AS record_no,
-                     regexp_split_to_array(stretch, '\r\n|\r|\n') AS parts
+        FROM (SELECT *, regexp_split_to_array(stretch, '\r\n|\r|\n') AS parts,
+                     row_number() OVER (PARTITION BY source, file_id ORDER BY place) AS record_no
               FROM stretches WHERE contains(stretch, '::'))
     )
     SELECT source, file_id, record_no,
@@ -156,17 +157,23 @@ def source_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_store(spark).publish(loads.QUARANTINE, bad).drop("file_name")
 
 
+def source_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feed a load keeps, and how much it quarantines."""
+    return source_audit.load_balance(_deliveries(spark, data_dir, *feeds.ALL_FEEDS))
+
+
 def _deliveries(spark: SparkSession, data_dir: str, *chosen: Feed) -> list[Delivery]:
     return [Delivery(feed, read_table(spark, data_dir, feed.name)) for feed in chosen]
 
 
 def _unchecked_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = scan_records(read_table(spark, data_dir, feed.name), feed.file_format, feed.keys)
+    files = spread(read_table(spark, data_dir, feed.name))
+    records = scan_records(files, feed.file_format, feed.keys)
     return records.dropna(subset="record_no").drop("file_name")
 
 
 def _good_records(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
-    good = good_records(feed.parse(read_table(spark, data_dir, feed.name)))
+    good = good_records(Delivery(feed, read_table(spark, data_dir, feed.name)).parse())
     return good.select("source", "file_id", "record_no", *(columns or feed.columns))
 
 

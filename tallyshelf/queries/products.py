@@ -138,7 +138,8 @@ PRODUCTS_AFTER_REMOVALS_SQL = _replay_sql("method = 'remove'")
 
 def count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many updates hit each surviving product row."""
-    return products.replay(*_stock_and_log(spark, data_dir), columns=["id", "name", "update_counter"])
+    columns = ["id", "name", "update_counter"]
+    return products.replay(*_stock_and_log(spark, data_dir), columns=columns)
 
 
 UPDATE_COUNTS_SQL = f"SELECT id, name, update_counter FROM ({PRODUCTS_AFTER_LOG_SQL})"
@@ -258,7 +259,8 @@ def products_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCTS_REMOVED_SQL = f"""
-    SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM products JOIN ({REMOVALS_SQL}) USING (name)
+    SELECT * REPLACE (if(isnan(price), NULL, price) AS price)
+    FROM products JOIN ({REMOVALS_SQL}) USING (name)
 """
 
 

@@ -7,6 +7,10 @@ from tallyshelf.sources.tables import read_table, read_tables
 from tallyshelf.storage.store import scratch_store
 
 SALES_WITHOUT_NAN_SQL = "SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM book_sales"
+SALE_DAY_SQL = """
+    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND date >= '0001'
+         THEN try_cast(date AS DATE) END
+"""
 
 
 def sales_with_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +92,33 @@ SALES_UNKNOWN_TITLES_SQL = f"""
 """
 
 
+def sales_title_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold titles that miss the catalogue only by case, outer spaces or Unicode form."""
+    return sales.title_repairs(*_books_and_sales(spark, data_dir))
+
+
+SALES_TITLE_REPAIRS_SQL = f"""
+    SELECT s.title, arg_min(b.title, b.id) AS catalogue_title, sales_count, total_sales
+    FROM ({SALES_UNKNOWN_TITLES_SQL}) s JOIN books b
+      ON nfc_normalize(lower(trim(s.title))) = nfc_normalize(lower(trim(b.title)))
+    GROUP BY ALL
+"""
+
+
+def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue per channel, by the number of days that they arrived late."""
+    return sales.arrival_delays(read_table(spark, data_dir, "book_sales"))
+
+
+SALES_ARRIVAL_DELAYS_SQL = f"""
+    SELECT place, days_late, count(*) AS sales_count, sum(price) AS total_sales
+    FROM (SELECT *, max(day) OVER (PARTITION BY place ORDER BY id) - day AS days_late
+          FROM (SELECT *, {SALE_DAY_SQL} AS day FROM ({SALES_WITHOUT_NAN_SQL}))
+          WHERE day IS NOT NULL)
+    GROUP BY ALL
+"""
+
+
 def sales_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the joined reports overcount for titles that several books share."""
     return sales.fanout_audit(*_books_and_sales(spark, data_dir))
@@ -106,10 +137,6 @@ def sales_monthly_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_by_genre(*_books_and_sales(spark, data_dir))
 
 
-SALE_DAY_SQL = """
-    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND date >= '0001'
-         THEN try_cast(date AS DATE) END
-"""
 SALES_MONTHLY_BY_GENRE_SQL = f"""
     SELECT strftime({SALE_DAY_SQL}, '%Y-%m') AS month, genre, count(*) AS sales_count,
            sum(price) AS total_sales, avg(price) AS avg_price
@@ -123,7 +150,8 @@ def sales_best_sellers_per_genre(spark: SparkSession, data_dir: str) -> DataFram
 
 
 SALES_BEST_SELLERS_PER_GENRE_SQL = f"""
-    SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY sales_count DESC, title) AS position,
+    SELECT genre,
+           row_number() OVER (PARTITION BY genre ORDER BY sales_count DESC, title) AS position,
            title, sales_count
     FROM (SELECT genre, title, count(DISTINCT sale_id) AS sales_count
           FROM ({SALES_WITH_BOOKS_SQL}) GROUP BY ALL)

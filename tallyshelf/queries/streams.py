@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.plans.products import PRODUCTS
 from tallyshelf.queries.sales import SALE_DAY_SQL, SALES_WITHOUT_NAN_SQL
+from tallyshelf.sources.files import spread
 from tallyshelf.sources.tables import read_table, read_tables
 from tallyshelf.storage.store import scratch_store
 from tallyshelf.streaming import products, sales, songs
@@ -13,8 +14,9 @@ from tallyshelf.streaming.batches import table_as_stream
 def stream_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load song files of both formats into one table as they arrive."""
     files = read_tables(spark, data_dir, "song_text_files", "song_pack_files")
+    arriving = [table_as_stream(spread(table)) for table in files]
     store = scratch_store(spark)
-    songs.keep_loading_songs(*map(table_as_stream, files), store).awaitTermination()
+    songs.keep_loading_songs(*arriving, store).awaitTermination()
     return store.read(songs.SONGS)
 
 

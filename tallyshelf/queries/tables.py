@@ -109,7 +109,8 @@ def sale_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_SUMMARY_SQL = """
-    sum(price) AS sum_price, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+    sum(price) AS sum_price, min(price) AS min_price,
+    max(price) AS max_price, avg(price) AS avg_price
 """
 SALE_PRICE_STATS_SQL = f"SELECT {PRICE_SUMMARY_SQL} FROM ({SALES_WITHOUT_NAN_SQL})"
 
@@ -121,7 +122,8 @@ def sale_price_stats_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALE_PRICE_STATS_BY_PLACE_SQL = f"""
-    SELECT place, {PRICE_SUMMARY_SQL}, count(*) AS count FROM ({SALES_WITHOUT_NAN_SQL}) GROUP BY place
+    SELECT place, {PRICE_SUMMARY_SQL}, count(*) AS count
+    FROM ({SALES_WITHOUT_NAN_SQL}) GROUP BY place
 """
 
 

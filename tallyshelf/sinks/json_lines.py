@@ -41,22 +41,23 @@ def read_json(
     layout: JsonLayout = JsonLayout.OBJECTS,
     line_column: str | None = None,
 ) -> DataFrame:
-    """Read an export back, optionally with the written text of each row as ``line_column``."""
-    line = F.col("value")
-    extra = [line.alias(line_column)] if line_column else []
-    return spark.read.text(folders).select(*parse_line(line, schema, layout), *extra)
+    """Read an export back, optionally with the written text of each row as ``line_column``.
 
-
-def parse_line(line: Column, schema: StructType, layout: JsonLayout) -> list[Column]:
-    """The columns held by one exported line. A damaged line fails the job."""
-    options = {"mode": "FAILFAST"}
-    if layout == JsonLayout.OBJECTS:
-        record = F.from_json(line, schema, options)
-        return [record[field.name].alias(field.name) for field in schema]
-    elements = F.from_json(line, "array<string>", options)
-    return [
-        elements[index].cast(field.dataType).alias(field.name) for index, field in enumerate(schema)
-    ]
+    A damaged line fails the job.
+    """
+    strict = {"mode": "FAILFAST"}
+    if layout == JsonLayout.ARRAYS:
+        elements = F.from_json("value", "array<string>", strict)
+        values = [elements[index].cast(field.dataType) for index, field in enumerate(schema)]
+    elif line_column:
+        record = F.from_json("value", schema, strict)
+        values = [record[name] for name in schema.names]
+    else:
+        return spark.read.json(folders, schema, **strict)
+    columns = [value.alias(name) for value, name in zip(values, schema.names)]
+    if line_column:
+        columns.append(F.col("value").alias(line_column))
+    return spark.read.text(folders).select(columns)
 
 
 def _exported(field: StructField) -> Column:

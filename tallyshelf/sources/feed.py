@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyshelf.functions.raw_values import TEXT
 from tallyshelf.functions.sql_text import literal
 from tallyshelf.operators.conform import PROBLEMS, Field, conform, problem_list
+from tallyshelf.sources.files import spread
 from tallyshelf.sources.formats import ORIGIN, FileFormat, scan_records
 
 UNREADABLE = "unreadable"
@@ -50,6 +51,9 @@ class Delivery(NamedTuple):
     feed: Feed
     files: DataFrame
 
+    def parse(self) -> DataFrame:
+        return self.feed.parse(spread(self.files))
+
 
 def good_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"{PROBLEMS} IS NULL").drop(PROBLEMS)

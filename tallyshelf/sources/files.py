@@ -1,51 +1,52 @@
 """Delivered files as a DataFrame: ``file_id`` in order of delivery, and ``file_name``.
 
-A table of files also has their ``content``. A folder listing has none: its files are fetched by
-the tasks that parse them, so only names are ever filtered, sorted or shuffled.
-
-Spark's own file readers silently skip empty files and names that start with an underscore, and
-deliveries have both. Folders are therefore read through Arrow's file systems, which cover local
-and mounted paths, HDFS, S3, GCS and Azure.
+A table of files also has their ``content``. A folder listing has byte ranges instead: its files
+are fetched by the tasks that parse them, so only names are ever filtered, sorted or shuffled.
 """
 
-import os
-import re
-import sys
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
+from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyshelf.operators.row_ids import assign_row_ids
-
-# Tasks carry this module's code with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyshelf.operators.skew import estimated_bytes
+from tallyshelf.sources import folder_tasks
 
 CONTENT = "content"
+PIECE_BYTES = 16 * 1024 * 1024
+MIN_BYTES_PER_TASK = 512 * 1024
+# Parquet's usual row group size, which is the least that one task of a scan can take on.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
-def list_folder(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+def list_folder(
+    spark: SparkSession, location: str, pattern: str = "*", split_at: str | None = None
+) -> DataFrame:
     """The files under a folder whose names match ``pattern``, numbered in the order of their paths.
 
     ``location`` may also be a single file. Names that start with a dot, and ``_SUCCESS`` markers,
-    are left out.
+    are left out. Given the record separator of a text format as ``split_at``, large files are cut
+    between records, and each piece is numbered and parsed like a file of its own.
     """
-    location = _normalised(location)
+    if split_at and {"\r", "\n"} & set(split_at):
+        raise ValueError("Files cannot be cut at a separator that spans lines")
+    location = folder_tasks.normalised(location)
+    list_pieces = partial(folder_tasks.list_pieces, location, pattern, split_at, PIECE_BYTES)
+    listing = spark.range(1, numPartitions=1).mapInArrow(
+        lambda _: list_pieces(), "file_name string, start long, end long, split_at string"
+    )
+    return in_delivery_order(assign_row_ids(listing, ["file_name", "start"], "file_id"))
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(_file_names(location, pattern), pa.string())
-        yield from pa.table({"file_name": names}).to_batches(max_chunksize=10_000)
 
-    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, "file_name string")
-    return in_delivery_order(assign_row_ids(listing, ["file_name"], "file_id"))
+def with_content(files: DataFrame) -> DataFrame:
+    """``files`` with their ``content``, fetched by name if they do not have it yet."""
+    if CONTENT in files.columns:
+        return files
+    return files.mapInArrow(folder_tasks.fetch, "file_id long, file_name string, content binary")
 
 
 def in_delivery_order(files: DataFrame) -> DataFrame:
-    """Spread the files over tasks that each hold one range of ids, earliest range first."""
+    """Deal the files out to tasks that each hold one range of ids, earliest range first."""
     if CONTENT in files.columns:
         return files.repartitionByRange("file_id")
     # A listing is tiny next to the work it stands for, so Spark must not merge its partitions.
@@ -53,53 +54,14 @@ def in_delivery_order(files: DataFrame) -> DataFrame:
     return files.repartitionByRange(partitions, "file_id")
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """``files`` with their ``content``, fetched by name if they do not have it yet."""
-    if CONTENT in files.columns:
-        return files
-
-    @F.arrow_udf("binary")
-    def fetch(names: pa.Array) -> pa.Array:
-        return pa.array(_contents(names.to_pylist()), pa.binary())
+def spread(files: DataFrame) -> DataFrame:
+    """Deal out a table of files that is too small for its scan to keep every core parsing.
 
-    return files.withColumn(CONTENT, fetch("file_name"))
-
-
-def _normalised(location: str) -> str:
-    """The location as Arrow spells it, independent of the working directory."""
-    location = re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "/", location))
-    return location.rstrip("/") if "://" in location else os.path.abspath(location)
-
-
-def _connect(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path within it. Only the host is parsed as part of a URI."""
-    host = re.match(r"(\w+://[^/]*)?", location).group()
-    if not host:
-        return fs.LocalFileSystem(), location
-    filesystem, root = fs.FileSystem.from_uri(f"{host}/")
-    return filesystem, root.rstrip("/") + location.removeprefix(host)
-
-
-def _file_names(location: str, pattern: str) -> list[str]:
-    filesystem, path = _connect(location)
-    if filesystem.get_file_info(path).is_file:
-        return [location]
-    return [
-        location + entry.path.removeprefix(path)
-        for entry in filesystem.get_file_info(fs.FileSelector(path, recursive=True))
-        if entry.is_file
-        and fnmatchcase(entry.base_name, pattern)
-        and not entry.base_name.startswith(".")
-        and entry.base_name != "_SUCCESS"
-    ]
-
-
-def _contents(names: list[str]) -> list[bytes]:
-    folders = {folder: _connect(folder) for folder in {name.rpartition("/")[0] for name in names}}
-    contents = []
-    for name in names:
-        folder, _, base_name = name.rpartition("/")
-        filesystem, path = folders[folder]
-        with filesystem.open_input_stream(f"{path}/{base_name}", compression=None) as stream:
-            contents.append(stream.read())
-    return contents
+    Compressed files take far longer to parse than to read. Large tables are left as they are.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(files)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    if CONTENT not in files.columns or tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+        return files
+    return files.repartition(tasks, "file_id")

@@ -156,7 +156,8 @@ def scan_records(
         column = identifier(key)
         if key not in defaults:
             return column
-        return f"if({sent[key]}, {column}, CAST({literal(defaults[key])} AS {sql_type})) AS {column}"
+        default = f"CAST({literal(defaults[key])} AS {sql_type})"
+        return f"if({sent[key]}, {column}, {default}) AS {column}"
 
     return records.selectExpr(*(filled(*column) for column in records.dtypes)).drop(*sent.values())
 
@@ -172,7 +173,7 @@ def scan_fields(files: DataFrame, file_format: FileFormat) -> DataFrame:
         if(size(array_distinct(field)) = size(field),
            arrays_zip(field, value),
            filter(arrays_zip(field, value),
-                  (pair, index) -> array_position(reverse(field), pair.field) = size(field) - index))
+                  (pair, i) -> array_position(reverse(field), pair.field) = size(field) - i))
     """
     return (
         records.where("record_no IS NOT NULL")
@@ -182,9 +183,10 @@ def scan_fields(files: DataFrame, file_format: FileFormat) -> DataFrame:
 
 
 def _one_row_per_record(split: DataFrame, *per_file: str) -> DataFrame:
-    """The origin, the ``record`` and the ``per_file`` expressions, which may look at a whole file."""
+    """The origin, the ``record`` and the ``per_file`` expressions, which see the whole file."""
+    is_broken = f"{RECORDS} IS NULL AS _broken"
     return (
-        split.selectExpr("file_id", "file_name", *per_file, f"{RECORDS} IS NULL AS _broken", RECORDS)
+        split.selectExpr("file_id", "file_name", *per_file, is_broken, RECORDS)
         .selectExpr(f"* EXCEPT ({RECORDS})", f"posexplode_outer({RECORDS}) AS (_index, record)")
         .where("_index IS NOT NULL OR _broken")
         .selectExpr("* EXCEPT (_index, _broken)", "_index + 1L AS record_no")

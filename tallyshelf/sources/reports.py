@@ -4,9 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.sql_text import literal
 from tallyshelf.operators.relational import union_all
-from tallyshelf.operators.row_ids import PLACE, measure_runs, pin_places, run_offsets
-from tallyshelf.sinks.json_lines import JsonLayout, parse_line
+from tallyshelf.operators.row_ids import PLACE, TASK, measure_runs, pin_places, run_offsets
 from tallyshelf.storage.store import Store
 
 # A split is the stretch of a file that one task reads from start to end.
@@ -29,32 +29,25 @@ def stack_reports_in_order(store: Store) -> DataFrame:
     Nothing is sorted or shuffled. Only the number of lines in each split is collected, and one
     offset per split is broadcast back.
     """
-    lines = pin_places(union_all(_lines(store, name) for name in store.reports))
-    splits = sorted(measure_runs(lines, *_SPLIT), key=_written_order)
+    rows = pin_places(union_all(_with_split(store, name) for name in store.reports))
+    splits = sorted(measure_runs(rows, *_SPLIT), key=_written_order)
     offsets = [
         {**split.asDict(), "_offset": offset}
         for name in store.reports
         for split, offset in run_offsets(split for split in splits if split.report == name)
     ]
     offset_table = store.spark.createDataFrame(pa.Table.from_pylist(offsets, _OFFSET_SCHEMA))
-
-    def parsed(name: str) -> DataFrame:
-        output = store.outputs[name]
-        columns = parse_line(F.col("value"), output.schema, JsonLayout(output.layout))
-        return lines.where(F.col("report") == name).select(*_SPLIT, PLACE, *columns)
-
-    rows = union_all(map(parsed, store.reports))
     position = (F.col(PLACE) + F.col("_offset")).alias("position")
-    values = rows.drop(*_SPLIT, PLACE).columns
+    values = [name for name in rows.columns if name not in (*_SPLIT, TASK, PLACE)]
     return rows.join(F.broadcast(offset_table), _SPLIT).select("report", position, *values)
 
 
-def _lines(store: Store, name: str) -> DataFrame:
-    return store.spark.read.text(store.folders(name)).select(
-        F.lit(name).alias("report"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        "value",
+def _with_split(store: Store, name: str) -> DataFrame:
+    return store.read(name).selectExpr(
+        f"{literal(name)} AS report",
+        "_metadata.file_name AS _file",
+        "_metadata.file_block_start AS _start",
+        "*",
     )
 
 

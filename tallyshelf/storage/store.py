@@ -12,6 +12,7 @@ replaces the outputs without deleting anything. A store has one writer at a time
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ from tallyshelf.storage.scratch import scratch_folder
 PARQUET = "parquet"
 MAX_PENDING_UPSERTS = 8
 CONCURRENT_WRITES = 8
+FOLDER_NAME = re.compile(r"v(?P<version>[0-9]+)-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,21 @@ class Store:
         """Full paths of the folders that hold an output, pending upserts aside."""
         return self._locate(self.outputs[name].folders)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current commit no longer needs, for a retention job to remove."""
+        current = {
+            folder
+            for output in self.outputs.values()
+            for folder in (*output.folders, *output.upsert_folders)
+        }
+        finished = {
+            f"{name}/{folder}"
+            for name in self.outputs
+            for folder in filesystem.list_names(self.spark, f"{self.root}/{name}")
+            if (found := FOLDER_NAME.fullmatch(folder)) and int(found["version"]) <= self.version
+        }
+        return self._locate(sorted(finished - current))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the whole content of one table, and return the stored table."""
         with self.transaction() as writes:

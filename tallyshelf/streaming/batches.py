@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.storage.scratch import scratch_folder
@@ -25,21 +26,20 @@ def start_batches(
     """Run ``apply_batch`` in a transaction for each batch, resuming where the store left off.
 
     With an ``interval`` such as ``"1 minute"``, the query keeps looking for new input. Without
-    one, it stops once it has caught up. A batch of an aggregation holds the changed groups.
+    one, it stops once it has caught up. ``stream`` must be stateless: state belongs in the store.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress.get("batch_id", -1):
-            # The batch still has to be computed, or the stream's own state would fall behind.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.transaction(batch_id=batch_id) as writes:
-            apply_batch(batch, writes)
+        committed = store.progress.get("batch_id", -1)
+        if batch_id < committed:
+            raise RuntimeError(f"The checkpoint in {store.root} is behind batch {committed}")
+        if batch_id > committed:
+            with store.transaction(batch_id=batch_id) as writes:
+                apply_batch(batch, writes)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit_batch)
-        .outputMode("update")
         .option("checkpointLocation", f"{store.root}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -49,11 +49,14 @@ def start_batches(
 def table_as_stream(table: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """All rows of ``table`` as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A file stream cannot divide a file, so the rows are first copied, unsorted, into enough files.
+    A file stream cannot divide a file, so each task first copies its rows, unsorted, into as
+    many files as there are batches.
     """
     spark = table.sparkSession
     folder = f"{scratch_folder(spark, 'backfill')}/rows"
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    rows_per_task = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    rows_per_file = math.ceil((rows_per_task or 0) / batches)
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
+    return reader.option("maxFilesPerTrigger", max(round(files / batches), 1)).parquet(folder)

@@ -42,7 +42,7 @@ def keep_products(
         if JOURNAL in store and len(store.folders(JOURNAL)) >= PRUNE_EVERY:
             writes.replace(JOURNAL, replay.prune(store.read(JOURNAL).unionByName(batch)))
         else:
-            writes.append(JOURNAL, batch)
+            writes.append(JOURNAL, replay.prune(batch))
         touched = batch.select("name").distinct()
         effects = lookup_join(writes.written(JOURNAL), touched, ["name"], ["seq"], "left_semi")
         rows = lookup_join(opening, touched, ["name"], ["id"], "left_semi")

@@ -51,6 +51,6 @@ def keep_longest_songs(
             batch = batch.unionByName(store.read(LONGEST_SONGS).select(columns))
         # A top-k result is one sorted partition, so these numbers are consecutive.
         position = (F.monotonically_increasing_id() + 1).alias("position")
-        writes.replace(LONGEST_SONGS, longest(batch, k).coalesce(1).select(position, *columns))
+        writes.replace(LONGEST_SONGS, longest(batch, k).select(position, *columns))
 
     return start_batches(songs.select(columns), store, rank_batch, interval)

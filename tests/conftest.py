@@ -23,11 +23,6 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def shop_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -24,7 +24,8 @@ ARROW_TYPES = {
     "BINARY": pa.binary(),
 }
 
-LOOK_ALIKES = [None, "", "ёж", "Ёж", "ёж", "ёж ", 'say "hi"\\', "🎶", "Ａ"]
+LOOK_ALIKES = [None, "", "ёж", "Ёж", "е\u0308ж", "ёж ", 'say "hi"\\', "🎶", "Ａ"]
+MISSPELT = [" HOT", "Е\u0308Ж", "еж", "key  1"]
 KEYS = ["hot"] * 12 + LOOK_ALIKES + [f"key {number}" for number in range(14)]
 GROUPS = ["common"] * 4 + LOOK_ALIKES
 GENRES = ["a", "a, b", "b,a", " a , a,,", "[]", "", "A", None]
@@ -43,7 +44,8 @@ SENT_INTEGERS += [None, "3.7", "", "1_0", "٣", str(2**63), 1e30, math.nan, [1]]
 SENT_FLOATS = [0.1, 130.25, 120, "-5.", ".5", "2.5e-06", "NaN", math.nan, None, False] * 5
 SENT_FLOATS += ["", "1d", "inf", "1,5", {"a": 1}]
 SENT_FLAGS = [True, False, 1, 1.0, 0, 2, "True", "true", "1", None]
-SENT_PARAMS = [5, -3.9, 25.0, "10", " 2.5 ", True, "True", "False"] * 3 + [None, "", "nan", math.inf]
+SENT_PARAMS = [5, -3.9, 25.0, "10", " 2.5 ", True, "True", "False"] * 3
+SENT_PARAMS += [None, "", "nan", math.inf]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
@@ -51,7 +53,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     isbns = [None, "", "hot"] + [f"isbn {number}" for number in range(200)]
     plain = {
         "books": (60, KEYS[:-3], GROUPS, GROUPS, COUNTS, COUNTS, isbns, AMOUNTS, COUNTS),
-        "book_sales": (300, KEYS[:-6] + KEYS[-3:], AMOUNTS, GROUPS, DATES),
+        "book_sales": (300, KEYS[:-6] + KEYS[-3:] + MISSPELT, AMOUNTS, GROUPS, DATES),
         "songs": (120, GROUPS, KEYS, COUNTS, COUNTS, AMOUNTS, GENRES, AMOUNTS, FLAGS, AMOUNTS),
         "products": (60, KEYS[:-2], AMOUNTS, COUNTS, GROUPS, GROUPS, FLAGS, COUNTS),
         "product_updates": (600, KEYS[:-4] + KEYS[-2:], METHODS, PARAMS, PARAM_TEXTS),

@@ -52,10 +52,11 @@ def good_records(data_dir: str, *sources: str) -> list[dict]:
 
 def _decode(source: str, content) -> list[dict] | None:
     if source in ("song_text_files", "product_files"):
-        stretches = (re.findall(r"([^\r\n]*?)::([^\r\n]*)", part) for part in content.split("====="))
+        pair = re.compile(r"([^\r\n]*?)::([^\r\n]*)")
+        stretches = map(pair.findall, content.split("====="))
         return [{k.strip(): v.strip() for k, v in pairs} for pairs in stretches if pairs]
+    decode = {"book_files": _unpickle, "sale_files": json.loads}.get(source, decode_message_pack)
     try:
-        decode = {"book_files": _unpickle, "sale_files": json.loads}.get(source, decode_message_pack)
         value = decode(content)
     except Exception:
         return None
@@ -63,8 +64,8 @@ def _decode(source: str, content) -> list[dict] | None:
 
 
 def _unpickle(content: bytes):
-    opcodes = list(pickletools.genops(content))
-    if any("GLOBAL" in opcode.name for opcode, _, _ in opcodes) or opcodes[-1][2] < len(content) - 1:
+    opcodes, _, offsets = zip(*pickletools.genops(content))
+    if any("GLOBAL" in opcode.name for opcode in opcodes) or offsets[-1] < len(content) - 1:
         raise ValueError("Not one pickle of plain data")
     return pickle.loads(content)
 

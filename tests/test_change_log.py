@@ -95,12 +95,10 @@ def random_case(spark, rules: list[Rule]):
     odds = [1 if rule.action == Action.SET else 15 for rule in rules]
     names = ["hot"] * 10 + ["warm"] * 3 + [None, *"abcdefghijklmnop"]
     numbers = [-250.0, -150.0, -30.5, -7.9, 0.1, 3.3, 12.0, 40.0] * 9 + [None, math.nan, -100.0]
-    rows = [
-        (n, chance.choice(names), chance.choice(numbers[:8] + [None]), chance.randint(-30, 30), None)
-        for n in range(60)
-    ]
+    pick, prices = chance.choice, [*numbers[:8], None]
+    rows = [(n, pick(names), pick(prices), chance.randint(-30, 30), None) for n in range(60)]
     commands = [
-        (seq, chance.choice(names), *chance.choices(list(named), odds), chance.choice(numbers), text)
+        (seq, pick(names), *chance.choices(list(named), odds), pick(numbers), text)
         for seq, text in zip(chance.sample(range(-400, 400), 400), ["True", "no"] * 200)
     ]
     table = frame(spark, rows, STOCK)
@@ -140,7 +138,8 @@ def test_a_zero_price_survives_factors_that_overflow(spark):
 
 def test_other_column_names(spark):
     table = frame(spark, [(1, "a", 5, 10)], "lot INT, sku STRING, units BIGINT, hits BIGINT")
-    log = frame(spark, [(2, "a", "ship", 9), (1, "a", "ship", -1)], "at INT, sku STRING, method STRING, param_num DOUBLE")
+    commands = [(2, "a", "ship", 9), (1, "a", "ship", -1)]
+    log = frame(spark, commands, "at INT, sku STRING, method STRING, param_num DOUBLE")
     rules = {"ship": Rule(Action.SUBTRACT, "units", floor=0)}
     names = {"key": "sku", "seq": "at", "row_id": "lot", "counter": "hits"}
     assert_rows(apply_change_log(table, log, rules, **names), [(1, "a", 0, 12)])

@@ -19,8 +19,12 @@ BOOKS = [
         ("C", "z", "g2", 100, 3.0, 7),
     ]
 ]
-SALES = [{"title": title, "price": price} for title, price in [("Ёж", 10), ("Ёж", 20), ("B", 40), ("D", 99)]]
-PRODUCTS = [{"name": name, "price": 100, "quantity": 2, "views": 0} for name in ("lamp", "rug", "mat")]
+SALES = [
+    {"title": title, "price": price}
+    for title, price in [("Ёж", 10), ("Ёж", 20), ("B", 40), ("D", 99)]
+]
+PRODUCTS = [dict(name=name, price=100, quantity=2, views=0) for name in ("lamp", "rug", "mat")]
+RULES = {"quantity_sub": {"action": "subtract", "target": "quantity", "floor": 0}}
 UPDATES = [
     {"name": "lamp", "method": "price_percent", "param": "-25"},
     {"name": "lamp", "method": "quantity_sub", "param": 5},
@@ -36,7 +40,7 @@ def run(spark, tmp_path, capsys):
         "_sales.json": json.dumps(SALES),
         "_songs.text": key_value_text([song | {"duration_ms": 5, "tempo": 120, "explicit": True}]),
         "_products.text": key_value_text(PRODUCTS),
-        "rules.json": json.dumps({"quantity_sub": {"action": "subtract", "target": "quantity", "floor": 0}}),
+        "rules.json": json.dumps(RULES),
     }
     for name, content in {
         "_books.pkl": pickle.dumps(BOOKS),

@@ -50,7 +50,8 @@ def test_readings(spark, configure, ansi, reading, cases):
 
 
 def test_ordinary_columns_are_conformed_too(spark):
-    staged = frame(spark, [(1, -3.7, "x", "extra"), (2, None, "5", "")], "n INT, a DOUBLE, b STRING, c STRING")
+    rows = [(1, -3.7, "x", "extra"), (2, None, "5", "")]
+    staged = frame(spark, rows, "n INT, a DOUBLE, b STRING, c STRING")
     fields = [Field("count", INTEGER, "a"), Field("b", FLOAT), Field("absent")]
     assert rows_of(conform(staged, fields, keep=["n"])) == [
         (1, -3, None, None, [("b", "malformed", "x")]),

@@ -23,7 +23,7 @@ ROWS = [
 
 
 def as_exported(row: tuple) -> list:
-    return [None if isinstance(value, float) and not math.isfinite(value) else value for value in row]
+    return [None if isinstance(x, float) and not math.isfinite(x) else x for x in row]
 
 
 @pytest.mark.parametrize("layout", JsonLayout)

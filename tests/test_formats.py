@@ -59,7 +59,9 @@ def test_a_very_long_line_is_read_whole(spark):
     assert scanned(spark, KEY_VALUE_TEXT, [f"{text}\n{text}::{text}  "]) == [[{text: text}]]
 
 
-@pytest.mark.parametrize("record_end, pair", [("|", "."), ("\n\n", " = "), ("\\E", "\t"), ("'", "🎶")])
+@pytest.mark.parametrize(
+    "record_end, pair", [("|", "."), ("\n\n", " = "), ("\\E", "\t"), ("'", "🎶")]
+)
 def test_separators_are_taken_literally(spark, record_end, pair):
     text = f"a {pair} 1{pair}2\nb{pair}{record_end}{pair}3"
     records = [{"a": f"1{pair}2", "b": ""}, {"": "3"}]
@@ -126,7 +128,8 @@ def test_a_pickle_never_runs_code(spark, tmp_path):
     [
         ("91 83 a161 ff a162 c3 a163 c0", [{"a": -1, "b": True, "c": None}]),
         ("95 7f ccff cd0100 ce00010000 cfffffffffffffffff", [127, 255, 256, 65536, 2**64 - 1]),
-        ("95 e0 d080 d18000 d280000000 d38000000000000000", [-32, -128, -(2**15), -(2**31), -(2**63)]),
+        ("93 e0 d080 d18000", [-32, -128, -(2**15)]),
+        ("92 d280000000 d38000000000000000", [-(2**31), -(2**63)]),
         ("93 ca3fc00000 cb3fb999999999999a c2", [1.5, 0.1, False]),
         ("94 a0 d902d096 da000161 db0000000162", ["", "Ж", "a", "b"]),
         ("dc0002 de0001 a161 90 80", [{"a": []}, {}]),

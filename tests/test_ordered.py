@@ -1,11 +1,10 @@
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyshelf.operators import ordered
-from tallyshelf.operators.ordered import fold, plan_blocks, running
+from tallyshelf.operators.ordered import fold, plan_blocks, running, so_far
 from tallyshelf.operators.row_ids import assign_row_ids
 from tests.support.compare import assert_rows, plan_of
 from tests.support.encoders import frame
@@ -14,8 +13,7 @@ SCHEMA = "key STRING, position BIGINT, value BIGINT"
 
 
 def running_sum(rows, over):
-    so_far = over().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("value", F.sum("value").over(so_far))
+    return rows.withColumn("value", F.sum("value").over(so_far(over())))
 
 
 @pytest.mark.parametrize("max_listed_keys", [10, 1])

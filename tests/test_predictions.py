@@ -53,7 +53,8 @@ def test_explicit_beats_the_share_per_genre_string(spark, shop_tables):
     train, test = train_and_test(rows.astype({"explicit": float}).fillna({"genre": "(none)"}))
     baseline = test.genre.map(train.groupby("genre").explicit.mean()).fillna(train.explicit.mean())
     assert rows.probability.between(0, 1).all()
-    assert np.mean((test.probability - test.explicit) ** 2) <= np.mean((baseline - test.explicit) ** 2)
+    error = np.linalg.norm(test.probability - test.explicit)
+    assert error <= np.linalg.norm(baseline - test.explicit)
 
 
 def test_loudness_is_as_good_as_a_linear_fit(spark, shop_tables):
@@ -84,20 +85,21 @@ def test_category_is_as_good_as_dense_naive_bayes(spark, shop_tables):
 
     baseline = [max(counts, key=lambda label: score(words, label)) for words in test.words]
     assert rows.predicted_category.isin(counts).all()
-    assert np.mean(test.predicted_category == test.category) >= np.mean(test.category == baseline) - 0.01
+    accuracy = np.mean(test.category == test.predicted_category)
+    assert accuracy >= np.mean(test.category == baseline) - 0.01
 
 
-@pytest.mark.parametrize("predict, table, label, other_value", MODELS)
-def test_held_out_labels_do_not_reach_the_model(spark, awkward_tables, predict, table, label, other_value):
+@pytest.mark.parametrize("predict, table, label, value", MODELS)
+def test_models_never_see_held_out_labels(spark, awkward_tables, predict, table, label, value):
     rows = read_table(spark, awkward_tables, table)
-    changed = F.when(F.col("id") % 5 == 0, other_value).otherwise(F.col(label))
+    changed = F.when(F.col("id") % 5 == 0, value).otherwise(F.col(label))
     expected = rows_of(predict(rows).drop("role"))
     assert not any(pd.isna(estimate) for _, estimate in expected)
     assert_rows(predict(rows.withColumn(label, changed)).drop("role"), expected)
 
 
 @pytest.mark.parametrize("predict, table, label, value", MODELS)
-def test_without_train_rows_there_is_no_estimate(spark, awkward_tables, predict, table, label, value):
+def test_no_train_rows_give_no_estimates(spark, awkward_tables, predict, table, label, value):
     one = read_table(spark, awkward_tables, table).limit(1)
     rows = one.withColumn("id", F.explode(F.array(F.lit(1), F.lit(5))))
     rows = rows.withColumn(label, F.when(F.col("id") == 5, value))
@@ -122,7 +124,7 @@ def test_a_rare_far_group_gets_its_own_cluster(spark):
 
 
 def test_fewer_different_sounds_than_clusters(spark):
-    rows = [(1, 90.0, 0.5, -3.0), (2, 90.0, 0.5, -3.0), (3, 150.0, 0.5, -3.0), (4, math.inf, 0.5, -3.0)]
+    rows = [(n, tempo, 0.5, -3.0) for n, tempo in enumerate([90.0, 90.0, 150.0, math.inf])]
     table = frame(spark, rows, "id LONG, tempo DOUBLE, instrumentalness DOUBLE, loudness DOUBLE")
     first, second, third, fourth = sorted(predictions.sound_clusters(table).collect())
     assert first.cluster == second.cluster != third.cluster

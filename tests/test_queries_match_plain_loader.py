@@ -33,7 +33,9 @@ REPORTS = {
         "top_books_by_views": sales.SALES_OF_TOP_VIEWED_SQL,
     },
     jobs.songs_job: {
-        "sorted_songs": f"SELECT * REPLACE (explicit::INT AS explicit) FROM ({songs.SONGS_LONGEST_SQL})",
+        "sorted_songs": (
+            f"SELECT * REPLACE (explicit::INT AS explicit) FROM ({songs.SONGS_LONGEST_SQL})"
+        ),
         "filtered_songs": songs.SONGS_FAST_TEMPO_SQL,
         "duration_analysis": f"{songs.SONGS_DURATION_BY_GENRE_SQL} ORDER BY genre NULLS FIRST",
         "genre_frequency": songs.SONGS_GENRE_FREQUENCY_SQL,
@@ -159,3 +161,12 @@ def test_file_audit(spark, data_dir):
             expected.append((source, file["file_id"], size, status, count, seen.get(content)))
             seen.setdefault(content, file["file_id"])
     assert_rows(deliveries.source_file_audit(spark, data_dir), expected)
+
+
+def test_load_balance(spark, data_dir):
+    expected = []
+    for source in plain_loader.FIELDS:
+        unreadable = sum(file["records"] is None for file in plain_loader.files(data_dir, source))
+        is_bad = [bool(row["problems"]) for row in plain_loader.records(data_dir, source)]
+        expected.append((source, unreadable, len(is_bad), is_bad.count(False), is_bad.count(True)))
+    assert_rows(deliveries.source_load_balance(spark, data_dir), expected)

@@ -28,6 +28,8 @@ SKEW_AWARE = [
     (books.books_linked_editions, books.BOOKS_LINKED_EDITIONS_SQL),
     (sales.sales_with_books, sales.SALES_WITH_BOOKS_SQL),
     (sales.books_with_sales, sales.BOOKS_WITH_SALES_SQL),
+    (sales.sales_title_repairs, sales.SALES_TITLE_REPAIRS_SQL),
+    (sales.sales_arrival_delays, sales.SALES_ARRIVAL_DELAYS_SQL),
     (sales.sales_monthly_by_genre, sales.SALES_MONTHLY_BY_GENRE_SQL),
     (products.apply_change_log, products.PRODUCTS_AFTER_LOG_SQL),
     (products.change_log_custom_rules, products.PRODUCTS_WITHOUT_BACKORDERS_SQL),

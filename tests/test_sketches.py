@@ -18,7 +18,8 @@ def assert_is_quantile(estimate: float, q: float, values: np.ndarray, weights: n
 
 def assert_are_frequent(reported: list[tuple], counts: Counter) -> None:
     total = counts.total()
-    assert {row[0] for row in reported} >= {name for name in counts if counts[name] >= 0.002 * total}
+    frequent = {name for name in counts if counts[name] >= 0.002 * total}
+    assert frequent <= {row[0] for row in reported}
     for name, estimate, reported_total in reported:
         assert counts[name] >= 0.001 * total
         assert abs(estimate - counts[name]) <= 0.001 * total
@@ -26,7 +27,8 @@ def assert_are_frequent(reported: list[tuple], counts: Counter) -> None:
 
 
 def test_price_quantiles(spark, data_dir):
-    sql = f"SELECT genre, list(price) FROM ({sales.SALES_WITH_BOOKS_SQL}) WHERE price NOTNULL GROUP BY 1"
+    pairs = sales.SALES_WITH_BOOKS_SQL
+    sql = f"SELECT genre, list(price) FROM ({pairs}) WHERE price NOTNULL GROUP BY genre"
     prices = dict(run_sql(data_dir, sql)[1])
     estimates = rows_of(sales.approx_price_quantiles_by_genre(spark, data_dir))
     assert len(estimates) == len(prices)
@@ -44,7 +46,7 @@ def test_quantiles_of_many_values_with_very_uneven_weights(spark):
         "if(id < 5, 100000 + id, if(hash(id) > 0, id % 7 + 1, 1)) AS weight",
     )
     wanted = {f"q{n}": n / 20 for n in range(1, 20)}
-    ((_, total, *estimates),) = rows_of(weighted_quantiles(rows, ["key"], "value", "weight", wanted))
+    _, total, *estimates = weighted_quantiles(rows, ["key"], "value", "weight", wanted).first()
     _, values, weights = (column.to_numpy() for column in rows.toArrow().columns)
     assert total == weights.sum()
     for estimate, q in zip(estimates, wanted.values()):
@@ -55,7 +57,8 @@ def test_titles_sold_by_month(spark, data_dir):
     month = f"strftime({sales.SALE_DAY_SQL}, '%Y-%m')"
     sql = f"SELECT {month}, place, count(*), count(DISTINCT title) FROM book_sales GROUP BY ALL"
     exact = {row[:3]: row[3] for row in run_sql(data_dir, sql)[1]}
-    estimated = {row[:3]: row[3] for row in rows_of(sales.approx_titles_sold_by_month(spark, data_dir))}
+    rows = rows_of(sales.approx_titles_sold_by_month(spark, data_dir))
+    estimated = {row[:3]: row[3] for row in rows}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[key] - exact[key]) <= max(0.05 * exact[key], 2) for key in exact)
 

@@ -26,7 +26,8 @@ def right(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.usefixtures("salted_joins")
 def test_a_salted_lookup_equals_a_plain_join(left, right, how):
-    assert_rows(lookup_join(left, right, ["key"], ["a"], how), rows_of(left.join(right, "key", how)))
+    expected = rows_of(left.join(right, "key", how))
+    assert_rows(lookup_join(left, right, ["key"], ["a"], how), expected)
 
 
 @pytest.mark.parametrize("join, how", [(join_inner, "inner"), (join_left, "left")])
@@ -48,10 +49,13 @@ def test_a_side_that_spark_can_broadcast_is_not_salted(left, right):
     assert "_salt" not in plan_of(lookup_join(left, right, ["key"], ["a"]))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_batch", ["10", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = random.Random(1).sample(range(1000), 300)
     star = list(range(1000, 1200))
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), (-1, -2), (-2, -1), (-5, -5)]
+    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
+    edges += [(-1, -2), (-2, -1), (-5, -5)]
 
     found = connected_components(frame(spark, edges, "a BIGINT, b BIGINT"))
 

@@ -26,6 +26,8 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, tmp_path
     after = Store(spark, str(tmp_path)).publish("numbers", spark.range(5, 6))
     assert_rows(before, [(0,)])
     assert_rows(after, [(5,)])
+    (superseded,) = Store(spark, str(tmp_path)).superseded_folders()
+    assert_rows(spark.read.parquet(superseded), [(0,)])
 
 
 def test_a_writer_that_has_fallen_behind_cannot_commit(spark, tmp_path):

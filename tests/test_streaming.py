@@ -46,7 +46,8 @@ def open_store(spark, tmp_path):
 def test_a_table_is_backfilled_whole_in_several_batches(spark, open_store):
     store = open_store()
     stream = table_as_stream(spark.range(10, numPartitions=1), batches=3)
-    start_batches(stream, store, lambda batch, writes: writes.append("rows", batch)).awaitTermination()
+    query = start_batches(stream, store, lambda batch, writes: writes.append("rows", batch))
+    query.awaitTermination()
     assert len(store.folders("rows")) == 3
     assert_rows(store.read("rows"), [(n,) for n in range(10)])
 
@@ -127,7 +128,9 @@ def test_song_files_are_appended_once_and_damage_is_quarantined(inbox, open_stor
 def test_late_commands_take_effect_at_their_own_position(spark, inbox, open_store, monkeypatch):
     monkeypatch.setattr(products, "PRUNE_EVERY", 1)
     rows = [(1, "lamp", 100.0, 5, None), (2, "rug", 10.0, 1, True), (3, "mat", 1.0, 1, True)]
-    stock = frame(spark, rows, "id LONG, name STRING, price DOUBLE, quantity LONG, is_available BOOLEAN")
+    schema = "id BIGINT, name STRING, price DOUBLE, quantity BIGINT, is_available BOOLEAN"
+    stock = frame(spark, rows, schema)
+    opening = [dict(zip(stock.columns, row)) for row in rows]
     batches = [
         [(10, "lamp", "price_percent", 50.0, None), (40, "lamp", "available", None, "True")],
         [(30, "lamp", "price_percent", -50.0, None), (31, "rug", "quantity_add", 2.0, None)],
@@ -140,7 +143,7 @@ def test_late_commands_take_effect_at_their_own_position(spark, inbox, open_stor
         arriving.deliver(*batch)
         so_far += batch
         products.keep_products(arriving.stream(), stock, open_store()).awaitTermination()
-        expected = plain_replay([dict(zip(stock.columns, row)) for row in rows], so_far, STOCK_RULES)
+        expected = plain_replay(opening, so_far, STOCK_RULES)
         assert_rows(open_store().read(PRODUCTS), expected)
 
     # One row of totals per name, and the one percentage that follows the last set price.
