@@ -6,15 +6,21 @@ See Bachem, Lucic and Krause, "Scalable k-means clustering via lightweight cores
 """
 
 import operator
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import is_finite
 
+# Tasks carry this module's code with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_POINTS = 4000
 STARTS = 12
 MAX_ITERATIONS = 50
@@ -43,18 +49,34 @@ def assign_clusters(
     }
     points = usable.withColumns(axes)
     summary = _summarise(points, list(axes), count, F.xxhash64(row_id, F.lit(seed)))
-    centres = _best_start(summary[:, :-1], summary[:, -1], k, np.random.default_rng(seed))
+    centres = _best_start(summary, list(axes), k, seed)
     centres = _refine(points, list(axes), centres)
     cluster = F.when(is_usable, _nearest(list(axes), centres)["cluster"])
     return rows.withColumns(axes).select(*rows.columns, cluster.alias("cluster"))
 
 
-def _summarise(points: DataFrame, axes: list[str], count: int, row_hash: Column) -> np.ndarray:
-    """About ``SUMMARY_POINTS`` points at most, each with a weight. Outliers are favoured."""
+def _summarise(points: DataFrame, axes: list[str], count: int, row_hash: Column) -> DataFrame:
+    """About ``SUMMARY_POINTS`` points at most, each with a ``weight``. Outliers are favoured."""
     spread = sum(F.col(axis) ** 2 for axis in axes) / len(axes)
     chance = F.least(SUMMARY_POINTS * (1 + spread) / (2 * count), F.lit(1.0))
     drawn = points.where(row_hash / 2.0**64 + 0.5 <= chance)
-    return np.array(sorted(drawn.select(*axes, 1 / chance).collect()))
+    return drawn.select(*axes, (1 / chance).alias("weight"))
+
+
+def _best_start(summary: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
+    """The best centres that ``STARTS`` independent runs find for the summary."""
+
+    def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        table = table.sort_by([(axis, "ascending") for axis in axes])
+        points = np.column_stack([table[axis] for axis in axes])
+        weights = table["weight"].to_numpy()
+        random = np.random.default_rng([seed, key[0].as_py()])
+        cost, centres = _converge(points, weights, _spread(points, weights, k, random))
+        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
+
+    starts = summary.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
+    runs = starts.groupBy("start").applyInArrow(run, "cost double, centres array<array<double>>")
+    return np.array(min(runs.collect()).centres)
 
 
 def _refine(points: DataFrame, axes: list[str], centres: np.ndarray) -> np.ndarray:
@@ -84,13 +106,6 @@ def _nearest(axes: list[str], centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
-def _best_start(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    runs = [_converge(points, weights, _spread(points, weights, k, random)) for _ in range(STARTS)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
 def _spread(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:

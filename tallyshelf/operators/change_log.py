@@ -1,4 +1,4 @@
-"""Replaying an ordered log of updates and deletes as one aggregation and one join.
+"""Replaying an ordered log of updates and deletes by aggregating and joining.
 
 A log row has a key, a unique ``seq``, a ``method``, ``param_num`` and ``param_text``. A command
 hits every table row with its key. Replay has three stages:
@@ -43,7 +43,7 @@ from tallyshelf.operators.change_rules import (
     methods_with,
 )
 from tallyshelf.operators.conform import default_missing_columns
-from tallyshelf.operators.ordered import HEAVY, fold, plan_blocks
+from tallyshelf.operators.ordered import HEAVY, Blocks, fold, plan_blocks
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.skew import lookup_join
 
@@ -112,11 +112,11 @@ class Replay:
         totals = self._totals(effects)
         if not self._ordered:
             return totals
-        steps = [target.steps for target in self._ordered]
-        columns = steps + [target.set_at for target in self._ordered if target.assignments]
-        ordered = effects.select(self.key, self.seq, *columns).dropna(how="all", subset=columns)
-        runs = fold(ordered, plan_blocks(ordered, self.key, self.seq), self._gather, self._shrink)
-        return totals.join(runs.select(self.key, *steps), self.key, "left")
+        in_order = [column for target in self._ordered for column in target.ordered_columns]
+        blocks = plan_blocks(effects.dropna(how="all", subset=in_order), self.key, self.seq)
+        for target in self._ordered:
+            totals = totals.join(self._live_steps(effects, target, blocks), self.key, "left")
+        return totals
 
     def apply(self, table: DataFrame, net: DataFrame) -> DataFrame:
         """Every row of ``table`` after the net effects. Deleted rows have a ``DELETED_AT``."""
@@ -155,20 +155,26 @@ class Replay:
             totals |= target.totals()
         return effects.groupBy(self.key).agg(*_named(totals))
 
-    def _gather(self, effects: GroupedData) -> DataFrame:
-        gathered = {self.seq: f"max({identifier(self.seq)})"}
-        for target in self._ordered:
-            # The block plan bounds the number of steps that any one group can collect here.
-            gathered[target.steps] = f"flatten(collect_list({target.steps}))"
-            if target.assignments:
-                gathered[target.set_at] = f"max({target.set_at})"
-        live = {target.steps: target.live_steps() for target in self._ordered}
-        return _with_sql(effects.agg(*_named(gathered)), live)
+    def _live_steps(self, effects: DataFrame, target: "_Target", blocks: Blocks) -> DataFrame:
+        """Each key's steps for ``target`` since its last assignment, in order."""
+        seq = identifier(self.seq)
+        own = effects.select(self.key, self.seq, *target.ordered_columns)
+        own = own.dropna(how="all", subset=target.ordered_columns)
+        # The blocks bound the number of steps that any one group can collect here.
+        gathered = {self.seq: f"max({seq})", target.steps: f"flatten(collect_list({target.steps}))"}
+        if target.assignments:
+            gathered[target.set_at] = f"max({target.set_at})"
+            # An assignment must reach the block whose earlier steps it cancels, even when it
+            # comes as part of a key's totals.
+            own = _with_sql(own, {self.seq: f"coalesce({target.set_at}, {seq})"})
 
-    def _shrink(self, effects: DataFrame) -> DataFrame:
-        return _with_sql(
-            effects, {target.steps: target.steps_combined_if(HEAVY) for target in self._ordered}
-        )
+        def gather(groups: GroupedData) -> DataFrame:
+            return _with_sql(groups.agg(*_named(gathered)), {target.steps: target.live_steps()})
+
+        def shrink(rows: DataFrame) -> DataFrame:
+            return _with_sql(rows, {target.steps: target.steps_combined_if(HEAVY)})
+
+        return fold(own, blocks, gather, shrink).select(self.key, target.steps)
 
 
 class _Target:
@@ -191,6 +197,7 @@ class _Target:
             and all(rule.floor is None for rule in own.values())
         )
         self.is_ordered = bool(self.arithmetic) and not self.is_summed
+        self.ordered_columns = [self.steps, self.set_at] if self.assignments else [self.steps]
 
     def effect(self, seq: str) -> dict[str, str]:
         columns = {}

@@ -61,7 +61,7 @@ def weighted_quantiles(
     weight is split into powers of two, and each power gets a sketch of its own. Evenly spaced
     points of those sketches, at most 63 times ``QUANTILE_POINTS`` per group, are then ranked.
     """
-    bit = F.explode(F.sequence(F.lit(0), F.floor(F.log2(weight)).cast("int")))
+    bit = F.explode(F.sequence(F.lit(0), F.ceil(F.log2(weight)).cast("int")))
     by_power = rows.select(*keys, value, weight, bit.alias("_bit")).where(
         F.getbit(weight, "_bit") == 1
     )

@@ -39,6 +39,7 @@ def field_census(deliveries: Sequence[Delivery]) -> DataFrame:
         ),
         "field-counts",
     )
+    # This has one row per feed, so it is safe to broadcast.
     per_feed = counts.where(F.col("field").isNull()).select(
         "source", F.col("record_count").alias("records")
     )

@@ -55,5 +55,5 @@ SORTED_SALES_SQL = f"""
 
 def _exported(rows: DataFrame, layout: JsonLayout, line_column: str | None = None) -> DataFrame:
     folder = f"{scratch_folder(rows.sparkSession, 'export')}/rows"
-    schema = write_json(rows, folder, layout)
+    schema = write_json(rows, folder, layout, finite_only=True)
     return read_json(rows.sparkSession, folder, schema, layout, line_column)

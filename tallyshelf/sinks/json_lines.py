@@ -1,8 +1,8 @@
 """JSON exports: a folder of UTF-8 files with one object or one array per line.
 
 Keys follow the column order, nulls are written out, booleans become 0 and 1, and non-ASCII text
-is left unescaped. NaN and infinities become null, as JSON has no spelling for them. Sorted rows
-stay sorted: the files, taken by name, hold them in order. A one-row result is one bare object.
+is left unescaped. NaN becomes null. Sorted rows stay sorted: the files, taken by name, hold them
+in order. A one-row result is one bare object.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructField, StructType
 
-from tallyshelf.functions.numbers import finite_or_null
+from tallyshelf.functions.numbers import finite_or_null, nan_to_null
 
 
 class JsonLayout(StrEnum):
@@ -22,9 +22,15 @@ class JsonLayout(StrEnum):
     """``["lamp", 9.5]``"""
 
 
-def write_json(rows: DataFrame, folder: str, layout: JsonLayout = JsonLayout.OBJECTS) -> StructType:
-    """Write ``rows`` to a new folder, and return the schema to read them back with."""
-    exported = rows.select(*map(_exported, rows.schema))
+def write_json(
+    rows: DataFrame, folder: str, layout: JsonLayout = JsonLayout.OBJECTS, finite_only: bool = False
+) -> StructType:
+    """Write ``rows`` to a new folder, and return the schema to read them back with.
+
+    JSON has no number for infinity. It is written as the text "Infinity", which reads back, or
+    with ``finite_only`` as null, for consumers that expect nothing but numbers.
+    """
+    exported = rows.select([_exported(field, finite_only) for field in rows.schema])
     if layout == JsonLayout.OBJECTS:
         exported.write.json(folder, ignoreNullFields=False, compression="none")
     else:
@@ -60,10 +66,10 @@ def read_json(
     return spark.read.text(folders).select(columns)
 
 
-def _exported(field: StructField) -> Column:
+def _exported(field: StructField, finite_only: bool) -> Column:
     column = F.col(field.name)
     if isinstance(field.dataType, BooleanType):
         return column.cast("int").alias(field.name)
     if isinstance(field.dataType, DoubleType | FloatType):
-        return finite_or_null(column).alias(field.name)
+        return (finite_or_null(column) if finite_only else nan_to_null(column)).alias(field.name)
     return column

@@ -26,8 +26,8 @@ def stack_reports(store: Store) -> DataFrame:
 def stack_reports_in_order(store: Store) -> DataFrame:
     """``stack_reports`` with each row's ``position`` in its report's files, from 1.
 
-    Nothing is sorted or shuffled. Only the number of lines in each split is collected, and one
-    offset per split is broadcast back.
+    Nothing is sorted. Only the number of lines in each split is collected, and one offset per
+    split is joined back.
     """
     rows = pin_places(union_all(_with_split(store, name) for name in store.reports))
     splits = sorted(measure_runs(rows, *_SPLIT), key=_written_order)
@@ -39,7 +39,7 @@ def stack_reports_in_order(store: Store) -> DataFrame:
     offset_table = store.spark.createDataFrame(pa.Table.from_pylist(offsets, _OFFSET_SCHEMA))
     position = (F.col(PLACE) + F.col("_offset")).alias("position")
     values = [name for name in rows.columns if name not in (*_SPLIT, TASK, PLACE)]
-    return rows.join(F.broadcast(offset_table), _SPLIT).select("report", position, *values)
+    return rows.join(offset_table, _SPLIT).select("report", position, *values)
 
 
 def _with_split(store: Store, name: str) -> DataFrame:

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from tallyshelf.operators.change_log import apply_change_log
+from tallyshelf.operators.change_log import Replay, apply_change_log
 from tallyshelf.operators.change_rules import Action, Rule
+from tallyshelf.operators.relational import union_all
 from tallyshelf.plans import products
 from tallyshelf.plans.products import PRODUCTS, STOCK_RULES
 from tallyshelf.queries.products import PRODUCTS_AFTER_LOG_SQL
@@ -89,7 +90,7 @@ def log(spark):
 
 
 def random_case(spark, rules: list[Rule]):
-    """The result of a replay of random rows and commands, and what it should be."""
+    """A random table and log, the rules by method name, and the rows that replay should give."""
     chance = random.Random(repr(rules))
     named = {f"it's method {number}": rule for number, rule in enumerate(rules)}
     odds = [1 if rule.action == Action.SET else 15 for rule in rules]
@@ -103,7 +104,7 @@ def random_case(spark, rules: list[Rule]):
     ]
     table = frame(spark, rows, STOCK)
     expected = plain_replay([dict(zip(table.columns, row)) for row in rows], commands, named)
-    return apply_change_log(table, frame(spark, commands, LOG), named), expected
+    return table, frame(spark, commands, LOG), named, expected
 
 
 def test_hand_worked_log(stock, log):
@@ -118,7 +119,8 @@ def test_prices_equal_a_sequential_replay_to_the_last_bit(spark, shop_tables):
 @few_examples
 @given(rules=rule_sets)
 def test_any_rules_give_exactly_the_sequential_result(spark, rules):
-    replayed, expected = random_case(spark, rules)
+    table, log, named, expected = random_case(spark, rules)
+    replayed = apply_change_log(table, log, named)
     assert [row.asDict() for row in sorted(replayed.collect())] == expected
 
 
@@ -126,7 +128,21 @@ def test_any_rules_give_exactly_the_sequential_result(spark, rules):
 @few_examples
 @given(rules=rule_sets)
 def test_cutting_hot_names_into_blocks_keeps_the_result(spark, rules):
-    assert_rows(*random_case(spark, rules))
+    table, log, named, expected = random_case(spark, rules)
+    assert_rows(apply_change_log(table, log, named), expected)
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_interleaved_parts_of_a_hot_log_can_be_pruned_separately(spark):
+    percentages = [(seq, "pen", "price_percent", 1.0, None) for seq in range(0, 200, 2)]
+    others = [(41, "pen", "price_abs", 5.0, None), (199, "pen", "quantity_add", 1.0, None)]
+    table = frame(spark, [(1, "pen", 20.0, 0, True)], STOCK)
+    replay = Replay(STOCK_RULES, table.schema)
+
+    parts = [replay.effects(frame(spark, part, LOG)) for part in (percentages, others)]
+    replayed = replay.apply(table, replay.net(union_all(map(replay.prune, parts))))
+
+    assert_rows(replayed.select("price", "quantity", "update_counter"), [(5 * 1.01**79, 1, 102)])
 
 
 @pytest.mark.usefixtures("tiny_blocks")

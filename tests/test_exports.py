@@ -29,7 +29,7 @@ def as_exported(row: tuple) -> list:
 @pytest.mark.parametrize("layout", JsonLayout)
 def test_an_export_reads_back_without_loss(spark, tmp_path, layout):
     folder = str(tmp_path / "export")
-    schema = write_json(frame(spark, ROWS, SCHEMA).coalesce(1), folder, layout)
+    schema = write_json(frame(spark, ROWS, SCHEMA).coalesce(1), folder, layout, finite_only=True)
 
     lines = written_lines(folder)
     parsed = [json.loads(line) for line in lines]
@@ -41,6 +41,15 @@ def test_an_export_reads_back_without_loss(spark, tmp_path, layout):
     assert [list(row) for row in rows_of(read_json(spark, folder, schema, layout))] == parsed
 
 
+@pytest.mark.parametrize("layout", JsonLayout)
+def test_infinities_are_kept_as_valid_json(spark, tmp_path, layout):
+    folder = str(tmp_path / "export")
+    rows = frame(spark, [(math.inf, -math.inf, math.nan)], "a DOUBLE, b DOUBLE, c DOUBLE")
+    schema = write_json(rows, folder, layout)
+    json.loads(*written_lines(folder), parse_constant=pytest.fail)
+    assert_rows(read_json(spark, folder, schema, layout), [(math.inf, -math.inf, None)])
+
+
 @pytest.mark.parametrize(
     "query, table", [(songs_export_records, "songs"), (products_export_tuples, "products")]
 )

@@ -115,3 +115,9 @@ def test_same_rows_when_hot_keys_are_split(spark, awkward_tables, query, sql):
 @for_each(STREAMED)
 def test_same_rows_when_streamed_out_of_order(spark, awkward_tables, query, sql):
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_same_products_when_a_hot_name_is_streamed_and_split(spark, awkward_tables):
+    streamed = streams.stream_apply_change_log(spark, awkward_tables)
+    assert_matches_sql(streamed, awkward_tables, products.PRODUCTS_AFTER_LOG_SQL)
