@@ -1 +1 @@
-"""Column expressions. Everything here runs inside the JVM."""
+"""Column expressions."""

@@ -23,3 +23,8 @@ def finite_or_null(value: Column) -> Column:
 def clamp_lower(value: Column, floor: float = 0) -> Column:
     """Raise values below ``floor`` to it. Unlike ``greatest``, this keeps null."""
     return F.when(value <= floor, floor).otherwise(value)
+
+
+def times(left: Column, right: Column) -> Column:
+    """A product in which zero wins, even against a factor that has overflowed to infinity."""
+    return F.when((left == 0) | (right == 0), 0).otherwise(left * right)

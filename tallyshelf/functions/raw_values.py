@@ -1,16 +1,17 @@
-"""Reading untyped values from delivered files as text, numbers or flags, in Spark SQL.
+"""Reading untyped values from delivered files as text, numbers or flags.
 
 A sender may put text, a number, a boolean, a null or something nested under any key. A
 ``RawValue`` tells these apart, and a ``Reading`` says what a declared field makes of them.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from tallyshelf.functions.sql_text import literal
-from tallyshelf.functions.text import WHITE_SPACE
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-MISSING = "missing"
-MALFORMED = "malformed"
+from tallyshelf.functions.numbers import finite_or_null, nan_to_null
+from tallyshelf.functions.text import WHITE_SPACE
 
 # The number spellings accepted in text. Spark's own casts accept more, such as "1d" and "0x1p3".
 INTEGER_SYNTAX = r"[+-]?[0-9]+"
@@ -18,67 +19,64 @@ FLOAT_SYNTAX = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:n
 
 
 class RawValue(NamedTuple):
-    """SQL expressions for the sides of one value. Booleans are the numbers 1 and 0."""
+    """The sides of one value, each null unless it is of that kind. Booleans count as 1 and 0."""
 
-    is_null: str
-    text: str
-    number: str = "double(NULL)"
-    truncated: str = "bigint(NULL)"
+    is_null: Column
+    text: Column
+    number: Column
+    truncated: Column
     """The number truncated toward zero, exactly, if that fits in 64 bits."""
 
     @classmethod
-    def of_text(cls, text: str) -> "RawValue":
-        return cls(f"{text} IS NULL", text)
+    def of_text(cls, text: Column) -> "RawValue":
+        no_number = F.lit(None)
+        return cls(text.isNull(), text, no_number, no_number)
 
     @classmethod
-    def of_variant(cls, variant: str, kind: str) -> "RawValue":
+    def of_variant(cls, variant: Column, kind: Column) -> "RawValue":
         """``kind`` is a column that holds ``schema_of_variant(variant)``."""
-        number = f"if({kind} <> 'STRING', try_cast({variant} AS DOUBLE), NULL)"
-        fits = f"{kind} = 'BIGINT' OR {number} < pow(2, 63)"
+        number = F.when(kind != "STRING", variant.try_cast("double"))
         return cls(
-            is_null=f"coalesce({kind}, 'VOID') = 'VOID'",
-            text=f"if({kind} = 'STRING', string({variant}), NULL)",
+            is_null=kind.isNull() | (kind == "VOID"),
+            text=F.when(kind == "STRING", variant.cast("string")),
             number=number,
-            truncated=f"if({fits}, try_cast({variant} AS BIGINT), NULL)",
+            truncated=F.when((kind == "BIGINT") | (number < 2.0**63), variant.try_cast("long")),
         )
 
 
 class Reading(NamedTuple):
-    template: str
-    """SQL over the sides of a value, ``integer_text`` and ``float_text``; null if unreadable."""
+    read: Callable[[RawValue], Column]
+    """Gives the typed value, or null if there is none to be read."""
     checked: bool = False
     """Whether a value that is there but cannot be read makes the record bad."""
     required: bool = False
     """Whether a missing or null value does."""
 
-    def value(self, raw: RawValue) -> str:
-        return self.template.format(
-            **raw._asdict(),
-            integer_text=_parsed(raw.text, INTEGER_SYNTAX, "BIGINT"),
-            float_text=_parsed(raw.text, FLOAT_SYNTAX, "DOUBLE"),
-        )
 
-    def problem(self, raw: RawValue, value: str) -> str:
-        """SQL for ``MISSING``, ``MALFORMED`` or null, given the column that holds the value."""
-        if_null = literal(MISSING if self.required else None)
-        return f"if({value} IS NULL, if({raw.is_null}, {if_null}, '{MALFORMED}'), NULL)"
-
-
-TEXT = Reading("{text}")
-# The number 3.7 reads as 3, while the text "3.7" is malformed.
-INTEGER = Reading("coalesce({truncated}, {integer_text})", checked=True, required=True)
-FLOAT = Reading("coalesce({number}, {float_text})", checked=True)
-# A float to calculate with, so NaN and infinite numbers are malformed.
-OPERAND = Reading(
-    "coalesce(if(abs({number}) < double('inf'), {number}, NULL), nanvl({float_text}, NULL))",
-    checked=True,
-    required=True,
-)
-# Flags are equality tests, never null: "true", "yes" and a missing value are all false.
-TEXT_FLAG = Reading("{text} <=> 'True'")
-NUMBER_FLAG = Reading("{number} <=> 1")
+def _integer(raw: RawValue) -> Column:
+    """The number 3.7 reads as 3, while the text "3.7" is malformed."""
+    return F.coalesce(raw.truncated, _spelt(raw.text, INTEGER_SYNTAX).try_cast("long"))
+
+
+def _float(raw: RawValue) -> Column:
+    return F.coalesce(raw.number, _spelt(raw.text, FLOAT_SYNTAX).cast("double"))
 
 
-def _parsed(text: str, syntax: str, sql_type: str) -> str:
-    pattern = rf"\A{WHITE_SPACE}*+({syntax}){WHITE_SPACE}*+\z"
-    return f"try_cast(regexp_extract({text}, {literal(pattern)}) AS {sql_type})"
+def _operand(raw: RawValue) -> Column:
+    """A float to calculate with, so NaN and infinite numbers are malformed."""
+    return nan_to_null(_float(raw._replace(number=finite_or_null(raw.number))))
+
+
+def _spelt(text: Column, syntax: str) -> Column:
+    """``text`` without its outer white space, if it follows ``syntax``; otherwise null."""
+    pattern = F.lit(rf"\A{WHITE_SPACE}*+({syntax}){WHITE_SPACE}*+\z")
+    return F.get(F.regexp_extract_all(text, pattern), 0)
+
+
+TEXT = Reading(lambda raw: raw.text)
+INTEGER = Reading(_integer, checked=True, required=True)
+FLOAT = Reading(_float, checked=True)
+OPERAND = Reading(_operand, checked=True, required=True)
+# Flags are equality tests, never null: "true", "yes" and a missing value are all false.
+TEXT_FLAG = Reading(lambda raw: raw.text.eqNullSafe("True"))
+NUMBER_FLAG = Reading(lambda raw: raw.number.eqNullSafe(1))

@@ -1,44 +1,52 @@
-"""Arithmetic updates as Spark SQL values, so that a run of them can be kept, applied and combined.
+"""Arithmetic updates as struct values, so that a run of them can be kept, applied and combined.
 
 A step takes ``x`` to ``x * factor + shift``, held between ``low`` and ``high``; a null bound is no
 bound. Two steps in a row are again one step. That lets a long run be combined in parallel
 pieces, although a floor makes the order of the steps matter.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def step(seq: str, factor: str, shift: str, low: str, high: str) -> str:
+from tallyshelf.functions.numbers import times
+
+
+def step(seq: Column, factor: Column, shift: Column, low: Column, high: Column) -> Column:
     """A step. ``seq`` comes first so that sorting steps puts them in log order."""
-    return (
-        f"named_struct('seq', {seq}, 'factor', {factor}, 'shift', {shift}, "
-        f"'low', {low}, 'high', {high})"
+    return F.struct(
+        seq.alias("seq"),
+        factor.alias("factor"),
+        shift.alias("shift"),
+        low.alias("low"),
+        high.alias("high"),
     )
 
 
-def apply_steps(value: str, steps: str) -> str:
+def apply_steps(value: Column | str, steps: Column | str) -> Column:
     """``value`` after each of an array of ``steps`` in turn. Null stays null."""
-    return f"aggregate({steps}, {value}, (x, s) -> {_apply('x', 's')})"
+    return F.aggregate(steps, value, _apply)
 
 
-def combine_steps(steps: str) -> str:
+def combine_steps(steps: Column) -> Column:
     """An array of at most one step that does what ``steps`` does, up to floating-point error."""
-    # A negative factor turns the earlier upper bound into a lower one, and the other way about.
-    low, high = "if(b.factor < 0, a.high, a.low)", "if(b.factor < 0, a.low, a.high)"
-    a_then_b = step(
-        "b.seq",
-        _times("a.factor", "b.factor"),
-        f"{_times('a.shift', 'b.factor')} + b.shift",
-        f"coalesce({_apply(low, 'b')}, b.low)",
-        f"coalesce({_apply(high, 'b')}, b.high)",
-    )
-    combined = f"aggregate(slice({steps}, 2, size({steps})), {steps}[0], (a, b) -> {a_then_b})"
-    return f"if(size({steps}) > 1, array({combined}), {steps})"
+    count = F.size(steps)
+    combined = F.aggregate(F.slice(steps, 2, count), steps[0], _chain)
+    return F.when(count > 1, F.array(combined)).otherwise(steps)
 
 
-def _apply(x: str, s: str) -> str:
-    moved = f"{_times(x, f'{s}.factor')} + {s}.shift"
-    return f"if({x} IS NULL, NULL, least(greatest({moved}, {s}.low), {s}.high))"
+def _apply(value: Column, change: Column) -> Column:
+    moved = times(value, change.factor) + change.shift
+    return F.when(value.isNotNull(), F.least(F.greatest(moved, change.low), change.high))
 
 
-def _times(left: str, right: str) -> str:
-    """A product in which zero wins, even against a factor that has overflowed to infinity."""
-    return f"if({left} = 0 OR {right} = 0, 0, {left} * {right})"
+def _chain(first: Column, second: Column) -> Column:
+    factor, low, high = second.factor, first.low, first.high
+    # A negative factor turns the earlier upper bound into a lower one, and the other way about.
+    flips = factor < 0
+    return step(
+        second.seq,
+        times(first.factor, factor),
+        times(first.shift, factor) + second.shift,
+        F.coalesce(_apply(F.when(flips, high).otherwise(low), second), second.low),
+        F.coalesce(_apply(F.when(flips, low).otherwise(high), second), second.high),
+    )

@@ -1,5 +1,7 @@
 """Text expressions."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,14 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def loose_spelling(text: Column) -> Column:
-    """``text`` as a key that ignores case, outer white space and Unicode form, but not accents."""
-    stripped = F.regexp_replace(text, rf"\A{WHITE_SPACE}++|{WHITE_SPACE}++\z", "")
-    return F.collate(stripped, "UNICODE_CI")
+def loose_spelling(text: Column | str) -> Column:
+    """``text`` as a key that ignores case, outer white space and Unicode form, but not accents.
+
+    Spark cannot normalise Unicode, and comparing under a collation is many times slower than this.
+    """
+
+    @F.arrow_udf("string")
+    def normalise(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(pc.utf8_lower(pc.utf8_trim_whitespace(texts)), "NFD")
+
+    return normalise(text)

@@ -23,13 +23,11 @@ long runs are combined instead, which bounds the memory per key and the work per
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyshelf.functions.sql_text import identifier, literal
 from tallyshelf.functions.steps import apply_steps, combine_steps, step
 from tallyshelf.operators.change_rules import (
     ARITHMETIC,
@@ -40,10 +38,10 @@ from tallyshelf.operators.change_rules import (
     Rules,
     is_delete,
     is_valid_command,
-    methods_with,
+    rules_with,
 )
 from tallyshelf.operators.conform import default_missing_columns
-from tallyshelf.operators.ordered import HEAVY, Blocks, fold, plan_blocks
+from tallyshelf.operators.ordered import HEAVY, fold, plan_blocks
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.skew import lookup_join
 
@@ -96,37 +94,30 @@ class Replay:
 
     def effects(self, log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One effect per valid command with a key, along with the log's ``keep`` columns."""
-        seq, deletes = f"bigint({identifier(self.seq)})", is_delete(self.rules)
-        columns = {
-            self.seq: seq,
-            UPDATES: f"if({deletes}, 0L, 1L)",
-            DELETED_AT: f"if({deletes}, {seq}, NULL)",
-        }
+        seq, deletes = F.col(self.seq).cast("long"), is_delete(self.rules)
+        effect = {self.seq: seq, UPDATES: (~deletes).cast("long"), DELETED_AT: F.when(deletes, seq)}
         for target in self._targets:
-            columns |= target.effect(seq)
-        valid = log.where(f"{identifier(self.key)} IS NOT NULL AND {is_valid_command(self.rules)}")
-        return valid.select(self.key, *keep, *_named(columns))
+            effect |= target.effect(seq)
+        valid = log.where(F.col(self.key).isNotNull() & is_valid_command(self.rules))
+        return valid.select(self.key, *keep, *_named(effect))
 
     def net(self, effects: DataFrame) -> DataFrame:
         """Merge effects into one per key."""
-        totals = self._totals(effects)
-        if not self._ordered:
-            return totals
-        in_order = [column for target in self._ordered for column in target.ordered_columns]
-        blocks = plan_blocks(effects.dropna(how="all", subset=in_order), self.key, self.seq)
+        net = self._totals(effects)
         for target in self._ordered:
-            totals = totals.join(self._live_steps(effects, target, blocks), self.key, "left")
-        return totals
+            net = net.join(self._live_steps(effects, target), self.key, "left")
+        return net
 
     def apply(self, table: DataFrame, net: DataFrame) -> DataFrame:
         """Every row of ``table`` after the net effects. Deleted rows have a ``DELETED_AT``."""
-        table = default_missing_columns(table, {self.counter: F.expr("0L")})
+        zero = F.lit(0).cast("long")
+        table = default_missing_columns(table, {self.counter: zero})
         for target in self._ordered:
-            net = _with_sql(net, target.settled())
+            net = net.withColumns(target.settled())
         final = {target.name: target.final_value() for target in self._targets}
-        final[self.counter] = f"{identifier(self.counter)} + coalesce({UPDATES}, 0)"
+        final[self.counter] = F.col(self.counter) + F.coalesce(UPDATES, zero)
         joined = lookup_join(table, net.drop(self.seq), [self.key], [self.row_id], "left")
-        return _with_sql(joined, final).select(*table.columns, DELETED_AT)
+        return joined.withColumns(final).select(*table.columns, DELETED_AT)
 
     def prune(self, effects: DataFrame) -> DataFrame:
         """Fewer effects with the same outcome, even once late commands are added to them.
@@ -139,46 +130,44 @@ class Replay:
         for target in self._ordered:
             steps = effects.select(self.key, self.seq, target.steps).dropna()
             if target.assignments:
-                assigned = totals.select(self.key, target.set_at)
-                steps = lookup_join(steps, assigned, [self.key], [self.seq])
-                steps = steps.where(target.is_live(identifier(self.seq))).drop(target.set_at)
+                assigned = effects.dropna(subset=target.set_at).groupBy(self.key)
+                last = assigned.agg(F.max(target.set_at).alias(target.set_at))
+                steps = lookup_join(steps, last, [self.key], [self.seq], "left")
+                steps = steps.where(target.is_live(F.col(self.seq))).drop(target.set_at)
             kept.append(steps)
         return union_all(kept).select(effects.columns)
 
     def _totals(self, effects: DataFrame) -> DataFrame:
-        totals = {
-            self.seq: f"max({identifier(self.seq)})",
-            UPDATES: f"sum({UPDATES})",
-            DELETED_AT: f"min({DELETED_AT})",
-        }
+        totals = {self.seq: F.max(self.seq), UPDATES: F.sum(UPDATES), DELETED_AT: F.min(DELETED_AT)}
         for target in self._targets:
             totals |= target.totals()
         return effects.groupBy(self.key).agg(*_named(totals))
 
-    def _live_steps(self, effects: DataFrame, target: "_Target", blocks: Blocks) -> DataFrame:
+    def _live_steps(self, effects: DataFrame, target: "_Target") -> DataFrame:
         """Each key's steps for ``target`` since its last assignment, in order."""
-        seq = identifier(self.seq)
-        own = effects.select(self.key, self.seq, *target.ordered_columns)
-        own = own.dropna(how="all", subset=target.ordered_columns)
-        # The blocks bound the number of steps that any one group can collect here.
-        gathered = {self.seq: f"max({seq})", target.steps: f"flatten(collect_list({target.steps}))"}
+        # The blocks of the fold bound the number of steps that any one group can collect.
+        gathered = {target.steps: F.flatten(F.collect_list(target.steps))}
         if target.assignments:
-            gathered[target.set_at] = f"max({target.set_at})"
+            gathered[target.set_at] = F.max(target.set_at)
             # An assignment must reach the block whose earlier steps it cancels, even when it
             # comes as part of a key's totals.
-            own = _with_sql(own, {self.seq: f"coalesce({target.set_at}, {seq})"})
+            effects = effects.withColumn(self.seq, F.coalesce(target.set_at, self.seq))
+        own = effects.select(self.key, self.seq, *gathered).dropna("all", subset=list(gathered))
+        live = F.sort_array(F.filter(target.steps, lambda change: target.is_live(change.seq)))
 
         def gather(groups: GroupedData) -> DataFrame:
-            return _with_sql(groups.agg(*_named(gathered)), {target.steps: target.live_steps()})
+            merged = groups.agg(F.max(self.seq).alias(self.seq), *_named(gathered))
+            return merged.withColumn(target.steps, live)
 
         def shrink(rows: DataFrame) -> DataFrame:
-            return _with_sql(rows, {target.steps: target.steps_combined_if(HEAVY)})
+            return rows.withColumn(target.steps, target.steps_combined_if(F.col(HEAVY)))
 
-        return fold(own, blocks, gather, shrink).select(self.key, target.steps)
+        folded = fold(own, plan_blocks(own, self.key, self.seq), gather, shrink)
+        return folded.select(self.key, target.steps)
 
 
 class _Target:
-    """One column that the rules change. Its methods give SQL for its share of an effect."""
+    """One column that the rules change, and the expressions for its share of an effect."""
 
     def __init__(self, name: str, sql_type: str, rules: Rules):
         own = {method: rule for method, rule in rules.items() if rule.target == name}
@@ -188,8 +177,8 @@ class _Target:
         self.name, self.sql_type = name, sql_type
         self.set_to, self.set_at = f"{name}_set", f"{name}_set_at"
         self.shift, self.steps = f"{name}_shift", f"{name}_steps"
-        self.assignments = {method: own[method] for method in methods_with(own, *ASSIGNING)}
-        self.arithmetic = {method: own[method] for method in methods_with(own, *ARITHMETIC)}
+        self.assignments = rules_with(own, *ASSIGNING)
+        self.arithmetic = rules_with(own, *ARITHMETIC)
         # Integer increments commute, unless a floor or an assignment comes between them.
         self.is_summed = (
             sql_type == "bigint"
@@ -197,9 +186,8 @@ class _Target:
             and all(rule.floor is None for rule in own.values())
         )
         self.is_ordered = bool(self.arithmetic) and not self.is_summed
-        self.ordered_columns = [self.steps, self.set_at] if self.assignments else [self.steps]
 
-    def effect(self, seq: str) -> dict[str, str]:
+    def effect(self, seq: Column) -> dict[str, Column]:
         columns = {}
         if self.assignments:
             columns[self.set_to] = _by_method(self.assignments, self._assigned)
@@ -207,72 +195,68 @@ class _Target:
         if self.is_summed:
             columns[self.shift] = _by_method(self.arithmetic, self._increment)
         if self.is_ordered:
-            columns[self.steps] = _by_method(self.arithmetic, partial(self._as_steps, seq=seq))
+            columns[self.steps] = _by_method(self.arithmetic, lambda rule: self._steps(rule, seq))
         return columns
 
-    def totals(self) -> dict[str, str]:
+    def totals(self) -> dict[str, Column]:
         if self.assignments:
             return {
-                self.set_to: f"max_by({self.set_to}, {self.set_at})",
-                self.set_at: f"max({self.set_at})",
+                self.set_to: F.max_by(self.set_to, self.set_at),
+                self.set_at: F.max(self.set_at),
             }
-        return {self.shift: f"sum({self.shift})"} if self.is_summed else {}
+        return {self.shift: F.sum(self.shift)} if self.is_summed else {}
 
-    def is_live(self, seq: str) -> str:
+    def is_live(self, seq: Column) -> Column:
         """Whether a step at ``seq`` comes after the last assignment, and so still counts."""
-        return f"coalesce({seq} > {self.set_at}, true)" if self.assignments else "true"
-
-    def live_steps(self) -> str:
-        return f"sort_array(filter({self.steps}, s -> {self.is_live('s.seq')}))"
+        if not self.assignments:
+            return F.lit(True)
+        return F.isnull(self.set_at) | (seq > F.col(self.set_at))
 
-    def steps_combined_if(self, condition: str) -> str:
-        return f"if({condition}, {combine_steps(self.steps)}, {self.steps})"
+    def steps_combined_if(self, condition: Column) -> Column:
+        steps = F.col(self.steps)
+        return F.when(condition, combine_steps(steps)).otherwise(steps)
 
-    def settled(self) -> dict[str, str]:
+    def settled(self) -> dict[str, Column]:
         """Do once per key whatever does not depend on a row's own value."""
-        steps = self.steps_combined_if(f"size({self.steps}) > {MAX_STEPS_PER_ROW}")
+        steps = self.steps_combined_if(F.size(self.steps) > MAX_STEPS_PER_ROW)
         if not self.assignments:
             return {self.steps: steps}
         return {
             self.set_to: apply_steps(self.set_to, self.steps),
-            self.steps: f"if({self.set_to} IS NULL, {steps}, NULL)",
+            self.steps: F.when(F.isnull(self.set_to), steps),
         }
 
-    def final_value(self) -> str:
-        value = identifier(self.name)
+    def final_value(self) -> Column:
+        value = F.col(self.name)
         if self.is_summed:
-            return f"{value} + coalesce({self.shift}, 0)"
+            return value + F.coalesce(self.shift, F.lit(0))
         if self.is_ordered:
-            value = f"coalesce({apply_steps(value, self.steps)}, {value})"
-        return f"coalesce({self.set_to}, {value})" if self.assignments else value
-
-    def _typed(self, value: str) -> str:
-        return f"CAST({value} AS {self.sql_type})"
+            value = F.coalesce(apply_steps(value, self.steps), value)
+        return F.coalesce(self.set_to, value) if self.assignments else value
 
-    def _assigned(self, rule: Rule) -> str:
+    def _assigned(self, rule: Rule) -> Column:
         if rule.action == Action.FLAG:
-            return f"coalesce({rule.test}, false)"
-        return self._typed(f"greatest(param_num, {literal(rule.floor)})")
+            return F.expr(rule.test).eqNullSafe(True)
+        return F.greatest("param_num", F.lit(rule.floor)).cast(self.sql_type)
 
-    def _increment(self, rule: Rule) -> str:
-        return self._typed("-param_num" if rule.action == Action.SUBTRACT else "param_num")
+    def _increment(self, rule: Rule) -> Column:
+        param = F.col("param_num")
+        return (-param if rule.action == Action.SUBTRACT else param).cast(self.sql_type)
 
-    def _as_steps(self, rule: Rule, seq: str) -> str:
-        scales = rule.action == Action.SCALE
-        factor, shift = ("1 + param_num / 100", "0") if scales else ("1", self._increment(rule))
-        parts = map(self._typed, (factor, shift, literal(rule.floor), "NULL"))
-        return f"array({step(seq, *parts)})"
+    def _steps(self, rule: Rule, seq: Column) -> Column:
+        if rule.action == Action.SCALE:
+            factor, shift = 1 + F.col("param_num") / 100, F.lit(0)
+        else:
+            factor, shift = F.lit(1), self._increment(rule)
+        parts = (factor, shift, F.lit(rule.floor), F.lit(None))
+        return F.array(step(seq, *(part.cast(self.sql_type) for part in parts)))
 
 
-def _by_method(rules: Rules, value_of: Callable[[Rule], str]) -> str:
+def _by_method(rules: Rules, value_of: Callable[[Rule], Column]) -> Column:
     """The value for the rule that a command's method names; null for other methods."""
-    cases = (f"WHEN {literal(method)} THEN {value_of(rule)}" for method, rule in rules.items())
-    return f"CASE method {' '.join(cases)} END"
-
-
-def _named(columns: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in columns.items()]
+    method = F.col("method")
+    return F.coalesce(*(F.when(method == name, value_of(rule)) for name, rule in rules.items()))
 
 
-def _with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -4,7 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
-from tallyshelf.functions.sql_text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyshelf.functions.numbers import is_finite
 
 
 class Action(StrEnum):
@@ -59,28 +62,27 @@ class Rule:
 Rules = Mapping[str, Rule]
 
 
-def methods_with(rules: Rules, *actions: Action) -> list[str]:
-    return [method for method, rule in rules.items() if rule.action in actions]
+def rules_with(rules: Rules, *actions: Action) -> Rules:
+    return {method: rule for method, rule in rules.items() if rule.action in actions}
 
 
-def method_does(rules: Rules, *actions: Action) -> str:
-    """An SQL condition: the command's method stands for one of ``actions``."""
-    methods = methods_with(rules, *actions)
-    return f"method IN ({', '.join(map(literal, methods))})" if methods else "false"
+def method_does(rules: Rules, *actions: Action) -> Column:
+    """Whether a command's method stands for one of ``actions``; null if it has no method."""
+    return F.col("method").isin(*rules_with(rules, *actions))
 
 
-def is_known_method(rules: Rules) -> str:
+def is_known_method(rules: Rules) -> Column:
     return method_does(rules, *Action)
 
 
-def is_delete(rules: Rules) -> str:
+def is_delete(rules: Rules) -> Column:
     return method_does(rules, Action.DELETE)
 
 
-def has_usable_param(rules: Rules) -> str:
-    return f"(NOT {method_does(rules, *NUMERIC)} OR abs(param_num) < double('inf'))"
+def has_usable_param(rules: Rules) -> Column:
+    return ~method_does(rules, *NUMERIC) | is_finite("param_num")
 
 
-def is_valid_command(rules: Rules) -> str:
-    """An SQL filter for the commands that replay carries out."""
-    return f"{is_known_method(rules)} AND {has_usable_param(rules)}"
+def is_valid_command(rules: Rules) -> Column:
+    """True for the commands that replay carries out; false or null for those it skips."""
+    return is_known_method(rules) & has_usable_param(rules)

@@ -1,15 +1,18 @@
 """Conforming loosely typed records to a declared table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyshelf.functions.raw_values import TEXT, RawValue, Reading
-from tallyshelf.functions.sql_text import identifier, literal
+from tallyshelf.operators.relational import without_nan
 
 PROBLEMS = "problems"
-PROBLEMS_TYPE = "array<struct<field: string, reason: string, raw_text: string>>"
+PROBLEM_TYPE = "struct<field: string, reason: string, raw_text: string>"
+MISSING = "missing"
+MALFORMED = "malformed"
 
 
 @dataclass(frozen=True)
@@ -20,8 +23,8 @@ class Field:
     reading: Reading = TEXT
     source_key: str | None = None
     """The record's key for the field, if that is not ``name``."""
-    checked_when: str = "true"
-    """An SQL condition on the record, outside of which an unreadable value is simply null."""
+    checked_when: Callable[[], Column] | None = None
+    """Gives a condition on the record, outside of which an unreadable value is simply null."""
 
     @property
     def key(self) -> str:
@@ -37,30 +40,19 @@ def conform(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (
     """
     described, raw = _describe(records, [field.key for field in fields])
     slots = {f"_value_{index}": field for index, field in enumerate(fields)}
-    parsed = described.selectExpr(
-        "*", *(f"{field.reading.value(raw[field.key])} AS {slot}" for slot, field in slots.items())
+    typed = described.withColumns(
+        {slot: field.reading.read(raw[field.key]) for slot, field in slots.items()}
+    )
+    checks = [
+        _check(field, raw[field.key], slot) for slot, field in slots.items() if field.reading.checked
+    ]
+    found = F.array_compact(F.array(*checks).cast(f"array<{PROBLEM_TYPE}>"))
+    row = F.struct(
+        *(F.col(slot).alias(field.name) for slot, field in slots.items()),
+        F.when(F.size("_found") > 0, F.col("_found")).alias(PROBLEMS),
     )
-    types = dict(parsed.dtypes)
-
-    columns, reasons, problems = [], ["NULL"], ["array()"]
-    for slot, field in slots.items():
-        value = f"nanvl({slot}, NULL)" if types[slot] == "double" else slot
-        columns.append(f"{value} AS {identifier(field.name)}")
-        if field.reading.checked:
-            sent = raw[field.key]
-            reason = f"if({field.checked_when}, {field.reading.problem(sent, slot)}, NULL)"
-            found = problem_list(reason, field.key, sent.text)
-            reasons.append(reason)
-            problems.append(f"if({reason} IS NULL, array(), {found})")
-    listed = f"if(coalesce({', '.join(reasons)}) IS NULL, NULL, concat({', '.join(problems)}))"
-    columns.append(f"CAST({listed} AS {PROBLEMS_TYPE}) AS {PROBLEMS}")
     # Going through a generator stops Spark from copying all this parsing into later filters.
-    return parsed.selectExpr(*map(identifier, keep), f"inline(array(struct({', '.join(columns)})))")
-
-
-def problem_list(reason: str, key: str | None = None, raw_text: str = "NULL") -> str:
-    """SQL for a value of ``PROBLEMS`` with one entry, from SQL for its reason and text."""
-    return f"CAST(array(struct({literal(key)}, {reason}, {raw_text})) AS {PROBLEMS_TYPE})"
+    return without_nan(typed.withColumn("_found", found).select(*keep, F.inline(F.array(row))))
 
 
 def default_missing_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -70,17 +62,33 @@ def default_missing_columns(rows: DataFrame, defaults: Mapping[str, Column]) ->
     )
 
 
+def key_column(key: str) -> Column:
+    """The column named after a record's key, which may hold dots or any other character."""
+    return F.col("`" + key.replace("`", "``") + "`")
+
+
+def _check(field: Field, raw: RawValue, value: str) -> Column:
+    """The problem with one field of a record, or null if it has none."""
+    is_bad = F.isnull(value)
+    if not field.reading.required:
+        is_bad &= ~raw.is_null
+    if field.checked_when:
+        is_bad &= field.checked_when()
+    reason = F.when(raw.is_null, MISSING).otherwise(MALFORMED)
+    return F.when(is_bad, F.struct(F.lit(field.key), reason, raw.text).cast(PROBLEM_TYPE))
+
+
 def _describe(records: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, RawValue]]:
     """A ``RawValue`` per key, and the records with the helper columns that those rely on."""
     types = dict(records.dtypes)
-    raw, kinds = {}, []
+    raw, kinds = {}, {}
     for index, key in enumerate(dict.fromkeys(keys)):
         if key not in types:
-            raw[key] = RawValue.of_text("string(NULL)")
+            raw[key] = RawValue.of_text(F.lit(None).cast("string"))
         elif types[key] == "string":
-            raw[key] = RawValue.of_text(identifier(key))
+            raw[key] = RawValue.of_text(key_column(key))
         else:
-            variant = f"CAST({identifier(key)} AS VARIANT)"
-            kinds.append(f"schema_of_variant({variant}) AS _kind_{index}")
-            raw[key] = RawValue.of_variant(variant, f"_kind_{index}")
-    return records.selectExpr("*", *kinds), raw
+            variant, kind = key_column(key).cast("variant"), f"_kind_{index}"
+            kinds[kind] = F.schema_of_variant(variant)
+            raw[key] = RawValue.of_variant(variant, F.col(kind))
+    return records.withColumns(kinds), raw

@@ -3,7 +3,7 @@
 Rows carry a position, an integer that is unique within their key. A light key is handled as one
 group. A heavy key is cut into blocks of ``2 ** BLOCK_BITS`` consecutive positions, those blocks
 are grouped into larger blocks in the same way, and so on until one is left. As positions are
-unique, no group at any level exceeds ``2 ** BLOCK_BITS`` rows, however they are distributed.
+unique, no block at any level exceeds ``2 ** BLOCK_BITS`` rows, however they are distributed.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.relational import union_all
-from tallyshelf.operators.skew import KEY_HASH, heavy_keys, lookup_join
+from tallyshelf.operators.skew import KEY_HASH, fits_one_task, lookup_join, probe_keys
 from tallyshelf.storage.scratch import materialize
 
 BLOCK_BITS = 15
 # Up to this many heavy keys are named in the plan itself; beyond that they are joined.
-MAX_LISTED_KEYS = 10_000
+MAX_LISTED_KEYS = 1000
 
 HEAVY = "_heavy"
 _BLOCK = "_block"
@@ -35,47 +34,48 @@ class Blocks:
     key: str
     position: str
     levels: int = 0
-    mark: Callable[[DataFrame], DataFrame] = lambda rows: rows.withColumn(HEAVY, F.lit(False))
-    """Adds the ``HEAVY`` flag to any rows that have the key."""
-
-    def number(self, level: int) -> Column:
-        """A row's block at ``level``, from 1; null for light keys and above the last level."""
+    heavy: Sequence[int] | DataFrame = ()
+    """The hashes of the heavy keys: a short list, or else a table of ``KEY_HASH``."""
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the ``HEAVY`` flag to any rows that have the key and the position."""
+        key_hash = F.xxhash64(self.key)
+        if not isinstance(self.heavy, DataFrame):
+            return rows.withColumn(HEAVY, key_hash.isin(*self.heavy))
+        hashed = rows.withColumn(KEY_HASH, key_hash)
+        flags = self.heavy.withColumn(HEAVY, F.lit(True))
+        flagged = lookup_join(hashed, flags, [KEY_HASH], [self.position], "left")
+        return flagged.withColumn(HEAVY, F.col(HEAVY).isNotNull()).drop(KEY_HASH)
+
+    def label(self, level: int) -> Column:
+        """A number that tells the blocks of one key apart at ``level``, which counts from 1.
+
+        The key's hash is mixed in, because sorting by a number is quicker than by text.
+        """
+        key_hash = F.xxhash64(self.key)
         if level > self.levels:
-            return F.lit(None).cast("long")
-        return F.when(F.col(HEAVY), F.shiftright(self.position, BLOCK_BITS * level))
+            return key_hash
+        block = F.shiftright(self.position, BLOCK_BITS * level)
+        return F.when(F.col(HEAVY), key_hash.bitwiseXOR(block)).otherwise(key_hash)
 
 
 def plan_blocks(rows: DataFrame, key: str, position: str) -> Blocks:
-    """Count the rows per key, in one narrow pass, to find the keys that need cutting."""
-    place = F.col(position).cast("long")
-    heavy = heavy_keys(
-        rows, [key], 1 << BLOCK_BITS, F.min(place).alias("low"), F.max(place).alias("high")
-    )
-    listed = heavy.orderBy(KEY_HASH).limit(MAX_LISTED_KEYS + 1).collect()
-    if not listed:
+    """Find the keys that need cutting, and how many levels of blocks their positions span."""
+    if fits_one_task(rows):
+        return Blocks(key, position)
+    span = F.max(position).cast("double") - F.min(position)
+    counts = probe_keys(rows, [key], 2**BLOCK_BITS, span.alias("span"))
+    heavy = counts.where(F.col("row_count") > 2**BLOCK_BITS)
+    widest = heavy.orderBy(F.desc("span")).limit(MAX_LISTED_KEYS + 1).collect()
+    if not widest:
         return Blocks(key, position)
-
-    if len(listed) <= MAX_LISTED_KEYS:
-        low, high = min(row.low for row in listed), max(row.high for row in listed)
-        is_heavy = F.xxhash64(key).isin([row[KEY_HASH] for row in listed])
-
-        def mark(unmarked: DataFrame) -> DataFrame:
-            return unmarked.withColumn(HEAVY, is_heavy)
-
-    else:
-        heavy = materialize(heavy, "heavy-keys")
-        low, high = heavy.agg(F.min("low"), F.max("high")).first()
-        flags = heavy.select(KEY_HASH, F.lit(True).alias(HEAVY))
-
-        def mark(unmarked: DataFrame) -> DataFrame:
-            hashed = unmarked.withColumn(KEY_HASH, F.xxhash64(key))
-            flagged = lookup_join(hashed, flags, [KEY_HASH], unmarked.columns, "left")
-            return flagged.withColumn(HEAVY, F.col(HEAVY).isNotNull()).drop(KEY_HASH)
 
     levels = 1
-    while (high >> BLOCK_BITS * levels) - (low >> BLOCK_BITS * levels) >= 1 << BLOCK_BITS:
+    while widest[0].span >= 2 ** (BLOCK_BITS * (levels + 1)):
         levels += 1
-    return Blocks(key, position, levels, mark)
+    if len(widest) <= MAX_LISTED_KEYS:
+        return Blocks(key, position, levels, [row[KEY_HASH] for row in widest])
+    return Blocks(key, position, levels, materialize(heavy.select(KEY_HASH), "heavy-keys"))
 
 
 def fold(
@@ -91,7 +91,7 @@ def fold(
     """
     rows = blocks.mark(rows)
     for level in range(1, blocks.levels + 1):
-        rows = shrink(merge(rows.groupBy(blocks.key, HEAVY, blocks.number(level).alias(_BLOCK))))
+        rows = shrink(merge(rows.groupBy(blocks.label(level).alias(_BLOCK), blocks.key, HEAVY)))
     return merge(rows.groupBy(blocks.key))
 
 
@@ -100,8 +100,6 @@ def running(
     blocks: Blocks,
     state: Sequence[str],
     accumulate: Accumulate,
-    within: Sequence[str] = (),
-    opening: DataFrame | None = None,
     totals: Sequence[Column] = (),
 ) -> DataFrame:
     """Replace the ``state`` columns by their running values along each key.
@@ -109,44 +107,35 @@ def running(
     ``accumulate(rows, over)`` does this for rows that fit in ordinary windows: ``over()`` is the
     window to use, and ``over(column)`` the same window split further by ``column``. It must be
     associative, so that a row of its result can stand in for all the rows up to it. Every block
-    of a heavy key is then started from one such row, a *seed*, which sums up the blocks before it.
-    The seeds are found by the same procedure one level up, on one row of totals per block.
+    of a heavy key starts from such a row, its *seed*, which sums up the blocks before it. The
+    seeds are found by the same procedure one level up, on one row of totals per block.
 
-    ``within`` splits each key into independent sequences. ``opening`` has at most one row per
-    sequence, with the state that precedes its first row. ``totals`` are aggregates that give a
-    block's final state, if it does not depend on order; they save sorting heavy keys twice.
+    ``totals`` are aggregates that give a block's final state, if that does not depend on order.
+    They save sorting heavy keys twice.
     """
-    sequence = [blocks.key, *within]
-    summary = [*sequence, HEAVY, blocks.position]
+    key, position = blocks.key, blocks.position
 
     def over(*extra: str) -> WindowSpec:
-        partition = Window.partitionBy(*sequence, _BLOCK, *extra)
-        return partition.orderBy(F.desc(_IS_SEED), blocks.position)
-
-    def in_blocks(level: int, body: DataFrame, seeds: Sequence[DataFrame] = ()) -> DataFrame:
-        parts = [body.withColumn(_IS_SEED, F.lit(False))]
-        parts += [seed.withColumn(_IS_SEED, F.lit(True)) for seed in seeds]
-        return union_all(parts).withColumn(_BLOCK, blocks.number(level))
+        return Window.partitionBy(_BLOCK, key, *extra).orderBy(F.desc(_IS_SEED), position)
 
     def block_totals(heavy: DataFrame) -> DataFrame:
         if totals:
-            last = F.max(blocks.position).alias(blocks.position)
-            return heavy.groupBy(*sequence, HEAVY, _BLOCK).agg(last, *totals)
-        ahead = accumulate(heavy, over).withColumn("_next", F.lead(blocks.position).over(over()))
-        return ahead.where("_next IS NULL").select(*summary, *state)
+            return heavy.groupBy(_BLOCK, key, HEAVY).agg(F.max(position).alias(position), *totals)
+        ahead = accumulate(heavy.withColumn("_next", F.lead(position).over(over())), over)
+        return ahead.where(F.col("_next").isNull()).select(key, HEAVY, position, *state)
 
-    def scan(level: int, body: DataFrame, seeds: Sequence[DataFrame]) -> DataFrame:
+    def scan(body: DataFrame, level: int) -> DataFrame:
+        block = blocks.label(level)
+        body = body.withColumn(_IS_SEED, F.lit(False))
         if level <= blocks.levels:
-            per_block = block_totals(in_blocks(level, body.where(HEAVY)))
-            through_block = scan(level + 1, per_block, [seed.where(HEAVY) for seed in seeds])
+            after_block = scan(block_totals(body.where(HEAVY).withColumn(_BLOCK, block)), level + 1)
             earlier = (F.lag(name).over(over()).alias(name) for name in state)
-            before_block = through_block.select(*summary, _IS_SEED, *earlier)
-            seeds = [seed.where(~F.col(HEAVY)) for seed in seeds]
-            seeds.append(before_block.where(~F.col(_IS_SEED)))
-        return accumulate(in_blocks(level, body, seeds), over)
+            before_block = after_block.select(key, HEAVY, position, _IS_SEED, *earlier)
+            seeds = before_block.where(~F.col(_IS_SEED)).withColumn(_IS_SEED, F.lit(True))
+            body = body.unionByName(seeds, allowMissingColumns=True)
+        return accumulate(body.withColumn(_BLOCK, block), over)
 
-    scanned = scan(1, blocks.mark(rows), [] if opening is None else [blocks.mark(opening)])
-    return scanned.where(~F.col(_IS_SEED)).drop(HEAVY, _BLOCK, _IS_SEED)
+    return scan(blocks.mark(rows), 1).where(~F.col(_IS_SEED)).drop(HEAVY, _BLOCK, _IS_SEED)
 
 
 def running_totals(
@@ -158,9 +147,8 @@ def running_totals(
         window = so_far(over())
         return part.withColumns({name: of(name).over(window) for name, of in aggregates.items()})
 
-    blocks = plan_blocks(rows, key, position)
     totals = [of(name).alias(name) for name, of in aggregates.items()]
-    return running(rows, blocks, list(aggregates), accumulate, totals=totals)
+    return running(rows, plan_blocks(rows, key, position), list(aggregates), accumulate, totals)
 
 
 def so_far(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-If Spark's size estimate says that a side can be broadcast, the join is left to Spark. Otherwise
-the heaviest keys are counted and salted: their rows are dealt over several tasks, and their
+A side whose size is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise the
+heavy keys, if there are any, are salted: their rows are dealt over several tasks, and their
 partners on the other side are repeated for each of those tasks. Adaptive execution alone is not
 enough here, because it does not split a join that reads straight from an aggregation.
 """
@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_HASH = "_key_hash"
-ROWS_PER_SALT = 2048
-# Bounds the broadcast list of salted keys. Every other key holds under 0.1 % of the rows.
-MAX_SALTED_KEYS = 1000
+ROWS_PER_SALT = 4096
+# Only keys with more than this share of the rows are salted, so fewer than 100,000 ever are.
+MIN_SALTED_SHARE = 1e-5
+# The probe for heavy keys reads enough rows to meet a key at the limit about this many times.
+PROBE_HITS = 64
+# One task copes with an input of this size, however its keys are distributed.
+ONE_TASK_BYTES = 4 * 1024 * 1024
 
 
 def lookup_join(
@@ -31,11 +35,12 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    if is_small(rows) or is_small(lookup):
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salts = None if fits_one_task(rows) else _salt_counts(rows, keys)
+    if salts is None:
         return rows.join(lookup, list(keys), how)
-    salts = _salt_counts(rows, keys)
-    dealt = _deal(rows, salts, keys, spread_by, "_salt")
-    repeated = _repeat(lookup, salts, keys, "_salt")
+    dealt, repeated = _salt(rows, lookup, keys, spread_by, salts, "_salt")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -43,75 +48,89 @@ def join_inner(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """Many-to-many equi-join in which either side, or both, may be skewed."""
-    if is_small(left) or is_small(right):
+    if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, list(keys))
     left_salts, right_salts = _salt_counts(left, keys), _salt_counts(right, keys)
-    left = _deal(left, left_salts, keys, [left_id], "_left_salt")
-    left = _repeat(left, right_salts, keys, "_right_salt")
-    right = _deal(right, right_salts, keys, [right_id], "_right_salt")
-    right = _repeat(right, left_salts, keys, "_left_salt")
-    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+    salts = []
+    if left_salts is not None:
+        salts.append("_left_salt")
+        left, right = _salt(left, right, keys, [left_id], left_salts, salts[-1])
+    if right_salts is not None:
+        salts.append("_right_salt")
+        right, left = _salt(right, left, keys, [right_id], right_salts, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def join_left(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """``join_inner`` plus the left rows without a partner, their right columns null."""
-    if is_small(right):
+    if fits_broadcast(right):
         return left.join(right, list(keys), "left")
     matched = join_inner(left, right, keys, left_id, right_id)
     unmatched = lookup_join(left, right.select(*keys).distinct(), keys, [left_id], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], more_than: int, *extra: Column) -> DataFrame:
-    """``KEY_HASH``, ``row_count`` and ``extra`` aggregates of the keys with too many rows.
+def probe_keys(rows: DataFrame, keys: Sequence[str], limit: int, *extra: Column) -> DataFrame:
+    """``KEY_HASH``, an estimated ``row_count`` and ``extra`` aggregates per key.
 
-    Counting hashes keeps the shuffle narrow and the result's rows of a fixed size. A collision
-    can only make a light key be treated as heavy, which does not change any result.
+    The estimates come from a random probe that is just large enough to tell which keys have more
+    than ``limit`` rows. They only decide how work is divided: a key that is misjudged, or that
+    shares its hash with a heavy one, gives the same result.
     """
-    counts = rows.groupBy(F.xxhash64(*keys).alias(KEY_HASH)).agg(
-        F.count("*").alias("row_count"), *extra
-    )
-    return counts.where(F.col("row_count") > more_than)
+    fraction = min(PROBE_HITS / limit, 1.0)
+    probed = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(KEY_HASH))
+    return probed.agg((F.count("*") / fraction).alias("row_count"), *extra)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` to be within its own threshold for broadcasting."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's threshold for broadcasting."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) < ONE_TASK_BYTES
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, as ``explain("cost")`` shows it. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Several salts per partition even out the luck of hashing; more would gain nothing.
-    salt_count = F.least(F.ceil(F.col("row_count") / ROWS_PER_SALT), F.lit(8 * partitions))
-    heaviest = (
-        heavy_keys(rows, keys, ROWS_PER_SALT)
-        .orderBy(F.desc("row_count"), KEY_HASH)
-        .limit(MAX_SALTED_KEYS)
-    )
-    return F.broadcast(heaviest.select(KEY_HASH, salt_count.alias("_salt_count")))
-
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """How many salts each heavy key gets, or ``None`` if there are no heavy keys.
 
-def _deal(
-    rows: DataFrame, salts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str
-) -> DataFrame:
-    # The salt comes from the row's own values, so a retried task sends it to the same place.
-    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_salt_count", F.lit(1)))
-    return _with_salt(rows, salts, keys, salt.alias(name))
+    The list is collected so that both sides of the join, and any retried task, see the same one.
+    """
+    spark = rows.sparkSession
+    counts, row_count = probe_keys(rows, keys, ROWS_PER_SALT), F.col("row_count")
+    total = counts.agg(F.sum(row_count)).scalar()
+    heavy = counts.where((row_count > ROWS_PER_SALT) & (row_count > MIN_SALTED_SHARE * total))
+    # Several salts per partition even out the luck of hashing; more would gain nothing.
+    most_salts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = F.least(F.ceil(row_count / ROWS_PER_SALT), F.lit(most_salts))
+    listed = heavy.select(KEY_HASH, salt_count.alias("_salt_count")).toArrow()
+    return F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None
 
 
-def _repeat(rows: DataFrame, salts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    every_salt = F.sequence(F.lit(0), F.coalesce("_salt_count", F.lit(1)) - 1)
-    return _with_salt(rows, salts, keys, F.explode(every_salt).alias(name))
+def _salt(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    salts: DataFrame,
+    name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with one salt each, and ``partners`` repeated for every salt of their key."""
 
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        hashed = side.withColumn(KEY_HASH, F.xxhash64(*keys))
+        return hashed.join(salts, KEY_HASH, "left").select(*side.columns, salt.alias(name))
 
-def _with_salt(rows: DataFrame, salts: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
-    return hashed.join(salts, KEY_HASH, "left").select(*rows.columns, salt)
+    salt_count = F.coalesce("_salt_count", F.lit(1))
+    # The salt comes from the row's own values, so a retried task sends it to the same place.
+    own_salt = F.pmod(F.xxhash64(*spread_by), salt_count)
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    return with_salt(rows, own_salt), with_salt(partners, every_salt)

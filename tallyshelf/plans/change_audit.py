@@ -27,7 +27,7 @@ def net_changes(updates: DataFrame) -> DataFrame:
     removed = F.col(DELETED_AT).isNotNull()
     changes = {
         "set_price": F.col("price_set"),
-        "price_factor": F.coalesce(F.expr(apply_steps("1D", "price_steps")), F.lit(1.0)),
+        "price_factor": F.coalesce(apply_steps(F.lit(1.0), "price_steps"), F.lit(1.0)),
         "quantity_delta": F.coalesce("quantity_shift", F.lit(0)),
         "is_available": F.col("is_available_set"),
         "update_count": F.col(UPDATES),
@@ -44,16 +44,18 @@ def command_outcomes(
 ) -> DataFrame:
     """For each command, how many rows it hit, or the first reason why replay skips it."""
     names = count_by(products, ["name"], "lots").join(_removals(updates, rules), "name", "left")
-    outcome = f"""
-        CASE WHEN ({is_known_method(rules)}) IS NOT TRUE THEN 'unknown_method'
-             WHEN ({has_usable_param(rules)}) IS NOT TRUE THEN 'bad_param'
-             WHEN lots IS NULL THEN 'unknown_name'
-             WHEN removed_seq < seq THEN 'already_removed'
-             ELSE 'applied' END
-    """
-    joined = lookup_join(updates, names, ["name"], ["seq"], "left")
-    return joined.withColumn("outcome", F.expr(outcome)).selectExpr(
-        "seq", "outcome", "if(outcome = 'applied', lots, 0) AS rows_hit"
+    outcome = (
+        F.when(~is_known_method(rules).eqNullSafe(True), "unknown_method")
+        .when(~has_usable_param(rules).eqNullSafe(True), "bad_param")
+        .when(F.isnull("lots"), "unknown_name")
+        .when(F.col("removed_seq") < F.col("seq"), "already_removed")
+        .otherwise("applied")
+    )
+    rows_hit = F.when(F.col("outcome") == "applied", F.col("lots")).otherwise(0)
+    return (
+        lookup_join(updates, names, ["name"], ["seq"], "left")
+        .withColumn("outcome", outcome)
+        .select("seq", "outcome", rows_hit.alias("rows_hit"))
     )
 
 

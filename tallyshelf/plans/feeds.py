@@ -72,7 +72,7 @@ UPDATES = Feed(
     [
         Field("name"),
         Field("method"),
-        Field("param_num", OPERAND, "param", checked_when=method_does(STOCK_RULES, *NUMERIC)),
+        Field("param_num", OPERAND, "param", lambda: method_does(STOCK_RULES, *NUMERIC)),
         Field("param_text", source_key="param"),
     ],
 )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.numbers import clamp_lower, times
 from tallyshelf.operators.change_log import DELETED_AT, UPDATES, Replay
 from tallyshelf.operators.ordered import Over, plan_blocks, running, running_totals, so_far
 from tallyshelf.operators.relational import union_all
@@ -20,41 +21,39 @@ _PERIOD = "struct<period_no: long, is_available: boolean, from_seq: long, to_seq
 
 
 def change_history(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each row's values just after every command that hit it, up to its first remove."""
-    lots = opening_stock(products)
-    # ``amount`` is a price once ``priced`` is true, and until then a factor awaiting one. Prices
-    # are never negative, so stopping each factor at zero stops the price there too.
-    factor = "if(price_steps IS NULL, NULL, greatest(price_steps[0].factor, 0))"
-    commands = _effects(products, updates, ["price", "quantity", "is_available"]).selectExpr(
+    """Each row's values just after every command that hit it, up to its first remove.
+
+    The commands are accumulated once per name, and only then paired with the rows of that name.
+    """
+    # ``amount`` is a price once ``priced`` is true, and until then a factor on the row's own price.
+    # Prices are never negative, so stopping each factor at zero stops the price there too.
+    factor = clamp_lower(F.col("price_steps")[0].factor)
+    commands = _effects(products, updates, ["price", "quantity", "is_available"]).select(
         "name",
         "seq",
         "method",
-        "price_set IS NOT NULL AS priced",
-        f"coalesce(price_set, {factor}) AS amount",
-        "quantity_shift AS moved",
-        "is_available_set AS flag",
+        F.isnotnull("price_set").alias("priced"),
+        F.coalesce("price_set", factor, F.lit(1.0)).alias("amount"),
+        F.col("quantity_shift").alias("moved"),
+        F.col("is_available_set").alias("flag"),
         UPDATES,
         DELETED_AT,
     )
-    hits = join_inner(
-        commands, lots.select("name", "id", "quantity", "is_available"), ["name"], "seq", "id"
-    )
-    opening = lots.dropna(subset=["name", "price"]).select(
-        "name", "id", F.lit(True).alias("priced"), F.col("price").alias("amount")
-    )
     states = running(
-        hits,
+        commands,
         plan_blocks(commands, "name", "seq"),
         ["priced", "amount", "moved", "flag", UPDATES, DELETED_AT],
         _accumulate_states,
-        within=["id"],
-        opening=opening,
     )
-    return states.where(F.coalesce(DELETED_AT, "seq") == F.col("seq")).select(
+    applied = states.where(F.coalesce(DELETED_AT, "seq") == F.col("seq"))
+    lots = opening_stock(products).select("name", "id", "price", "quantity", "is_available")
+    own_price, amount = F.col("price"), F.col("amount")
+    price = F.when(F.col("priced"), amount).when(own_price.isNotNull(), times(own_price, amount))
+    return join_inner(applied, lots, ["name"], "seq", "id").select(
         "id",
         "seq",
         "method",
-        F.when(F.col("priced"), F.col("amount")).alias("price"),
+        price.alias("price"),
         (F.col("quantity") + F.coalesce("moved", F.lit(0))).alias("quantity"),
         F.coalesce("flag", "is_available").alias("is_available"),
         F.col(UPDATES).alias("update_counter"),

@@ -121,7 +121,9 @@ def per_book(books: DataFrame, sales: DataFrame) -> DataFrame:
 def unknown_titles(books: DataFrame, sales: DataFrame) -> DataFrame:
     """The sold titles that no book has, which the joined reports drop without a word."""
     sold = sales.groupBy("title").agg(*_count_and_total(), F.min("id").alias("first_sale_id"))
-    return sold.join(books.select("title").distinct(), "title", "left_anti")
+    # Spark may move an anti join below the aggregation, where a hot title is still millions of rows.
+    listed = sold.join(count_by(books, ["title"], "editions"), "title", "left")
+    return listed.where(F.isnull("editions")).drop("editions")
 
 
 def title_repairs(books: DataFrame, sales: DataFrame) -> DataFrame:
@@ -130,8 +132,9 @@ def title_repairs(books: DataFrame, sales: DataFrame) -> DataFrame:
     Each comes with its sales and the ``catalogue_title`` it most likely means: of the spellings
     that match, the one that entered the catalogue first.
     """
-    loosely = loose_spelling(F.col("title")).alias("loosely")
-    spellings = books.groupBy(loosely).agg(F.min_by("title", "id").alias("catalogue_title"))
+    loosely = loose_spelling("title").alias("loosely")
+    first_spelling = F.min_by("title", "id").alias("catalogue_title")
+    spellings = books.select("id", "title", loosely).groupBy("loosely").agg(first_spelling)
     unknown = unknown_titles(books, sales).select("*", loosely)
     repaired = lookup_join(unknown, spellings, ["loosely"], ["title"])
     return repaired.select("title", "catalogue_title", "sales_count", "total_sales")

@@ -5,10 +5,10 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyshelf.functions.raw_values import TEXT
-from tallyshelf.functions.sql_text import literal
-from tallyshelf.operators.conform import PROBLEMS, Field, conform, problem_list
+from tallyshelf.operators.conform import PROBLEM_TYPE, PROBLEMS, Field, conform
 from tallyshelf.sources.files import spread
 from tallyshelf.sources.formats import ORIGIN, FileFormat, scan_records
 
@@ -39,9 +39,10 @@ class Feed:
         """
         untyped = {declared.key for declared in self.fields if declared.reading != TEXT}
         records = scan_records(files, self.file_format, self.keys, untyped, self.defaults)
-        problems = f"if(record_no IS NULL, {problem_list(literal(UNREADABLE))}, {PROBLEMS})"
-        return conform(records, self.fields, keep=ORIGIN).selectExpr(
-            f"{literal(self.name)} AS source", f"* EXCEPT ({PROBLEMS})", f"{problems} AS {PROBLEMS}"
+        unreadable = F.struct(F.lit(None), F.lit(UNREADABLE), F.lit(None)).cast(PROBLEM_TYPE)
+        problems = F.when(F.isnull("record_no"), F.array(unreadable)).otherwise(F.col(PROBLEMS))
+        return conform(records, self.fields, keep=ORIGIN).select(
+            F.lit(self.name).alias("source"), *ORIGIN, *self.columns, problems.alias(PROBLEMS)
         )
 
 
@@ -56,9 +57,9 @@ class Delivery(NamedTuple):
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(f"{PROBLEMS} IS NULL").drop(PROBLEMS)
+    return parsed.where(F.isnull(PROBLEMS)).drop(PROBLEMS)
 
 
 def problem_rows(parsed: DataFrame) -> DataFrame:
     """The quarantine: one row per unreadable file and per unreadable value of a bad record."""
-    return parsed.selectExpr("source", *ORIGIN, f"inline({PROBLEMS})")
+    return parsed.select("source", *ORIGIN, F.inline(PROBLEMS))

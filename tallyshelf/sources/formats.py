@@ -8,22 +8,24 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
-from tallyshelf.functions.sql_text import identifier, literal
 from tallyshelf.functions.text import WHITE_SPACE, quote_pattern
+from tallyshelf.operators.conform import key_column
 from tallyshelf.sources.binary import as_json_text, decode_message_pack, decode_pickle
 from tallyshelf.sources.files import CONTENT, with_content
 
 RECORDS = "records"
 ORIGIN = ("file_id", "file_name", "record_no")
-ALL_KEYS = "map<string, string>"
-NO_KEYS = "struct<>"
+ALL_KEYS = MapType(StringType(), StringType())
+NO_KEYS = StructType()
 
 
 class FileFormat(ABC):
     @abstractmethod
-    def split(self, files: DataFrame, record_type: str) -> DataFrame:
+    def split(self, files: DataFrame, record_type: DataType) -> DataFrame:
         """Add ``RECORDS``: the array of a file's records, or null if the file is unreadable.
 
         ``record_type`` says what will be asked of them: ``ALL_KEYS``, or a struct of the wanted
@@ -31,12 +33,12 @@ class FileFormat(ABC):
         """
 
     @abstractmethod
-    def value(self, record: str, key: str) -> str:
-        """SQL for what a record holds under a wanted key; null if it lacks the key."""
+    def values(self, record: Column, keys: Sequence[str]) -> list[Column]:
+        """What a record holds under each of the wanted keys; null where it lacks one."""
 
     @abstractmethod
-    def pairs(self, record: str) -> tuple[str, str]:
-        """SQL for the arrays of keys and of values of a record that was split with ``ALL_KEYS``."""
+    def pairs(self, record: Column) -> tuple[Column, Column]:
+        """The arrays of keys and of values of a record that was split with ``ALL_KEYS``."""
 
 
 @dataclass(frozen=True)
@@ -57,16 +59,16 @@ class KeyValueText(FileFormat):
         if {"\r", "\n"} & set(self.pair_separator):
             raise ValueError("The pair separator cannot span lines")
 
-    def split(self, files: DataFrame, record_type: str) -> DataFrame:
-        stretches = f"split({_text_of(files)}, {literal(quote_pattern(self.record_separator))})"
-        has_pair = f"stretch -> contains(stretch, {literal(self.pair_separator)})"
-        return files.selectExpr("*", f"filter({stretches}, {has_pair}) AS {RECORDS}")
+    def split(self, files: DataFrame, record_type: DataType) -> DataFrame:
+        stretches = F.split(_text_of(files), quote_pattern(self.record_separator))
+        records = F.filter(stretches, lambda stretch: stretch.contains(self.pair_separator))
+        return files.withColumn(RECORDS, records)
 
-    def value(self, record: str, key: str) -> str:
-        keys, values = self.pairs(record)
-        return f"get(reverse({values}), int(array_position(reverse({keys}), {literal(key)})) - 1)"
+    def values(self, record: Column, keys: Sequence[str]) -> list[Column]:
+        names, texts = map(F.reverse, self.pairs(record))
+        return [F.get(texts, F.array_position(names, key).cast("int") - 1) for key in keys]
 
-    def pairs(self, record: str) -> tuple[str, str]:
+    def pairs(self, record: Column) -> tuple[Column, Column]:
         separator = quote_pattern(self.pair_separator)
         in_line = r"[^\r\n]"
         blank = f"[{WHITE_SPACE}&&{in_line}]"
@@ -74,10 +76,7 @@ class KeyValueText(FileFormat):
         # Each pattern matches exactly once in every line that has a separator.
         key = rf"(?:\A|[\r\n]){padding}({in_line}*?){padding}{separator}{in_line}*+"
         value = f"{separator}{blank}*+((?:{in_line}*[^{WHITE_SPACE}])?){in_line}*+"
-        return (
-            f"regexp_extract_all({record}, {literal(key)})",
-            f"regexp_extract_all({record}, {literal(value)})",
-        )
+        return F.regexp_extract_all(record, F.lit(key)), F.regexp_extract_all(record, F.lit(value))
 
 
 @dataclass(frozen=True)
@@ -89,32 +88,31 @@ class ListOfMaps(FileFormat):
 
     decode: Callable[[bytes], object] | None = None
 
-    def split(self, files: DataFrame, record_type: str) -> DataFrame:
-        text = _text_of(files)
-        if self.decode:
-            files, text = files.withColumn("_json", as_json_text(CONTENT, self.decode)), "_json"
+    def split(self, files: DataFrame, record_type: DataType) -> DataFrame:
+        text = as_json_text(CONTENT, self.decode) if self.decode else _text_of(files)
         # On its own, Spark takes a lone object for a list and ignores text after the first value.
         # Inside this envelope both are errors.
-        envelope = f"""
-            from_json('{{"lists":[' || {text} || '],"complete":true}}',
-                      {literal(f"lists array<array<{record_type}>>, complete boolean, bad string")},
-                      map('columnNameOfCorruptRecord', 'bad', 'allowSingleQuotes', 'false'))
-        """
-        is_readable = """
-            _envelope.complete AND _envelope.bad IS NULL AND size(_envelope.lists) = 1
-            AND forall(get(_envelope.lists, 0), record -> record IS NOT NULL)
-        """
-        return (
-            files.selectExpr("*", f"{envelope} AS _envelope")
-            .selectExpr("*", f"if({is_readable}, get(_envelope.lists, 0), NULL) AS {RECORDS}")
-            .drop("_json", "_envelope")
+        parsed = F.from_json(
+            F.concat(F.lit('{"lists":['), text, F.lit('],"complete":true}')),
+            StructType()
+            .add("lists", ArrayType(ArrayType(record_type)))
+            .add("complete", "boolean")
+            .add("corrupt", "string"),
+            {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"},
+        )
+        envelope = F.col("_envelope")
+        records = F.get(envelope.lists, 0)
+        is_one_list = envelope.complete & envelope.corrupt.isNull() & (F.size(envelope.lists) == 1)
+        is_readable = is_one_list & F.forall(records, lambda record: record.isNotNull())
+        return files.withColumn("_envelope", parsed).select(
+            *files.columns, F.when(is_readable, records).alias(RECORDS)
         )
 
-    def value(self, record: str, key: str) -> str:
-        return f"{record}.{identifier(key)}"
+    def values(self, record: Column, keys: Sequence[str]) -> list[Column]:
+        return [record[key] for key in keys]
 
-    def pairs(self, record: str) -> tuple[str, str]:
-        return f"map_keys({record})", f"map_values({record})"
+    def pairs(self, record: Column) -> tuple[Column, Column]:
+        return F.map_keys(record), F.map_values(record)
 
 
 KEY_VALUE_TEXT = KeyValueText()
@@ -137,29 +135,24 @@ def scan_records(
     record has it; where some do, it stays missing from the others.
     """
     defaults = defaults or {}
+    wanted = StructType()
+    for key in keys:
+        wanted.add(key, VariantType() if key in untyped or key in defaults else StringType())
+
+    def is_sent(key: str) -> Column:
+        return F.exists(RECORDS, lambda record: file_format.values(record, [key])[0].isNotNull())
+
     sent = {key: f"_sent_{index}" for index, key in enumerate(defaults)}
-    wanted = ", ".join(
-        f"{identifier(key)}: {'variant' if key in untyped or key in defaults else 'string'}"
-        for key in keys
+    split = file_format.split(with_content(files), wanted)
+    values = file_format.values(F.col("record"), keys)
+    records = _one_row_per_record(split, {flag: is_sent(key) for key, flag in sent.items()}).select(
+        *ORIGIN, *sent.values(), *(value.alias(key) for key, value in zip(keys, values))
     )
-    split = file_format.split(with_content(files), f"struct<{wanted}>")
-    flags = [
-        f"exists({RECORDS}, record -> {file_format.value('record', key)} IS NOT NULL) AS {flag}"
-        for key, flag in sent.items()
-    ]
-    values = [f"{file_format.value('record', key)} AS {identifier(key)}" for key in keys]
-    records = _one_row_per_record(split, *flags).selectExpr(*ORIGIN, *sent.values(), *values)
-    if not defaults:
-        return records
-
-    def filled(key: str, sql_type: str) -> str:
-        column = identifier(key)
-        if key not in defaults:
-            return column
-        default = f"CAST({literal(defaults[key])} AS {sql_type})"
-        return f"if({sent[key]}, {column}, {default}) AS {column}"
-
-    return records.selectExpr(*(filled(*column) for column in records.dtypes)).drop(*sent.values())
+    for key, flag in sent.items():
+        default = F.lit(defaults[key]).cast(records.schema[key].dataType)
+        value = F.when(F.col(flag), key_column(key)).otherwise(default)
+        records = records.withColumn(key, value).drop(flag)
+    return records
 
 
 def scan_fields(files: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -167,34 +160,35 @@ def scan_fields(files: DataFrame, file_format: FileFormat) -> DataFrame:
 
     ``fields`` is an array of (``field``, ``value``) with the last value of each key, as text.
     """
-    records = _one_row_per_record(file_format.split(with_content(files), ALL_KEYS))
-    keys, values = file_format.pairs("record")
-    fields = """
-        if(size(array_distinct(field)) = size(field),
-           arrays_zip(field, value),
-           filter(arrays_zip(field, value),
-                  (pair, i) -> array_position(reverse(field), pair.field) = size(field) - i))
-    """
+
+    def is_last_of_its_key(pair: Column, index: Column) -> Column:
+        return F.array_position(F.reverse("field"), pair.field) == F.size("field") - index
+
+    pairs = F.arrays_zip("field", "value")
+    has_repeats = F.size(F.array_distinct("field")) < F.size("field")
+    fields = F.when(has_repeats, F.filter(pairs, is_last_of_its_key)).otherwise(pairs)
+    keys, values = file_format.pairs(F.col("record"))
     return (
-        records.where("record_no IS NOT NULL")
-        .selectExpr(*ORIGIN, f"{keys} AS field", f"{values} AS value")
-        .selectExpr(*ORIGIN, f"{fields} AS fields")
+        _one_row_per_record(file_format.split(with_content(files), ALL_KEYS), {})
+        .dropna(subset="record_no")
+        .select(*ORIGIN, keys.alias("field"), values.alias("value"))
+        .select(*ORIGIN, fields.alias("fields"))
     )
 
 
-def _one_row_per_record(split: DataFrame, *per_file: str) -> DataFrame:
-    """The origin, the ``record`` and the ``per_file`` expressions, which see the whole file."""
-    is_broken = f"{RECORDS} IS NULL AS _broken"
+def _one_row_per_record(split: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
+    """The origin, the ``record`` and the ``per_file`` columns, which see the whole file."""
+    kept = ["file_id", "file_name", *per_file]
     return (
-        split.selectExpr("file_id", "file_name", *per_file, is_broken, RECORDS)
-        .selectExpr(f"* EXCEPT ({RECORDS})", f"posexplode_outer({RECORDS}) AS (_index, record)")
-        .where("_index IS NOT NULL OR _broken")
-        .selectExpr("* EXCEPT (_index, _broken)", "_index + 1L AS record_no")
+        split.withColumns({**per_file, "_unreadable": F.isnull(RECORDS)})
+        .select(*kept, "_unreadable", F.posexplode_outer(RECORDS).alias("_index", "record"))
+        .where(F.isnotnull("_index") | F.col("_unreadable"))
+        .select(*kept, "record", (F.col("_index").cast("long") + 1).alias("record_no"))
     )
 
 
-def _text_of(files: DataFrame) -> str:
-    """SQL for the content as text. Bytes that are not UTF-8 give null: the file is unreadable."""
+def _text_of(files: DataFrame) -> Column:
+    """The content as text. Bytes that are not UTF-8 give null: the file is unreadable."""
     if dict(files.dtypes)[CONTENT] == "string":
-        return CONTENT
-    return f"try_validate_utf8(string({CONTENT}))"
+        return F.col(CONTENT)
+    return F.try_validate_utf8(F.col(CONTENT).cast("string"))

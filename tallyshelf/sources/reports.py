@@ -4,7 +4,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.sql_text import literal
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.row_ids import PLACE, TASK, measure_runs, pin_places, run_offsets
 from tallyshelf.storage.store import Store
@@ -43,10 +42,10 @@ def stack_reports_in_order(store: Store) -> DataFrame:
 
 
 def _with_split(store: Store, name: str) -> DataFrame:
-    return store.read(name).selectExpr(
-        f"{literal(name)} AS report",
-        "_metadata.file_name AS _file",
-        "_metadata.file_block_start AS _start",
+    return store.read(name).select(
+        F.lit(name).alias("report"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
         "*",
     )
 

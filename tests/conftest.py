@@ -64,11 +64,13 @@ def many_tasks(configure):
 def salted_joins(configure, monkeypatch):
     """Make tiny joins take the way of large, skewed ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
 
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
     """Make a name with a few dozen commands take the way of one with billions."""
+    monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(ordered, "BLOCK_BITS", 4)
     monkeypatch.setattr(change_log, "MAX_STEPS_PER_ROW", 3)

@@ -17,22 +17,23 @@ def running_sum(rows, over):
 
 
 @pytest.mark.parametrize("max_listed_keys", [10, 1])
+@pytest.mark.parametrize("in_order", [True, False])
 @pytest.mark.usefixtures("tiny_blocks")
-def test_running_totals_carry_over_between_blocks(spark, monkeypatch, max_listed_keys):
+def test_running_totals_carry_over_between_blocks(spark, monkeypatch, max_listed_keys, in_order):
     monkeypatch.setattr(ordered, "MAX_LISTED_KEYS", max_listed_keys)
     positions = {"hot": range(-300, 300, 2), "warm": range(1, 90, 4), "cold": range(3, 900, 200)}
-    opening = {"hot": 1000, "cold": 7}
+    positions[None] = range(50)
     rows = frame(spark, [(key, at, at) for key in positions for at in positions[key]], SCHEMA)
     blocks = plan_blocks(rows, "key", "position")
-    start = frame(spark, opening.items(), "key STRING, value BIGINT")
+    block_totals = [] if in_order else [F.sum("value").alias("value")]
 
-    totals = running(rows, blocks, ["value"], running_sum, opening=start)
+    totals = running(rows, blocks, ["value"], running_sum, block_totals)
 
     assert blocks.levels == 2
     assert_rows(
         totals,
         [
-            (key, at, opening.get(key, 0) + total)
+            (key, at, total)
             for key in positions
             for at, total in zip(positions[key], accumulate(positions[key]))
         ],
