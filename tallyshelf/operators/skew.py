@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.session import shuffle_partitions
+
 KEY_HASH = "_key_hash"
 ROWS_PER_SALT = 4096
 # Only keys with more than this share of the rows are salted, so fewer than 100,000 ever are.
@@ -48,7 +50,9 @@ def join_inner(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """Many-to-many equi-join in which either side, or both, may be skewed."""
-    if fits_broadcast(left) or fits_broadcast(right):
+    smaller = min(left, right, key=estimated_bytes)
+    if fits_broadcast(smaller):
+        left, right = (F.broadcast(side) if side is smaller else side for side in (left, right))
         return left.join(right, list(keys))
     left_salts, right_salts = _salt_counts(left, keys), _salt_counts(right, keys)
     salts = []
@@ -66,7 +70,7 @@ def join_left(
 ) -> DataFrame:
     """``join_inner`` plus the left rows without a partner, their right columns null."""
     if fits_broadcast(right):
-        return left.join(right, list(keys), "left")
+        return left.join(F.broadcast(right), list(keys), "left")
     matched = join_inner(left, right, keys, left_id, right_id)
     unmatched = lookup_join(left, right.select(*keys).distinct(), keys, [left_id], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
@@ -109,7 +113,7 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     total = counts.agg(F.sum(row_count)).scalar()
     heavy = counts.where((row_count > ROWS_PER_SALT) & (row_count > MIN_SALTED_SHARE * total))
     # Several salts per partition even out the luck of hashing; more would gain nothing.
-    most_salts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 8 * shuffle_partitions(spark)
     salt_count = F.least(F.ceil(row_count / ROWS_PER_SALT), F.lit(most_salts))
     listed = heavy.select(KEY_HASH, salt_count.alias("_salt_count")).toArrow()
     return F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None

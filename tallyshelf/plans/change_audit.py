@@ -16,6 +16,7 @@ from tallyshelf.storage.store import Store
 
 ARCHIVE = "removed_products"
 BUSY_SHARE = 0.002
+MAX_TYPOS = 2
 
 
 def net_changes(updates: DataFrame) -> DataFrame:
@@ -59,6 +60,27 @@ def command_outcomes(
     )
 
 
+def unknown_methods(updates: DataFrame, rules: Rules = STOCK_RULES) -> DataFrame:
+    """The methods that replay skips, with their number of commands and where those begin and end.
+
+    ``likely_method`` is the nearest known one that is at most ``MAX_TYPOS`` edits away, ignoring
+    case and outer spaces. Giving the misspelling the same rule makes its commands count.
+    """
+    skipped = updates.where(~is_known_method(rules).eqNullSafe(True))
+    counted = skipped.groupBy("method").agg(
+        F.count("*").alias("command_count"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    )
+
+    def guess(known: str) -> Column:
+        typos = F.levenshtein(F.lower(F.trim("method")), F.lit(known.lower()))
+        return F.struct(typos.alias("typos"), F.lit(known).alias("known"))
+
+    nearest = F.array_min(F.array(*map(guess, rules)))
+    return counted.withColumn("likely_method", F.when(nearest.typos <= MAX_TYPOS, nearest.known))
+
+
 def archive_removed(
     store: Store, products: DataFrame, updates: DataFrame, rules: Rules = STOCK_RULES
 ) -> None:

@@ -1,10 +1,12 @@
 """The four whole jobs, from delivered files to published JSON reports.
 
-Each takes tables of files or folder listings, and an output folder. It commits its typed tables,
-its quarantine and its four reports there in one step, and returns the ``Store``. A rerun replaces
-them all. With ``strict``, any unreadable file or bad record stops the job before it writes.
+Each takes tables of files or folder listings, and an output folder. It commits its quarantine and
+its four reports there in one step, and returns the ``Store``. A rerun replaces them all. With
+``strict``, any unreadable file or bad record stops the job before it writes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyshelf.operators.change_rules import Rules
@@ -13,14 +15,15 @@ from tallyshelf.plans.loads import (
     QUARANTINE,
     load_books,
     load_products,
-    load_sales,
     load_songs,
     load_updates,
     require_clean,
+    stage,
 )
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.json_lines import JsonLayout
 from tallyshelf.sources.feed import Delivery
+from tallyshelf.storage.scratch import materialize
 from tallyshelf.storage.store import Store
 
 
@@ -36,7 +39,6 @@ def run_books_job(
     catalogue, quarantine = load_books(book_files, strict)
     store = Store(book_files.sparkSession, output)
     with store.transaction() as writes:
-        writes.replace("books", catalogue)
         writes.replace(QUARANTINE, quarantine)
         writes.export("sorted_books", books.top_viewed(catalogue, top))
         writes.export("filtered_books", books.long_top_rated(catalogue, pages_over, top))
@@ -53,16 +55,19 @@ def run_sales_job(
     top: int = sales.TOP_TITLES,
     strict: bool = False,
 ) -> Store:
-    """Report on JSON sales by the genre, author and views of the books sold."""
+    """Report on JSON sales by the genre, author and views of the books sold.
+
+    The sales are summed up once, per title and channel, for all four reports.
+    """
+    deliveries = [Delivery(feeds.BOOKS, book_files), Delivery(feeds.SALES, sale_files)]
     if strict:
-        require_clean([Delivery(feeds.BOOKS, book_files), Delivery(feeds.SALES, sale_files)])
-    (catalogue, bad_books), (sold, bad_sales) = side_by_side(
-        book_files.sparkSession, lambda: load_books(book_files), lambda: load_sales(sale_files)
+        require_clean(deliveries)
+    (catalogue, bad_books), (good_sales, bad_sales) = side_by_side(
+        book_files.sparkSession, *(partial(stage, delivery) for delivery in deliveries)
     )
+    sold = materialize(sales.title_totals(good_sales, "place"), "title-totals")
     store = Store(book_files.sparkSession, output)
     with store.transaction() as writes:
-        writes.replace("books", catalogue)
-        writes.replace("sales", sold)
         writes.replace(QUARANTINE, bad_books.unionByName(bad_sales))
         writes.export("avg_price_by_genre", sales.avg_price_by_genre(catalogue, sold))
         writes.export("sales_count_by_genre_and_place", sales.count_by_genre_place(catalogue, sold))
@@ -84,7 +89,6 @@ def run_songs_job(
     tracks, quarantine = load_songs(song_text_files, song_pack_files, strict)
     store = Store(song_text_files.sparkSession, output)
     with store.transaction() as writes:
-        writes.replace("songs", tracks)
         writes.replace(QUARANTINE, quarantine)
         writes.export("sorted_songs", songs.longest(tracks, top))
         writes.export("filtered_songs", songs.fast_tempo(tracks, tempo_over))

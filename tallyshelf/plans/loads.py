@@ -16,8 +16,9 @@ from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.row_ids import number_places, pin_places
 from tallyshelf.plans import feeds
 from tallyshelf.plans.products import opening_stock
-from tallyshelf.sources.feed import Delivery, problem_rows
+from tallyshelf.sources.feed import Delivery, good_records, problem_rows
 from tallyshelf.sources.files import in_delivery_order
+from tallyshelf.storage.scratch import materialize
 from tallyshelf.storage.store import Store
 
 QUARANTINE = "quarantine"
@@ -56,6 +57,12 @@ def load(
     return Loaded(numbered.select(id_column, *columns), problem_rows(pinned.where("_bad")))
 
 
+def stage(delivery: Delivery) -> Loaded:
+    """The good records without ids, for work that ignores their order. This takes no shuffle."""
+    parsed = materialize(delivery.parse(), "records")
+    return Loaded(good_records(parsed).select(delivery.feed.columns), problem_rows(parsed))
+
+
 def require_clean(deliveries: Sequence[Delivery]) -> None:
     """Raise ``BadDeliveryError`` if anything would be quarantined."""
     problems = union_all(problem_rows(delivery.parse()) for delivery in deliveries)
@@ -113,12 +120,13 @@ def append_delivery(
     """Append the files not loaded before to a stored table, with ids following its largest.
 
     The rows, their quarantine and the list of loaded files are committed together, so a rerun
-    loads no file twice. ``identity`` is the column that tells whether a file was loaded; use
+    loads no file twice. ``identity`` is the column that tells the files of one feed apart; use
     ``file_name`` for a folder, whose files are numbered afresh by every listing.
     """
-    files = delivery.files
+    route = {"source": F.lit(delivery.feed.name), "table_name": F.lit(name)}
+    files = delivery.files.withColumns(route)
     if LOADED_FILES in store:
-        files = files.join(store.read(LOADED_FILES), identity, "left_anti")
+        files = files.join(store.read(LOADED_FILES), [identity, *route], "left_anti")
         if files.isEmpty():
             return
     last_id = store.read(name).agg(F.max(id_column)).first()[0] if name in store else None
@@ -126,4 +134,4 @@ def append_delivery(
     with store.transaction() as writes:
         writes.append(name, loaded.rows)
         writes.append(QUARANTINE, loaded.quarantine)
-        writes.append(LOADED_FILES, files.select("file_id", "file_name"))
+        writes.append(LOADED_FILES, files.select(*route, "file_id", "file_name"))

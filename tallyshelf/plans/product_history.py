@@ -45,11 +45,11 @@ def change_history(products: DataFrame, updates: DataFrame) -> DataFrame:
         ["priced", "amount", "moved", "flag", UPDATES, DELETED_AT],
         _accumulate_states,
     )
-    applied = states.where(F.coalesce(DELETED_AT, "seq") == F.col("seq"))
     lots = opening_stock(products).select("name", "id", "price", "quantity", "is_available")
+    hits = join_inner(states, lots, ["name"], "seq", "id")
     own_price, amount = F.col("price"), F.col("amount")
     price = F.when(F.col("priced"), amount).when(own_price.isNotNull(), times(own_price, amount))
-    return join_inner(applied, lots, ["name"], "seq", "id").select(
+    return hits.where(F.coalesce(DELETED_AT, "seq") == F.col("seq")).select(
         "id",
         "seq",
         "method",
@@ -84,7 +84,7 @@ def availability_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
     is_removal = F.col(DELETED_AT).eqNullSafe(F.col("seq"))
     is_turn = F.col(DELETED_AT).isNull() & ~F.col("last_flag").eqNullSafe(F.col("previous_flag"))
     lots = products.select("name", "id", "is_available")
-    events = join_inner(scanned.where(is_turn | is_removal), lots, ["name"], "seq", "id")
+    events = join_inner(scanned, lots, ["name"], "seq", "id").where(is_turn | is_removal)
 
     # An event ends the period that has its number and, unless it is a removal, begins the next.
     own = F.col("is_available")

@@ -4,6 +4,8 @@ A title may belong to several books, and a sale counts once for each of them. Th
 build those pairs. Both sides are first reduced to counts and sums per title, which are then
 multiplied, so a title with a large share of all sales is one row in the join. See Yan and Larson,
 "Eager aggregation and lazy aggregation", VLDB 1995.
+
+An argument named ``sold`` is a result of ``title_totals``. Several reports can share one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.dates import calendar_day, calendar_month
 from tallyshelf.functions.numbers import nan_to_null
-from tallyshelf.functions.text import loose_spelling
-from tallyshelf.operators.ordered import running_totals
 from tallyshelf.operators.relational import count_by, sort_by, top_k, top_k_per_group, without_nan
 from tallyshelf.operators.sketches import distinct_estimate, weighted_quantiles
 from tallyshelf.operators.skew import join_inner, lookup_join
@@ -23,21 +23,34 @@ TOP_TITLES = 5
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def paired_totals(
-    books: DataFrame, sales: DataFrame, book_key: str, sale_keys: Sequence[str] = ()
-) -> DataFrame:
-    """``sales_count``, ``total_sales`` and ``avg_price`` over the pairs in each group."""
-    editions = count_by(books, ["title", book_key], "editions")
-    sold = sales.groupBy("title", *sale_keys).agg(
-        *_count_and_total(), F.count(nan_to_null("price")).alias("priced")
-    )
+def count_and_total() -> list[Column]:
+    """Aggregates for the number of sales and the sum of their known prices."""
+    return [F.count("*").alias("sales_count"), F.sum(nan_to_null("price")).alias("total_sales")]
+
+
+def title_totals(sales: DataFrame, *keys: str | Column) -> DataFrame:
+    """The number of sales, their revenue and how many are ``priced``, per title and ``keys``."""
+    priced = F.count(nan_to_null("price")).alias("priced")
+    return sales.groupBy("title", *keys).agg(*count_and_total(), priced)
+
+
+def title_editions(books: DataFrame, key: str) -> DataFrame:
+    """The number of ``editions`` per title and ``key``."""
+    return count_by(books, ["title", key], "editions")
+
+
+def paired_totals(editions: DataFrame, sold: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``sales_count``, ``total_sales`` and ``avg_price`` over the pairs in each group of ``keys``.
+
+    ``editions`` is a result of ``title_editions``. The keys may come from either side.
+    """
 
     def over_pairs(name: str) -> Column:
         return F.sum(F.col(name) * F.col("editions"))
 
     return (
-        lookup_join(editions, sold, ["title"], [book_key])
-        .groupBy(book_key, *sale_keys)
+        lookup_join(editions, sold, ["title"], spread_by=editions.columns)
+        .groupBy(*keys)
         .agg(
             over_pairs("sales_count").alias("sales_count"),
             over_pairs("total_sales").alias("total_sales"),
@@ -46,58 +59,72 @@ def paired_totals(
     )
 
 
-def avg_price_by_genre(books: DataFrame, sales: DataFrame) -> DataFrame:
+def avg_price_by_genre(books: DataFrame, sold: DataFrame) -> DataFrame:
     """Mean sale price per genre, highest first."""
-    prices = paired_totals(books, sales, "genre").select("genre", "avg_price")
-    return sort_by(prices, avg_price="desc", genre="desc")
+    totals = paired_totals(title_editions(books, "genre"), sold, ["genre"])
+    return sort_by(totals.select("genre", "avg_price"), avg_price="desc", genre="desc")
 
 
-def count_by_genre_place(books: DataFrame, sales: DataFrame) -> DataFrame:
-    """Sales per genre and channel, each genre's busiest channel first."""
-    counts = paired_totals(books, sales, "genre", ["place"]).select("genre", "place", "sales_count")
+def count_by_genre_place(books: DataFrame, sold: DataFrame) -> DataFrame:
+    """Sales per genre and channel, each genre's busiest first. ``sold`` must be per ``place``."""
+    totals = paired_totals(title_editions(books, "genre"), sold, ["genre", "place"])
+    counts = totals.select("genre", "place", "sales_count")
     return sort_by(counts, genre="asc", sales_count="desc", place="asc")
 
 
-def total_by_author(books: DataFrame, sales: DataFrame) -> DataFrame:
+def total_by_author(books: DataFrame, sold: DataFrame) -> DataFrame:
     """Revenue per author, highest first."""
-    totals = paired_totals(books, sales, "author").select("author", "total_sales")
-    return sort_by(totals, total_sales="desc", author="desc")
+    totals = paired_totals(title_editions(books, "author"), sold, ["author"])
+    return sort_by(totals.select("author", "total_sales"), total_sales="desc", author="desc")
+
+
+def shares_by_author(books: DataFrame, sold: DataFrame) -> DataFrame:
+    """Sales and revenue per author if each sale is shared evenly among the books of its title.
+
+    Unlike the figures of ``total_by_author``, these add up to what the listed titles really sold.
+    """
+    sharing = sold.join(count_by(books, ["title"], "books"), "title")
+    shares = sharing.withColumns(
+        {name: F.col(name) / F.col("books") for name in ("sales_count", "total_sales", "priced")}
+    )
+    totals = paired_totals(title_editions(books, "author"), shares, ["author"])
+    return totals.select("author", "sales_count", "total_sales")
 
 
-def of_top_viewed(books: DataFrame, sales: DataFrame, k: int = TOP_TITLES) -> DataFrame:
+def of_top_viewed(books: DataFrame, sold: DataFrame, k: int = TOP_TITLES) -> DataFrame:
     """Sale counts of the most viewed books, 0 if unsold.
 
     Books equal in title and views merge, and their counts add up. The books are chosen first, which
     lets Spark discard the sales of all other titles before it counts.
     """
-    top = top_k(count_by(books, ["title", "views"], "editions"), "views", k, tie_break="title")
-    sold = count_by(sales, ["title"], "sold").join(top, "title", "left_semi")
-    sales_count = F.col("editions") * F.coalesce("sold", F.lit(0))
-    counted = top.join(sold, "title", "left").select(
-        "title", "views", sales_count.alias("sales_count")
+    top = top_k(title_editions(books, "views"), "views", k, tie_break="title")
+    sales_count = F.sum(F.col("editions") * F.coalesce("sales_count", F.lit(0)))
+    counted = (
+        top.join(sold.join(top, "title", "left_semi"), "title", "left")
+        .groupBy("title", "views")
+        .agg(sales_count.alias("sales_count"))
     )
     return top_k(counted, "views", k, tie_break="title")
 
 
+def best_sellers_per_genre(books: DataFrame, sales: DataFrame, k: int = TOP_TITLES) -> DataFrame:
+    """The most sold titles of each genre. A title counts once per genre, whatever its editions."""
+    listed = title_editions(books, "genre")
+    sold = lookup_join(listed, title_totals(sales), ["title"], ["genre"])
+    best = top_k_per_group(sold, ["genre"], "sales_count", k, tie_break="title")
+    return best.select("genre", "position", "title", "sales_count")
+
+
 def monthly_by_genre(books: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales, revenue and mean price per month and genre. Invalid dates form the null month."""
-    dated = sales.withColumn("month", calendar_month(F.col("date")))
-    totals = paired_totals(books, dated, "genre", ["month"])
-    return totals.select("month", "genre", "sales_count", "total_sales", "avg_price")
+    sold = title_totals(sales, calendar_month(F.col("date")).alias("month"))
+    return paired_totals(title_editions(books, "genre"), sold, ["month", "genre"])
 
 
 def daily_by_place(sales: DataFrame) -> DataFrame:
     """Sales and revenue per day and channel, leaving out invalid dates."""
     dated = sales.withColumn("sale_day", calendar_day(F.col("date"))).dropna(subset="sale_day")
-    return dated.groupBy("sale_day", "place").agg(*_count_and_total())
-
-
-def best_sellers_per_genre(books: DataFrame, sales: DataFrame, k: int = TOP_TITLES) -> DataFrame:
-    """The most sold titles of each genre. A title counts once per genre, whatever its editions."""
-    titles = books.select("genre", "title").distinct()
-    sold = titles.join(count_by(sales, ["title"], "sales_count"), "title")
-    best = top_k_per_group(sold, ["genre"], "sales_count", k, tie_break="title")
-    return best.select("genre", "position", "title", "sales_count")
+    return dated.groupBy("sale_day", "place").agg(*count_and_total())
 
 
 def with_books(books: DataFrame, sales: DataFrame) -> DataFrame:
@@ -114,69 +141,16 @@ def with_books(books: DataFrame, sales: DataFrame) -> DataFrame:
 
 def per_book(books: DataFrame, sales: DataFrame) -> DataFrame:
     """Every book with the sales and revenue of its title, unsold books included."""
-    sold = sales.groupBy("title").agg(*_count_and_total())
+    sold = title_totals(sales).drop("priced")
     return lookup_join(books, sold, ["title"], ["id"], "left").fillna({"sales_count": 0})
 
 
-def unknown_titles(books: DataFrame, sales: DataFrame) -> DataFrame:
-    """The sold titles that no book has, which the joined reports drop without a word."""
-    sold = sales.groupBy("title").agg(*_count_and_total(), F.min("id").alias("first_sale_id"))
-    # Spark may move an anti join below the aggregation, where a hot title is still millions of rows.
-    listed = sold.join(count_by(books, ["title"], "editions"), "title", "left")
-    return listed.where(F.isnull("editions")).drop("editions")
-
-
-def title_repairs(books: DataFrame, sales: DataFrame) -> DataFrame:
-    """The unknown titles that a book has but for case, outer white space or Unicode form.
-
-    Each comes with its sales and the ``catalogue_title`` it most likely means: of the spellings
-    that match, the one that entered the catalogue first.
-    """
-    loosely = loose_spelling("title").alias("loosely")
-    first_spelling = F.min_by("title", "id").alias("catalogue_title")
-    spellings = books.select("id", "title", loosely).groupBy("loosely").agg(first_spelling)
-    unknown = unknown_titles(books, sales).select("*", loosely)
-    repaired = lookup_join(unknown, spellings, ["loosely"], ["title"])
-    return repaired.select("title", "catalogue_title", "sales_count", "total_sales")
-
-
-def arrival_delays(sales: DataFrame) -> DataFrame:
-    """How many dated sales arrive how many days late, to tell when a day's figures are final.
-
-    A sale is late by the days from its date to the latest date that its channel had sent by then.
-    """
-    dated = sales.select("id", "place", "price", calendar_day(F.col("date")).alias("day"))
-    dated = dated.dropna(subset="day").withColumn("latest", F.col("day"))
-    seen = running_totals(dated, "place", "id", latest=F.max)
-    days_late = F.datediff("latest", "day").cast("long").alias("days_late")
-    return seen.groupBy("place", days_late).agg(*_count_and_total())
-
-
-def fanout_audit(books: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each sold title that several books share, how much the joined reports overcount."""
-    shared = (
-        books.groupBy("title")
-        .agg(F.count("*").alias("book_count"), F.count_distinct("author").alias("author_count"))
-        .where(F.col("book_count") > 1)
-    )
-    return shared.join(sales.groupBy("title").agg(*_count_and_total()), "title").select(
-        "title",
-        "book_count",
-        "author_count",
-        "sales_count",
-        (F.col("book_count") * F.col("sales_count")).alias("pair_count"),
-        "total_sales",
-        (F.col("total_sales") * (F.col("book_count") - 1)).alias("overcounted_sales"),
-    )
-
-
 def price_quantiles_by_genre(
     books: DataFrame, sales: DataFrame, quantiles: Mapping[str, float] = PRICE_QUANTILES
 ) -> DataFrame:
     """Estimated quantiles of the known prices over each genre's pairs, and their exact number."""
     priced = without_nan(sales.select("id", "title", "price")).dropna(subset="price")
-    editions = count_by(books, ["title", "genre"], "editions")
-    weighted = lookup_join(priced, editions, ["title"], ["id"])
+    weighted = lookup_join(priced, title_editions(books, "genre"), ["title"], ["id"])
     estimates = weighted_quantiles(weighted, ["genre"], "price", "editions", quantiles)
     return estimates.withColumnRenamed("total_weight", "price_count")
 
@@ -186,7 +160,3 @@ def titles_sold_by_month(sales: DataFrame) -> DataFrame:
     return sales.groupBy(calendar_month(F.col("date")).alias("month"), "place").agg(
         F.count("*").alias("sales_count"), distinct_estimate(F.col("title")).alias("title_estimate")
     )
-
-
-def _count_and_total() -> list[Column]:
-    return [F.count("*").alias("sales_count"), F.sum(nan_to_null("price")).alias("total_sales")]

@@ -251,6 +251,23 @@ COMMAND_OUTCOMES_SQL = f"""
 """
 
 
+def change_log_unknown_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The methods that replay skips, and the known method that each may be a misspelling of."""
+    return change_audit.unknown_methods(read_table(spark, data_dir, "product_updates"))
+
+
+UNKNOWN_METHODS_SQL = """
+    WITH known(name) AS (
+        VALUES ('price_abs'), ('price_percent'), ('quantity_add'), ('quantity_sub'),
+               ('available'), ('remove')
+    )
+    SELECT method, count(*) AS command_count, min(seq) AS first_seq, max(seq) AS last_seq,
+           (SELECT name FROM known WHERE levenshtein(lower(trim(method, ' ')), name) <= 2
+            ORDER BY levenshtein(lower(trim(method, ' ')), name), name LIMIT 1) AS likely_method
+    FROM product_updates ANTI JOIN known ON method = known.name GROUP BY method
+"""
+
+
 def products_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the deletes, and return the archive of deleted rows."""
     store = scratch_store(spark)

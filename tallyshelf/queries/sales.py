@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshelf.plans import sales
+from tallyshelf.plans import sales, sales_audit
 from tallyshelf.sources.tables import read_table, read_tables
 from tallyshelf.storage.store import scratch_store
 
@@ -27,7 +27,7 @@ SALES_WITH_BOOKS_SQL = f"""
 
 def sales_avg_price_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sale price per genre, highest first."""
-    return sales.avg_price_by_genre(*_books_and_sales(spark, data_dir))
+    return sales.avg_price_by_genre(*_books_and_totals(spark, data_dir))
 
 
 SALES_AVG_PRICE_BY_GENRE_SQL = f"""
@@ -38,7 +38,7 @@ SALES_AVG_PRICE_BY_GENRE_SQL = f"""
 
 def sales_count_by_genre_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per genre and channel."""
-    return sales.count_by_genre_place(*_books_and_sales(spark, data_dir))
+    return sales.count_by_genre_place(*_books_and_totals(spark, data_dir, "place"))
 
 
 SALES_COUNT_BY_GENRE_PLACE_SQL = f"""
@@ -49,7 +49,7 @@ SALES_COUNT_BY_GENRE_PLACE_SQL = f"""
 
 def sales_of_top_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale counts of the five most viewed books."""
-    return sales.of_top_viewed(*_books_and_sales(spark, data_dir))
+    return sales.of_top_viewed(*_books_and_totals(spark, data_dir))
 
 
 SALES_OF_TOP_VIEWED_SQL = """
@@ -60,7 +60,7 @@ SALES_OF_TOP_VIEWED_SQL = """
 
 def sales_total_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per author, highest first."""
-    return sales.total_by_author(*_books_and_sales(spark, data_dir))
+    return sales.total_by_author(*_books_and_totals(spark, data_dir))
 
 
 SALES_TOTAL_BY_AUTHOR_SQL = f"""
@@ -69,6 +69,18 @@ SALES_TOTAL_BY_AUTHOR_SQL = f"""
 """
 
 
+def sales_shares_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue per author, with each sale shared among the books of its title."""
+    return sales.shares_by_author(*_books_and_totals(spark, data_dir))
+
+
+SALES_SHARES_BY_AUTHOR_SQL = f"""
+    SELECT author, sum(1 / books) AS sales_count, sum(price / books) AS total_sales
+    FROM (SELECT *, count(*) OVER (PARTITION BY sale_id) AS books FROM ({SALES_WITH_BOOKS_SQL}))
+    GROUP BY author
+"""
+
+
 def books_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale count and revenue of every book, sold or not."""
     per_book = sales.per_book(*_books_and_sales(spark, data_dir))
@@ -83,7 +95,7 @@ BOOKS_WITH_SALES_SQL = f"""
 
 def sales_unknown_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold titles that are not in the catalogue."""
-    return sales.unknown_titles(*_books_and_sales(spark, data_dir))
+    return sales_audit.unknown_titles(*_books_and_sales(spark, data_dir))
 
 
 SALES_UNKNOWN_TITLES_SQL = f"""
@@ -94,7 +106,7 @@ SALES_UNKNOWN_TITLES_SQL = f"""
 
 def sales_title_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold titles that miss the catalogue only by case, outer spaces or Unicode form."""
-    return sales.title_repairs(*_books_and_sales(spark, data_dir))
+    return sales_audit.title_repairs(*_books_and_sales(spark, data_dir))
 
 
 SALES_TITLE_REPAIRS_SQL = f"""
@@ -107,7 +119,7 @@ SALES_TITLE_REPAIRS_SQL = f"""
 
 def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue per channel, by the number of days that they arrived late."""
-    return sales.arrival_delays(read_table(spark, data_dir, "book_sales"))
+    return sales_audit.arrival_delays(read_table(spark, data_dir, "book_sales"))
 
 
 SALES_ARRIVAL_DELAYS_SQL = f"""
@@ -121,7 +133,7 @@ SALES_ARRIVAL_DELAYS_SQL = f"""
 
 def sales_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the joined reports overcount for titles that several books share."""
-    return sales.fanout_audit(*_books_and_sales(spark, data_dir))
+    return sales_audit.fanout_audit(*_books_and_sales(spark, data_dir))
 
 
 SALES_FANOUT_AUDIT_SQL = f"""
@@ -171,3 +183,8 @@ def approx_titles_sold_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _books_and_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "books", "book_sales")
+
+
+def _books_and_totals(spark: SparkSession, data_dir: str, *keys: str) -> list[DataFrame]:
+    books, rows = _books_and_sales(spark, data_dir)
+    return [books, sales.title_totals(rows, *keys)]

@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.plans.products import PRODUCTS
 from tallyshelf.queries.sales import SALE_DAY_SQL, SALES_WITHOUT_NAN_SQL
-from tallyshelf.sources.files import spread
-from tallyshelf.sources.tables import read_table, read_tables
+from tallyshelf.sources.tables import read_table
 from tallyshelf.storage.store import scratch_store
 from tallyshelf.streaming import products, sales, songs
-from tallyshelf.streaming.batches import table_as_stream
+from tallyshelf.streaming.inputs import backfill_table
 
 
 def stream_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load song files of both formats into one table as they arrive."""
-    files = read_tables(spark, data_dir, "song_text_files", "song_pack_files")
-    arriving = [table_as_stream(spread(table)) for table in files]
+    text_files = backfill_table(spark, data_dir, "song_text_files")
+    packed_files = backfill_table(spark, data_dir, "song_pack_files")
     store = scratch_store(spark)
-    songs.keep_loading_songs(*arriving, store).awaitTermination()
+    songs.keep_loading_songs(text_files, packed_files, store).awaitTermination()
     return store.read(songs.SONGS)
 
 
 def stream_songs_longest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 35 longest songs current as songs arrive."""
-    arriving = table_as_stream(read_table(spark, data_dir, "songs"))
+    arriving = backfill_table(spark, data_dir, "songs")
     store = scratch_store(spark)
     songs.keep_longest_songs(arriving, store).awaitTermination()
     return store.read(songs.LONGEST_SONGS)
@@ -37,23 +36,23 @@ RANKED_LONGEST_SONGS_SQL = """
 
 def stream_sales_count_by_genre_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sale counts per genre and channel current as sales arrive."""
-    books, sold = read_tables(spark, data_dir, "books", "book_sales")
-    store = scratch_store(spark)
-    sales.keep_genre_place_counts(table_as_stream(sold), books, store).awaitTermination()
+    arriving = backfill_table(spark, data_dir, "book_sales")
+    books, store = read_table(spark, data_dir, "books"), scratch_store(spark)
+    sales.keep_genre_place_counts(arriving, books, store).awaitTermination()
     return store.read(sales.GENRE_PLACE_COUNTS)
 
 
 def stream_sales_total_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per author current as sales arrive."""
-    books, sold = read_tables(spark, data_dir, "books", "book_sales")
-    store = scratch_store(spark)
-    sales.keep_author_totals(table_as_stream(sold), books, store).awaitTermination()
+    arriving = backfill_table(spark, data_dir, "book_sales")
+    books, store = read_table(spark, data_dir, "books"), scratch_store(spark)
+    sales.keep_author_totals(arriving, books, store).awaitTermination()
     return store.read(sales.AUTHOR_TOTALS)
 
 
 def stream_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales per channel current, correcting past days as late sales arrive."""
-    arriving = table_as_stream(read_table(spark, data_dir, "book_sales"))
+    arriving = backfill_table(spark, data_dir, "book_sales")
     store = scratch_store(spark)
     sales.keep_daily_sales(arriving, store).awaitTermination()
     return store.read(sales.DAILY_SALES)
@@ -67,7 +66,7 @@ DAILY_SALES_SQL = f"""
 
 def stream_apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the products current as commands arrive, in whatever order."""
-    stock, log = read_tables(spark, data_dir, "products", "product_updates")
-    store = scratch_store(spark)
-    products.keep_products(table_as_stream(log), stock, store).awaitTermination()
+    arriving = backfill_table(spark, data_dir, "product_updates")
+    stock, store = read_table(spark, data_dir, "products"), scratch_store(spark)
+    products.keep_products(arriving, stock, store).awaitTermination()
     return store.read(PRODUCTS)

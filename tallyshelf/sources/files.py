@@ -7,10 +7,14 @@ are fetched by the tasks that parse them, so only names are ever filtered, sorte
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.row_ids import assign_row_ids
 from tallyshelf.operators.skew import estimated_bytes
+from tallyshelf.session import shuffle_partitions
 from tallyshelf.sources import folder_tasks
+from tallyshelf.storage.scratch import materialize
 
 CONTENT = "content"
 PIECE_BYTES = 16 * 1024 * 1024
@@ -24,18 +28,22 @@ def list_folder(
 ) -> DataFrame:
     """The files under a folder whose names match ``pattern``, numbered in the order of their paths.
 
-    ``location`` may also be a single file. Names that start with a dot, and ``_SUCCESS`` markers,
-    are left out. Given the record separator of a text format as ``split_at``, large files are cut
-    between records, and each piece is numbered and parsed like a file of its own.
+    ``location`` may also be a single file. Names that start with a dot, ``_SUCCESS`` and
+    ``_temporary`` are left out. Given the record separator of a text format as ``split_at``, large
+    files are cut between records, and each piece is numbered and parsed like a file of its own.
     """
     if split_at and {"\r", "\n"} & set(split_at):
         raise ValueError("Files cannot be cut at a separator that spans lines")
-    location = folder_tasks.normalised(location)
-    list_pieces = partial(folder_tasks.list_pieces, location, pattern, split_at, PIECE_BYTES)
-    listing = spark.range(1, numPartitions=1).mapInArrow(
-        lambda _: list_pieces(), "file_name string, start long, end long, split_at string"
+    files, size = _walk(spark, folder_tasks.normalised(location), pattern), F.col("size")
+    if split_at:
+        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(PIECE_BYTES))
+        start, end = F.explode(starts), F.least(F.col("start") + PIECE_BYTES, size)
+    else:
+        start, end = F.lit(0), size
+    pieces = files.withColumn("start", start).select(
+        "file_name", "start", end.alias("end"), F.lit(split_at or "").alias("split_at")
     )
-    return in_delivery_order(assign_row_ids(listing, ["file_name", "start"], "file_id"))
+    return in_delivery_order(assign_row_ids(pieces, ["file_name", "start"], "file_id"))
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -50,8 +58,7 @@ def in_delivery_order(files: DataFrame) -> DataFrame:
     if CONTENT in files.columns:
         return files.repartitionByRange("file_id")
     # A listing is tiny next to the work it stands for, so Spark must not merge its partitions.
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartitionByRange(partitions, "file_id")
+    return files.repartitionByRange(shuffle_partitions(files.sparkSession), "file_id")
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -65,3 +72,17 @@ def spread(files: DataFrame) -> DataFrame:
     if CONTENT not in files.columns or tasks < 2 or size >= cores * ROW_GROUP_BYTES:
         return files
     return files.repartition(tasks, "file_id")
+
+
+def _walk(spark: SparkSession, location: str, pattern: str) -> DataFrame:
+    """``file_name`` and ``size`` of every file. The folders of each level are listed in parallel."""
+    list_entries = partial(folder_tasks.list_entries, pattern=pattern)
+    folders = spark.range(1, numPartitions=1).select(F.lit(location).alias("file_name"))
+    levels = []
+    while True:
+        entries = folders.mapInArrow(list_entries, "file_name string, size long")
+        levels.append(materialize(entries, "listing"))
+        subfolders = levels[-1].where(F.isnull("size"))
+        if subfolders.isEmpty():
+            return union_all(levels).dropna(subset="size")
+        folders = subfolders.repartition(shuffle_partitions(spark), "file_name")

@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_BYTES = 16 * 1024 * 1024
 BATCH_NAMES = 10_000
+# The success marker and the work folder of Hadoop's writers.
+WRITER_LEFTOVERS = ("_SUCCESS", "_temporary")
 
 
 def normalised(location: str) -> str:
@@ -28,24 +30,22 @@ def normalised(location: str) -> str:
     return location.rstrip("/") if "://" in location else os.path.abspath(location)
 
 
-def list_pieces(
-    location: str, pattern: str, split_at: str | None, piece_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """One row per file, or per ``piece_bytes`` of a file if it may be split."""
-    host, path = _host_and_path(location)
-    filesystem, root = _connect(host)
-    entries = [filesystem.get_file_info(root + path)]
-    if not entries[0].is_file:
-        found = filesystem.get_file_info(fs.FileSelector(root + path, recursive=True))
-        entries = [entry for entry in found if _is_delivered(entry, pattern)]
+def list_entries(folders: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+    """The matching files directly in each folder with their ``size``, and its subfolders with none.
 
-    pieces = []
-    for entry in entries:
-        name = host + entry.path.removeprefix(root)
-        cuts = range(piece_bytes, entry.size, piece_bytes) if split_at else ()
-        for start, end in zip([0, *cuts], [*cuts, entry.size]):
-            pieces.append(dict(file_name=name, start=start, end=end, split_at=split_at or ""))
-    yield from pa.Table.from_pylist(pieces).to_batches(BATCH_NAMES)
+    Where a name is that of a file rather than a folder, the file itself is listed.
+    """
+    connect = cache(_connect)
+    for folder in (name for batch in folders for name in batch["file_name"].to_pylist()):
+        host, path = _host_and_path(folder)
+        filesystem, root = connect(host)
+        entries = [filesystem.get_file_info(root + path)]
+        if not entries[0].is_file:
+            found = filesystem.get_file_info(fs.FileSelector(root + path))
+            entries = [entry for entry in found if _is_delivered(entry, pattern)]
+        names = pa.array([host + entry.path.removeprefix(root) for entry in entries], pa.string())
+        sizes = pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64())
+        yield from pa.table({"file_name": names, "size": sizes}).to_batches(BATCH_NAMES)
 
 
 def fetch(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,9 @@ def _cut(file: pa.NativeFile, near: int, separator: str) -> int:
 
 def _is_delivered(entry: fs.FileInfo, pattern: str) -> bool:
     name = entry.base_name
-    return entry.is_file and fnmatchcase(name, pattern) and name[0] != "." and name != "_SUCCESS"
+    if name.startswith(".") or name in WRITER_LEFTOVERS:
+        return False
+    return fnmatchcase(name, pattern) if entry.is_file else entry.type == fs.FileType.Directory
 
 
 def _host_and_path(location: str) -> tuple[str, str]:

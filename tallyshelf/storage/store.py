@@ -78,9 +78,13 @@ class Store:
         return self.read_output(self.outputs[name])
 
     def folders(self, name: str) -> list[str]:
-        """Full paths of the folders that hold an output, pending upserts aside."""
+        """Full paths of the folders that hold an output, apart from its ``change_folders``."""
         return self._locate(self.outputs[name].folders)
 
+    def change_folders(self, name: str) -> list[str]:
+        """Full paths of the upserts that ``read`` still has to merge into a table."""
+        return self._locate(self.outputs[name].upsert_folders)
+
     def superseded_folders(self) -> list[str]:
         """The folders that the current commit no longer needs, for a retention job to remove."""
         current = {

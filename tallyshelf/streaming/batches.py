@@ -4,18 +4,13 @@ Spark may hand over the last batch again after a stop. Each batch's number is co
 with its writes, so a batch that comes again is recognised and changes nothing.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyshelf.storage.scratch import scratch_folder
 from tallyshelf.storage.store import Store, Transaction
 
-BACKFILL_BATCHES = 3
-
 
 def start_batches(
     stream: DataFrame,
@@ -44,19 +39,3 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
-
-
-def table_as_stream(table: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """All rows of ``table`` as a stream of about ``batches`` batches, to backfill a streaming job.
-
-    A file stream cannot divide a file, so each task first copies its rows, unsorted, into as
-    many files as there are batches.
-    """
-    spark = table.sparkSession
-    folder = f"{scratch_folder(spark, 'backfill')}/rows"
-    rows_per_task = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    rows_per_file = math.ceil((rows_per_task or 0) / batches)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(round(files / batches), 1)).parquet(folder)

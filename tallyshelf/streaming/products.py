@@ -20,6 +20,7 @@ from tallyshelf.streaming.batches import start_batches
 
 OPENING = "opening_products"
 JOURNAL = "journal"
+TOUCHED = "names_in_last_batch"
 PRUNE_EVERY = 8
 
 
@@ -39,11 +40,12 @@ def keep_products(
     replay = Replay(rules, opening.schema)
 
     def merge_batch(batch: DataFrame, writes: Transaction) -> None:
+        writes.replace(TOUCHED, batch.select("name").distinct())
         if JOURNAL in store and len(store.folders(JOURNAL)) >= PRUNE_EVERY:
             writes.replace(JOURNAL, replay.prune(store.read(JOURNAL).unionByName(batch)))
         else:
             writes.append(JOURNAL, replay.prune(batch))
-        touched = batch.select("name").distinct()
+        touched = writes.written(TOUCHED)
         effects = lookup_join(writes.written(JOURNAL), touched, ["name"], ["seq"], "left_semi")
         rows = lookup_join(opening, touched, ["name"], ["id"], "left_semi")
         changed = replay.apply(rows, replay.net(effects))

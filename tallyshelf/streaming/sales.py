@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyshelf.functions.dates import calendar_day
 from tallyshelf.operators.merge import add_to_totals
 from tallyshelf.plans.loads import QUARANTINE
-from tallyshelf.plans.sales import daily_by_place, paired_totals
+from tallyshelf.plans.sales import daily_by_place, paired_totals, title_editions, title_totals
+from tallyshelf.storage.scratch import materialize
 from tallyshelf.storage.store import Store, Transaction
 from tallyshelf.streaming.batches import start_batches
 
@@ -22,11 +23,11 @@ def keep_genre_place_counts(
     sales: DataFrame, books: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the number of sales per genre and channel in ``GENRE_PLACE_COUNTS``."""
+    editions, keys = materialize(title_editions(books, "genre"), "editions"), ["genre", "place"]
 
     def add_batch(batch: DataFrame, writes: Transaction) -> None:
-        keys = ["genre", "place"]
-        counts = paired_totals(books, batch, "genre", ["place"]).select(*keys, "sales_count")
-        _add(store, writes, GENRE_PLACE_COUNTS, counts, keys)
+        totals = paired_totals(editions, title_totals(batch, "place"), keys)
+        _add(store, writes, GENRE_PLACE_COUNTS, totals.select(*keys, "sales_count"), keys)
 
     return start_batches(sales.select("title", "price", "place"), store, add_batch, interval)
 
@@ -35,10 +36,11 @@ def keep_author_totals(
     sales: DataFrame, books: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the revenue per author in ``AUTHOR_TOTALS``."""
+    editions, keys = materialize(title_editions(books, "author"), "editions"), ["author"]
 
     def add_batch(batch: DataFrame, writes: Transaction) -> None:
-        totals = paired_totals(books, batch, "author").select("author", "total_sales")
-        _add(store, writes, AUTHOR_TOTALS, totals, ["author"])
+        totals = paired_totals(editions, title_totals(batch), keys)
+        _add(store, writes, AUTHOR_TOTALS, totals.select(*keys, "total_sales"), keys)
 
     return start_batches(sales.select("title", "price"), store, add_batch, interval)
 

@@ -6,7 +6,11 @@ import pickle
 import pytest
 
 from tallyshelf.cli import main
-from tests.support.compare import assert_rows, written_lines
+from tallyshelf.cli.commands import STREAMS
+from tallyshelf.queries.catalogue import QUERIES
+from tallyshelf.queries.streams import DAILY_SALES_SQL
+from tallyshelf.sources.tables import read_table
+from tests.support.compare import assert_matches_sql, assert_rows, written_lines
 from tests.support.encoders import key_value_text, message_pack
 
 BOOKS = [
@@ -126,3 +130,42 @@ def test_audit(run):
     assert [file["record_count"] for file in report(outputs, "files")] == [3]
     assert {row["field"] for row in report(outputs, "fields")} == set(PRODUCTS[0])
     assert {row["field"] for row in report(outputs, "bad_values")} == {"duration_ms", "year"}
+
+
+def test_a_senseless_rules_file_is_explained(run, tmp_path, capsys):
+    (tmp_path / "rules.json").write_text('{"ship": {"action": "subtract"}}')
+    with pytest.raises(SystemExit):
+        run("products --products ./_products.text --updates ./_updates.pack --rules ./rules.json")
+    assert "needs a target" in capsys.readouterr().err
+
+
+def test_a_query_is_published_as_a_table_or_as_a_report(spark, run, awkward_tables):
+    name = "books_genre_frequency"
+    expected = QUERIES[name](spark, awkward_tables).collect()
+
+    as_table = run(f"query {name} --tables {awkward_tables}")
+    as_report = run(f"query {name} --tables {awkward_tables} --format json-objects")
+
+    assert_rows(spark.read.parquet(*as_table[name]), expected)
+    assert report(as_report, name) == [row.asDict() for row in expected]
+
+
+@pytest.mark.parametrize("command, names", [("query", QUERIES), ("stream", STREAMS)])
+def test_the_help_lists_what_can_be_run(capsys, command, names):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    assert names.keys() <= set(capsys.readouterr().out.splitlines())
+
+
+def test_a_stream_catches_up_on_each_run_and_can_be_compacted(spark, run, tmp_path, awkward_tables):
+    sales = read_table(spark, awkward_tables, "book_sales")
+    for arrived in ("id < 300", "id >= 300"):
+        sales.where(arrived).write.parquet(f"{tmp_path}/tables/book_sales.parquet", mode="append")
+        outputs = run("stream daily-sales --tables ./tables")
+    assert "sales_by_day (changes to merge in)" in outputs
+
+    outputs = run("compact --table sales_by_day")
+
+    assert list(outputs) == ["sales_by_day", "quarantine"]
+    days = spark.read.parquet(*outputs["sales_by_day"])
+    assert_matches_sql(days, awkward_tables, DAILY_SALES_SQL)

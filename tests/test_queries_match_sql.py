@@ -28,6 +28,8 @@ SKEW_AWARE = [
     (books.books_linked_editions, books.BOOKS_LINKED_EDITIONS_SQL),
     (sales.sales_with_books, sales.SALES_WITH_BOOKS_SQL),
     (sales.books_with_sales, sales.BOOKS_WITH_SALES_SQL),
+    (sales.sales_shares_by_author, sales.SALES_SHARES_BY_AUTHOR_SQL),
+    (sales.sales_best_sellers_per_genre, sales.SALES_BEST_SELLERS_PER_GENRE_SQL),
     (sales.sales_title_repairs, sales.SALES_TITLE_REPAIRS_SQL),
     (sales.sales_arrival_delays, sales.SALES_ARRIVAL_DELAYS_SQL),
     (sales.sales_monthly_by_genre, sales.SALES_MONTHLY_BY_GENRE_SQL),
@@ -46,11 +48,11 @@ UNORDERED = [
     (books.books_rating_stats, books.BOOKS_RATING_STATS_SQL),
     (sales.sales_unknown_titles, sales.SALES_UNKNOWN_TITLES_SQL),
     (sales.sales_fanout_audit, sales.SALES_FANOUT_AUDIT_SQL),
-    (sales.sales_best_sellers_per_genre, sales.SALES_BEST_SELLERS_PER_GENRE_SQL),
     (songs.songs_duration_by_genre, songs.SONGS_DURATION_BY_GENRE_SQL),
     (songs.songs_repeated_records, songs.SONGS_REPEATED_RECORDS_SQL),
     (songs.songs_stats_by_single_genre, songs.SONGS_STATS_BY_SINGLE_GENRE_SQL),
     (products.change_log_resumable_merge, products.PRODUCTS_AFTER_LOG_SQL),
+    (products.change_log_unknown_methods, products.UNKNOWN_METHODS_SQL),
     (products.products_as_of, products.PRODUCTS_AS_OF_SQL),
     (products.update_set_value, products.PRODUCTS_AFTER_SET_PRICES_SQL),
     (products.update_increment, products.PRODUCTS_AFTER_ADDITIONS_SQL),

@@ -11,7 +11,8 @@ from tallyshelf.plans.products import PRODUCTS, STOCK_RULES
 from tallyshelf.sources.tables import TABLE_SCHEMAS
 from tallyshelf.storage.store import Store
 from tallyshelf.streaming import products, sales, songs
-from tallyshelf.streaming.batches import start_batches, table_as_stream
+from tallyshelf.streaming.batches import start_batches
+from tallyshelf.streaming.inputs import backfill_table
 from tests.support.compare import assert_rows
 from tests.support.encoders import frame, key_value_text, message_pack
 from tests.support.plain_replay import plain_replay
@@ -43,13 +44,18 @@ def open_store(spark, tmp_path):
     return lambda: Store(spark, str(tmp_path / "store"))
 
 
-def test_a_table_is_backfilled_whole_in_several_batches(spark, open_store):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_backfilled_whole_in_several_batches(spark, tmp_path, open_store, files):
+    spark.range(12, numPartitions=files).write.parquet(f"{tmp_path}/songs.parquet")
     store = open_store()
-    stream = table_as_stream(spark.range(10, numPartitions=1), batches=3)
-    query = start_batches(stream, store, lambda batch, writes: writes.append("rows", batch))
+    stream = backfill_table(spark, str(tmp_path), "songs", batches=3)
+    rows = stream.select("id", stream.metadataColumn("_metadata").file_path.contains(str(tmp_path)))
+
+    query = start_batches(rows.toDF("id", "in_place"), store, lambda b, to: to.append("rows", b))
     query.awaitTermination()
+
     assert len(store.folders("rows")) == 3
-    assert_rows(store.read("rows"), [(n,) for n in range(10)])
+    assert_rows(store.read("rows"), [(n, files > 1) for n in range(12)])
 
 
 @pytest.mark.parametrize("after", [False, True])
