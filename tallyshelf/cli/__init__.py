@@ -2,16 +2,18 @@
 
 import argparse
 import json
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from tallyshelf.cli import commands
 from tallyshelf.operators.change_rules import Rule, Rules
 from tallyshelf.plans import books, products, sales, songs
-from tallyshelf.plans.loads import BadDeliveryError
+from tallyshelf.plans.loads import QUARANTINE, BadDeliveryError
 from tallyshelf.queries.catalogue import QUERIES
 from tallyshelf.session import build_session
 from tallyshelf.sinks.json_lines import JsonLayout
+from tallyshelf.sources.formats import PAIR_SEPARATOR, RECORD_SEPARATOR
 from tallyshelf.storage.store import PARQUET
 
 FILES_HELP = "a file, a folder of files, or a table of files whose path ends in .parquet"
@@ -22,12 +24,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         store = args.run(build_session(args.master), args)
-    except BadDeliveryError as error:
+    except (BadDeliveryError, products.LateCommandsError) as error:
         raise SystemExit(str(error)) from None
     for name in store.outputs:
         print(name, *store.folders(name), sep="\t")
         if changes := store.change_folders(name):
             print(f"{name} (changes to merge in)", *changes, sep="\t")
+    if QUARANTINE in store and (quarantined := store.read(QUARANTINE).count()):
+        print(f"Warning: the quarantine holds {quarantined} entries", file=sys.stderr)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,6 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     _number(products_job, "--top", int, products.TOP_PRODUCTS, "how many most updated rows to list")
     _number(products_job, "--price-under", float, products.LOW_PRICE, "what makes a product cheap")
 
+    load = command("load", commands.load)
+    _choice_of(load, {name: load_table for name, (load_table, _) in commands.LOADS.items()})
+    load.add_argument("--files", required=True, nargs="+", help=f"for each feed, {FILES_HELP}")
+
     append = command("append", commands.append, "--files")
     append.add_argument("--id-column", default="id", help="use seq for a change log")
 
@@ -75,6 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; without one, stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="the most files that a batch takes on")
 
+    scan_text = command("scan-text", commands.scan_text, "--files")
+    scan_text.add_argument("--record-separator", default=RECORD_SEPARATOR, help="ends a record")
+    scan_text.add_argument("--pair-separator", default=PAIR_SEPARATOR, help="ends a key")
+
     audit = command("audit", commands.audit, "--files")
     compact = command("compact", commands.compact)
     command("outputs", commands.outputs)
@@ -89,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--rules", type=_rules_file, default=products.STOCK_RULES, help="a JSON file of rules"
         )
-    for options in (books_job, sales_job, songs_job, products_job, append):
+    for options in (books_job, sales_job, songs_job, products_job, load, append):
         options.add_argument(
             "--strict", action="store_true", help="fail on bad input instead of quarantining it"
         )

@@ -13,7 +13,7 @@ from tallyshelf.queries.catalogue import QUERIES
 from tallyshelf.sinks.json_lines import JsonLayout
 from tallyshelf.sources.feed import Delivery, Feed
 from tallyshelf.sources.files import list_folder
-from tallyshelf.sources.formats import KeyValueText
+from tallyshelf.sources.formats import KeyValueText, scan_key_value_text
 from tallyshelf.sources.tables import read_tables
 from tallyshelf.storage.store import PARQUET, Store
 from tallyshelf.streaming.inputs import watch_table
@@ -29,6 +29,13 @@ class StreamingJob(NamedTuple):
 
 
 FEEDS = {feed.name: feed for feed in feeds.ALL_FEEDS}
+LOADS = {
+    "books": (loads.load_books, [feeds.BOOKS]),
+    "sales": (loads.load_sales, [feeds.SALES]),
+    "songs": (loads.load_songs, [feeds.TEXT_SONGS, feeds.PACKED_SONGS]),
+    "products": (loads.load_products, [feeds.PRODUCTS]),
+    "updates": (loads.load_updates, [feeds.UPDATES]),
+}
 STREAMS = {
     "song-files": StreamingJob(keep_loading_songs, ["song_text_files", "song_pack_files"]),
     "longest-songs": StreamingJob(keep_longest_songs, ["songs"]),
@@ -74,6 +81,17 @@ def products(spark: SparkSession, args: Namespace) -> Store:
     )
 
 
+def load(spark: SparkSession, args: Namespace) -> Store:
+    """Load delivered files into a typed table, with ids in input order."""
+    load_table, own_feeds = LOADS[args.name]
+    if len(args.files) != len(own_feeds):
+        raise SystemExit(f"--files needs {' and then '.join(feed.name for feed in own_feeds)}")
+    files = [_files(spark, location, feed) for location, feed in zip(args.files, own_feeds)]
+    store = Store(spark, args.output)
+    loads.publish(store, args.name, load_table(*files, strict=args.strict))
+    return store
+
+
 def append(spark: SparkSession, args: Namespace) -> Store:
     """Append the files of one feed that were not loaded before to a stored table."""
     store, feed = Store(spark, args.output), FEEDS[args.feed]
@@ -129,6 +147,13 @@ def audit(spark: SparkSession, args: Namespace) -> Store:
     return store
 
 
+def scan_text(spark: SparkSession, args: Namespace) -> Store:
+    """Turn key-value text files of unknown schema into a table with a row per record and field."""
+    store, files = Store(spark, args.output), _files(spark, args.files)
+    store.publish("fields", scan_key_value_text(files, args.record_separator, args.pair_separator))
+    return store
+
+
 def compact(spark: SparkSession, args: Namespace) -> Store:
     """Rewrite a stored table, with all its appends and changes, as one folder of Parquet files."""
     store = Store(spark, args.output)

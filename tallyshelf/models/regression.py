@@ -1,11 +1,13 @@
 """Predicting a number from numeric features and nested groups.
 
 The model is a least-squares trend plus an offset per group. Each offset is pulled toward that of
-the enclosing group, so a rare or unseen group borrows from its parent. Offsets are joined as
-tables, so the number of groups is not limited by any one machine.
+the enclosing group, so a rare or unseen group borrows from its parent; how hard depends on how
+much the groups are seen to differ. Offsets are joined as tables, so the number of groups is not
+limited by any one machine.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,8 @@ from tallyshelf.functions.numbers import finite_or_null
 from tallyshelf.operators.skew import lookup_join
 from tallyshelf.storage.scratch import materialize
 
-# A group's own evidence outweighs its parent's offset once it has this many rows.
-PRIOR_ROWS = 20
+# The least and the most rows of evidence that a parent's offset can count for.
+PRIOR_ROWS_RANGE = (0.001, 1e6)
 
 
 def predict_number(
@@ -55,8 +57,11 @@ def predict_number(
     ]
     trend = mean + _fit_slopes(train, F.col("_label") - mean, scaled)
 
+    residual = F.col("_label") - trend
     residuals = keyed.groupBy(*keys).agg(
-        F.sum(F.col("_label") - trend).alias("residual"), F.count("_label").alias("labelled")
+        F.count(residual).alias("size"),
+        F.sum(residual).alias("total"),
+        F.sum(residual * residual).alias("squares"),
     )
     offsets = _group_offsets(materialize(residuals, "group-residuals"), keys)
     prediction = F.least(F.greatest(trend + F.col("_offset"), F.lit(lowest)), F.lit(highest))
@@ -67,15 +72,40 @@ def predict_number(
 def _group_offsets(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``_offset`` of each finest group, worked out from the coarsest level down."""
     offsets = residuals.select(*keys, F.lit(0.0).alias("_offset"))
-    blended = f"(coalesce(total, 0) + {PRIOR_ROWS} * _offset) / (size + {PRIOR_ROWS}) AS _offset"
-    for key in keys:
-        evidence = residuals.groupBy(key).agg(
-            F.sum("residual").alias("total"), F.sum("labelled").alias("size")
-        )
-        offsets = lookup_join(offsets, evidence, [key], keys).selectExpr(*keys, blended)
+    for key, prior_rows in zip(keys, _prior_rows(residuals, keys)):
+        evidence = residuals.groupBy(key).agg(*_sums("size", "total"))
+        total = F.coalesce("total", F.lit(0.0)) + prior_rows * F.col("_offset")
+        blended = (total / (F.col("size") + prior_rows)).alias("_offset")
+        offsets = lookup_join(offsets, evidence, [key], keys).select(*keys, blended)
     return offsets
 
 
+def _prior_rows(residuals: DataFrame, keys: Sequence[str]) -> list[float]:
+    """For each level, the variance of rows within a group over that of groups within a parent."""
+    groups = residuals.where(F.col("size") > 0).rollup(*keys)
+    groups = groups.agg(F.grouping_id().alias("level"), *_sums("size", "total", "squares"))
+    explained = F.sum(F.col("total") ** 2 / F.col("size")).alias("explained")
+    per_level = groups.groupBy("level").agg(
+        F.count("*").alias("groups"), explained, *_sums("size", "squares")
+    )
+    levels = sorted(per_level.collect(), reverse=True)
+    finest = levels[-1]
+    if finest.size == finest.groups:
+        return [1.0] * len(keys)
+
+    noise = (finest.squares - finest.explained) / (finest.size - finest.groups)
+    priors = []
+    for parent, level in pairwise(levels):
+        by_chance = noise * (level.groups - parent.groups)
+        signal = (level.explained - parent.explained - by_chance) / level.size
+        priors.append(noise / signal if signal > 0 else np.inf)
+    return np.clip(priors, *PRIOR_ROWS_RANGE).tolist()
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _fit_slopes(train: DataFrame, target: Column, features: Sequence[Column]) -> Column:
     """The least-squares combination of centred features, from their moments in one pass."""
     if not features:

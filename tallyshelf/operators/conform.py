@@ -10,6 +10,7 @@ from tallyshelf.functions.raw_values import TEXT, RawValue, Reading
 from tallyshelf.operators.relational import without_nan
 
 PROBLEMS = "problems"
+RAW_RECORD = "raw_record"
 PROBLEM_TYPE = "struct<field: string, reason: string, raw_text: string>"
 MISSING = "missing"
 MALFORMED = "malformed"
@@ -32,24 +33,26 @@ class Field:
 
 
 def conform(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, the declared fields with their types, and ``PROBLEMS``.
+    """The ``keep`` columns, the declared fields with their types, ``PROBLEMS`` and ``RAW_RECORD``.
 
-    ``PROBLEMS`` is null for a good record. For a bad one it lists every value that could not be
-    read. Undeclared columns are dropped, a declared one that ``records`` lacks is missing from
-    every record, and NaN becomes null.
+    The last two are null for a good record. For a bad one they list every value that could not be
+    read, and hold the declared fields as they were sent, in JSON. Undeclared columns are dropped,
+    a declared one that ``records`` lacks is missing from every record, and NaN becomes null.
     """
-    described, raw = _describe(records, [field.key for field in fields])
+    keys = list(dict.fromkeys(field.key for field in fields))
+    records = default_missing_columns(records, dict.fromkeys(keys, F.lit(None).cast("string")))
+    described, raw = _describe(records, keys)
     slots = {f"_value_{index}": field for index, field in enumerate(fields)}
     typed = described.withColumns(
         {slot: field.reading.read(raw[field.key]) for slot, field in slots.items()}
     )
-    checks = [
-        _check(field, raw[field.key], slot) for slot, field in slots.items() if field.reading.checked
-    ]
-    found = F.array_compact(F.array(*checks).cast(f"array<{PROBLEM_TYPE}>"))
+    checked = {slot: field for slot, field in slots.items() if field.reading.checked}
+    checks = F.array(*(_check(field, raw[field.key], slot) for slot, field in checked.items()))
+    found, is_bad = F.array_compact(checks.cast(f"array<{PROBLEM_TYPE}>")), F.size("_found") > 0
     row = F.struct(
         *(F.col(slot).alias(field.name) for slot, field in slots.items()),
-        F.when(F.size("_found") > 0, F.col("_found")).alias(PROBLEMS),
+        F.when(is_bad, F.col("_found")).alias(PROBLEMS),
+        F.when(is_bad, F.to_json(F.struct(*map(quoted, keys)))).alias(RAW_RECORD),
     )
     # Going through a generator stops Spark from copying all this parsing into later filters.
     return without_nan(typed.withColumn("_found", found).select(*keep, F.inline(F.array(row))))
@@ -57,14 +60,13 @@ def conform(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (
 
 def default_missing_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Add the columns that ``rows`` lacks altogether. Nulls in a present column stay null."""
-    return rows.withColumns(
-        {name: value for name, value in defaults.items() if name not in rows.columns}
-    )
+    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return rows.withColumns(missing)
 
 
-def key_column(key: str) -> Column:
-    """The column named after a record's key, which may hold dots or any other character."""
-    return F.col("`" + key.replace("`", "``") + "`")
+def quoted(key: str) -> str:
+    """A record's key as a column name in which dots and other characters mean nothing."""
+    return "`" + key.replace("`", "``") + "`"
 
 
 def _check(field: Field, raw: RawValue, value: str) -> Column:
@@ -82,13 +84,11 @@ def _describe(records: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[
     """A ``RawValue`` per key, and the records with the helper columns that those rely on."""
     types = dict(records.dtypes)
     raw, kinds = {}, {}
-    for index, key in enumerate(dict.fromkeys(keys)):
-        if key not in types:
-            raw[key] = RawValue.of_text(F.lit(None).cast("string"))
-        elif types[key] == "string":
-            raw[key] = RawValue.of_text(key_column(key))
+    for index, key in enumerate(keys):
+        if types[key] == "string":
+            raw[key] = RawValue.of_text(F.col(quoted(key)))
         else:
-            variant, kind = key_column(key).cast("variant"), f"_kind_{index}"
+            variant, kind = F.col(quoted(key)).cast("variant"), f"_kind_{index}"
             kinds[kind] = F.schema_of_variant(variant)
             raw[key] = RawValue.of_variant(variant, F.col(kind))
     return records.withColumns(kinds), raw

@@ -10,15 +10,18 @@ DISTINCT_PRECISION_BITS = 14
 # Together these keep a quantile's rank within 0.12 % of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILE_POINTS = 1000
-# Sketches of a whole table are merged in this many tasks before one task merges those.
-MERGE_TASKS = 64
+# Every task may hold a sketch of a hot group, so they are first merged in shards of this many.
+TASKS_PER_SHARD = 1024
 
 
-def distinct_estimate(value: Column) -> Column:
-    """An aggregate that estimates the number of distinct non-null values."""
+def distinct_estimates(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group, the exact ``total`` of rows and an ``estimate`` of the distinct non-null values."""
     # Hashing first makes empty text count, which the sketch would otherwise ignore.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_PRECISION_BITS))
+    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
+    sketch = F.hll_sketch_agg(hashed, DISTINCT_PRECISION_BITS)
+    shards = rows.groupBy(*keys, _shard()).agg(F.count("*").alias("total"), sketch.alias("sketch"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return shards.groupBy(*keys).agg(F.sum("total").alias("total"), estimate.alias("estimate"))
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
@@ -33,14 +36,14 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     counters = int(8 * 3.5 / share) + 1
     candidates = int(2 / share)
     sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
-    partial = (
+    shards = (
         rows.where(F.col(column).isNotNull())
-        .groupBy(F.spark_partition_id() % MERGE_TASKS)
+        .groupBy(_shard())
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     # Grouping by a constant gives no row for an empty table, which has no sketch to read.
-    merged = partial.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("total").alias("total"))
+    merged = shards.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("total").alias("total"))
     estimates = merged.select(F.inline("top").alias(column, "estimate"), "total")
     return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
@@ -58,8 +61,8 @@ def weighted_quantiles(
     value occurs in the group. Values must not be null, and weights are positive integers.
 
     Spark's sketch takes no weights, and repeating rows could multiply them without limit. So a
-    weight is split into powers of two, and each power gets a sketch of its own. Evenly spaced
-    points of those sketches, at most 63 times ``QUANTILE_POINTS`` per group, are then ranked.
+    weight is split into powers of two, and each power gets a sketch of its own. Each sketch then
+    gives ``QUANTILE_POINTS`` evenly spaced points, and only those are ranked.
     """
     bit = F.explode(F.sequence(F.lit(0), F.ceil(F.log2(weight)).cast("int")))
     by_power = rows.select(*keys, value, weight, bit.alias("_bit")).where(
@@ -67,7 +70,7 @@ def weighted_quantiles(
     )
     midpoints = ",".join(str((point + 0.5) / QUANTILE_POINTS) for point in range(QUANTILE_POINTS))
     fractions = F.split(F.lit(midpoints), ",").cast("array<double>")
-    sketched = by_power.groupBy(*keys, "_bit").agg(
+    sketched = by_power.groupBy(*keys, "_bit", _shard()).agg(
         F.percentile_approx(value, fractions, QUANTILE_ACCURACY).alias("_points"),
         F.expr("shiftleft(count(*), _bit)").alias("_weight"),
     )
@@ -83,3 +86,7 @@ def weighted_quantiles(
             for name, q in quantiles.items()
         )
     )
+
+
+def _shard() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_SHARD).alias("_shard")

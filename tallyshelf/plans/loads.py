@@ -77,10 +77,12 @@ def require_clean(deliveries: Sequence[Delivery]) -> None:
 
 
 def load_books(files: DataFrame, strict: bool = False) -> Loaded:
+    """The catalogue, from pickled lists of dicts."""
     return load([Delivery(feeds.BOOKS, files)], strict=strict)
 
 
 def load_sales(files: DataFrame, strict: bool = False) -> Loaded:
+    """The sales, from JSON arrays. Titles and dates are not checked."""
     return load([Delivery(feeds.SALES, files)], strict=strict)
 
 

@@ -36,6 +36,10 @@ NO_BACKORDER_RULES: Rules = {
 }
 
 
+class LateCommandsError(ValueError):
+    """Commands have turned up in a part of the log that was merged already."""
+
+
 def opening_stock(products: DataFrame) -> DataFrame:
     """The table as replay starts from it: no negative or NaN prices, and no updates counted."""
     return products.withColumns(
@@ -79,19 +83,23 @@ def merge_change_log(
 
     An empty store starts from ``products``. Each batch is a range of ``seq`` and is committed
     with its upper end, so a later call goes on from there, whether this one stopped midway or
-    the log has grown since.
+    the log has grown since. If it has grown within the merged range, ``LateCommandsError`` is
+    raised: such a log needs ``tallyshelf.streaming.products``, or a replay from the start.
     """
-    merged_to = store.progress.get("last_seq")
+    seq, merged_to = F.col("seq"), store.progress.get("last_seq")
     table = store.read(PRODUCTS) if PRODUCTS in store else opening_stock(products)
-    pending = updates if merged_to is None else updates.where(F.col("seq") > merged_to)
-    for last_seq in _batch_ends(pending, batches):
-        batch = pending.where(F.col("seq") <= last_seq)
-        with store.transaction(last_seq=last_seq) as writes:
-            writes.replace(PRODUCTS, apply_change_log(table, batch, rules))
-        table, pending = store.read(PRODUCTS), updates.where(F.col("seq") > last_seq)
+    pending = updates if merged_to is None else updates.where(seq > merged_to)
+    ends = _batch_ends(pending, batches)
+    merged, *counts = updates.agg(*(F.count_if(seq <= end) for end in [merged_to, *ends])).first()
+    if (late := merged - store.progress.get("commands", 0)) > 0:
+        raise LateCommandsError(f"The log has gained {late} commands before position {merged_to}")
+
+    for last_seq, commands in zip(ends, counts):
+        with store.transaction(last_seq=last_seq, commands=commands) as writes:
+            writes.replace(PRODUCTS, apply_change_log(table, pending.where(seq <= last_seq), rules))
+        table, pending = store.read(PRODUCTS), updates.where(seq > last_seq)
     if PRODUCTS not in store:
-        with store.transaction() as writes:
-            writes.replace(PRODUCTS, table)
+        store.publish(PRODUCTS, table)
 
 
 def most_updated(stock: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -100,10 +108,12 @@ def most_updated(stock: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
 
 
 def price_by_category(stock: DataFrame) -> DataFrame:
+    """Sum, least, greatest and mean of the known prices per category, and its number of rows."""
     return summarise(stock, "price", ["category"], count="count")
 
 
 def quantity_by_category(stock: DataFrame) -> DataFrame:
+    """Sum, least, greatest and mean of the known quantities per category."""
     return summarise(stock, "quantity", ["category"])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.dates import calendar_day, calendar_month
 from tallyshelf.functions.numbers import nan_to_null
 from tallyshelf.operators.relational import count_by, sort_by, top_k, top_k_per_group, without_nan
-from tallyshelf.operators.sketches import distinct_estimate, weighted_quantiles
+from tallyshelf.operators.sketches import distinct_estimates, weighted_quantiles
 from tallyshelf.operators.skew import join_inner, lookup_join
 
 TOP_TITLES = 5
@@ -157,6 +157,6 @@ def price_quantiles_by_genre(
 
 def titles_sold_by_month(sales: DataFrame) -> DataFrame:
     """Exact sales and the estimated number of different titles, per month and channel."""
-    return sales.groupBy(calendar_month(F.col("date")).alias("month"), "place").agg(
-        F.count("*").alias("sales_count"), distinct_estimate(F.col("title")).alias("title_estimate")
-    )
+    dated = sales.withColumn("month", calendar_month(F.col("date")))
+    estimates = distinct_estimates(dated, ["month", "place"], "title")
+    return estimates.withColumnsRenamed({"total": "sales_count", "estimate": "title_estimate"})

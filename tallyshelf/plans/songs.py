@@ -23,10 +23,12 @@ def longest(songs: DataFrame, k: int = TOP_SONGS) -> DataFrame:
 
 
 def duration_by_genre(songs: DataFrame) -> DataFrame:
+    """Sum, least, greatest and mean of the known durations per genre."""
     return summarise(songs, "duration_ms", ["genre"], suffix="duration")
 
 
 def genre_frequency(songs: DataFrame) -> DataFrame:
+    """Songs per genre, most frequent first."""
     return frequency(songs, "genre")
 
 

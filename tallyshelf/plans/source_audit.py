@@ -16,16 +16,8 @@ from tallyshelf.sources.formats import NO_KEYS, RECORDS, scan_fields
 from tallyshelf.storage.scratch import materialize
 
 
-def field_values(deliveries: Sequence[Delivery]) -> DataFrame:
-    """One row per record and field, declared or not, with the value as text."""
-    pairs = _records(deliveries).select("source", "file_id", "record_no", F.inline_outer("fields"))
-    return pairs.dropna(subset="field")
-
-
 def field_census(deliveries: Sequence[Delivery]) -> DataFrame:
-    """For each key that occurs in a feed: how often it is there, null or missing, and in how
-    many files.
-    """
+    """For each key of a feed: how often it is there, null or missing, and in how many files."""
     # Every record also gets a nameless field, whose count is the feed's number of records.
     nameless = F.lit(None).cast("struct<field: string, value: string>")
     pairs = _records(deliveries).select(

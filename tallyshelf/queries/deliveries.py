@@ -1,19 +1,24 @@
 """Queries that scan, load and audit the delivered files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyshelf.operators.conform import RAW_RECORD
 from tallyshelf.operators.relational import union_all, without_nan
 from tallyshelf.plans import feeds, loads, songs, source_audit
 from tallyshelf.sources.feed import Delivery, Feed, good_records
 from tallyshelf.sources.files import spread
-from tallyshelf.sources.formats import scan_records
+from tallyshelf.sources.formats import scan_key_value_text, scan_records
 from tallyshelf.sources.tables import read_table, read_tables
 from tallyshelf.storage.store import scratch_store
 
 
 def scan_kv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every record in the key-value text files."""
-    return source_audit.field_values(_deliveries(spark, data_dir, feeds.TEXT_SONGS, feeds.PRODUCTS))
+    return union_all(
+        scan_key_value_text(files).select(F.lit(feed.name).alias("source"), "*").drop("file_name")
+        for feed, files in _deliveries(spark, data_dir, feeds.TEXT_SONGS, feeds.PRODUCTS)
+    )
 
 
 TEXT_FIELDS_SQL = r"""
@@ -154,7 +159,7 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every delivered value that would stop a strict load."""
     bad = source_audit.bad_values(_deliveries(spark, data_dir, *feeds.ALL_FEEDS))
-    return scratch_store(spark).publish(loads.QUARANTINE, bad).drop("file_name")
+    return scratch_store(spark).publish(loads.QUARANTINE, bad).drop("file_name", RAW_RECORD)
 
 
 def source_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:

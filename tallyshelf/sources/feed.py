@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.raw_values import TEXT
-from tallyshelf.operators.conform import PROBLEM_TYPE, PROBLEMS, Field, conform
+from tallyshelf.operators.conform import PROBLEM_TYPE, PROBLEMS, RAW_RECORD, Field, conform
 from tallyshelf.sources.files import spread
 from tallyshelf.sources.formats import ORIGIN, FileFormat, scan_records
 
@@ -34,15 +34,19 @@ class Feed:
     def parse(self, files: DataFrame) -> DataFrame:
         """One typed row per record, good or bad, and one per unreadable file.
 
-        The columns are ``source``, the record's origin, the declared fields and ``PROBLEMS``.
-        This takes no shuffle and also works on a stream of files.
+        The columns are ``source``, the record's origin and those that ``conform`` gives. This takes
+        no shuffle and also works on a stream of files.
         """
         untyped = {declared.key for declared in self.fields if declared.reading != TEXT}
         records = scan_records(files, self.file_format, self.keys, untyped, self.defaults)
         unreadable = F.struct(F.lit(None), F.lit(UNREADABLE), F.lit(None)).cast(PROBLEM_TYPE)
-        problems = F.when(F.isnull("record_no"), F.array(unreadable)).otherwise(F.col(PROBLEMS))
+        is_record = F.isnotnull("record_no")
         return conform(records, self.fields, keep=ORIGIN).select(
-            F.lit(self.name).alias("source"), *ORIGIN, *self.columns, problems.alias(PROBLEMS)
+            F.lit(self.name).alias("source"),
+            *ORIGIN,
+            *self.columns,
+            F.when(is_record, F.col(PROBLEMS)).otherwise(F.array(unreadable)).alias(PROBLEMS),
+            F.when(is_record, F.col(RAW_RECORD)).alias(RAW_RECORD),
         )
 
 
@@ -57,9 +61,9 @@ class Delivery(NamedTuple):
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnull(PROBLEMS)).drop(PROBLEMS)
+    return parsed.where(F.isnull(PROBLEMS)).drop(PROBLEMS, RAW_RECORD)
 
 
 def problem_rows(parsed: DataFrame) -> DataFrame:
     """The quarantine: one row per unreadable file and per unreadable value of a bad record."""
-    return parsed.select("source", *ORIGIN, F.inline(PROBLEMS))
+    return parsed.select("source", *ORIGIN, F.inline(PROBLEMS), RAW_RECORD)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from tallyshelf.functions.text import WHITE_SPACE, quote_pattern
-from tallyshelf.operators.conform import key_column
+from tallyshelf.operators.conform import quoted
 from tallyshelf.sources.binary import as_json_text, decode_message_pack, decode_pickle
 from tallyshelf.sources.files import CONTENT, with_content
 
@@ -21,6 +21,9 @@ RECORDS = "records"
 ORIGIN = ("file_id", "file_name", "record_no")
 ALL_KEYS = MapType(StringType(), StringType())
 NO_KEYS = StructType()
+# What ends a record of key-value text, and what divides a key from its value.
+RECORD_SEPARATOR = "====="
+PAIR_SEPARATOR = "::"
 
 
 class FileFormat(ABC):
@@ -50,8 +53,8 @@ class KeyValueText(FileFormat):
     last value. There is no escaping.
     """
 
-    record_separator: str = "====="
-    pair_separator: str = "::"
+    record_separator: str = RECORD_SEPARATOR
+    pair_separator: str = PAIR_SEPARATOR
 
     def __post_init__(self):
         if not self.record_separator or not self.pair_separator:
@@ -150,7 +153,7 @@ def scan_records(
     )
     for key, flag in sent.items():
         default = F.lit(defaults[key]).cast(records.schema[key].dataType)
-        value = F.when(F.col(flag), key_column(key)).otherwise(default)
+        value = F.when(F.col(flag), F.col(quoted(key))).otherwise(default)
         records = records.withColumn(key, value).drop(flag)
     return records
 
@@ -176,6 +179,15 @@ def scan_fields(files: DataFrame, file_format: FileFormat) -> DataFrame:
     )
 
 
+def scan_key_value_text(
+    files: DataFrame, record_separator: str = RECORD_SEPARATOR, pair_separator: str = PAIR_SEPARATOR
+) -> DataFrame:
+    """One row per record and ``field`` of text files of unknown schema, with its ``value``."""
+    records = scan_fields(files, KeyValueText(record_separator, pair_separator))
+    # No record is without fields. The outer form keeps Spark from parsing twice to make sure.
+    return records.select(*ORIGIN, F.inline_outer("fields"))
+
+
 def _one_row_per_record(split: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The origin, the ``record`` and the ``per_file`` columns, which see the whole file."""
     kept = ["file_id", "file_name", *per_file]

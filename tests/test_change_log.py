@@ -196,3 +196,13 @@ def test_a_stopped_merge_resumes_from_its_last_commit(spark, tmp_path, stock, lo
     for _ in range(2):
         products.merge_change_log(store, stock, log, batches=1)
         assert_rows(store.read(PRODUCTS), CLOSING)
+
+
+def test_a_merge_follows_a_growing_log_but_refuses_to_miss_a_command(spark, tmp_path, stock, log):
+    store = Store(spark, str(tmp_path))
+    products.merge_change_log(store, stock, log.where("seq <= 9"), batches=1)
+    products.merge_change_log(store, stock, log.where("seq <> 13"), batches=1)
+    assert_rows(store.read(PRODUCTS), CLOSING)
+
+    with pytest.raises(products.LateCommandsError, match="1 commands before position 18"):
+        products.merge_change_log(store, stock, log, batches=1)

@@ -125,6 +125,25 @@ def test_appended_tables_can_be_merged(spark, run):
     assert run("outputs") == merged
 
 
+def test_a_load_takes_one_location_per_feed(spark, run):
+    outputs = run("load songs --files ./_songs.text ./_songs.pack --strict")
+    assert_rows(spark.read.parquet(*outputs["songs"]).select("id", "duration_ms"), [(1, 5), (2, 9)])
+    with pytest.raises(SystemExit, match="song_text_files and then song_pack_files"):
+        run("load songs --files ./_songs.text")
+
+
+def test_quarantined_input_is_pointed_out(run, tmp_path, capsys):
+    main(["load", "sales", "--files", f"{tmp_path}/_songs.text", "--output", f"{tmp_path}/out"])
+    assert "the quarantine holds 1 entries" in capsys.readouterr().err
+
+
+def test_text_is_scanned_with_the_given_separators(spark, run, tmp_path):
+    (tmp_path / "_other.text").write_text("a = 1\nb = 2 | a = 3")
+    outputs = run("scan-text --files ./_other.text --record-separator | --pair-separator =")
+    fields = spark.read.parquet(*outputs["fields"]).select("record_no", "field", "value")
+    assert_rows(fields, [(1, "a", "1"), (1, "b", "2"), (2, "a", "3")])
+
+
 def test_audit(run):
     outputs = run("audit --feed song_text_files --files ./_products.text")
     assert [file["record_count"] for file in report(outputs, "files")] == [3]

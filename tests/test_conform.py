@@ -50,12 +50,13 @@ def test_readings(spark, configure, ansi, reading, cases):
 
 
 def test_ordinary_columns_are_conformed_too(spark):
-    rows = [(1, -3.7, "x", "extra"), (2, None, "5", "")]
+    rows = [(1, -3.7, "x", "extra"), (2, None, "5", ""), (3, 4.0, "nan", None)]
     staged = frame(spark, rows, "n INT, a DOUBLE, b STRING, c STRING")
     fields = [Field("count", INTEGER, "a"), Field("b", FLOAT), Field("absent")]
     assert rows_of(conform(staged, fields, keep=["n"])) == [
-        (1, -3, None, None, [("b", "malformed", "x")]),
-        (2, None, 5.0, None, [("a", "missing", None)]),
+        (1, -3, None, None, [("b", "malformed", "x")], '{"a":-3.7,"b":"x"}'),
+        (2, None, 5.0, None, [("a", "missing", None)], '{"b":"5"}'),
+        (3, 4, None, None, None, None),
     ]
 
 

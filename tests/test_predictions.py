@@ -57,6 +57,17 @@ def test_explicit_beats_the_share_per_genre_string(spark, shop_tables):
     assert error <= np.linalg.norm(baseline - test.explicit)
 
 
+def test_a_few_songs_per_genre_are_believed_only_if_genres_tell_anything(spark):
+    def spread_of_estimates(explicit: str) -> float:
+        rows = spark.range(3000).selectExpr(
+            "id", "concat('pop, ', id div 10) AS genre", f"{explicit} AS explicit"
+        )
+        return predictions.predict_explicit(rows).agg(F.stddev("probability")).first()[0]
+
+    assert spread_of_estimates("hash(id div 10) > 0") > 0.49
+    assert spread_of_estimates("hash(id) > 0") < 0.03
+
+
 def test_loudness_is_as_good_as_a_linear_fit(spark, shop_tables):
     rows = with_inputs(songs.songs_predict_loudness(spark, shop_tables), shop_tables, "songs")
     train, test = train_and_test(rows)

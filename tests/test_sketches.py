@@ -3,13 +3,19 @@
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
+import pytest
 
-from tallyshelf.operators.sketches import distinct_estimate, frequent_values, weighted_quantiles
+from tallyshelf.operators import sketches
+from tallyshelf.operators.sketches import distinct_estimates, frequent_values, weighted_quantiles
 from tallyshelf.queries import products, sales
 from tests.support.compare import rows_of, run_sql
 
 
+@pytest.fixture(params=[sketches.TASKS_PER_SHARD, 2])
+def any_number_of_shards(request, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_SHARD", request.param)
+
+
 def assert_is_quantile(estimate: float, q: float, values: np.ndarray, weights: np.ndarray) -> None:
     assert estimate in values
     assert weights[values < estimate].sum() <= (q + 0.002) * weights.sum() + 1
@@ -39,6 +45,7 @@ def test_price_quantiles(spark, data_dir):
             assert_is_quantile(estimate, q, np.array(prices[genre]), np.ones(count))
 
 
+@pytest.mark.usefixtures("any_number_of_shards")
 def test_quantiles_of_many_values_with_very_uneven_weights(spark):
     rows = spark.range(200_000).selectExpr(
         "'all' AS key",
@@ -63,9 +70,12 @@ def test_titles_sold_by_month(spark, data_dir):
     assert all(abs(estimated[key] - exact[key]) <= max(0.05 * exact[key], 2) for key in exact)
 
 
+@pytest.mark.usefixtures("any_number_of_shards")
 def test_distinct_estimate_of_many_values(spark):
     values = spark.range(600_000).selectExpr("string(id % 200000) AS value")
-    assert abs(values.agg(distinct_estimate(F.col("value"))).first()[0] - 200_000) < 5000
+    total, estimate = distinct_estimates(values, [], "value").first()
+    assert total == 600_000
+    assert abs(estimate - 200_000) < 5000
 
 
 def test_busiest_names(spark, data_dir):
@@ -74,6 +84,7 @@ def test_busiest_names(spark, data_dir):
     assert_are_frequent(rows_of(products.approx_busiest_product_names(spark, data_dir)), counts)
 
 
+@pytest.mark.usefixtures("any_number_of_shards")
 def test_frequent_values_among_more_values_than_the_sketch_can_hold(spark):
     name = """
         CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1500 IN (1, 2, 4) THEN 'just frequent'
