@@ -35,18 +35,18 @@ def combine_steps(steps: Column) -> Column:
 
 
 def _apply(value: Column, change: Column) -> Column:
-    moved = times(value, change.factor) + change.shift
-    return F.when(value.isNotNull(), F.least(F.greatest(moved, change.low), change.high))
+    moved = times(value, change["factor"]) + change["shift"]
+    return F.when(value.isNotNull(), F.least(F.greatest(moved, change["low"]), change["high"]))
 
 
 def _chain(first: Column, second: Column) -> Column:
-    factor, low, high = second.factor, first.low, first.high
+    factor, low, high = second["factor"], first["low"], first["high"]
     # A negative factor turns the earlier upper bound into a lower one, and the other way about.
     flips = factor < 0
     return step(
-        second.seq,
-        times(first.factor, factor),
-        times(first.shift, factor) + second.shift,
-        F.coalesce(_apply(F.when(flips, high).otherwise(low), second), second.low),
-        F.coalesce(_apply(F.when(flips, low).otherwise(high), second), second.high),
+        second["seq"],
+        times(first["factor"], factor),
+        times(first["shift"], factor) + second["shift"],
+        F.coalesce(_apply(F.when(flips, high).otherwise(low), second), second["low"]),
+        F.coalesce(_apply(F.when(flips, low).otherwise(high), second), second["high"]),
     )

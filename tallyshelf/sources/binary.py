@@ -7,6 +7,7 @@ files at a time; picking, typing and checking the fields is left to Spark expres
 import io
 import json
 import pickle
+import pickletools
 import struct
 import sys
 from collections.abc import Callable
@@ -49,11 +50,15 @@ def as_json_text(content: Column | str, decode: Callable[[bytes], object]) -> Co
 
 def decode_pickle(content: bytes) -> object:
     """The one value in a pickle of plain data. No code is run: any named global is refused."""
+    # The unpickler reserves memory for any length or memo index that it is told, so one damaged
+    # byte can make it claim gigabytes and get the worker killed. Listing the opcodes does not.
     stream = io.BytesIO(content)
-    value = _DataUnpickler(stream).load()
+    for opcode, argument, _ in pickletools.genops(stream):
+        if opcode.name in ("PUT", "LONG_BINPUT") and argument > len(content):
+            raise ValueError("A memo index is larger than the pickle")
     if stream.read(1):
         raise ValueError("Bytes follow the end of the pickle")
-    return value
+    return _DataUnpickler(io.BytesIO(content)).load()
 
 
 def decode_message_pack(content: bytes) -> object:

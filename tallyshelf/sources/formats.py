@@ -73,12 +73,12 @@ class KeyValueText(FileFormat):
 
     def pairs(self, record: Column) -> tuple[Column, Column]:
         separator = quote_pattern(self.pair_separator)
-        in_line = r"[^\r\n]"
-        blank = f"[{WHITE_SPACE}&&{in_line}]"
+        line_start, in_line = r"(?:\A|[\r\n])", r"[^\r\n]"
+        blank, visible = f"[{WHITE_SPACE}&&{in_line}]", f"[^{WHITE_SPACE}]"
         padding = f"(?:(?!{separator}){blank})*+"
         # Each pattern matches exactly once in every line that has a separator.
-        key = rf"(?:\A|[\r\n]){padding}({in_line}*?){padding}{separator}{in_line}*+"
-        value = f"{separator}{blank}*+((?:{in_line}*[^{WHITE_SPACE}])?){in_line}*+"
+        key = f"{line_start}{padding}((?:{in_line}*?{visible})??){padding}{separator}{in_line}*+"
+        value = f"{separator}{blank}*+((?:{in_line}*{visible})?){in_line}*+"
         return F.regexp_extract_all(record, F.lit(key)), F.regexp_extract_all(record, F.lit(value))
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyshelf.sources.binary import decode_message_pack
+from tallyshelf.sources.binary import decode_message_pack, decode_pickle
 from tallyshelf.sources.formats import (
     JSON_ARRAY,
     KEY_VALUE_TEXT,
@@ -54,8 +54,9 @@ def test_key_value_text(spark):
     assert scanned(spark, KEY_VALUE_TEXT, list(cases)) == list(cases.values())
 
 
-def test_a_very_long_line_is_read_whole(spark):
-    text = "слово 🎶 " * 50_000 + "end"
+@pytest.mark.parametrize("filler", ["слово 🎶 ", " " * 10])
+def test_a_very_long_line_is_read_whole(spark, filler):
+    text = f"start{filler * 50_000}end"
     assert scanned(spark, KEY_VALUE_TEXT, [f"{text}\n{text}::{text}  "]) == [[{text: text}]]
 
 
@@ -123,6 +124,12 @@ def test_a_pickle_never_runs_code(spark, tmp_path):
     assert not (tmp_path / "ran").exists()
 
 
+@pytest.mark.parametrize("opcode", [pickle.LONG_BINPUT, pickle.BINBYTES, pickle.BINUNICODE])
+def test_a_damaged_pickle_is_refused_before_it_can_claim_memory(opcode):
+    with pytest.raises(ValueError):
+        decode_pickle(pickle.EMPTY_LIST + opcode + (2**24).to_bytes(4, "little") + pickle.STOP)
+
+
 @pytest.mark.parametrize(
     "encoded, value",
     [
