@@ -8,6 +8,7 @@ from tallyshelf.operators.relational import filter_threshold, frequency, summari
 from tallyshelf.operators.skew import lookup_join
 from tallyshelf.storage.scratch import materialize
 
+# How many books a list holds, and the page count that a long book exceeds.
 TOP_BOOKS = 35
 LONG_BOOK_PAGES = 200
 

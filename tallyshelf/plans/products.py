@@ -12,8 +12,10 @@ from tallyshelf.operators.relational import filter_threshold, summarise, top_k
 from tallyshelf.storage.store import Store
 
 PRODUCTS = "products"
+# How many of the most updated rows are listed, and the price that a cheap product stays under.
 TOP_PRODUCTS = 10
 LOW_PRICE = 100
+# Each batch of a merge rewrites the table, so there are few.
 MERGE_BATCHES = 3
 
 # The methods of the change log. Prices stop at zero, but stock may go negative. Only the text

@@ -19,6 +19,7 @@ from tallyshelf.operators.relational import count_by, sort_by, top_k, top_k_per_
 from tallyshelf.operators.sketches import distinct_estimates, weighted_quantiles
 from tallyshelf.operators.skew import join_inner, lookup_join
 
+# How many most viewed or best selling titles are listed.
 TOP_TITLES = 5
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

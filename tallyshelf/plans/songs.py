@@ -13,6 +13,7 @@ from tallyshelf.operators.relational import (
     without_nan,
 )
 
+# How many of the longest songs are listed, and the tempo that a fast song exceeds.
 TOP_SONGS = 35
 FAST_TEMPO = 120
 

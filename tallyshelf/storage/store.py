@@ -5,7 +5,7 @@ that are current and records how far the job has come::
 
     root/commits/00000002.json
     root/products/v2-5f0c91ab/part-....parquet
-    root/price_analysis/v2-5f0c91ab/part-....json
+    root/price_analysis/v2-0d77e1c4/part-....json
 
 Readers follow the newest commit, so they never see the work of a run that stopped, and a rerun
 replaces the outputs without deleting anything. A store has one writer at a time.
@@ -75,6 +75,9 @@ class Store:
         return [name for name, output in self.outputs.items() if output.layout != PARQUET]
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table or report. Later commits do not change the result."""
+        if name not in self.outputs:
+            raise KeyError(f"{self.root} holds {list(self.outputs)}, but no {name}")
         return self.read_output(self.outputs[name])
 
     def folders(self, name: str) -> list[str]:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyshelf.storage.filesystem import list_names
 from tallyshelf.storage.store import Store, Transaction
 
 
@@ -23,11 +24,14 @@ def start_batches(
     With an ``interval`` such as ``"1 minute"``, the query keeps looking for new input. Without
     one, it stops once it has caught up. ``stream`` must be stateless: state belongs in the store.
     """
+    checkpoint = f"{store.root}/checkpoint"
+    if "batch_id" in store.progress and not list_names(store.spark, checkpoint):
+        raise RuntimeError(f"{checkpoint} is gone, so it is unknown which input the store holds")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         committed = store.progress.get("batch_id", -1)
         if batch_id < committed:
-            raise RuntimeError(f"The checkpoint in {store.root} is behind batch {committed}")
+            raise RuntimeError(f"{checkpoint} is behind batch {committed}")
         if batch_id > committed:
             with store.transaction(batch_id=batch_id) as writes:
                 apply_batch(batch, writes)
@@ -35,7 +39,7 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{store.root}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -1,11 +1,12 @@
 from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyshelf.operators import ordered
 from tallyshelf.operators.ordered import fold, plan_blocks, running, so_far
-from tallyshelf.operators.row_ids import assign_row_ids
+from tallyshelf.operators.row_ids import assign_row_ids, number_places, pin_places
 from tests.support.compare import assert_rows, plan_of
 from tests.support.encoders import frame
 
@@ -68,5 +69,17 @@ def test_row_ids_follow_mixed_directions_through_a_hot_value(spark):
     assert "Exchange" not in plan_of(numbered)
 
 
+def test_row_ids_survive_tasks_that_die_midway(spark):
+    def die_on_first_attempt(batches):
+        yield next(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+        yield from batches
+
+    rows = spark.range(60_000, numPartitions=3).mapInArrow(die_on_first_attempt, "id long")
+    numbered = number_places(pin_places(rows), "row_id")
+    assert_rows(numbered.groupBy(F.col("row_id") - F.col("id")).count(), [(1, 60_000)])
+
+
 def test_row_ids_of_no_rows(spark):
     assert_rows(assign_row_ids(spark.range(0), ["id"], "row_id"), [])

@@ -56,6 +56,11 @@ def test_sales_are_summed_up_before_they_are_shuffled(large_plan, configure, que
     assert "HashAggregate" in before_scan.rpartition("Exchange")[2]
 
 
+def test_no_join_moves_below_the_sums_when_the_catalogue_looks_small(spark, awkward_tables):
+    plan = plan_of(sales.sales_unknown_titles(spark, awkward_tables))
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_top_k_filters_in_the_scan_and_sorts_nothing_whole(large_plan):
     plan = large_plan(books.books_long_top_rated)
     assert "GreaterThan(pages,200)" in plan

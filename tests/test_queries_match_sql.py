@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyshelf.operators import skew
 from tallyshelf.queries import books, deliveries, exports, products, sales, songs, streams, tables
 from tests.support.compare import assert_matches_sql
 
@@ -114,6 +115,13 @@ def test_same_rows_when_hot_keys_are_split(spark, awkward_tables, query, sql):
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
 
 
+@pytest.mark.usefixtures("salted_joins", "tiny_blocks")
+def test_same_history_when_the_probe_misjudges_hot_names(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_HITS", 1)
+    history = products.products_change_history(spark, awkward_tables)
+    assert_matches_sql(history, awkward_tables, products.PRODUCTS_CHANGE_HISTORY_SQL)
+
+
 @for_each(STREAMED)
 def test_same_rows_when_streamed_out_of_order(spark, awkward_tables, query, sql):
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)

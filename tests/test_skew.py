@@ -45,6 +45,19 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert max(per_task) < 1200
 
 
+def test_only_a_join_with_heavy_keys_is_salted(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lookup = spark.range(100).toDF("key")
+
+    def is_salted(key: str) -> bool:
+        rows = spark.range(1_000_000).selectExpr("id", f"{key} AS key")
+        return "_salt" in plan_of(lookup_join(rows, lookup, ["key"], ["id"], "left"))
+
+    assert not is_salted("id div 1000")
+    assert is_salted("if(id < 20000, 7, id)")
+    assert is_salted("if(id < 20000, NULL, id)")
+
+
 def test_a_side_that_spark_can_broadcast_is_not_salted(left, right):
     assert "_salt" not in plan_of(lookup_join(left, right, ["key"], ["a"]))
 

@@ -76,6 +76,13 @@ def test_daily_sales_count_once_across_a_stop(inbox, open_store, after):
     assert_rows(open_store().read(QUARANTINE).select("id"), [(4,)])
 
 
+def test_a_store_without_its_checkpoint_is_not_resumed(inbox, open_store):
+    with open_store().transaction(batch_id=0):
+        pass
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        sales.keep_daily_sales(inbox("book_sales").stream(), open_store())
+
+
 def test_a_batch_writes_only_the_authors_it_changes(spark, inbox, open_store):
     books = frame(spark, [("a", None), ("a", None), ("b", "x")], "title STRING, author STRING")
     arriving, store = inbox("book_sales"), open_store()
