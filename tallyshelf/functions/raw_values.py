@@ -2,6 +2,9 @@
 
 A sender may put text, a number, a boolean, a null or something nested under any key. A
 ``RawValue`` tells these apart, and a ``Reading`` says what a declared field makes of them.
+
+Spark's variant type could hold such values too, but it garbles non-ASCII text on a JVM whose
+default charset is not UTF-8, as is usual for Java 17 in a container.
 """
 
 from collections.abc import Callable
@@ -19,29 +22,16 @@ FLOAT_SYNTAX = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:n
 
 
 class RawValue(NamedTuple):
-    """The sides of one value, each null unless it is of that kind. Booleans count as 1 and 0."""
+    """One value as two strings, of which at most one is not null."""
 
-    is_null: Column
     text: Column
-    number: Column
-    truncated: Column
-    """The number truncated toward zero, exactly, if that fits in 64 bits."""
-
-    @classmethod
-    def of_text(cls, text: Column) -> "RawValue":
-        no_number = F.lit(None)
-        return cls(text.isNull(), text, no_number, no_number)
-
-    @classmethod
-    def of_variant(cls, variant: Column, kind: Column) -> "RawValue":
-        """``kind`` is a column that holds ``schema_of_variant(variant)``."""
-        number = F.when(kind != "STRING", variant.try_cast("double"))
-        return cls(
-            is_null=kind.isNull() | (kind == "VOID"),
-            text=F.when(kind == "STRING", variant.cast("string")),
-            number=number,
-            truncated=F.when((kind == "BIGINT") | (number < 2.0**63), variant.try_cast("long")),
-        )
+    """The value, if it is text."""
+    literal: Column
+    """The spelling of any other value, such as ``3.7`` or ``[]``. Booleans are ``1`` and ``0``."""
+
+    @property
+    def number(self) -> Column:
+        return self.literal.try_cast("double")
 
 
 class Reading(NamedTuple):
@@ -55,7 +45,8 @@ class Reading(NamedTuple):
 
 def _integer(raw: RawValue) -> Column:
     """The number 3.7 reads as 3, while the text "3.7" is malformed."""
-    return F.coalesce(raw.truncated, _spelt(raw.text, INTEGER_SYNTAX).try_cast("long"))
+    digits, number = _spelt(F.coalesce(*raw), INTEGER_SYNTAX), raw.number
+    return F.coalesce(digits.try_cast("long"), F.when(F.abs(number) < 2.0**63, number.cast("long")))
 
 
 def _float(raw: RawValue) -> Column:
@@ -64,7 +55,8 @@ def _float(raw: RawValue) -> Column:
 
 def _operand(raw: RawValue) -> Column:
     """A float to calculate with, so NaN and infinite numbers are malformed."""
-    return nan_to_null(_float(raw._replace(number=finite_or_null(raw.number))))
+    from_text = nan_to_null(_spelt(raw.text, FLOAT_SYNTAX).cast("double"))
+    return F.coalesce(finite_or_null(raw.number), from_text)
 
 
 def _spelt(text: Column, syntax: str) -> Column:

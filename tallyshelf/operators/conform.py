@@ -36,26 +36,29 @@ def conform(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (
     """The ``keep`` columns, the declared fields with their types, ``PROBLEMS`` and ``RAW_RECORD``.
 
     The last two are null for a good record. For a bad one they list every value that could not be
-    read, and hold the declared fields as they were sent, in JSON. Undeclared columns are dropped,
-    a declared one that ``records`` lacks is missing from every record, and NaN becomes null.
+    read, and hold the text of each declared field as JSON. Undeclared columns are dropped, a
+    declared one that ``records`` lacks is missing from every record, and NaN becomes null.
     """
-    keys = list(dict.fromkeys(field.key for field in fields))
-    records = default_missing_columns(records, dict.fromkeys(keys, F.lit(None).cast("string")))
-    described, raw = _describe(records, keys)
+    raw = _raw_values(records, [field.key for field in fields])
     slots = {f"_value_{index}": field for index, field in enumerate(fields)}
-    typed = described.withColumns(
-        {slot: field.reading.read(raw[field.key]) for slot, field in slots.items()}
+    values = [field.reading.read(raw[field.key]).alias(slot) for slot, field in slots.items()]
+    # A one-row generator stops Spark from copying all the parsing into later filters. It also gives
+    # the readings a generated method of their own, which stays small enough for the JVM to compile.
+    typed = records.select(F.inline(F.array(F.struct("*", *values))))
+
+    checks = [F.lit(None).cast(PROBLEM_TYPE)]
+    for slot, field in slots.items():
+        if field.reading.checked:
+            checks.append(_check(field, raw[field.key], slot))
+    is_bad = F.isnotnull(F.coalesce(*checks))
+    as_sent = F.struct(*(F.coalesce(*value).alias(key) for key, value in raw.items()))
+    checked = typed.select(
+        *keep,
+        *slots,
+        F.when(is_bad, F.array_compact(F.array(*checks))),
+        F.when(is_bad, F.to_json(as_sent)),
     )
-    checked = {slot: field for slot, field in slots.items() if field.reading.checked}
-    checks = F.array(*(_check(field, raw[field.key], slot) for slot, field in checked.items()))
-    found, is_bad = F.array_compact(checks.cast(f"array<{PROBLEM_TYPE}>")), F.size("_found") > 0
-    row = F.struct(
-        *(F.col(slot).alias(field.name) for slot, field in slots.items()),
-        F.when(is_bad, F.col("_found")).alias(PROBLEMS),
-        F.when(is_bad, F.to_json(F.struct(*map(quoted, keys)))).alias(RAW_RECORD),
-    )
-    # Going through a generator stops Spark from copying all this parsing into later filters.
-    return without_nan(typed.withColumn("_found", found).select(*keep, F.inline(F.array(row))))
+    return without_nan(checked.toDF(*keep, *(field.name for field in fields), PROBLEMS, RAW_RECORD))
 
 
 def default_missing_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -64,31 +67,30 @@ def default_missing_columns(rows: DataFrame, defaults: Mapping[str, Column]) ->
     return rows.withColumns(missing)
 
 
-def quoted(key: str) -> str:
-    """A record's key as a column name in which dots and other characters mean nothing."""
-    return "`" + key.replace("`", "``") + "`"
-
-
 def _check(field: Field, raw: RawValue, value: str) -> Column:
     """The problem with one field of a record, or null if it has none."""
-    is_bad = F.isnull(value)
+    is_sent, is_bad = F.isnotnull(F.coalesce(*raw)), F.isnull(value)
     if not field.reading.required:
-        is_bad &= ~raw.is_null
+        is_bad &= is_sent
     if field.checked_when:
         is_bad &= field.checked_when()
-    reason = F.when(raw.is_null, MISSING).otherwise(MALFORMED)
+    reason = F.when(is_sent, MALFORMED).otherwise(MISSING)
     return F.when(is_bad, F.struct(F.lit(field.key), reason, raw.text).cast(PROBLEM_TYPE))
 
 
-def _describe(records: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, RawValue]]:
-    """A ``RawValue`` per key, and the records with the helper columns that those rely on."""
-    types = dict(records.dtypes)
-    raw, kinds = {}, {}
-    for index, key in enumerate(keys):
+def _raw_values(records: DataFrame, keys: Sequence[str]) -> dict[str, RawValue]:
+    """A column may be text, of a number or boolean type, or a struct of both sides of a value."""
+    types, nothing = dict(records.dtypes), F.lit(None).cast("string")
+
+    def raw_value(key: str) -> RawValue:
+        if key not in types:
+            return RawValue(nothing, nothing)
+        column = F.col("`" + key.replace("`", "``") + "`")
         if types[key] == "string":
-            raw[key] = RawValue.of_text(F.col(quoted(key)))
-        else:
-            variant, kind = F.col(quoted(key)).cast("variant"), f"_kind_{index}"
-            kinds[kind] = F.schema_of_variant(variant)
-            raw[key] = RawValue.of_variant(variant, F.col(kind))
-    return records.withColumns(kinds), raw
+            return RawValue(column, nothing)
+        if types[key].startswith("struct"):
+            return RawValue(column["text"], column["literal"])
+        number = column.cast("int") if types[key] == "boolean" else column
+        return RawValue(nothing, number.cast("string"))
+
+    return {key: raw_value(key) for key in keys}

@@ -15,7 +15,7 @@ TASKS_PER_SHARD = 1024
 
 
 def distinct_estimates(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group, the exact ``total`` of rows and an ``estimate`` of the distinct non-null values."""
+    """Per group, the exact ``total`` of rows and an ``estimate`` of distinct non-null values."""
     # Hashing first makes empty text count, which the sketch would otherwise ignore.
     hashed = F.when(F.isnotnull(column), F.xxhash64(column))
     sketch = F.hll_sketch_agg(hashed, DISTINCT_PRECISION_BITS)

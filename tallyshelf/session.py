@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketches for a few thousand groups fit in memory; the default starts sorting at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A job or micro-batch compiles more than the default of 100 classes, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -34,9 +34,9 @@ def write_json(
     if layout == JsonLayout.OBJECTS:
         exported.write.json(folder, ignoreNullFields=False, compression="none")
     else:
-        # Variants let each element keep its own type, where a plain array has only one.
-        elements = F.array(*(F.col(name).cast("variant") for name in exported.columns))
-        exported.select(F.to_json(elements)).write.text(folder, compression="none")
+        elements = F.concat_ws(",", *map(_json_value, exported.columns))
+        line = F.concat(F.lit("["), elements, F.lit("]"))
+        exported.select(line).write.text(folder, compression="none")
     return exported.schema
 
 
@@ -66,6 +66,12 @@ def read_json(
     return spark.read.text(folders).select(columns)
 
 
+def _json_value(column: str) -> Column:
+    """Spark arrays have one element type, so each value is written as an array of its own."""
+    alone = F.to_json(F.array(column))
+    return F.substr(alone, F.lit(2), F.length(alone) - 2)
+
+
 def _exported(field: StructField, finite_only: bool) -> Column:
     column = F.col(field.name)
     if isinstance(field.dataType, BooleanType):

@@ -1,21 +1,22 @@
-"""Pickle and MessagePack files, rewritten as JSON text so that Spark can parse them.
+"""Pickle and MessagePack files as arrays of records.
 
-Spark has no reader for either format. Python only changes the notation here, one Arrow batch of
-files at a time; picking, typing and checking the fields is left to Spark expressions.
+Spark has no reader for either format. Python only decodes them here, one Arrow batch of files at a
+time, and hands every value on as a string. Typing and checking is left to Spark expressions.
 """
 
 import io
-import json
 import pickle
 import pickletools
 import struct
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,14 +39,24 @@ SIZED_KINDS = {
 CONSTANTS = {0xC0: None, 0xC2: False, 0xC3: True}
 
 
-def as_json_text(content: Column | str, decode: Callable[[bytes], object]) -> Column:
-    """Each file as a JSON array of flat objects; null unless it decodes to a list of maps."""
+def decode_records(
+    content: Column | str,
+    decode: Callable[[bytes], object],
+    record_type: DataType,
+    untyped: Collection[str] = (),
+) -> Column:
+    """Each file's records as structs or maps of strings; null unless it is a list of maps.
 
-    @F.arrow_udf("string")
-    def transcode(files: pa.Array) -> pa.Array:
-        return pa.array([_transcode(file, decode) for file in files.to_pylist()], pa.string())
+    Under the ``untyped`` keys, text starts with an added colon and null is spelt ``null``.
+    """
+    file_type = ArrayType(record_type)
+    arrow_type = to_arrow_type(file_type)
 
-    return transcode(content)
+    @F.arrow_udf(file_type)
+    def decode_files(files: pa.Array) -> pa.Array:
+        return pa.array([_records(file, decode, untyped) for file in files.to_pylist()], arrow_type)
+
+    return decode_files(content)
 
 
 def decode_pickle(content: bytes) -> object:
@@ -74,23 +85,39 @@ class _DataUnpickler(pickle.Unpickler):
         raise pickle.UnpicklingError(f"The pickle names {module}.{name}")
 
 
-def _transcode(content: bytes, decode: Callable[[bytes], object]) -> bytes | None:
-    scalars = {str, int, float, bool, type(None)}
+def _records(
+    content: bytes, decode: Callable[[bytes], object], untyped: Collection[str]
+) -> list[dict] | None:
     try:
         records = decode(content)
         if type(records) is not list or any(type(record) is not dict for record in records):
             return None
-        # No field is nested, and a pickle's nested values may be cyclic or exponentially large.
-        flat = [
-            {k: v if type(v) in scalars else [] for k, v in record.items() if type(k) is str}
+        return [
+            {key: _spelt(value, key in untyped) for key, value in record.items() if _is_field(key)}
             for record in records
         ]
-        return json.dumps(flat, ensure_ascii=False, separators=(",", ":")).encode(errors="replace")
     except Exception:
         # Damaged input can make the unpickler raise almost any exception.
         return None
 
 
+def _is_field(key: object) -> bool:
+    return type(key) is str and (key.isascii() or _spelt(key).decode() == key)
+
+
+def _spelt(value: object, is_untyped: bool = False) -> bytes | str | None:
+    kind = type(value)
+    if kind is str:
+        # Pickled text may hold lone surrogates, which have no place in UTF-8.
+        return (":" + value if is_untyped else value).encode(errors="replace")
+    if kind in (int, float, bool):
+        return str(value).lower()
+    if value is None:
+        return "null" if is_untyped else None
+    # No field is nested, and a pickle's nested values may be cyclic or exponentially large.
+    return "[]"
+
+
 def _unpack(data: bytes, at: int) -> tuple[object, int]:
     """The value that starts at offset ``at``, and the offset after it."""
     tag = data[at]

@@ -20,7 +20,7 @@ class Feed:
     name: str
     file_format: FileFormat
     fields: Sequence[Field]
-    defaults: Mapping[str, object] = field(default_factory=dict)
+    defaults: Mapping[str, float | bool] = field(default_factory=dict)
     """Values for the keys that no record of a file has."""
 
     @property

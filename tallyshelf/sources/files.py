@@ -75,7 +75,7 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 def _walk(spark: SparkSession, location: str, pattern: str) -> DataFrame:
-    """``file_name`` and ``size`` of every file. The folders of each level are listed in parallel."""
+    """``file_name`` and ``size`` of every file. The folders of a level are listed in parallel."""
     list_entries = partial(folder_tasks.list_entries, pattern=pattern)
     folders = spark.range(1, numPartitions=1).select(F.lit(location).alias("file_name"))
     levels = []

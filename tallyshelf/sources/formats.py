@@ -10,11 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tallyshelf.functions.text import WHITE_SPACE, quote_pattern
-from tallyshelf.operators.conform import quoted
-from tallyshelf.sources.binary import as_json_text, decode_message_pack, decode_pickle
+from tallyshelf.sources.binary import decode_message_pack, decode_pickle, decode_records
 from tallyshelf.sources.files import CONTENT, with_content
 
 RECORDS = "records"
@@ -27,12 +26,14 @@ PAIR_SEPARATOR = "::"
 
 
 class FileFormat(ABC):
+    """How a file divides into records, and a record into values."""
+
     @abstractmethod
-    def split(self, files: DataFrame, record_type: DataType) -> DataFrame:
+    def split(self, files: DataFrame, wanted: DataType, untyped: Collection[str] = ()) -> DataFrame:
         """Add ``RECORDS``: the array of a file's records, or null if the file is unreadable.
 
-        ``record_type`` says what will be asked of them: ``ALL_KEYS``, or a struct of the wanted
-        keys, each of string or variant type.
+        ``wanted`` says what will be asked of them: ``ALL_KEYS``, or a struct with a string for
+        each wanted key. The values of the ``untyped`` keys are prepared for ``as_sent``.
         """
 
     @abstractmethod
@@ -43,6 +44,10 @@ class FileFormat(ABC):
     def pairs(self, record: Column) -> tuple[Column, Column]:
         """The arrays of keys and of values of a record that was split with ``ALL_KEYS``."""
 
+    def as_sent(self, value: Column) -> Column:
+        """The value of an untyped key, in a form that tells ``conform`` whether it is text."""
+        return value
+
 
 @dataclass(frozen=True)
 class KeyValueText(FileFormat):
@@ -62,7 +67,7 @@ class KeyValueText(FileFormat):
         if {"\r", "\n"} & set(self.pair_separator):
             raise ValueError("The pair separator cannot span lines")
 
-    def split(self, files: DataFrame, record_type: DataType) -> DataFrame:
+    def split(self, files: DataFrame, wanted: DataType, untyped: Collection[str] = ()) -> DataFrame:
         stretches = F.split(_text_of(files), quote_pattern(self.record_separator))
         records = F.filter(stretches, lambda stretch: stretch.contains(self.pair_separator))
         return files.withColumn(RECORDS, records)
@@ -76,29 +81,49 @@ class KeyValueText(FileFormat):
         line_start, in_line = r"(?:\A|[\r\n])", r"[^\r\n]"
         blank, visible = f"[{WHITE_SPACE}&&{in_line}]", f"[^{WHITE_SPACE}]"
         padding = f"(?:(?!{separator}){blank})*+"
+        # Most keys are one plain word, which is taken in one go before the slow, general search.
+        name = rf"(?>[^\W{quote_pattern(self.pair_separator[0])}]*)(?:{in_line}*?{visible})??"
         # Each pattern matches exactly once in every line that has a separator.
-        key = f"{line_start}{padding}((?:{in_line}*?{visible})??){padding}{separator}{in_line}*+"
-        value = f"{separator}{blank}*+((?:{in_line}*{visible})?){in_line}*+"
+        key = f"{line_start}{padding}({name}){padding}{separator}{in_line}*"
+        value = f"{separator}{blank}*+((?:{in_line}*{visible})?){in_line}*"
         return F.regexp_extract_all(record, F.lit(key)), F.regexp_extract_all(record, F.lit(value))
 
 
-@dataclass(frozen=True)
 class ListOfMaps(FileFormat):
     """Files that are readable only if they are one complete list of maps and nothing else.
 
-    They are JSON text, or binary if there is a function to ``decode`` them.
+    Every value is read as a string. Under an untyped key, text gets a leading colon and null is
+    spelt out, which tells the text "1" from the number 1, and a null from a missing key.
     """
 
-    decode: Callable[[bytes], object] | None = None
+    def values(self, record: Column, keys: Sequence[str]) -> list[Column]:
+        return [record[key] for key in keys]
+
+    def pairs(self, record: Column) -> tuple[Column, Column]:
+        return F.map_keys(record), F.map_values(record)
+
+    def as_sent(self, value: Column) -> Column:
+        is_text = value.startswith(":")
+        text = F.when(is_text, F.substr(value, F.lit(2)))
+        literal = (
+            F.when(value == "true", "1")
+            .when(value == "false", "0")
+            .when(~is_text & (value != "null"), value)
+        )
+        return F.struct(text.alias("text"), literal.alias("literal"))
+
+
+class JsonArray(ListOfMaps):
+    """One JSON array of objects, on one line or many."""
 
-    def split(self, files: DataFrame, record_type: DataType) -> DataFrame:
-        text = as_json_text(CONTENT, self.decode) if self.decode else _text_of(files)
+    def split(self, files: DataFrame, wanted: DataType, untyped: Collection[str] = ()) -> DataFrame:
+        text = _mark_json_values(_text_of(files), untyped) if untyped else _text_of(files)
         # On its own, Spark takes a lone object for a list and ignores text after the first value.
         # Inside this envelope both are errors.
         parsed = F.from_json(
             F.concat(F.lit('{"lists":['), text, F.lit('],"complete":true}')),
             StructType()
-            .add("lists", ArrayType(ArrayType(record_type)))
+            .add("lists", ArrayType(ArrayType(wanted)))
             .add("complete", "boolean")
             .add("corrupt", "string"),
             {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"},
@@ -111,17 +136,21 @@ class ListOfMaps(FileFormat):
             *files.columns, F.when(is_readable, records).alias(RECORDS)
         )
 
-    def values(self, record: Column, keys: Sequence[str]) -> list[Column]:
-        return [record[key] for key in keys]
 
-    def pairs(self, record: Column) -> tuple[Column, Column]:
-        return F.map_keys(record), F.map_values(record)
+@dataclass(frozen=True)
+class BinaryList(ListOfMaps):
+    """A format that Spark cannot read, with a function that decodes one file to Python values."""
+
+    decode: Callable[[bytes], object]
+
+    def split(self, files: DataFrame, wanted: DataType, untyped: Collection[str] = ()) -> DataFrame:
+        return files.withColumn(RECORDS, decode_records(CONTENT, self.decode, wanted, untyped))
 
 
 KEY_VALUE_TEXT = KeyValueText()
-JSON_ARRAY = ListOfMaps()
-MESSAGE_PACK = ListOfMaps(decode_message_pack)
-PICKLE = ListOfMaps(decode_pickle)
+JSON_ARRAY = JsonArray()
+MESSAGE_PACK = BinaryList(decode_message_pack)
+PICKLE = BinaryList(decode_pickle)
 
 
 def scan_records(
@@ -129,33 +158,31 @@ def scan_records(
     file_format: FileFormat,
     keys: Sequence[str],
     untyped: Collection[str] = (),
-    defaults: Mapping[str, str | float | bool] | None = None,
+    defaults: Mapping[str, float | bool] | None = None,
 ) -> DataFrame:
     """One row per record with a column per key, and one with no ``record_no`` per unreadable file.
 
-    Values come as text. Where the format has types, the ``untyped`` keys come as variants, which
-    tell the number 1 from the text "1". A key of ``defaults`` takes its default in files where no
-    record has it; where some do, it stays missing from the others.
+    Values come as text. Where the format has types, the ``untyped`` keys come as structs of the
+    two sides of a ``RawValue``. A key of ``defaults`` is untyped too, and takes its default in
+    files where no record has it; where some do, it stays missing from the others.
     """
-    defaults = defaults or {}
-    wanted = StructType()
-    for key in keys:
-        wanted.add(key, VariantType() if key in untyped or key in defaults else StringType())
-
-    def is_sent(key: str) -> Column:
-        return F.exists(RECORDS, lambda record: file_format.values(record, [key])[0].isNotNull())
-
-    sent = {key: f"_sent_{index}" for index, key in enumerate(defaults)}
-    split = file_format.split(with_content(files), wanted)
-    values = file_format.values(F.col("record"), keys)
-    records = _one_row_per_record(split, {flag: is_sent(key) for key, flag in sent.items()}).select(
-        *ORIGIN, *sent.values(), *(value.alias(key) for key, value in zip(keys, values))
+
+    def default_for_file(key: str) -> Column:
+        is_sent = F.exists(RECORDS, lambda record: file_format.values(record, [key])[0].isNotNull())
+        return F.when(~is_sent, F.lit(defaults[key]).cast("string"))
+
+    fillers = {key: f"_default_{index}" for index, key in enumerate(defaults or {})}
+    untyped = {*untyped, *fillers}
+    wanted = StructType([StructField(key, StringType()) for key in keys])
+    records = _one_row_per_record(
+        file_format.split(with_content(files), wanted, untyped),
+        {filler: default_for_file(key) for key, filler in fillers.items()},
     )
-    for key, flag in sent.items():
-        default = F.lit(defaults[key]).cast(records.schema[key].dataType)
-        value = F.when(F.col(flag), F.col(quoted(key))).otherwise(default)
-        records = records.withColumn(key, value).drop(flag)
-    return records
+    columns = []
+    for key, value in zip(keys, file_format.values(F.col("record"), keys)):
+        filled = F.coalesce(value, fillers[key]) if key in fillers else value
+        columns.append((file_format.as_sent(filled) if key in untyped else filled).alias(key))
+    return records.select(*ORIGIN, *columns)
 
 
 def scan_fields(files: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -199,6 +226,19 @@ def _one_row_per_record(split: DataFrame, per_file: Mapping[str, Column]) -> Dat
     )
 
 
+def _mark_json_values(text: Column, keys: Collection[str]) -> Column:
+    """Rewrite ``"key": "1"`` as ``"key":":1"``, and put a number or a null in quotes."""
+    spellings = (
+        "".join(rf"(?:{quote_pattern(char)}|\\u(?i:{ord(char):04x}))" for char in key)
+        for key in sorted(keys)
+    )
+    gap, characters = r"[ \t\r\n]*+", r'(?:[^"\\]++|\\.)*+'
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
+    key = rf'"(?<!\\")({"|".join(spellings)})"{gap}'
+    pair = f'{key}(?:(:){gap}"({characters})"|:{gap}({number}|null))'
+    return F.regexp_replace(text, pair, '"$1":"$2$3$4"')
+
+
 def _text_of(files: DataFrame) -> Column:
     """The content as text. Bytes that are not UTF-8 give null: the file is unreadable."""
     if dict(files.dtypes)[CONTENT] == "string":

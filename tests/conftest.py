@@ -16,6 +16,7 @@ def spark():
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.debug.maxToStringFields": "1000",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -1,7 +1,11 @@
 """The jobs from files on disk to files on disk. Damaged input is made up for the tests."""
 
 import json
+import os
 import pickle
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +14,7 @@ from tallyshelf.cli.commands import STREAMS
 from tallyshelf.queries.catalogue import QUERIES
 from tallyshelf.queries.streams import DAILY_SALES_SQL
 from tallyshelf.sources.tables import read_table
+from tallyshelf.storage.store import Store
 from tests.support.compare import assert_matches_sql, assert_rows, written_lines
 from tests.support.encoders import key_value_text, message_pack
 
@@ -106,6 +111,27 @@ def test_products_under_the_usual_and_under_given_rules(run):
     assert [row[2] for row in report(outputs, "expensive_products")] == [0, 2, 2]
 
 
+def test_text_survives_a_jvm_whose_default_charset_is_ascii(spark, tmp_path):
+    product = {"name": "Ёж", "price": 1, "quantity": 2, "views": 0}
+    params = ["\u00a05", "много"]
+    commands = [{"name": "Ёж", "method": "price_abs", "param": param} for param in params]
+    (tmp_path / "products").write_bytes(key_value_text([product]).encode())
+    (tmp_path / "updates").write_bytes(message_pack(commands))
+    command = "-m tallyshelf products --products products --updates updates --output out"
+    environment = {
+        "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII",
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+    }
+
+    subprocess.run(
+        [sys.executable, *command.split()], cwd=tmp_path, env=os.environ | environment, check=True
+    )
+
+    store = Store(spark, str(tmp_path / "out"))
+    assert written_lines(*store.folders("expensive_products")) == ['["Ёж",5.0,2,null]']
+    assert_rows(store.read("quarantine").select("raw_text"), [("много",)])
+
+
 def test_a_strict_job_writes_nothing(run, tmp_path):
     with pytest.raises(SystemExit, match="_songs.text is unreadable"):
         run("sales --books ./_books.pkl --sales ./_songs.text --strict")

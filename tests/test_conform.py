@@ -49,12 +49,18 @@ def test_readings(spark, configure, ansi, reading, cases):
     assert outcomes == [expected for _, expected in cases]
 
 
+def test_json_numbers_are_read_as_they_are_spelt(spark):
+    files = file_table(spark, '[{"x": 1e400}, {"x" :-0.5E1}]', '[{"x": 01}]', '[{"x": 1.}]')
+    parsed = Feed("test", JSON_ARRAY, [Field("x", FLOAT)]).parse(files)
+    assert_rows(parsed.select("record_no", "x"), [(1, math.inf), (2, -5.0)] + [(None, None)] * 2)
+
+
 def test_ordinary_columns_are_conformed_too(spark):
     rows = [(1, -3.7, "x", "extra"), (2, None, "5", ""), (3, 4.0, "nan", None)]
     staged = frame(spark, rows, "n INT, a DOUBLE, b STRING, c STRING")
     fields = [Field("count", INTEGER, "a"), Field("b", FLOAT), Field("absent")]
     assert rows_of(conform(staged, fields, keep=["n"])) == [
-        (1, -3, None, None, [("b", "malformed", "x")], '{"a":-3.7,"b":"x"}'),
+        (1, -3, None, None, [("b", "malformed", "x")], '{"a":"-3.7","b":"x"}'),
         (2, None, 5.0, None, [("a", "missing", None)], '{"b":"5"}'),
         (3, 4, None, None, None, None),
     ]

@@ -1,5 +1,6 @@
 """The delivery formats. The damaged and hostile files here are made up for the tests."""
 
+import json
 import os
 import pickle
 
@@ -61,7 +62,7 @@ def test_a_very_long_line_is_read_whole(spark, filler):
 
 
 @pytest.mark.parametrize(
-    "record_end, pair", [("|", "."), ("\n\n", " = "), ("\\E", "\t"), ("'", "🎶")]
+    "record_end, pair", [("|", "."), ("\n\n", " = "), ("\\E", "\t"), ("'", "🎶"), ("#", "is")]
 )
 def test_separators_are_taken_literally(spark, record_end, pair):
     text = f"a {pair} 1{pair}2\nb{pair}{record_end}{pair}3"
@@ -90,6 +91,16 @@ def test_json_arrays(spark):
     assert scanned(spark, JSON_ARRAY, list(cases)) == list(cases.values())
 
 
+def test_text_is_told_from_other_values_whatever_it_looks_like(spark):
+    texts = ["1", "true", "", ":", '":"', '\\":\\', '"a": null', "$1", "Ж" * 100_000 + "\\" * 100_000]
+    content = json.dumps([{":": ":", "a": value, "b": value} for value in [*texts, 1, True, None]])
+    content = content.replace('"a"', r'"\u0061"', 1)
+    records = scan_records(file_table(spark, content), JSON_ARRAY, ["a", "b"], untyped=["a"])
+    others = [(None, "1", "1"), (None, "1", "true"), (None, None, None)]
+    expected = [(text, None, text) for text in texts] + others
+    assert_rows(records.select("a.text", "a.literal", "b"), expected, ordered=True)
+
+
 def test_json_that_is_not_one_list_of_objects_is_unreadable(spark):
     wrong_shape = ['{"a": 1}', "null", '""', "[1]", "[[]]", '[{"a": 1}, null]']
     damaged = ["", '[{"a": 1}, {"a":', '[{"a": 1},]', "[{'a': 1}]", "[] x", "[]]", "[],[]", "[] []"]
@@ -106,6 +117,11 @@ def test_pickles_of_every_protocol(spark):
     assert scanned(spark, PICKLE, contents) == [[{"a": "Ж"}]] * 6
 
 
+def test_lone_surrogates_in_a_pickle_do_not_stop_a_scan(spark):
+    content = pickle.dumps([{"Ж": "x\ud800", "\udc00": "no field", "none": None}])
+    assert scanned(spark, PICKLE, [content]) == [[{"Ж": "x?", "none": None}]]
+
+
 def test_a_pickle_with_a_cycle_in_an_undeclared_field_is_readable(spark):
     record = {"a": "x"}
     record["self"] = record
@@ -169,6 +185,6 @@ def test_a_default_applies_only_where_no_record_of_the_file_has_the_key(spark):
     table = file_table(spark, *map(message_pack, files))
     records = scan_records(table, MESSAGE_PACK, ["a"], defaults={"a": 0.0})
     assert_rows(
-        records.selectExpr("file_id", "record_no", "double(a)"),
+        records.selectExpr("file_id", "record_no", "double(a.literal)"),
         [(1, 1, 0.0), (1, 2, 0.0), (2, 1, None), (2, 2, 2.5), (3, 1, None), (3, 2, None)],
     )

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tallyshelf.plans import feeds
 from tallyshelf.queries import books, deliveries, products, sales, songs, tables
+from tallyshelf.sources.feed import good_records
+from tallyshelf.sources.tables import read_table
 from tests.support.compare import plan_of
 
 
@@ -76,7 +79,17 @@ def test_reports_without_prices_do_not_gather_commands(large_plan):
     assert "collect_list" not in plan and "param_text" not in plan
 
 
-def test_a_filter_on_parsed_records_does_not_parse_them_again(large_plan):
+@pytest.mark.parametrize("feed", feeds.ALL_FEEDS, ids=lambda feed: feed.name)
+def test_the_jvm_can_compile_the_code_that_parses_a_feed(spark, awkward_tables, capsys, feed):
+    """It leaves methods of over 8000 bytes to its interpreter, which makes a load twice as slow."""
+    good_records(feed.parse(read_table(spark, awkward_tables, feed.name))).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_a_filter_on_parsed_records_does_not_parse_them_again(spark, awkward_tables, large_plan):
     plan = large_plan(deliveries.load_typed_table)
-    assert plan.count("ArrowEvalPython") == plan.count("from_json") == 1
+    assert plan.count("ArrowEvalPython") == 1
     assert plan.count("regexp_extract") == 4
+
+    sale_files = read_table(spark, awkward_tables, feeds.SALES.name)
+    assert plan_of(good_records(feeds.SALES.parse(sale_files))).count("from_json") == 1
