@@ -51,12 +51,13 @@ def _best_labels(texts: DataFrame, text: str, counts: DataFrame) -> DataFrame:
     known = lookup_join(tokens, vocabulary, ["word"], [text], "left_semi").withColumn(
         "known_words", F.count("*").over(Window.partitionBy(text))
     )
+    evidence = word_counts.select("word", "label", F.log1p("uses").alias("log_uses"))
     candidates = (
-        lookup_join(known, word_counts, ["word"], [text])
+        lookup_join(known, evidence, ["word"], [text])
         .groupBy(text, "known_words", "label")
-        .agg(F.sum(F.log1p("uses")).alias("log_numerator"))
-    )
-    scored = lookup_join(candidates, labels, ["label"], [text]).selectExpr(
-        "*", "log_prior + log_numerator - known_words * log_denominator AS score"
+        .agg(F.sum("log_uses").alias("log_numerator"))
     )
+    log_likelihood = F.col("log_numerator") - F.col("known_words") * F.col("log_denominator")
+    score = F.col("log_prior") + log_likelihood
+    scored = lookup_join(candidates, labels, ["label"], [text]).withColumn("score", score)
     return scored.groupBy(text).agg(F.max(F.struct("score", "label"))["label"].alias("prediction"))

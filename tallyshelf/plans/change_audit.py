@@ -12,6 +12,7 @@ from tallyshelf.operators.sketches import frequent_values
 from tallyshelf.operators.skew import lookup_join
 from tallyshelf.plans.products import PRODUCTS, STOCK_RULES, opening_stock
 from tallyshelf.sources.tables import TABLE_SCHEMAS
+from tallyshelf.storage.scratch import materialize
 from tallyshelf.storage.store import Store
 
 ARCHIVE = "removed_products"
@@ -45,6 +46,8 @@ def command_outcomes(
 ) -> DataFrame:
     """For each command, how many rows it hit, or the first reason why replay skips it."""
     names = count_by(products, ["name"], "lots").join(_removals(updates, rules), "name", "left")
+    # Once stored, the names have a known size, which often spares the log a shuffle.
+    names = materialize(names, "names")
     outcome = (
         F.when(~is_known_method(rules).eqNullSafe(True), "unknown_method")
         .when(~has_usable_param(rules).eqNullSafe(True), "bad_param")
@@ -85,7 +88,8 @@ def archive_removed(
     store: Store, products: DataFrame, updates: DataFrame, rules: Rules = STOCK_RULES
 ) -> None:
     """Apply only the deletes: commit the remaining products and an archive of the others."""
-    marked = lookup_join(without_nan(products), _removals(updates, rules), ["name"], ["id"], "left")
+    removals = materialize(_removals(updates, rules), "removals")
+    marked = lookup_join(without_nan(products), removals, ["name"], ["id"], "left")
     is_removed = F.col("removed_seq").isNotNull()
     with store.transaction() as writes:
         writes.replace(ARCHIVE, marked.where(is_removed).select(*products.columns, "removed_seq"))

@@ -18,10 +18,12 @@ from tallyshelf.functions.numbers import nan_to_null
 from tallyshelf.operators.relational import count_by, sort_by, top_k, top_k_per_group, without_nan
 from tallyshelf.operators.sketches import distinct_estimates, weighted_quantiles
 from tallyshelf.operators.skew import join_inner, lookup_join
+from tallyshelf.storage.scratch import materialize
 
 # How many most viewed or best selling titles are listed.
 TOP_TITLES = 5
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+MEASURES = ("sales_count", "total_sales", "priced")
 
 
 def count_and_total() -> list[Column]:
@@ -43,8 +45,11 @@ def title_editions(books: DataFrame, key: str) -> DataFrame:
 def paired_totals(editions: DataFrame, sold: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``sales_count``, ``total_sales`` and ``avg_price`` over the pairs in each group of ``keys``.
 
-    ``editions`` is a result of ``title_editions``. The keys may come from either side.
+    ``editions`` is a result of ``title_editions``. The keys may come from either side. Other keys
+    of ``sold`` are summed away first, so that they do not multiply the rows of the join.
     """
+    sale_keys = [key for key in keys if key in sold.columns]
+    sold = sold.groupBy("title", *sale_keys).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
     def over_pairs(name: str) -> Column:
         return F.sum(F.col(name) * F.col("editions"))
@@ -85,9 +90,7 @@ def shares_by_author(books: DataFrame, sold: DataFrame) -> DataFrame:
     Unlike the figures of ``total_by_author``, these add up to what the listed titles really sold.
     """
     sharing = sold.join(count_by(books, ["title"], "books"), "title")
-    shares = sharing.withColumns(
-        {name: F.col(name) / F.col("books") for name in ("sales_count", "total_sales", "priced")}
-    )
+    shares = sharing.withColumns({name: F.col(name) / F.col("books") for name in MEASURES})
     totals = paired_totals(title_editions(books, "author"), shares, ["author"])
     return totals.select("author", "sales_count", "total_sales")
 
@@ -98,7 +101,7 @@ def of_top_viewed(books: DataFrame, sold: DataFrame, k: int = TOP_TITLES) -> Dat
     Books equal in title and views merge, and their counts add up. The books are chosen first, which
     lets Spark discard the sales of all other titles before it counts.
     """
-    top = top_k(title_editions(books, "views"), "views", k, tie_break="title")
+    top = materialize(top_k(title_editions(books, "views"), "views", k, tie_break="title"), "top")
     sales_count = F.sum(F.col("editions") * F.coalesce("sales_count", F.lit(0)))
     counted = (
         top.join(sold.join(top, "title", "left_semi"), "title", "left")
@@ -151,7 +154,8 @@ def price_quantiles_by_genre(
 ) -> DataFrame:
     """Estimated quantiles of the known prices over each genre's pairs, and their exact number."""
     priced = without_nan(sales.select("id", "title", "price")).dropna(subset="price")
-    weighted = lookup_join(priced, title_editions(books, "genre"), ["title"], ["id"])
+    editions = materialize(title_editions(books, "genre"), "editions")
+    weighted = lookup_join(priced, editions, ["title"], ["id"])
     estimates = weighted_quantiles(weighted, ["genre"], "price", "editions", quantiles)
     return estimates.withColumnRenamed("total_weight", "price_count")
 
