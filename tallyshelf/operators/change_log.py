@@ -47,7 +47,8 @@ from tallyshelf.operators.skew import lookup_join
 
 UPDATES = "updates"
 DELETED_AT = "deleted_at"
-MAX_STEPS_PER_ROW = 2048
+# A longer run of steps is combined once, rather than carried out on every row of its key.
+MAX_STEPS_PER_ROW = 512
 
 
 def apply_change_log(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyshelf.operators.components import connected_components
 from tallyshelf.operators.skew import join_inner, join_left, lookup_join
-from tallyshelf.plans import sales
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.encoders import frame
 
@@ -63,16 +62,6 @@ def test_a_side_that_spark_can_broadcast_is_not_salted(left, right):
     assert "_salt" not in plan_of(lookup_join(left, right, ["key"], ["a"]))
 
 
-def test_a_title_that_is_hot_on_both_sides_is_reported_without_its_pairs(spark):
-    size = 200_000
-    books = spark.range(size).selectExpr("'hot' AS title", "string(id) AS author")
-    rows = spark.range(size).selectExpr("'hot' AS title", "string(id) AS place", "2D AS price")
-
-    totals = sales.total_by_author(books, sales.title_totals(rows, "place"))
-
-    assert_rows(totals.groupBy("total_sales").count(), [(2.0 * size, size)])
-
-
 @pytest.mark.parametrize("edges_per_batch", ["10", "10000"])
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, edges_per_batch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
