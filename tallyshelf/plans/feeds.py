@@ -1,7 +1,7 @@
 """The six feeds that the shop receives."""
 
 from tallyshelf.functions.raw_values import FLOAT, INTEGER, NUMBER_FLAG, OPERAND, TEXT_FLAG
-from tallyshelf.operators.change_rules import NUMERIC, method_does
+from tallyshelf.operators.change_rules import NUMERIC, Rules, method_does
 from tallyshelf.operators.conform import Field
 from tallyshelf.plans.products import STOCK_RULES
 from tallyshelf.sources.feed import Feed
@@ -66,15 +66,14 @@ PRODUCTS = Feed(
     ],
 )
 
-UPDATES = Feed(
-    "update_files",
-    MESSAGE_PACK,
-    [
-        Field("name"),
-        Field("method"),
-        Field("param_num", OPERAND, "param", lambda: method_does(STOCK_RULES, *NUMERIC)),
-        Field("param_text", source_key="param"),
-    ],
-)
+
+def updates_under(rules: Rules) -> Feed:
+    """The change log. A command is bad if its method needs a number and it has none."""
+    number = Field("param_num", OPERAND, "param", checked_when=lambda: method_does(rules, *NUMERIC))
+    fields = [Field("name"), Field("method"), number, Field("param_text", source_key="param")]
+    return Feed("update_files", MESSAGE_PACK, fields)
+
+
+UPDATES = updates_under(STOCK_RULES)
 
 ALL_FEEDS = (BOOKS, SALES, TEXT_SONGS, PACKED_SONGS, PRODUCTS, UPDATES)

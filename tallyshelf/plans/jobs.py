@@ -113,13 +113,12 @@ def run_products_job(
     that its consumers know as ``expensive_products`` lists the products under ``price_under``.
     """
     if strict:
-        require_clean(
-            [Delivery(feeds.PRODUCTS, product_files), Delivery(feeds.UPDATES, update_files)]
-        )
+        log = Delivery(feeds.updates_under(rules), update_files)
+        require_clean([Delivery(feeds.PRODUCTS, product_files), log])
     (opening, bad_products), (updates, bad_updates) = side_by_side(
         product_files.sparkSession,
         lambda: load_products(product_files),
-        lambda: load_updates(update_files),
+        lambda: load_updates(update_files, rules=rules),
     )
     store = Store(product_files.sparkSession, output)
     with store.transaction() as writes:

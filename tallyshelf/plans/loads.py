@@ -11,11 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.operators.change_rules import Rules
 from tallyshelf.operators.conform import PROBLEMS
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.row_ids import number_places, pin_places
 from tallyshelf.plans import feeds
-from tallyshelf.plans.products import opening_stock
+from tallyshelf.plans.products import STOCK_RULES, opening_stock
 from tallyshelf.sources.feed import Delivery, good_records, problem_rows
 from tallyshelf.sources.files import in_delivery_order
 from tallyshelf.storage.scratch import materialize
@@ -45,13 +46,12 @@ def load(
     """
     if strict:
         require_clean(deliveries)
-    parsed = union_all(feed.parse(in_delivery_order(files)) for feed, files in deliveries)
+    parsed = union_all(
+        feed.parse(in_delivery_order(files)).withColumn("_delivery", F.lit(number))
+        for number, (feed, files) in enumerate(deliveries)
+    ).withColumn("_bad", F.isnotnull(PROBLEMS))
     # Moving each task's bad rows to its end leaves its good ones as one unbroken run.
-    pinned = pin_places(
-        parsed.withColumn("_bad", F.col(PROBLEMS).isNotNull()).sortWithinPartitions(
-            "_bad", "file_id", "record_no"
-        )
-    )
+    pinned = pin_places(parsed.sortWithinPartitions("_bad", "_delivery", "file_id", "record_no"))
     numbered = number_places(pinned.where(~F.col("_bad")), id_column, first_id)
     columns = deliveries[0].feed.columns
     return Loaded(numbered.select(id_column, *columns), problem_rows(pinned.where("_bad")))
@@ -98,9 +98,9 @@ def load_products(files: DataFrame, strict: bool = False) -> Loaded:
     return Loaded(opening_stock(rows), quarantine)
 
 
-def load_updates(files: DataFrame, strict: bool = False) -> Loaded:
+def load_updates(files: DataFrame, strict: bool = False, rules: Rules = STOCK_RULES) -> Loaded:
     """The change log, with each command's position as ``seq``."""
-    return load([Delivery(feeds.UPDATES, files)], id_column="seq", strict=strict)
+    return load([Delivery(feeds.updates_under(rules), files)], id_column="seq", strict=strict)
 
 
 def publish(store: Store, name: str, loaded: Loaded) -> DataFrame:

@@ -61,6 +61,7 @@ class Delivery(NamedTuple):
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
+    """The parsed records that have no problems."""
     return parsed.where(F.isnull(PROBLEMS)).drop(PROBLEMS, RAW_RECORD)
 
 

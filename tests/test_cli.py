@@ -111,6 +111,14 @@ def test_products_under_the_usual_and_under_given_rules(run):
     assert [row[2] for row in report(outputs, "expensive_products")] == [0, 2, 2]
 
 
+def test_given_rules_decide_which_commands_need_a_number(run, tmp_path):
+    (tmp_path / "rules.json").write_text(json.dumps({"ship": RULES["quantity_sub"]}))
+    (tmp_path / "_ship.pack").write_bytes(message_pack([{"method": "ship", "param": "some"}]))
+    command = "products --products ./_products.text --updates ./_ship.pack"
+    with pytest.raises(SystemExit, match="param is malformed"):
+        run(f"{command} --rules ./rules.json --strict")
+
+
 def test_text_survives_a_jvm_whose_default_charset_is_ascii(spark, tmp_path):
     product = {"name": "Ёж", "price": 1, "quantity": 2, "views": 0}
     params = ["\u00a05", "много"]
