@@ -31,7 +31,7 @@ def keep_products(
     rules: Rules = STOCK_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``PRODUCTS`` equal to a replay of all commands so far on ``products``."""
+    """Keep the products table equal to a replay of all commands so far, late ones included."""
     if OPENING not in store:
         with store.transaction() as writes:
             writes.replace(OPENING, opening_stock(products))

@@ -22,7 +22,7 @@ DAILY_SALES = "sales_by_day"
 def keep_genre_place_counts(
     sales: DataFrame, books: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the number of sales per genre and channel in ``GENRE_PLACE_COUNTS``."""
+    """Keep a table of the number of sales per genre and channel."""
     editions, keys = materialize(title_editions(books, "genre"), "editions"), ["genre", "place"]
 
     def add_batch(batch: DataFrame, writes: Transaction) -> None:
@@ -35,7 +35,7 @@ def keep_genre_place_counts(
 def keep_author_totals(
     sales: DataFrame, books: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the revenue per author in ``AUTHOR_TOTALS``."""
+    """Keep a table of the revenue per author."""
     editions, keys = materialize(title_editions(books, "author"), "editions"), ["author"]
 
     def add_batch(batch: DataFrame, writes: Transaction) -> None:
@@ -46,7 +46,7 @@ def keep_author_totals(
 
 
 def keep_daily_sales(sales: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep sales and revenue per day and channel in ``DAILY_SALES``.
+    """Keep a table of the sales and revenue per day and channel.
 
     A late sale corrects its own day. Sales without a valid date go to the quarantine.
     """

@@ -19,7 +19,7 @@ LONGEST_SONGS = "longest_songs"
 def keep_loading_songs(
     text_files: DataFrame, packed_files: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the good records of arriving files to ``SONGS``, and quarantine the rest.
+    """Append the good records of arriving song files to one table, and quarantine the rest.
 
     A row is identified by its feed, file and position, which do not depend on arrival order.
     """
@@ -40,9 +40,9 @@ def keep_loading_songs(
 def keep_longest_songs(
     songs: DataFrame, store: Store, k: int = TOP_SONGS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the ``k`` longest songs so far in ``LONGEST_SONGS``, each with its ``position``.
+    """Keep a numbered list of the longest songs so far.
 
-    The list is the only state: a song that has dropped out of it can never come back.
+    The list of ``k`` songs is the only state: a song that has dropped out of it can never come back.
     """
     columns = ["id", "artist", "song", "duration_ms"]
 

@@ -92,7 +92,8 @@ def test_json_arrays(spark):
 
 
 def test_text_is_told_from_other_values_whatever_it_looks_like(spark):
-    texts = ["1", "true", "", ":", '":"', '\\":\\', '"a": null', "$1", "Ж" * 100_000 + "\\" * 100_000]
+    texts = ["1", "true", "", ":", '":"', '\\":\\', '"a": null', "$1"]
+    texts += ["Ж" * 100_000 + "\\" * 100_000]
     content = json.dumps([{":": ":", "a": value, "b": value} for value in [*texts, 1, True, None]])
     content = content.replace('"a"', r'"\u0061"', 1)
     records = scan_records(file_table(spark, content), JSON_ARRAY, ["a", "b"], untyped=["a"])
