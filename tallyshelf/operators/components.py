@@ -5,8 +5,8 @@ removes a constant share of the nodes on average, so even a long chain takes a l
 of ever smaller passes. See Boegeholz, Brand and Todor, "In-database connected component analysis",
 ICDE 2020.
 
-A node's neighbourhood is widened to whatever the edges in the same Arrow batch connect it to.
-That costs no shuffle, and it saves the tail of passes over the last few edges.
+A node's neighbourhood is widened to whatever the edges in the same Arrow batch connect it to,
+which costs no shuffle. The last ``LAST_PASS_EDGES`` edges are merged in one pass.
 """
 
 import sys
@@ -24,35 +24,45 @@ from tallyshelf.storage.scratch import materialize
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LAST_PASS_EDGES = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge (``a``, ``b``) links to another.
 
-    Nodes are 64-bit integers, and a component is named after one of its nodes.
+    Nodes are 64-bit integers, and a component is named after its least node. The result is stored.
     """
-    edges = _simplified(edges)
+    edges = materialize(_links(edges), "edges")
     passes = []
-    while not edges.isEmpty():
+    while edges.count() > LAST_PASS_EDGES:
         leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
         passes.append(leaders)
-        edges = _simplified(_rename_end(_rename_end(edges, leaders, "a", "b"), leaders, "b", "a"))
+        merged = _rename_end(_rename_end(edges, leaders, "a", "b"), leaders, "b", "a")
+        edges = materialize(_links(merged).distinct(), "edges")
 
-    if not passes:
-        return edges.toDF("node", "component")
-    components = passes.pop().toDF("node", "component")
+    components = edges.coalesce(1).mapInArrow(_last_pass, "node long, component long")
+    components = materialize(components, "components")
     for leaders in reversed(passes):
         merged_later = components.withColumnRenamed("node", "leader")
-        components = lookup_join(leaders, merged_later, ["leader"], ["node"], "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return components
+        followed = lookup_join(leaders, merged_later, ["leader"], ["node"], "left")
+        component = F.coalesce("component", "leader").alias("component")
+        components = materialize(followed.select("node", component), "components")
+    return _named_after_least(components) if passes else components
+
+
+def join_trees(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node numbered from 0, the ``least`` one it is connected to, given more edges."""
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, stored so that plans do not grow with the passes."""
+def _links(edges: DataFrame) -> DataFrame:
+    """The edges without loops, each from its lesser end."""
     links = edges.where(F.col("a") != F.col("b"))
-    undirected = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(undirected.distinct(), "edges")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -64,7 +74,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             ends = np.column_stack([np.concatenate([a_hash, b_hash]), np.concatenate([a, b])])
             by_hash, numbers = np.unique(ends, axis=0, return_inverse=True)
             nodes = by_hash[:, 1]
-            least = _least_connected(*numbers.reshape(2, -1), len(nodes))
+            least = join_trees(np.arange(len(nodes)), *numbers.reshape(2, -1))
             yield pa.record_batch({"node": nodes, "offer": nodes[least]})
 
     def hashed(node: str) -> Column:
@@ -76,16 +86,20 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", hashed("offer")).alias("leader"))
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` nodes numbered from 0, the least one that the edges connect it to."""
-    least = np.arange(count)
-    while (least[a] != least[b]).any():
-        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
-        while (least != least[least]).any():
-            least = least[least]
-    return least
+def _last_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = np.concatenate([column.to_numpy() for column in pa.concat_batches(batches).columns])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        least = join_trees(np.arange(len(nodes)), *numbers.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes[least]})
 
 
 def _rename_end(edges: DataFrame, leaders: DataFrame, end: str, other_end: str) -> DataFrame:
     renamed = lookup_join(edges, leaders.withColumnRenamed("node", end), [end], [other_end])
     return renamed.select(F.col("leader").alias(end), other_end)
+
+
+def _named_after_least(components: DataFrame) -> DataFrame:
+    least = components.groupBy("component").agg(F.min("node").alias("least"))
+    named = lookup_join(components, least, ["component"], ["node"])
+    return materialize(named.select("node", F.col("least").alias("component")), "components")

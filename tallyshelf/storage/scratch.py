@@ -14,7 +14,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return create_temporary_folder(spark, _shared_root(spark), f"tallyshelf-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage.
 
     The result has no lineage and survives the loss of any executor. Being Parquet, it also gives
@@ -22,7 +22,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
