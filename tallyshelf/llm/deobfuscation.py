@@ -55,9 +55,9 @@ LOOKALIKES = {
 # What the channel charges, in nats.
 LOOKALIKE_COST = 3.0
 INNER_BREAK_COST = 4.0
-SPACING_COST = 1.0
+SPACING_COST = 0.3
 JOINING_COST = 6.0
-DOUBLING_COST = 5.0
+DOUBLING_COST = 9.0
 STRETCHING_COST = 0.5
 # Paths that fall this far behind the best one are given up.
 BEAM = 14.0
@@ -117,10 +117,10 @@ class CharacterModel:
         stretches = _stretches(texts)
         spelt = stretches.vocabulary
         characters, bounds = _code_points(spelt)
-        repeats = np.append(characters[1:] == characters[:-1], False)[: len(characters)]
-        repeats[bounds[1:][np.diff(bounds) > 0] - 1] = False
-        # Letters without a repeat have only one reading.
-        doubtful = row_sums(repeats, bounds) | ~numbers(pc.utf8_is_alpha(spelt))
+        thrice = (characters == np.roll(characters, 1)) & (characters == np.roll(characters, 2))
+        stretched = row_sums(thrice & (ranges(0, np.diff(bounds)) >= 2), bounds)
+        # A word of letters, none of them three times in a row, is taken as it is written.
+        doubtful = stretched | ~numbers(pc.utf8_is_alpha(spelt))
         decoded = self._decode(*_code_points(spelt.filter(doubtful)))
         words = split_words(pc.replace_with_mask(spelt, doubtful, decoded))
         return Words(words.vocabulary, *stretches.expand(words.uses, words.bounds))
@@ -191,17 +191,18 @@ def _lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ..
     repeat = (characters == np.roll(characters, 1)) & (place > 0)
     stretched = before(repeat) | after(repeat)
     inner = before(solid) & after(solid)
+    single = ~repeat & ~after(repeat)
+    spaces_out = inner & ~lookalike & ~before(solid, 2) & ~after(letter, 2)
+    # Punctuation ends a word for free, unless it could well be a letter or mere spacing.
+    suspect = spaces_out | (lookalike & single & (inner | ~np.isin(characters, list(b"!(*"))))
 
     offer(letter, characters, 0.0)
-    # Punctuation ends a word for free, but a digit or sign that touches letters is suspect.
-    suspect = lookalike & (inner | ~np.isin(characters, list(b"!(*")))
-    offer(~letter, BREAK, np.where(suspect & ~repeat & ~after(repeat), INNER_BREAK_COST, 0.0))
+    offer(~letter, BREAK, np.where(suspect, INNER_BREAK_COST, 0.0))
     for sign, letters in LOOKALIKES.items():
         for meant in letters:
             offer(characters == ord(sign), ord(meant), LOOKALIKE_COST)
     offer(solid & repeat, NOTHING, np.where(stretched, STRETCHING_COST, DOUBLING_COST))
-    between_singles = ~before(solid, 2) & ~after(letter, 2)
-    offer(~letter & inner & ~repeat, NOTHING, np.where(between_singles, SPACING_COST, JOINING_COST))
+    offer(~letter & inner & single, NOTHING, np.where(spaces_out, SPACING_COST, JOINING_COST))
 
     at, readings, prices = map(np.concatenate, zip(*offers))
     order = np.argsort(at, kind="stable")

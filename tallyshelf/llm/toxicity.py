@@ -1,8 +1,8 @@
 """Scoring texts for toxicity, after their disguised words have been restored.
 
-The classifier is a noisy-or over *cues*, which are whole words and beginnings of words. Every
-occurrence of a cue adds its weight to the text's hazard, and the score is ``1 - exp(-hazard)``.
-Occurrences count for less in a longer text, but harmless words never cancel offensive ones.
+The classifier looks for *cues*, which are whole words and beginnings of words. A cue's strength
+says how surely the labelled texts that have it are toxic, and a word is as strong as its strongest
+cue. A logistic curve turns the strength of a text's words, and its length, into the score.
 """
 
 from collections.abc import Iterator
@@ -14,16 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.arrays import (
-    bounds_of,
-    chunked_udf,
-    chunks,
-    mix,
-    numbers,
-    owners,
-    ranges,
-    row_sums,
-)
+from tallyshelf.llm.arrays import bounds_of, chunked_udf, chunks, mix, numbers, owners, ranges
 from tallyshelf.llm.deobfuscation import CharacterModel
 from tallyshelf.llm.shingles import shingle_sets
 from tallyshelf.llm.words import Words, prefix_hashes, split_words
@@ -31,35 +22,47 @@ from tallyshelf.storage.scratch import materialize
 
 # The beginnings of a word with these numbers of bytes are cues.
 SHORTEST_STEM, LONGEST_STEM = 4, 12
-# In a text of this many words or fewer, an occurrence counts about once.
-SHORT_TEXT_WORDS = 100
-# Only this many cues, those most tied to toxic texts, get a weight.
-MAX_CUES = 2000
-# A cue must explain more than this many toxic texts to keep a weight.
-SPARSITY = 1.0
-# Every cue is taken to have occurred this often in harmless texts beyond those seen.
-PRIOR_EXPOSURE = 1.0
-FITTING_ROUNDS = 300
+# A cue either tells nothing, or one of these shares of the texts that have it is toxic.
+TOXIC_SHARES = (0.3, 0.5, 0.7, 0.9, 0.98)
+# The odds of each of those shares before a cue has been seen. Hardly any word tells anything.
+PRIOR_ODDS = 3e-5
+# The model keeps at most this many cues, the strongest.
+MAX_CUES = 100_000
+# The curve's intercept and its slopes for strength and length, unless examples say otherwise.
+PRIOR_CURVE = (-3.0, 5.0, -1.0)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The strength, from 0 to 1, of each hashed cue."""
+
+    cues: pd.Index
+    strengths: np.ndarray
+
+    def features(self, words: Words) -> np.ndarray:
+        """For each text: 1, the logarithm of its words' strength, and that of its length."""
+        cues, bounds = _cues_of(words.vocabulary)
+        per_cue = np.append(self.strengths, 0)[self.cues.get_indexer(cues)]
+        strength = words.totals(np.maximum.reduceat(per_cue, bounds[:-1]))
+        return np.column_stack(
+            [np.ones(len(strength)), np.log1p(strength), np.log1p(words.counts / 100)]
+        )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What ``fit_toxicity`` learns: how words are spelt, and the weight of each cue."""
+    """What ``fit_toxicity`` learns: how words are spelt, which are offensive, and how many it takes."""
 
     characters: CharacterModel
-    cues: pd.Index
-    weights: np.ndarray
-    base_hazard: float
+    lexicon: Lexicon
+    curve: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a text is toxic. Null and empty texts get the lowest."""
+        """The chance, from 0 to 1, that a text is toxic. A null text counts as an empty one."""
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            words = self.characters.restore(texts)
-            cues, bounds = _cues_of(words.vocabulary)
-            weights = np.append(self.weights, 0)[self.cues.get_indexer(cues)]
-            hazards = words.totals(row_sums(weights, bounds)) * _exposure(words)
-            return pa.array(-np.expm1(-hazards - self.base_hazard))
+            features = self.lexicon.features(self.characters.restore(texts))
+            return pa.array(_logistic(features @ self.curve))
 
         return chunked_udf(toxicity, "double")(F.make_valid_utf8(text))
 
@@ -69,35 +72,23 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the spelling of all ``documents``, and toxicity from the labelled ones.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows with a null in either are ignored,
-    and a document with several labels is toxic if any says so. The classifier is fitted on at
-    most ``max_training_rows`` of them, chosen by a hash of the id, and counts near copies among
-    them once. Without toxic examples, every text scores close to 0.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows with a null in either are ignored, and a
+    document with several labels is toxic if any says so. The classifier is fitted on at most
+    ``max_training_rows`` of them, chosen by a hash of the id, and counts near copies among them
+    once. Without toxic examples, every text scores close to 0.
     """
     characters = CharacterModel.fit(documents)
     examples = _examples(documents, labels, characters, max_training_rows)
-    candidates = _candidate_cues(examples)
-    cues = pd.Index(numbers(candidates["cue"]))
-    toxic = examples.where("toxic")
-    found = toxic.mapInArrow(
-        lambda batches: _occurrences(batches, cues), "doc_id long, cue long, exposure double"
-    ).toArrow()
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    weights, base_hazard = _fit_weights(
-        found.sort_by([("doc_id", "ascending"), ("cue", "ascending")]),
-        numbers(candidates["exposure"]),
-        sizes.get(True, 0),
-        sum(sizes.values()),
-    )
-    used = weights > 0
-    return ToxicityModel(characters, cues[used], weights[used], base_hazard)
+    lexicon = _fit_lexicon(examples)
+    return ToxicityModel(characters, lexicon, _fit_curve(examples, lexicon))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted``, 1 from a score of 0.5, for each row's whole text.
 
-    Only ``text`` enters a score. Rows are scored one by one, also if they repeat or have no id.
-    Other columns are ignored, an empty table gives no rows, and nothing is shuffled.
+    Only ``text`` enters a score; a null or empty one scores as harmless. Rows are scored one by
+    one, also if they repeat or have no id. Other columns are ignored, an empty table gives no
+    rows, and nothing is shuffled.
     """
     scored = documents.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -111,25 +102,24 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 def _examples(
     documents: DataFrame, labels: DataFrame, characters: CharacterModel, limit: int
 ) -> DataFrame:
-    """``doc_id``, ``toxic`` and the restored ``text`` of at most ``limit`` documents."""
+    """``toxic`` and the restored ``text`` of at most ``limit`` documents."""
     known = labels.select(F.col("doc_id").cast("long"), "toxic").dropna()
     known = known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id")
     restored = texts.select(
-        "doc_id",
         "toxic",
         characters.restored_text("text").alias("text"),
         chunked_udf(_extreme_shingles, "least long, greatest long")("text").alias("ends"),
+        F.struct("doc_id", F.xxhash64("text"), F.monotonically_increasing_id()).alias("row"),
     )
-    examples = materialize(restored.select("doc_id", "toxic", "text", "ends.*"), "examples")
+    examples = materialize(restored, "examples")
     # Near copies almost always share their least or their greatest shingle hash.
-    firsts = [
-        examples.groupBy("toxic", end).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-        for end in ("least", "greatest")
-    ]
-    originals = materialize(firsts[0].intersect(firsts[1]), "original-examples")
-    return examples.join(F.broadcast(originals), "doc_id").select("doc_id", "toxic", "text")
+    marks = [F.xxhash64("toxic", f"ends.{end}", F.lit(end)) for end in ("least", "greatest")]
+    marked = examples.select("row", F.explode(F.array(*marks, "row.doc_id")).alias("mark"))
+    firsts = marked.groupBy("mark").agg(F.min("row").alias("row")).groupBy("row").count()
+    originals = F.broadcast(firsts.where(F.col("count") > len(marks)))
+    return materialize(examples.join(originals, "row").select("toxic", "text"), "examples")
 
 
 def _extreme_shingles(texts: pa.Array) -> pa.Array:
@@ -139,18 +129,55 @@ def _extreme_shingles(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(ends, ["least", "greatest"])
 
 
-def _candidate_cues(examples: DataFrame) -> pa.Table:
-    """The cues that occur most markedly more often in toxic texts, with their total exposure."""
-    schema = "cue long, in_toxic double, exposure double"
-    counts = examples.mapInArrow(_count_cues, schema).groupBy("cue")
+def _fit_lexicon(examples: DataFrame) -> Lexicon:
+    """A cue's strength is the expected margin by which texts that have it are toxic rather than not."""
+    names = ("toxic", "harmless")
+    counts = examples.mapInArrow(_count_cues, "cue long, toxic double, harmless double")
     # Rounding hides the order in which the sums were taken.
-    counts = counts.agg(*(F.round(F.sum(c), 6).alias(c) for c in ("in_toxic", "exposure")))
-    counts = materialize(counts.where(F.col("in_toxic") > SPARSITY / 2), "cue-counts")
-    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).scalar()
-    seen, expected = F.col("in_toxic"), F.col("exposure") * F.least(toxic_share, F.lit(0.5))
-    surprise = seen * F.log(seen / expected) - (seen - expected)
-    marked = counts.where(seen > 1.5 * expected).orderBy(surprise.desc(), "cue")
-    return marked.limit(MAX_CUES).toArrow()
+    sums = [F.round(F.sum(name), 6).alias(name) for name in names]
+    counts = materialize(counts.groupBy("cue").agg(*sums), "cue-counts")
+    in_toxic, in_harmless = (1 + (total or 0) for total in counts.agg(*sums).first())
+    usual_share = in_toxic / (in_toxic + in_harmless)
+
+    toxic, harmless = map(F.col, names)
+    hypotheses = [(usual_share, 1.0), *((share, PRIOR_ODDS) for share in TOXIC_SHARES)]
+    logs = [toxic * np.log(q) + harmless * np.log1p(-q) + np.log(odds) for q, odds in hypotheses]
+    chances = [F.exp(log - F.greatest(*logs)) for log in logs]
+    margin = sum(chance * max(2 * q - 1, 0) for chance, q in zip(chances[1:], TOXIC_SHARES))
+    strongest = (
+        counts.where((toxic > harmless) & (toxic > 1))
+        .select("cue", F.round(margin / sum(chances), 6).alias("strength"))
+        .orderBy(F.desc("strength"), "cue")
+        .limit(MAX_CUES)
+        .toArrow()
+    )
+    return Lexicon(pd.Index(numbers(strongest["cue"])), numbers(strongest["strength"]))
+
+
+def _fit_curve(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """Logistic regression by damped Newton steps. Three numbers per example are collected."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for toxic, words in _example_chunks(batches):
+            _, strength, length = lexicon.features(words).T
+            yield pa.record_batch({"strength": strength, "length": length, "toxic": toxic})
+
+    described = examples.mapInArrow(describe, "strength double, length double, toxic boolean")
+    table = described.toArrow().sort_by([(name, "ascending") for name in described.columns])
+    strength, length, toxic = map(numbers, table.columns)
+    features = np.column_stack([np.ones(len(toxic)), strength, length])
+    curve = np.array(PRIOR_CURVE)
+    for _ in range(100):
+        scores = _logistic(features @ curve)
+        slope = features.T @ (scores - toxic) + curve - PRIOR_CURVE
+        bend = features.T * scores * (1 - scores) @ features + np.eye(len(curve))
+        step = np.linalg.solve(bend, slope)
+        curve -= step / (1 + np.linalg.norm(step))
+    return curve
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
 
 
 def _cues_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,62 +189,20 @@ def _cues_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return cues.view(np.int64), bounds_of(counts + 1)
 
 
-def _exposure(words: Words) -> np.ndarray:
-    """What one occurrence counts for in each text."""
-    return np.maximum(words.counts / SHORT_TEXT_WORDS, 1) ** -0.5
-
-
-def _restored_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def _example_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Words]]:
     for batch in batches:
         for rows in chunks(batch["text"]):
-            yield batch[rows], split_words(batch["text"][rows])
+            yield numbers(batch["toxic"][rows]), split_words(batch["text"][rows])
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples, words in _restored_chunks(batches):
+    """How many toxic and harmless texts have each cue. Repeats within a text add a little."""
+    for toxic, words in _example_chunks(batches):
         cues, bounds = _cues_of(words.vocabulary)
         numbered, distinct = pd.factorize(cues)
-        exposure = _exposure(words)
-        columns = {"in_toxic": exposure * numbers(examples["toxic"]), "exposure": exposure}
-        for name, per_text in columns.items():
-            per_word = np.bincount(words.uses, np.repeat(per_text, words.counts))
-            columns[name] = np.bincount(numbered, per_word[owners(bounds)]).astype(float)
-        yield pa.record_batch({"cue": distinct, **columns})
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch], wanted: pd.Index) -> Iterator[pa.RecordBatch]:
-    """The exposure of each text to each of the ``wanted`` cues that it has."""
-    for examples, words in _restored_chunks(batches):
-        cues, bounds = _cues_of(words.vocabulary)
-        numbered = wanted.get_indexer(cues)
-        found, bounds = words.expand(numbered[numbered >= 0], bounds_of(numbered >= 0)[bounds])
-        pairs, counts = np.unique(owners(bounds) * MAX_CUES + found, return_counts=True)
-        text, cue = np.divmod(pairs, MAX_CUES)
-        exposure = counts * _exposure(words)[text]
-        yield pa.record_batch(
-            {"doc_id": examples["doc_id"].take(text), "cue": cue, "exposure": exposure}
-        )
-
-
-def _fit_weights(
-    found: pa.Table, exposures: np.ndarray, toxic_texts: int, texts: int
-) -> tuple[np.ndarray, float]:
-    """The cues' weights and the base hazard, by expectation maximisation.
-
-    Each toxic text is credited to its cues in proportion to their part of its hazard. Harmless
-    texts enter only through the total ``exposures``, so their rows are never collected.
-    """
-    text, cue = pd.factorize(numbers(found["doc_id"]))[0], numbers(found["cue"])
-    exposure = numbers(found["exposure"])
-    exposures = exposures + PRIOR_EXPOSURE
-    weights = (np.bincount(cue, exposure, len(exposures)) / exposures) ** 2
-    base = 0.01
-    for done in range(FITTING_ROUNDS):
-        hazards = base + np.bincount(text, weights[cue] * exposure, toxic_texts)
-        credit = -1 / np.expm1(-hazards)
-        explained = weights * np.bincount(cue, credit[text] * exposure, len(weights))
-        # The demand rises slowly, so that cues which share their credit do not all fail at once.
-        demand = SPARSITY * min(2 * done / FITTING_ROUNDS, 1)
-        weights = np.maximum(explained - demand, 0) / exposures
-        base = (base * credit.sum() + 0.1) / (texts + 10)
-    return weights, float(base)
+        found, bounds = words.expand(numbered, bounds)
+        pairs, repeats = np.unique(owners(bounds) << 32 | found, return_counts=True)
+        cue, in_toxic, weight = pairs & 0xFFFFFFFF, toxic[pairs >> 32], 1 + np.log(repeats) / 2
+        sides = {"toxic": in_toxic, "harmless": ~in_toxic}
+        counts = {name: np.bincount(cue, weight * own).astype(float) for name, own in sides.items()}
+        yield pa.record_batch({"cue": distinct, **counts})
