@@ -66,7 +66,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._by_word:
             data, bounds = flat_bytes(texts)
-            words = cut_at(data, bounds, _safe_cuts(data))
+            words = cut_at(data, bounds, _safe_cuts(data, bounds))
             packed, ends = flat_bytes(self._recall(words.vocabulary).take(words.uses))
             ends = ends[words.bounds]
         else:
@@ -100,10 +100,12 @@ class TextEncoder:
         return numbers(binary_rows(np.array(ids, self.dtype), bounds_of(lengths)))
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks the last space or line feed before a word, and punctuation after a letter."""
     cuts = np.zeros(len(data), bool)
     cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & _SOLID[data[1:]]
+    # What follows the last byte of a text belongs to the next one.
+    cuts[bounds[bounds > 0] - 1] = False
     marks = np.flatnonzero(_PUNCTUATION[data[1:]])
     cuts[marks[_LETTER[data[marks]]] + 1] = True
     return cuts
