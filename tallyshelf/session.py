@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,5 +37,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """The results of independent steps that each run Spark jobs, sharing the cluster meanwhile."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_callers_job_group = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
         return [step.result() for step in running]

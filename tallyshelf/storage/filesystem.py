@@ -13,6 +13,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     filesystem, path = _resolve(spark, file)
     stream = filesystem.open(path)
@@ -35,13 +40,18 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that lasts until the application exits."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    filesystem, path = _resolve(spark, folder)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that lasts at most until the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._filesystem, self._path = _resolve(spark, self.location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -1,17 +1,40 @@
 """Intermediate rows, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshelf.storage.filesystem import create_temporary_folder
+from tallyshelf.storage.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder that every executor can reach, kept until the application exits."""
-    return create_temporary_folder(spark, _shared_root(spark), f"tallyshelf-{label}")
+    """A new empty folder that every executor can reach.
+
+    It is kept to the end of the enclosing ``scratch_scope``, or else until the application exits.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"tallyshelf-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within, for work whose results are stored elsewhere."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
@@ -33,5 +56,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyshelf-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "tallyshelf").location)
     return context.getCheckpointDir()

@@ -13,6 +13,7 @@ replaces the outputs without deleting anything. A store has one writer at a time
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +32,8 @@ from tallyshelf.storage.scratch import scratch_folder
 
 PARQUET = "parquet"
 MAX_PENDING_UPSERTS = 8
+# This many folders that hold equally many appends are merged into one.
+MERGED_APPENDS = 8
 CONCURRENT_WRITES = 8
 FOLDER_NAME = re.compile(r"v(?P<version>[0-9]+)-[0-9a-f]{8}")
 
@@ -44,6 +47,8 @@ class Output:
     layout: str = PARQUET
     keys: Sequence[str] = ()
     upsert_folders: Sequence[str] = ()
+    appends: Sequence[int] = ()
+    """How many appends each of the last ``folders`` holds."""
 
     @property
     def schema(self) -> StructType:
@@ -58,9 +63,7 @@ class Store:
         self.root = root.rstrip("/")
         self.outputs: dict[str, Output] = {}
         self.progress: dict = {}
-        names = filesystem.list_names(spark, f"{self.root}/commits")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self.version = self._newest_version()
         if self.version:
             commit = json.loads(filesystem.read_text(spark, self._commit_file(self.version)))
             self.outputs = {name: Output(**output) for name, output in commit["outputs"].items()}
@@ -138,6 +141,22 @@ class Store:
         )
         return merge_changes(rows, changes, output.keys)
 
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.is_file(self.spark, self._commit_file(version))
+
+        if is_missing(1):
+            # The store is new, or a retention job has left only its recent commits.
+            names = filesystem.list_names(self.spark, f"{self.root}/commits")
+            commits = [name.removesuffix(".json") for name in names if name.endswith(".json")]
+            return max(map(int, commits), default=0)
+        beyond = 2
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _locate(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
@@ -154,18 +173,31 @@ class Transaction:
         self._pool = pool
         self._writes: dict[str, Future[Output]] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._start(name, lambda: self._write_table(name, rows))
+        self._start(name, lambda: self._write_table(name, rows, rows_per_file))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, creating it if need be. Existing rows are not rewritten."""
+        """Add ``rows`` to a table, creating it if need be.
+
+        Folders of earlier appends are merged the way a counter carries, so that both their number
+        and the times that a row is rewritten grow with the logarithm of the number of appends.
+        """
         if name not in self._store:
             return self.replace(name, rows)
         current = self._current(name, rows)
-        self._start(
-            name, lambda: replace(current, folders=[*current.folders, self._write(name, rows)])
-        )
+        appends, held = list(current.appends), 1
+        while appends[1 - MERGED_APPENDS :] == [held] * (MERGED_APPENDS - 1):
+            appends, held = appends[: 1 - MERGED_APPENDS], held * MERGED_APPENDS
+        kept = len(current.folders) - len(current.appends) + len(appends)
+        if merged := current.folders[kept:]:
+            rows = self._store.read_output(Output(current.schema_json, merged)).unionByName(rows)
+
+        def write() -> Output:
+            folders = [*current.folders[:kept], self._write(name, rows)]
+            return replace(current, folders=folders, appends=[*appends, held])
+
+        self._start(name, write)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], deleted: str | None = None
@@ -223,12 +255,13 @@ class Transaction:
             raise ValueError(f"{name} has columns {stored}, not {dict(rows.dtypes)}")
         return current
 
-    def _write_table(self, name: str, rows: DataFrame) -> Output:
-        return Output(rows.schema.jsonValue(), [self._write(name, rows)])
+    def _write_table(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> Output:
+        return Output(rows.schema.jsonValue(), [self._write(name, rows, rows_per_file)])
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(f"{self._store.root}/{folder}")
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        writer.parquet(f"{self._store.root}/{folder}")
         return folder
 
     def _new_folder(self, name: str) -> str:

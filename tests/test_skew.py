@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyshelf.operators import components
 from tallyshelf.operators.components import connected_components
 from tallyshelf.operators.skew import join_inner, join_left, lookup_join
 from tests.support.compare import assert_rows, plan_of, rows_of
@@ -62,8 +63,11 @@ def test_a_side_that_spark_can_broadcast_is_not_salted(left, right):
     assert "_salt" not in plan_of(lookup_join(left, right, ["key"], ["a"]))
 
 
-@pytest.mark.parametrize("edges_per_batch", ["10", "10000"])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, edges_per_batch):
+@pytest.mark.parametrize("edges_per_batch, last_pass", [("10", 5), ("10000", 0), ("10", 10_000)])
+def test_components_of_a_long_chain_a_star_and_a_pair(
+    spark, configure, monkeypatch, edges_per_batch, last_pass
+):
+    monkeypatch.setattr(components, "LAST_PASS_EDGES", last_pass)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = random.Random(1).sample(range(1000), 300)
     star = list(range(1000, 1200))
@@ -74,3 +78,4 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, edges_pe
 
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in rows_of(groups)) == [[-2, -1], sorted(chain), star]
+    assert all(name == nodes[0] for name, nodes in rows_of(groups))

@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyshelf.session import side_by_side
+from tallyshelf.storage import filesystem
 from tallyshelf.storage import store as store_module
-from tallyshelf.storage.scratch import CHECKPOINT_SETTING, materialize
+from tallyshelf.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from tallyshelf.storage.store import Store
 from tests.support.compare import assert_rows
 from tests.support.encoders import frame
@@ -70,3 +72,25 @@ def test_intermediate_rows_go_to_the_sessions_checkpoint_folder(spark):
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert rows.inputFiles()
     assert all(root.removeprefix("file:") in file for file in rows.inputFiles())
+
+
+def test_a_scope_frees_only_the_scratch_that_was_made_in_it(spark):
+    outer = materialize(spark.range(3), "outer")
+    with scratch_scope():
+        inner = side_by_side(spark, lambda: materialize(outer, "threaded"))
+        inner.append(materialize(outer, "inner"))
+    assert not any(filesystem.is_file(spark, file) for rows in inner for file in rows.inputFiles())
+    assert outer.count() == 3
+
+
+def test_many_appends_leave_few_folders_and_are_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_APPENDS", 4)
+    for number in range(51):
+        store = Store(spark, str(tmp_path))
+        assert store.version == number
+        with store.transaction() as writes:
+            writes.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        monkeypatch.setattr(filesystem, "list_names", None)
+        assert len(store.folders("numbers")) <= 9
+    assert store.outputs["numbers"].appends == [16, 16, 16, 1, 1]
+    assert_rows(store.read("numbers"), [(number,) for number in range(51)])
