@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Wide enough to add up any number of 64-bit integers.
+WIDE_INTEGER = "decimal(38, 0)"
+
 
 def nan_to_null(value: Column | str) -> Column:
     """Null for NaN, which Spark would otherwise sort and compare above every number."""
@@ -28,3 +31,9 @@ def clamp_lower(value: Column, floor: float = 0) -> Column:
 def times(left: Column, right: Column) -> Column:
     """A product in which zero wins, even against a factor that has overflowed to infinity."""
     return F.when((left == 0) | (right == 0), 0).otherwise(left * right)
+
+
+def wide_integer(value: Column) -> Column:
+    """A finite number truncated toward zero. One beyond 64 bits stays beyond, but raises no error."""
+    beyond = (F.signum(value) * F.least(F.abs(value), F.lit(1e20))).cast(WIDE_INTEGER)
+    return F.when(F.abs(value) < 2.0**63, value.cast("long").cast(WIDE_INTEGER)).otherwise(beyond)

@@ -1,8 +1,6 @@
-"""Arithmetic updates as struct values, so that a run of them can be kept, applied and combined.
+"""Arithmetic updates as struct values, so that a run of them can be kept and applied in order.
 
-A step takes ``x`` to ``x * factor + shift``, held between ``low`` and ``high``; a null bound is no
-bound. Two steps in a row are again one step. That lets a long run be combined in parallel
-pieces, although a floor makes the order of the steps matter.
+A step takes ``x`` to ``x * factor + shift``, but not below ``low``; a null ``low`` is no bound.
 """
 
 from pyspark.sql import Column
@@ -11,15 +9,9 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.numbers import times
 
 
-def step(seq: Column, factor: Column, shift: Column, low: Column, high: Column) -> Column:
+def step(seq: Column, factor: Column, shift: Column, low: Column) -> Column:
     """A step. ``seq`` comes first so that sorting steps puts them in log order."""
-    return F.struct(
-        seq.alias("seq"),
-        factor.alias("factor"),
-        shift.alias("shift"),
-        low.alias("low"),
-        high.alias("high"),
-    )
+    return F.struct(seq.alias("seq"), factor.alias("factor"), shift.alias("shift"), low.alias("low"))
 
 
 def apply_steps(value: Column | str, steps: Column | str) -> Column:
@@ -27,26 +19,21 @@ def apply_steps(value: Column | str, steps: Column | str) -> Column:
     return F.aggregate(steps, value, _apply)
 
 
-def combine_steps(steps: Column) -> Column:
-    """An array of at most one step that does what ``steps`` does, up to floating-point error."""
+def combine_shifts(steps: Column) -> Column:
+    """An array of at most one step that does exactly what ``steps`` on whole numbers do.
+
+    All their factors must be 1. Floating-point steps cannot be combined, as each one rounds.
+    """
+
+    def chain(first: Column, second: Column) -> Column:
+        low = F.greatest(first["low"] + second["shift"], second["low"])
+        return step(second["seq"], second["factor"], first["shift"] + second["shift"], low)
+
     count = F.size(steps)
-    combined = F.aggregate(F.slice(steps, 2, count), steps[0], _chain)
+    combined = F.aggregate(F.slice(steps, 2, count), steps[0], chain)
     return F.when(count > 1, F.array(combined)).otherwise(steps)
 
 
 def _apply(value: Column, change: Column) -> Column:
     moved = times(value, change["factor"]) + change["shift"]
-    return F.when(value.isNotNull(), F.least(F.greatest(moved, change["low"]), change["high"]))
-
-
-def _chain(first: Column, second: Column) -> Column:
-    factor, low, high = second["factor"], first["low"], first["high"]
-    # A negative factor turns the earlier upper bound into a lower one, and the other way about.
-    flips = factor < 0
-    return step(
-        second["seq"],
-        times(first["factor"], factor),
-        times(first["shift"], factor) + second["shift"],
-        F.coalesce(_apply(F.when(flips, high).otherwise(low), second), second["low"]),
-        F.coalesce(_apply(F.when(flips, low).otherwise(high), second), second["high"]),
-    )
+    return F.when(value.isNotNull(), F.greatest(moved, change["low"]))

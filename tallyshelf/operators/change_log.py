@@ -1,34 +1,34 @@
 """Replaying an ordered log of updates and deletes by aggregating and joining.
 
 A log row has a key, a unique ``seq``, a ``method``, ``param_num`` and ``param_text``. A command
-hits every table row with its key. Replay has three stages:
-
-1. Each valid command becomes an *effect*: a row that says what it does to each target column.
-2. The effects of a key are merged into one *net* effect with the same columns.
-3. The net effects are joined to the table and applied to each row's own values.
-
-An effect has the key, ``seq``, the number of ``UPDATES``, the ``DELETED_AT`` position, and for a
-target such as ``price`` those of these columns that its rules call for:
+hits every table row with its key. Each valid command becomes an *effect*: a row with the key,
+``seq``, the number of ``UPDATES``, the ``DELETED_AT`` position, and for a target such as ``price``
+those of these columns that its rules call for:
 
 ``price_set``, ``price_set_at``
-    The last value assigned, and its ``seq``.
+    The value assigned, and its ``seq``.
 ``price_shift``
-    The sum of the increments, where their order cannot matter.
-``price_steps``
-    Otherwise, the arithmetic steps since the last assignment, in order.
+    An increment, where the order of increments cannot matter.
+``price_step``
+    Otherwise, an arithmetic step.
+
+A first scan of the log sums up all but the steps per key. A second gathers only the steps that
+still matter: those of surviving keys since their last assignment. They are carried out one by one,
+however many there are, so results equal those of a command-by-command replay to the last bit.
 
-All but the steps are ordinary aggregates that combine before the shuffle. Steps are carried out
-one by one, so results equal those of a command-by-command replay to the last bit. Only very
-long runs are combined instead, which bounds the memory per key and the work per row.
+Whole numbers are worked out as decimals, so only a surviving row whose final value does not fit in
+64 bits is an error.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyshelf.functions.steps import apply_steps, combine_steps, step
+from tallyshelf.functions.numbers import WIDE_INTEGER, wide_integer
+from tallyshelf.functions.steps import apply_steps, combine_shifts, step
+from tallyshelf.operators import ordered
 from tallyshelf.operators.change_rules import (
     ARITHMETIC,
     ASSIGNING,
@@ -41,14 +41,19 @@ from tallyshelf.operators.change_rules import (
     rules_with,
 )
 from tallyshelf.operators.conform import default_missing_columns
-from tallyshelf.operators.ordered import HEAVY, fold, plan_blocks
+from tallyshelf.operators.long_runs import carry_through
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.skew import lookup_join
+from tallyshelf.storage.scratch import materialize
 
 UPDATES = "updates"
 DELETED_AT = "deleted_at"
-# A longer run of steps is combined once, rather than carried out on every row of its key.
-MAX_STEPS_PER_ROW = 512
+# Up to this many steps travel with each row of their key. More take the way of ``long_runs``,
+# which gives the same values.
+SHORT_RUN = 1024
+
+_STEP_COUNT = "_step_count"
+_IS_LONG = "_is_long"
 
 
 def apply_change_log(
@@ -64,7 +69,7 @@ def apply_change_log(
     may rename the ``key``, ``seq``, ``row_id`` and ``counter`` columns of ``Replay``.
     """
     replay = Replay(rules, table.schema, columns, **names)
-    replayed = replay.apply(table, replay.net(replay.effects(log)))
+    replayed = replay.apply(table, replay.effects(log))
     survivors = replayed.where(F.col(DELETED_AT).isNull()).drop(DELETED_AT)
     return survivors.select(*columns) if columns else survivors
 
@@ -102,69 +107,91 @@ class Replay:
         valid = log.where(F.col(self.key).isNotNull() & is_valid_command(self.rules))
         return valid.select(self.key, *keep, *_named(effect))
 
-    def net(self, effects: DataFrame) -> DataFrame:
-        """Merge effects into one per key."""
-        net = self._totals(effects)
-        for target in self._ordered:
-            net = net.join(self._live_steps(effects, target), self.key, "left")
-        return net
-
-    def apply(self, table: DataFrame, net: DataFrame) -> DataFrame:
-        """Every row of ``table`` after the net effects. Deleted rows have a ``DELETED_AT``."""
+    def totals(self, effects: DataFrame) -> DataFrame:
+        """All but the steps, as one effect per key. It is stored if there are steps to look up."""
+        totals = {self.seq: F.max(self.seq), UPDATES: F.sum(UPDATES), DELETED_AT: F.min(DELETED_AT)}
+        for target in self._targets:
+            totals |= target.totals()
+        if not self._ordered:
+            return effects.groupBy(self.key).agg(*_named(totals))
+        most_live_steps = sum(target.most_live_steps() for target in self._ordered)
+        totals[_STEP_COUNT] = sum(F.count(target.step_at) for target in self._ordered)
+        totals[_IS_LONG] = totals[DELETED_AT].isNull() & (most_live_steps > SHORT_RUN)
+        return materialize(effects.groupBy(self.key).agg(*_named(totals)), "log-totals")
+
+    def apply(
+        self, table: DataFrame, effects: DataFrame, totals: DataFrame | None = None
+    ) -> DataFrame:
+        """Every row of ``table`` after the effects, whose ``totals`` may be at hand already.
+
+        Deleted rows have a ``DELETED_AT``, and null in every target.
+        """
         zero = F.lit(0).cast("long")
-        table = default_missing_columns(table, {self.counter: zero})
-        for target in self._ordered:
-            net = net.withColumns(target.settled())
+        rows = table = default_missing_columns(table, {self.counter: zero})
+        net = totals = self.totals(effects) if totals is None else totals
         final = {target.name: target.final_value() for target in self._targets}
+        if self._ordered:
+            blocks = self._blocks(self._live_steps(effects, totals))
+            if not totals.where(_IS_LONG).isEmpty():
+                blocks = materialize(blocks, "log-steps")
+                for target in self._ordered:
+                    rows = self._with_long_run_end(rows, totals, blocks, target)
+                    final[target.name] = F.coalesce(target.end, final[target.name])
+            short = blocks.where(~F.col(_IS_LONG)).drop(_IS_LONG, "_block")
+            net = totals.join(short, self.key, "left")
+            for target in self._ordered:
+                net = net.withColumns(target.settled())
+
+        survives = F.isnull(DELETED_AT)
+        for target in self._targets:
+            final[target.name] = F.when(survives, final[target.name].cast(target.sql_type))
         final[self.counter] = F.col(self.counter) + F.coalesce(UPDATES, zero)
-        joined = lookup_join(table, net.drop(self.seq), [self.key], [self.row_id], "left")
+        joined = lookup_join(rows, net.drop(self.seq), [self.key], [self.row_id], "left")
         return joined.withColumns(final).select(*table.columns, DELETED_AT)
 
     def prune(self, effects: DataFrame) -> DataFrame:
         """Fewer effects with the same outcome, even once late commands are added to them.
 
-        A key keeps one row of totals. Its steps since the last assignment stay apart, because a
-        late assignment may still land between them.
+        A key keeps one row of totals. Unless it is deleted, its steps since the last assignment
+        stay apart, because a late assignment may still land between them.
         """
-        totals = self._totals(effects)
-        kept = [totals]
-        for target in self._ordered:
-            steps = effects.select(self.key, self.seq, target.steps).dropna()
-            if target.assignments:
-                assigned = effects.dropna(subset=target.set_at).groupBy(self.key)
-                last = assigned.agg(F.max(target.set_at).alias(target.set_at))
-                steps = lookup_join(steps, last, [self.key], [self.seq], "left")
-                steps = steps.where(target.is_live(F.col(self.seq))).drop(target.set_at)
-            kept.append(steps)
+        totals = self.totals(effects)
+        kept = [totals, self._live_steps(effects, totals)] if self._ordered else [totals]
         return union_all(kept).select(effects.columns)
 
-    def _totals(self, effects: DataFrame) -> DataFrame:
-        totals = {self.seq: F.max(self.seq), UPDATES: F.sum(UPDATES), DELETED_AT: F.min(DELETED_AT)}
-        for target in self._targets:
-            totals |= target.totals()
-        return effects.groupBy(self.key).agg(*_named(totals))
-
-    def _live_steps(self, effects: DataFrame, target: "_Target") -> DataFrame:
-        """Each key's steps for ``target`` since its last assignment, in order."""
-        # The blocks of the fold bound the number of steps that any one group can collect.
-        gathered = {target.steps: F.flatten(F.collect_list(target.steps))}
-        if target.assignments:
-            gathered[target.set_at] = F.max(target.set_at)
-            # An assignment must reach the block whose earlier steps it cancels, even when it
-            # comes as part of a key's totals.
-            effects = effects.withColumn(self.seq, F.coalesce(target.set_at, self.seq))
-        own = effects.select(self.key, self.seq, *gathered).dropna("all", subset=list(gathered))
-        live = F.sort_array(F.filter(target.steps, lambda change: target.is_live(change.seq)))
-
-        def gather(groups: GroupedData) -> DataFrame:
-            merged = groups.agg(F.max(self.seq).alias(self.seq), *_named(gathered))
-            return merged.withColumn(target.steps, live)
-
-        def shrink(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(target.steps, target.steps_combined_if(F.col(HEAVY)))
-
-        folded = fold(own, plan_blocks(own, self.key, self.seq), gather, shrink)
-        return folded.select(self.key, target.steps)
+    def _live_steps(self, effects: DataFrame, totals: DataFrame) -> DataFrame:
+        """The steps of surviving keys since their last assignment."""
+        names = [target.step for target in self._ordered]
+        steps = effects.select(self.key, self.seq, *names).dropna("all", subset=names)
+        assigned_at = [target.set_at for target in self._ordered if target.assignments]
+        limits = totals.where(F.col(_STEP_COUNT) > 0).select(
+            self.key, DELETED_AT, _IS_LONG, _STEP_COUNT, *assigned_at
+        )
+        joined = lookup_join(steps, limits, [self.key], [self.seq], row_count=_STEP_COUNT)
+        live = [F.when(target.is_live(), F.col(target.step)) for target in self._ordered]
+        kept = joined.select(self.key, self.seq, _IS_LONG, *_named(dict(zip(names, live))))
+        return kept.dropna("all", subset=names)
+
+    def _blocks(self, steps: DataFrame) -> DataFrame:
+        """Sorted arrays of steps: one for a short run, and one per stretch of the log for a long."""
+        block = F.when(F.col(_IS_LONG), F.shiftright(self.seq, ordered.BLOCK_BITS)).alias("_block")
+        gathered = {target.steps: target.gathered() for target in self._ordered}
+        return steps.groupBy(self.key, _IS_LONG, block).agg(*_named(gathered))
+
+    def _with_long_run_end(
+        self, rows: DataFrame, totals: DataFrame, blocks: DataFrame, target: "_Target"
+    ) -> DataFrame:
+        """Add the target's ``end`` value to the rows of keys with long runs."""
+        keys, ids = [self.key], [self.row_id]
+        started = lookup_join(rows, totals.where(_IS_LONG).drop(self.seq), keys, ids, "left")
+        start = F.when(F.col(_IS_LONG), target.start_value())
+        started = started.select(*rows.columns, start.alias("_start"))
+        runs = blocks.where(_IS_LONG).select(self.key, "_block", target.steps)
+        ends = carry_through(
+            started.select(self.key, "_start").toDF("key", "start"), runs.toDF("key", "block", "steps")
+        )
+        ends = ends.toDF(self.key, "_start", target.end)
+        return lookup_join(started, ends, [self.key, "_start"], ids, "left").drop("_start")
 
 
 class _Target:
@@ -176,13 +203,16 @@ class _Target:
             if sql_type not in TARGET_TYPES[rule.action]:
                 raise ValueError(f"{method} cannot {rule.action} a column of type {sql_type}")
         self.name, self.sql_type = name, sql_type
-        self.set_to, self.set_at = f"{name}_set", f"{name}_set_at"
-        self.shift, self.steps = f"{name}_shift", f"{name}_steps"
+        self.is_whole = sql_type == "bigint"
+        self.work_type = WIDE_INTEGER if self.is_whole else sql_type
+        self.set_to, self.set_at, self.shift = f"{name}_set", f"{name}_set_at", f"{name}_shift"
+        self.step, self.steps, self.end = f"{name}_step", f"{name}_steps", f"{name}_end"
+        self.step_at = f"{self.step}.seq"
         self.assignments = rules_with(own, *ASSIGNING)
         self.arithmetic = rules_with(own, *ARITHMETIC)
         # Integer increments commute, unless a floor or an assignment comes between them.
         self.is_summed = (
-            sql_type == "bigint"
+            self.is_whole
             and not self.assignments
             and all(rule.floor is None for rule in own.values())
         )
@@ -194,9 +224,9 @@ class _Target:
             columns[self.set_to] = _by_method(self.assignments, self._assigned)
             columns[self.set_at] = _by_method(self.assignments, lambda _: seq)
         if self.is_summed:
-            columns[self.shift] = _by_method(self.arithmetic, self._increment)
+            columns[self.shift] = _by_method(self.arithmetic, self._operand)
         if self.is_ordered:
-            columns[self.steps] = _by_method(self.arithmetic, lambda rule: self._steps(rule, seq))
+            columns[self.step] = _by_method(self.arithmetic, lambda rule: self._step(rule, seq))
         return columns
 
     def totals(self) -> dict[str, Column]:
@@ -207,50 +237,62 @@ class _Target:
             }
         return {self.shift: F.sum(self.shift)} if self.is_summed else {}
 
-    def is_live(self, seq: Column) -> Column:
-        """Whether a step at ``seq`` comes after the last assignment, and so still counts."""
+    def most_live_steps(self) -> Column:
+        """An aggregate: no more steps than positions can follow a key's last assignment."""
+        if not self.assignments:
+            return F.count(self.step_at)
+        positions = F.try_subtract(F.max(self.step_at), F.max(self.set_at))
+        return F.greatest(F.least(F.count(self.step_at), positions), F.lit(0))
+
+    def is_live(self) -> Column:
+        """Whether a step still counts, given the totals of its key."""
         if not self.assignments:
-            return F.lit(True)
-        return F.isnull(self.set_at) | (seq > F.col(self.set_at))
+            return F.isnull(DELETED_AT)
+        is_later = F.isnull(self.set_at) | (F.col(self.step_at) > F.col(self.set_at))
+        return F.isnull(DELETED_AT) & is_later
 
-    def steps_combined_if(self, condition: Column) -> Column:
-        steps = F.col(self.steps)
-        return F.when(condition, combine_steps(steps)).otherwise(steps)
+    def gathered(self) -> Column:
+        steps = F.sort_array(F.collect_list(self.step))
+        return combine_shifts(steps) if self.is_whole else steps
 
     def settled(self) -> dict[str, Column]:
         """Do once per key whatever does not depend on a row's own value."""
-        steps = self.steps_combined_if(F.size(self.steps) > MAX_STEPS_PER_ROW)
         if not self.assignments:
-            return {self.steps: steps}
+            return {}
         return {
-            self.set_to: apply_steps(self.set_to, self.steps),
-            self.steps: F.when(F.isnull(self.set_to), steps),
+            self.set_to: F.coalesce(apply_steps(self.set_to, self.steps), self.set_to),
+            self.steps: F.when(F.isnull(self.set_to), F.col(self.steps)),
         }
 
+    def start_value(self) -> Column:
+        own = F.col(self.name).cast(self.work_type)
+        return F.coalesce(self.set_to, own) if self.assignments else own
+
     def final_value(self) -> Column:
-        value = F.col(self.name)
+        value = self.start_value()
         if self.is_summed:
             return value + F.coalesce(self.shift, F.lit(0))
-        if self.is_ordered:
-            value = F.coalesce(apply_steps(value, self.steps), value)
-        return F.coalesce(self.set_to, value) if self.assignments else value
+        return F.coalesce(apply_steps(value, self.steps), value) if self.is_ordered else value
 
     def _assigned(self, rule: Rule) -> Column:
         if rule.action == Action.FLAG:
             return F.expr(rule.test).eqNullSafe(True)
-        return F.greatest("param_num", F.lit(rule.floor)).cast(self.sql_type)
+        return F.greatest(self._operand(rule), self._number(rule.floor))
 
-    def _increment(self, rule: Rule) -> Column:
+    def _operand(self, rule: Rule) -> Column:
         param = F.col("param_num")
-        return (-param if rule.action == Action.SUBTRACT else param).cast(self.sql_type)
+        return self._number(-param if rule.action == Action.SUBTRACT else param)
+
+    def _number(self, value: Column | float | None) -> Column:
+        number = F.lit(value).cast("double")
+        return wide_integer(number) if self.is_whole else number
 
-    def _steps(self, rule: Rule, seq: Column) -> Column:
+    def _step(self, rule: Rule, seq: Column) -> Column:
         if rule.action == Action.SCALE:
-            factor, shift = 1 + F.col("param_num") / 100, F.lit(0)
+            factor, shift = 1 + F.col("param_num") / 100, self._number(0)
         else:
-            factor, shift = F.lit(1), self._increment(rule)
-        parts = (factor, shift, F.lit(rule.floor), F.lit(None))
-        return F.array(step(seq, *(part.cast(self.sql_type) for part in parts)))
+            factor, shift = self._number(1), self._operand(rule)
+        return step(seq, factor, shift, self._number(rule.floor))
 
 
 def _by_method(rules: Rules, value_of: Callable[[Rule], Column]) -> Column:

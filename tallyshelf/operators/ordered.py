@@ -1,4 +1,4 @@
-"""Per-key folds and running totals in which no key has to fit in one task.
+"""Per-key running totals in which no key has to fit in one task.
 
 Rows carry a position, an integer that is unique within their key. A light key is handled as one
 group. A heavy key is cut into blocks of ``2 ** BLOCK_BITS`` consecutive positions, those blocks
@@ -9,7 +9,7 @@ unique, no block at any level exceeds ``2 ** BLOCK_BITS`` rows, however they are
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.skew import KEY_HASH, fits_one_task, lookup_join, probe_keys
@@ -78,23 +78,6 @@ def plan_blocks(rows: DataFrame, key: str, position: str) -> Blocks:
     return Blocks(key, position, levels, materialize(heavy.select(KEY_HASH), "heavy-keys"))
 
 
-def fold(
-    rows: DataFrame,
-    blocks: Blocks,
-    merge: Callable[[GroupedData], DataFrame],
-    shrink: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Reduce ``rows`` to one row per key, level by level.
-
-    ``merge`` aggregates a group into one row of the same columns, whose position is that of any
-    row in the group. ``shrink`` brings a merged row down to a fixed size where ``HEAVY`` is true.
-    """
-    rows = blocks.mark(rows)
-    for level in range(1, blocks.levels + 1):
-        rows = shrink(merge(rows.groupBy(blocks.label(level).alias(_BLOCK), blocks.key, HEAVY)))
-    return merge(rows.groupBy(blocks.key))
-
-
 def running(
     rows: DataFrame,
     blocks: Blocks,

@@ -29,17 +29,24 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    row_count: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a table that has few rows per key.
 
     ``spread_by`` names columns of ``rows`` that vary within a key, such as an id. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing. If a column of
+    ``lookup`` has the ``row_count`` of each key, ``rows`` need not be probed for heavy keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = None if fits_one_task(rows) else _salt_counts(rows, keys)
+    if fits_one_task(rows):
+        salts = None
+    elif row_count:
+        salts = _salts_for(lookup.select(F.xxhash64(*keys), row_count).toDF(KEY_HASH, "row_count"))
+    else:
+        salts = _salt_counts(rows, keys)
     if salts is None:
         return rows.join(lookup, list(keys), how)
     dealt, repeated = _salt(rows, lookup, keys, spread_by, salts, "_salt")
@@ -104,12 +111,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    return _salts_for(probe_keys(rows, keys, ROWS_PER_SALT))
+
+
+def _salts_for(counts: DataFrame) -> DataFrame | None:
     """How many salts each heavy key gets, or ``None`` if there are no heavy keys.
 
     The list is collected so that both sides of the join, and any retried task, see the same one.
     """
-    spark = rows.sparkSession
-    counts, row_count = probe_keys(rows, keys, ROWS_PER_SALT), F.col("row_count")
+    spark, row_count = counts.sparkSession, F.col("row_count")
     total = counts.agg(F.sum(row_count)).scalar()
     heavy = counts.where((row_count > ROWS_PER_SALT) & (row_count > MIN_SALTED_SHARE * total))
     # Several salts per partition even out the luck of hashing; more would gain nothing.

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyshelf.functions.steps import apply_steps
-from tallyshelf.operators.change_log import DELETED_AT, UPDATES, Replay
+from tallyshelf.operators.change_log import DELETED_AT, Replay
 from tallyshelf.operators.change_rules import Rules, has_usable_param, is_delete, is_known_method
 from tallyshelf.operators.relational import count_by, without_nan
 from tallyshelf.operators.sketches import frequent_values
@@ -26,15 +25,27 @@ def net_changes(updates: DataFrame) -> DataFrame:
     A row's final price is ``set_price``, or its own if that is null, times ``price_factor``.
     """
     replay = Replay(STOCK_RULES, StructType.fromDDL(TABLE_SCHEMAS[PRODUCTS]))
+    effects = replay.effects(updates)
+    totals = replay.totals(effects)
+    # The changes are what the log makes of a row that costs 1 and has no stock, if it sets no price.
+    blank = totals.select(
+        "name",
+        F.xxhash64("name").alias("id"),
+        F.col("price_set").alias("set_price"),
+        F.lit(1.0).alias("price"),
+        F.lit(0).cast("long").alias("quantity"),
+        F.lit(None).cast("boolean").alias("is_available"),
+    )
+    unpriced = totals.withColumn("price_set", F.lit(None).cast("double"))
     removed = F.col(DELETED_AT).isNotNull()
     changes = {
-        "set_price": F.col("price_set"),
-        "price_factor": F.coalesce(apply_steps(F.lit(1.0), "price_steps"), F.lit(1.0)),
-        "quantity_delta": F.coalesce("quantity_shift", F.lit(0)),
-        "is_available": F.col("is_available_set"),
-        "update_count": F.col(UPDATES),
+        "set_price": F.col("set_price"),
+        "price_factor": F.col("price"),
+        "quantity_delta": F.col("quantity"),
+        "is_available": F.col("is_available"),
+        "update_count": F.col("update_counter"),
     }
-    return replay.net(replay.effects(updates)).select(
+    return replay.apply(blank, effects, unpriced).select(
         "name",
         removed.alias("removed"),
         *(F.when(~removed, value).alias(name) for name, value in changes.items()),
@@ -102,7 +113,7 @@ def replay_balance(
     """Rows and units per category before and after the log: after = before - removed + moved."""
     table = opening_stock(products).withColumn("opening", F.col("quantity"))
     replay = Replay(rules, table.schema, columns=["quantity"])
-    replayed = replay.apply(table, replay.net(replay.effects(updates)))
+    replayed = replay.apply(table, replay.effects(updates))
     kept = F.col(DELETED_AT).isNull()
     opening, closing = F.col("opening"), F.col("quantity")
 

@@ -27,7 +27,7 @@ def change_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     """
     # ``amount`` is a price once ``priced`` is true, and until then a factor on the row's own price.
     # Prices are never negative, so stopping each factor at zero stops the price there too.
-    factor = clamp_lower(F.col("price_steps")[0].factor)
+    factor = clamp_lower(F.col("price_step.factor"))
     commands = _effects(products, updates, ["price", "quantity", "is_available"]).select(
         "name",
         "seq",
@@ -54,7 +54,7 @@ def change_history(products: DataFrame, updates: DataFrame) -> DataFrame:
         "seq",
         "method",
         price.alias("price"),
-        (F.col("quantity") + F.coalesce("moved", F.lit(0))).alias("quantity"),
+        (F.col("quantity") + F.coalesce("moved", F.lit(0))).cast("long").alias("quantity"),
         F.coalesce("flag", "is_available").alias("is_available"),
         F.col(UPDATES).alias("update_counter"),
     )
@@ -115,15 +115,20 @@ def stock_shortfalls(products: DataFrame, updates: DataFrame) -> DataFrame:
         "name", "seq", DELETED_AT, F.col("quantity_shift").alias("level")
     )
     moves = running_totals(commands, "name", "seq", level=F.sum, **{DELETED_AT: F.min})
-    moves = moves.where(F.col(DELETED_AT).isNull())
+    # A level beyond 64 bits is sorted to the far end. It is an error only if a result needs it.
+    held_level = F.least(F.greatest("level", F.lit(-(2**63))), F.lit(2**63 - 1)).cast("long")
+    moves = moves.where(F.col(DELETED_AT).isNull()).select(
+        "name", held_level.alias("level"), F.col("level").alias("moved"), "seq"
+    )
     lots = products.selectExpr("id", "name", "quantity", "-1 - quantity AS level").dropna()
 
-    marks = union_all([moves.select("name", "level", "seq"), lots.select("name", "level")])
+    marks = union_all([moves, lots.select("name", "level")])
     levels = materialize(
         marks.groupBy("name", "level").agg(
             F.count("seq").alias("short_count"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
+            F.min("moved").alias("moved"),
             F.bool_or(F.col("seq").isNull()).alias("has_lots"),
         ),
         "stock-levels",
@@ -133,7 +138,7 @@ def stock_shortfalls(products: DataFrame, updates: DataFrame) -> DataFrame:
     extremes = (
         levels.dropna(subset="last_seq")
         .groupBy("name")
-        .agg(F.min("level").alias("lowest"), F.max_by("level", "last_seq").alias("latest"))
+        .agg(F.min("moved").alias("lowest"), F.max_by("moved", "last_seq").alias("latest"))
     )
     short_lots = lookup_join(lots, extremes, ["name"], ["id"]).where("lowest <= level")
     return lookup_join(short_lots, short, ["name", "level"], ["id"]).select(
@@ -141,8 +146,8 @@ def stock_shortfalls(products: DataFrame, updates: DataFrame) -> DataFrame:
         "name",
         "first_seq",
         "short_count",
-        (F.col("quantity") + F.col("lowest")).alias("min_quantity"),
-        (F.col("quantity") + F.col("latest")).alias("last_quantity"),
+        (F.col("quantity") + F.col("lowest")).cast("long").alias("min_quantity"),
+        (F.col("quantity") + F.col("latest")).cast("long").alias("last_quantity"),
     )
 
 

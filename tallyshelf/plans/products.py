@@ -9,6 +9,7 @@ from tallyshelf.functions.numbers import clamp_lower, nan_to_null
 from tallyshelf.operators.change_log import apply_change_log
 from tallyshelf.operators.change_rules import Action, Rule, Rules
 from tallyshelf.operators.relational import filter_threshold, summarise, top_k
+from tallyshelf.storage.scratch import scratch_scope
 from tallyshelf.storage.store import Store
 
 PRODUCTS = "products"
@@ -97,7 +98,7 @@ def merge_change_log(
         raise LateCommandsError(f"The log has gained {late} commands before position {merged_to}")
 
     for last_seq, commands in zip(ends, counts):
-        with store.transaction(last_seq=last_seq, commands=commands) as writes:
+        with scratch_scope(), store.transaction(last_seq=last_seq, commands=commands) as writes:
             writes.replace(PRODUCTS, apply_change_log(table, pending.where(seq <= last_seq), rules))
         table, pending = store.read(PRODUCTS), updates.where(seq > last_seq)
     if PRODUCTS not in store:

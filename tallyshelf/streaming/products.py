@@ -3,8 +3,8 @@
 A late command takes effect at its own position in the log, so the current row alone is not enough
 to apply it. The store also holds a journal of effects. Each batch adds to the journal, replays the
 names that it touches from their opening rows, and upserts only those rows. Now and then the
-journal is pruned to what can still matter: one row per name, plus the order-dependent changes
-since the last assignment.
+journal is pruned to what can still matter: one row per name, plus a surviving name's
+order-dependent changes since the last assignment. Commands for unknown names are never stored.
 """
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,14 @@ from tallyshelf.operators.change_log import DELETED_AT, Replay
 from tallyshelf.operators.change_rules import Rules
 from tallyshelf.operators.skew import lookup_join
 from tallyshelf.plans.products import PRODUCTS, STOCK_RULES, opening_stock
+from tallyshelf.storage.scratch import materialize
 from tallyshelf.storage.store import Store, Transaction
 from tallyshelf.streaming.batches import start_batches
 
 OPENING = "opening_products"
 JOURNAL = "journal"
-TOUCHED = "names_in_last_batch"
-PRUNE_EVERY = 8
+NAMES = "product_names"
+PRUNE_EVERY = 7
 
 
 def keep_products(
@@ -36,19 +37,21 @@ def keep_products(
         with store.transaction() as writes:
             writes.replace(OPENING, opening_stock(products))
             writes.replace(PRODUCTS, opening_stock(products))
-    opening = store.read(OPENING)
+            writes.replace(NAMES, products.select("name").distinct())
+    opening, names = store.read(OPENING), store.read(NAMES)
     replay = Replay(rules, opening.schema)
 
     def merge_batch(batch: DataFrame, writes: Transaction) -> None:
-        writes.replace(TOUCHED, batch.select("name").distinct())
+        touched = batch.select("name").distinct().join(names, "name")
+        touched = materialize(touched, "touched-names")
+        batch = lookup_join(batch, touched, ["name"], ["seq"], "left_semi")
         if JOURNAL in store and len(store.folders(JOURNAL)) >= PRUNE_EVERY:
             writes.replace(JOURNAL, replay.prune(store.read(JOURNAL).unionByName(batch)))
         else:
             writes.append(JOURNAL, replay.prune(batch))
-        touched = writes.written(TOUCHED)
         effects = lookup_join(writes.written(JOURNAL), touched, ["name"], ["seq"], "left_semi")
         rows = lookup_join(opening, touched, ["name"], ["id"], "left_semi")
-        changed = replay.apply(rows, replay.net(effects))
+        changed = replay.apply(rows, materialize(effects, "touched-effects"))
         changed = changed.withColumn("deleted", F.col(DELETED_AT).isNotNull()).drop(DELETED_AT)
         writes.upsert(PRODUCTS, changed, ["id"], deleted="deleted")
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallyshelf.operators import change_log, ordered, skew
+from tallyshelf.operators import change_log, long_runs, ordered, skew
 from tallyshelf.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
 
@@ -53,7 +53,10 @@ def configure(spark):
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -75,4 +78,5 @@ def tiny_blocks(monkeypatch):
     """Make a name with a few dozen commands take the way of one with billions."""
     monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(ordered, "BLOCK_BITS", 4)
-    monkeypatch.setattr(change_log, "MAX_STEPS_PER_ROW", 3)
+    monkeypatch.setattr(change_log, "SHORT_RUN", 3)
+    monkeypatch.setattr(long_runs, "LANE_VALUES", 4)

@@ -1,14 +1,16 @@
 import math
 import random
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyshelf.operators.change_log import Replay, apply_change_log
 from tallyshelf.operators.change_rules import Action, Rule
 from tallyshelf.operators.relational import union_all
-from tallyshelf.plans import products
+from tallyshelf.plans import change_audit, product_history, products
 from tallyshelf.plans.products import PRODUCTS, STOCK_RULES
 from tallyshelf.queries.products import PRODUCTS_AFTER_LOG_SQL
 from tallyshelf.sources.tables import TABLE_SCHEMAS, read_tables
@@ -129,7 +131,88 @@ def test_any_rules_give_exactly_the_sequential_result(spark, rules):
 @given(rules=rule_sets)
 def test_cutting_hot_names_into_blocks_keeps_the_result(spark, rules):
     table, log, named, expected = random_case(spark, rules)
-    assert_rows(apply_change_log(table, log, named), expected)
+    replayed = apply_change_log(table, log, named)
+    assert [row.asDict() for row in sorted(replayed.collect())] == expected
+
+
+@pytest.mark.parametrize("commands", [512, 513, 40_000])
+def test_the_length_of_a_run_does_not_change_its_rounding(spark, commands):
+    runs = {"near 100": [24.0, -6.0, 18.0], "there and back": [900.0] * 309 + [-90.0] * 203}
+    rows = [(1, "near 100", 72.70569896350756, 0, True), (2, "there and back", 0.001, 0, True)]
+    log = [
+        (2 * seq + turn, name, "price_percent", percent, None)
+        for turn, (name, run) in enumerate(runs.items())
+        for seq, percent in enumerate(run + [0.0] * (commands - len(run)))
+    ]
+    table = frame(spark, rows, STOCK)
+    expected = plain_replay([dict(zip(table.columns, row)) for row in rows], log, STOCK_RULES)
+
+    replayed = sorted(products.replay(table, frame(spark, log, LOG)).collect())
+
+    assert [row.asDict() for row in replayed] == expected
+    assert replayed[0].price < 100 and math.isfinite(replayed[1].price)
+
+
+@pytest.mark.parametrize("rules", [STOCK_RULES, products.NO_BACKORDER_RULES])
+@pytest.mark.usefixtures("salted_joins", "tiny_blocks")
+def test_a_replay_reads_a_large_log_twice(spark, stock, log, rules):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    products.replay(stock, log.mapInArrow(count_rows, LOG), rules).collect()
+    assert rows_read.value == 2 * len(COMMANDS)
+
+
+def test_a_huge_stock_command_matters_only_if_a_result_needs_it(spark, stock, log):
+    stock = stock.withColumn("category", F.lit("all"))
+    strays = [(19, "ghost", "quantity_add", 1e19, None), (20, "rug", "quantity_sub", 1e300, None)]
+    strays += [(seq, "phantom", "quantity_sub", 9e18, None) for seq in (21, 22)]
+    for plan in (
+        products.replay,
+        partial(products.replay, rules=products.NO_BACKORDER_RULES),
+        change_audit.replay_balance,
+        product_history.change_history,
+        product_history.stock_shortfalls,
+    ):
+        assert_rows(plan(stock, frame(spark, COMMANDS + strays, LOG)), rows_of(plan(stock, log)))
+
+    with pytest.raises(Exception, match="OVERFLOW"):
+        products.replay(stock, frame(spark, [(1, "mat", "quantity_add", 1e19, None)], LOG)).collect()
+
+
+def test_hand_worked_outcomes(stock, log):
+    skipped = {9: "already_removed", 12: "unknown_method", 17: "bad_param"}
+    skipped |= {13: "unknown_name", 18: "unknown_name"}
+    assert_rows(
+        change_audit.command_outcomes(stock, log),
+        [(seq, skipped.get(seq, "applied"), (seq not in skipped) + (seq <= 3)) for seq in range(1, 19)],
+    )
+
+
+def test_hand_worked_net_changes(log):
+    assert_rows(
+        change_audit.net_changes(log),
+        [
+            ("lamp", False, None, 1.5, -3, True, 3),
+            ("desk", False, 8.0, 0.5, 4, None, 4),
+            ("rug", True, None, None, None, None, None),
+            ("vase", False, None, 1.1, 0, False, 2),
+            ("ghost", False, None, 1.0, 5, None, 1),
+            ("pen", False, None, 0.0, 0, None, 3),
+        ],
+    )
+
+
+def test_hand_worked_balance(stock, log):
+    stock = stock.withColumn("category", F.when(F.col("id") <= 4, "large"))
+    assert_rows(
+        change_audit.replay_balance(stock, log),
+        [("large", 4, 1, 3, 3, 17, 9, -2, 6), (None, 4, 0, 4, 2, 7, 0, 0, 7)],
+    )
 
 
 @pytest.mark.usefixtures("tiny_blocks")
@@ -140,7 +223,7 @@ def test_interleaved_parts_of_a_hot_log_can_be_pruned_separately(spark):
     replay = Replay(STOCK_RULES, table.schema)
 
     parts = [replay.effects(frame(spark, part, LOG)) for part in (percentages, others)]
-    replayed = replay.apply(table, replay.net(union_all(map(replay.prune, parts))))
+    replayed = replay.apply(table, union_all(map(replay.prune, parts)))
 
     assert_rows(replayed.select("price", "quantity", "update_counter"), [(5 * 1.01**79, 1, 102)])
 

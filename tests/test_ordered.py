@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyshelf.operators import ordered
-from tallyshelf.operators.ordered import fold, plan_blocks, running, so_far
+from tallyshelf.operators.ordered import plan_blocks, running, so_far
 from tallyshelf.operators.row_ids import assign_row_ids, number_places, pin_places
 from tests.support.compare import assert_rows, plan_of
 from tests.support.encoders import frame
@@ -43,18 +43,18 @@ def test_running_totals_carry_over_between_blocks(spark, monkeypatch, max_listed
 
 @pytest.mark.usefixtures("tiny_blocks")
 def test_no_group_outgrows_a_block_even_with_bursts_and_outliers(spark):
-    positions = [*range(2000), -(2**20), 2**24]
-    rows = frame(spark, [("hot", at, 1) for at in positions], SCHEMA).withColumn("widest", F.lit(0))
-
-    def merge(groups):
-        return groups.agg(
-            F.max("position").alias("position"),
-            F.sum("value").alias("value"),
-            F.greatest(F.count("*"), F.max("widest")).alias("widest"),
-        )
-
-    folded = fold(rows, plan_blocks(rows, "key", "position"), merge, shrink=lambda same: same)
-    assert_rows(folded.select("value", "widest"), [(len(positions), 2**ordered.BLOCK_BITS)])
+    positions = [*range(2000), -(2**12), 2**14]
+    rows = frame(spark, [("hot", at, 1) for at in positions], SCHEMA)
+    rows = rows.withColumn("widest", F.lit(0).cast("long"))
+
+    def accumulate_and_measure(part, over):
+        size = F.count_if(~F.col("_is_seed")).over(so_far(over()))
+        widest = F.greatest(size, F.max("widest").over(so_far(over())))
+        return running_sum(part, over).withColumn("widest", widest)
+
+    blocks = plan_blocks(rows, "key", "position")
+    totals = running(rows, blocks, ["value", "widest"], accumulate_and_measure)
+    assert_rows(totals.groupBy().max("value", "widest"), [(len(positions), 2**ordered.BLOCK_BITS)])
 
 
 @pytest.mark.usefixtures("many_tasks")
