@@ -12,17 +12,17 @@ from tallyshelf.streaming.inputs import backfill_table
 
 def stream_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load song files of both formats into one table as they arrive."""
-    text_files = backfill_table(spark, data_dir, "song_text_files")
-    packed_files = backfill_table(spark, data_dir, "song_pack_files")
     store = scratch_store(spark)
+    text_files = backfill_table(store, data_dir, "song_text_files")
+    packed_files = backfill_table(store, data_dir, "song_pack_files")
     songs.keep_loading_songs(text_files, packed_files, store).awaitTermination()
     return store.read(songs.SONGS)
 
 
 def stream_songs_longest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 35 longest songs current as songs arrive."""
-    arriving = backfill_table(spark, data_dir, "songs")
     store = scratch_store(spark)
+    arriving = backfill_table(store, data_dir, "songs")
     songs.keep_longest_songs(arriving, store).awaitTermination()
     return store.read(songs.LONGEST_SONGS)
 
@@ -36,24 +36,24 @@ RANKED_LONGEST_SONGS_SQL = """
 
 def stream_sales_count_by_genre_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sale counts per genre and channel current as sales arrive."""
-    arriving = backfill_table(spark, data_dir, "book_sales")
     books, store = read_table(spark, data_dir, "books"), scratch_store(spark)
+    arriving = backfill_table(store, data_dir, "book_sales")
     sales.keep_genre_place_counts(arriving, books, store).awaitTermination()
     return store.read(sales.GENRE_PLACE_COUNTS)
 
 
 def stream_sales_total_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per author current as sales arrive."""
-    arriving = backfill_table(spark, data_dir, "book_sales")
     books, store = read_table(spark, data_dir, "books"), scratch_store(spark)
+    arriving = backfill_table(store, data_dir, "book_sales")
     sales.keep_author_totals(arriving, books, store).awaitTermination()
     return store.read(sales.AUTHOR_TOTALS)
 
 
 def stream_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales per channel current, correcting past days as late sales arrive."""
-    arriving = backfill_table(spark, data_dir, "book_sales")
     store = scratch_store(spark)
+    arriving = backfill_table(store, data_dir, "book_sales")
     sales.keep_daily_sales(arriving, store).awaitTermination()
     return store.read(sales.DAILY_SALES)
 
@@ -66,7 +66,7 @@ DAILY_SALES_SQL = f"""
 
 def stream_apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the products current as commands arrive, in whatever order."""
-    arriving = backfill_table(spark, data_dir, "product_updates")
     stock, store = read_table(spark, data_dir, "products"), scratch_store(spark)
+    arriving = backfill_table(store, data_dir, "product_updates")
     products.keep_products(arriving, stock, store).awaitTermination()
     return store.read(PRODUCTS)

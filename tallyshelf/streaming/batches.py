@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.storage.filesystem import list_names
+from tallyshelf.storage.scratch import scratch_scope
 from tallyshelf.storage.store import Store, Transaction
 
 
@@ -33,7 +34,7 @@ def start_batches(
         if batch_id < committed:
             raise RuntimeError(f"{checkpoint} is behind batch {committed}")
         if batch_id > committed:
-            with store.transaction(batch_id=batch_id) as writes:
+            with scratch_scope(), store.transaction(batch_id=batch_id) as writes:
                 apply_batch(batch, writes)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

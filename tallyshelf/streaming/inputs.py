@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyshelf.sources.files import spread
 from tallyshelf.sources.tables import TABLE_SCHEMAS, read_table, table_path
-from tallyshelf.storage.scratch import scratch_folder
+from tallyshelf.storage.filesystem import is_file
+from tallyshelf.storage.store import Store
 
 BACKFILL_BATCHES = 3
 
@@ -15,29 +16,33 @@ BACKFILL_BATCHES = 3
 def watch_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of a table that is a folder of Parquet files, as those files arrive."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    """The rows of a table as its Parquet files arrive. A table of one file is one batch."""
+    path = table_path(data_dir, name)
+    # A stream takes a folder or a pattern, so a single file is named by a pattern that only it fits.
+    source = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
+    return _read_stream(spark, source, name, files_per_batch)
 
 
 def backfill_table(
-    spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES
+    store: Store, data_dir: str, name: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """All rows of a table, unsorted, as a stream of about ``batches`` batches.
+    """A snapshot of a table, unsorted, as a stream of about ``batches`` batches into ``store``.
 
-    A stream cannot divide a file, so a table that has too few is first copied into smaller ones.
+    A stream cannot divide a file, so the first call copies the table into the store, in smaller
+    files. Later calls find that copy, and a stream over it resumes where it stopped.
     """
-    table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        data_dir = scratch_folder(spark, "backfill")
-        _copy_in_parts(spread(table), table_path(data_dir, name), batches)
-        table = read_table(spark, data_dir, name)
-    return watch_table(spark, data_dir, name, max(round(len(table.inputFiles()) / batches), 1))
-
-
-def _copy_in_parts(table: DataFrame, folder: str, files_per_task: int) -> None:
-    rows_per_task = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    rows_per_file = math.ceil((rows_per_task or 0) / files_per_task)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    staged = f"backfill_of_{name}"
+    if staged not in store:
+        table = spread(read_table(store.spark, data_dir, name))
+        largest_task = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        with store.transaction() as writes:
+            writes.replace(staged, table, rows_per_file=math.ceil((largest_task or 0) / batches))
+    files_per_batch = max(round(len(store.read(staged).inputFiles()) / batches), 1)
+    return _read_stream(store.spark, store.folders(staged)[0], name, files_per_batch)
+
+
+def _read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -8,15 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from tallyshelf.plans.loads import QUARANTINE
 from tallyshelf.plans.products import PRODUCTS, STOCK_RULES
+from tallyshelf.queries import streams
 from tallyshelf.sources.tables import TABLE_SCHEMAS
 from tallyshelf.storage.store import Store
 from tallyshelf.streaming import products, sales, songs
 from tallyshelf.streaming.batches import start_batches
-from tallyshelf.streaming.inputs import backfill_table
-from tests.support.compare import assert_rows
+from tallyshelf.streaming.inputs import backfill_table, watch_table
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.encoders import frame, key_value_text, message_pack
+from tests.support.plain_loader import good_records
 from tests.support.plain_replay import plain_replay
 from tests.support.stops import stop_at_commit
+from tests.test_queries_match_sql import STREAMED
 
 
 class Inbox:
@@ -48,14 +51,37 @@ def open_store(spark, tmp_path):
 def test_a_table_is_backfilled_whole_in_several_batches(spark, tmp_path, open_store, files):
     spark.range(12, numPartitions=files).write.parquet(f"{tmp_path}/songs.parquet")
     store = open_store()
-    stream = backfill_table(spark, str(tmp_path), "songs", batches=3)
-    rows = stream.select("id", stream.metadataColumn("_metadata").file_path.contains(str(tmp_path)))
+    stream = backfill_table(store, str(tmp_path), "songs", batches=3).select("id")
 
-    query = start_batches(rows.toDF("id", "in_place"), store, lambda b, to: to.append("rows", b))
-    query.awaitTermination()
+    start_batches(stream, store, lambda batch, to: to.append("rows", batch)).awaitTermination()
 
     assert len(store.folders("rows")) == 3
-    assert_rows(store.read("rows"), [(n, files > 1) for n in range(12)])
+    assert_rows(store.read("rows"), [(n,) for n in range(12)])
+
+
+def test_a_table_of_one_file_can_be_watched(spark, awkward_tables, open_store):
+    for _ in range(2):
+        arriving = watch_table(spark, awkward_tables, "book_sales")
+        sales.keep_daily_sales(arriving, open_store()).awaitTermination()
+    assert_matches_sql(open_store().read(sales.DAILY_SALES), awkward_tables, streams.DAILY_SALES_SQL)
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [*STREAMED, (streams.stream_song_files, None)],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_stopped_backfill_resumes(spark, awkward_tables, open_store, monkeypatch, query, sql):
+    monkeypatch.setattr(streams, "scratch_store", lambda _: open_store())
+    with stop_at_commit(3), pytest.raises(StreamingQueryException, match="stopped for"):
+        query(spark, awkward_tables)
+
+    resumed = query(spark, awkward_tables)
+
+    if sql:
+        assert_matches_sql(resumed, awkward_tables, sql)
+    else:
+        assert_rows(resumed, good_records(awkward_tables, "song_text_files", "song_pack_files"))
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -149,7 +175,8 @@ def test_late_commands_take_effect_at_their_own_position(spark, inbox, open_stor
         [(30, "lamp", "price_percent", -50.0, None), (31, "rug", "quantity_add", 2.0, None)],
         [(20, "lamp", "price_abs", 8.0, None), (2, "rug", "remove", None, None)],
         [(5, "lamp", "price_abs", 1.0, None), (6, "lamp", "available", None, "False")]
-        + [(50, "rug", "price_abs", 3.0, None), (7, "lamp", "quantity_sub", 9.0, None)],
+        + [(50, "rug", "price_abs", 3.0, None), (7, "lamp", "quantity_sub", 9.0, None)]
+        + [(51, "rug", "price_percent", 3.0, None), (52, "ghost", "price_percent", 3.0, None)],
     ]
     arriving, so_far = inbox("product_updates"), []
     for batch in batches:
@@ -159,5 +186,5 @@ def test_late_commands_take_effect_at_their_own_position(spark, inbox, open_stor
         expected = plain_replay(opening, so_far, STOCK_RULES)
         assert_rows(open_store().read(PRODUCTS), expected)
 
-    # One row of totals per name, and the one percentage that follows the last set price.
+    # Totals for the two known names, and the one percentage after the lamp's last set price.
     assert open_store().read(products.JOURNAL).count() == 3
