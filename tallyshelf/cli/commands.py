@@ -170,9 +170,9 @@ def _files(spark: SparkSession, location: str, feed: Feed | None = None) -> Data
     """The files at ``location``. Large ones are cut up if the format of ``feed`` allows it."""
     if _is_table(location):
         return spark.read.parquet(location)
-    is_text = feed is not None and isinstance(feed.file_format, KeyValueText)
-    split_at = feed.file_format.record_separator if is_text else None
-    return list_folder(spark, location, split_at=split_at)
+    if feed and isinstance(text := feed.file_format, KeyValueText):
+        return list_folder(spark, location, separators=(text.record_separator, text.pair_separator))
+    return list_folder(spark, location)
 
 
 def _is_table(location: str) -> bool:

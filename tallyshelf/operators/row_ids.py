@@ -1,12 +1,13 @@
 """Dense row numbers in a total order, without gathering the rows in one task.
 
 The rows are written once to scratch storage, each with its place in the task that wrote it.
-Only the number of rows per task is collected, and the running total of those turns a place into
+Only the length of each run of rows is collected, and the running total of those turns a place into
 an id. Writing first matters: range boundaries are sampled, so two evaluations of one sort may
 divide the rows differently.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,40 +16,50 @@ from tallyshelf.storage.scratch import materialize
 
 TASK = "_task"
 PLACE = "_place"
+# Tells apart the unbroken runs of places within one task. Without it, a task is one run.
+RUN = "_run"
 
 
 def assign_row_ids(
     rows: DataFrame, order: Sequence[str | Column], id_column: str = "id", first_id: int = 1
 ) -> DataFrame:
     """Add consecutive ids from ``first_id``. ``order`` should tell all rows apart."""
-    return number_places(pin_places(rows.orderBy(*order)), id_column, first_id)
+    return number_places(pin_places(rows.orderBy(*order).drop(RUN)), id_column, first_id)
 
 
-def pin_places(rows: DataFrame) -> DataFrame:
-    """Store the rows with the ``TASK`` that holds each and its ``PLACE`` in that task."""
-    places = {TASK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
-    return materialize(rows.withColumns(places), "places")
+def pin_places(rows: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Store the rows with the ``TASK`` that holds each and its ``PLACE`` in that task.
+
+    Rows that are not ``counted`` get no place, and leave no gap among the others.
+    """
+    place = F.monotonically_increasing_id()
+    pins = {TASK: F.spark_partition_id(), PLACE: place if counted is None else F.when(counted, place)}
+    if RUN not in rows.columns:
+        pins[RUN] = F.lit(0).cast("long")
+    return materialize(rows.withColumns(pins), "places")
 
 
 def number_places(pinned: DataFrame, id_column: str, first_id: int = 1) -> DataFrame:
-    """Turn pinned places into ids. Each task's rows must be one unbroken run of places."""
-    runs = sorted(measure_runs(pinned, TASK))
-    offsets = {run[TASK]: offset for run, offset in run_offsets(runs, first_id)}
-    # One text literal is far cheaper to hand to the JVM than a literal per task.
-    listed = ",".join(str(offsets.get(task, 0)) for task in range(max(offsets, default=0) + 1))
-    offset = F.split(F.lit(listed), ",").cast("array<long>")[F.col(TASK)]
-    return pinned.select((F.col(PLACE) + offset).alias(id_column), "*").drop(TASK, PLACE)
+    """Turn pinned places into ids, task after task."""
+    return number_runs(pinned, sorted(measure_runs(pinned)), id_column, first_id)
 
 
-def measure_runs(pinned: DataFrame, *run_columns: str) -> list[Row]:
-    """Collect one row per run of places, with its ``first_place`` and its ``length``."""
-    runs = pinned.groupBy(*run_columns)
-    return runs.agg(F.min(PLACE).alias("first_place"), F.count("*").alias("length")).collect()
+def measure_runs(pinned: DataFrame, *extra: Column) -> list[Row]:
+    """Collect one row per run, with its ``first_place``, its ``length`` and ``extra`` aggregates."""
+    measures = [F.min(PLACE).alias("first_place"), F.count("*").alias("length"), *extra]
+    return pinned.groupBy(TASK, RUN).agg(*measures).collect()
 
 
-def run_offsets(runs: Iterable[Row], first_id: int = 1) -> Iterator[tuple[Row, int]]:
-    """Pair each run with what to add to its places so that the runs are numbered end to end."""
-    next_id = first_id
+def number_runs(pinned: DataFrame, runs: Sequence[Row], id_column: str, first_id: int) -> DataFrame:
+    """Turn pinned places into ids, going through the measured ``runs`` in the order given."""
+    task_count = 1 + max((run[TASK] for run in runs), default=0)
+    tasks = [{"runs": [], "offsets": []} for _ in range(task_count)]
     for run in runs:
-        yield run, next_id - run.first_place
-        next_id += run.length
+        tasks[run[TASK]]["runs"].append(run[RUN])
+        tasks[run[TASK]]["offsets"].append(first_id - run.first_place)
+        first_id += run.length
+    # One text literal is far cheaper to hand to the JVM than a literal per task.
+    schema = "array<struct<runs: array<long>, offsets: array<long>>>"
+    own = F.from_json(F.lit(json.dumps(tasks)), schema)[F.col(TASK)]
+    offset = F.element_at(own["offsets"], F.array_position(own["runs"], F.col(RUN)).cast("int"))
+    return pinned.select((F.col(PLACE) + offset).alias(id_column), "*").drop(TASK, RUN, PLACE)

@@ -23,10 +23,11 @@ from tallyshelf.plans.loads import (
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.json_lines import JsonLayout
 from tallyshelf.sources.feed import Delivery
-from tallyshelf.storage.scratch import materialize
+from tallyshelf.storage.scratch import materialize, scratch_scope
 from tallyshelf.storage.store import Store
 
 
+@scratch_scope()
 def run_books_job(
     book_files: DataFrame,
     output: str,
@@ -47,6 +48,7 @@ def run_books_job(
     return store
 
 
+@scratch_scope()
 def run_sales_job(
     book_files: DataFrame,
     sale_files: DataFrame,
@@ -76,6 +78,7 @@ def run_sales_job(
     return store
 
 
+@scratch_scope()
 def run_songs_job(
     song_text_files: DataFrame,
     song_pack_files: DataFrame,
@@ -97,6 +100,7 @@ def run_songs_job(
     return store
 
 
+@scratch_scope()
 def run_products_job(
     product_files: DataFrame,
     update_files: DataFrame,

@@ -6,6 +6,7 @@ and any problem stops the load before it writes anything.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,20 @@ from pyspark.sql import functions as F
 from tallyshelf.operators.change_rules import Rules
 from tallyshelf.operators.conform import PROBLEMS
 from tallyshelf.operators.relational import union_all
-from tallyshelf.operators.row_ids import number_places, pin_places
+from tallyshelf.operators.row_ids import (
+    PLACE,
+    RUN,
+    assign_row_ids,
+    measure_runs,
+    number_runs,
+    pin_places,
+)
 from tallyshelf.plans import feeds
 from tallyshelf.plans.products import STOCK_RULES, opening_stock
 from tallyshelf.sources.feed import Delivery, good_records, problem_rows
-from tallyshelf.sources.files import in_delivery_order
-from tallyshelf.storage.scratch import materialize
-from tallyshelf.storage.store import Store
+from tallyshelf.sources.files import TURN, in_runs, with_split
+from tallyshelf.storage.scratch import materialize, scratch_scope
+from tallyshelf.storage.store import Store, Transaction
 
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
@@ -41,20 +49,29 @@ def load(
 ) -> Loaded:
     """Append the good records of feeds with the same columns, in the order given.
 
-    Ids count up from ``first_id`` by delivery, file and position in the file. The only shuffle
-    deals out whole files in ranges; each file is then parsed once, and its records stay put.
+    Ids count up from ``first_id`` by delivery, file and position in the file. Each file is parsed
+    once, where it is read. If the splits of a table hold separate ranges of files, its records are
+    numbered where they lie too; otherwise they are sorted.
     """
     if strict:
         require_clean(deliveries)
     parsed = union_all(
-        feed.parse(in_delivery_order(files)).withColumn("_delivery", F.lit(number))
+        feed.parse(in_runs(files), keep=[RUN, TURN]).withColumn("_delivery", F.lit(number))
         for number, (feed, files) in enumerate(deliveries)
-    ).withColumn("_bad", F.isnotnull(PROBLEMS))
-    # Moving each task's bad rows to its end leaves its good ones as one unbroken run.
-    pinned = pin_places(parsed.sortWithinPartitions("_bad", "_delivery", "file_id", "record_no"))
-    numbered = number_places(pinned.where(~F.col("_bad")), id_column, first_id)
-    columns = deliveries[0].feed.columns
-    return Loaded(numbered.select(id_column, *columns), problem_rows(pinned.where("_bad")))
+    )
+    is_good = F.isnull(PROBLEMS)
+    pinned = pin_places(parsed.withColumn(RUN, F.xxhash64("_delivery", RUN)), counted=is_good)
+    good = pinned.where(F.isnotnull(PLACE))
+
+    ends = [F.struct(F.min("_delivery"), end(TURN)) for end in (F.min, F.max)]
+    runs = measure_runs(good, ends[0].alias("first"), ends[1].alias("last"))
+    runs.sort(key=lambda run: run.first)
+    if all(earlier.last < later.first for earlier, later in pairwise(runs)):
+        numbered = number_runs(good, runs, id_column, first_id)
+    else:
+        numbered = assign_row_ids(good, ["_delivery", TURN, "record_no"], id_column, first_id)
+    rows = numbered.select(id_column, *deliveries[0].feed.columns)
+    return Loaded(rows, problem_rows(pinned.where(F.isnull(PLACE))))
 
 
 def stage(delivery: Delivery) -> Loaded:
@@ -111,6 +128,7 @@ def publish(store: Store, name: str, loaded: Loaded) -> DataFrame:
     return store.read(name)
 
 
+@scratch_scope()
 def append_delivery(
     store: Store,
     name: str,
@@ -122,18 +140,33 @@ def append_delivery(
     """Append the files not loaded before to a stored table, with ids following its largest.
 
     The rows, their quarantine and the list of loaded files are committed together, so a rerun
-    loads no file twice. ``identity`` is the column that tells the files of one feed apart; use
-    ``file_name`` for a folder, whose files are numbered afresh by every listing.
+    loads no file twice. ``identity`` is as for ``unloaded``.
     """
-    route = {"source": F.lit(delivery.feed.name), "table_name": F.lit(name)}
-    files = delivery.files.withColumns(route)
-    if LOADED_FILES in store:
-        files = files.join(store.read(LOADED_FILES), [identity, *route], "left_anti")
-        if files.isEmpty():
-            return
+    delivery = unloaded(store, name, delivery, identity)
+    if delivery is None:
+        return
     last_id = store.read(name).agg(F.max(id_column)).first()[0] if name in store else None
-    loaded = load([Delivery(delivery.feed, files)], id_column, (last_id or 0) + 1, strict)
+    loaded = load([delivery], id_column, (last_id or 0) + 1, strict)
     with store.transaction() as writes:
         writes.append(name, loaded.rows)
         writes.append(QUARANTINE, loaded.quarantine)
-        writes.append(LOADED_FILES, files.select(*route, "file_id", "file_name"))
+        note_loaded(writes, name, delivery)
+
+
+def unloaded(store: Store, name: str, delivery: Delivery, identity: str) -> Delivery | None:
+    """The files that no commit has loaded into a table yet, or ``None`` if all have been.
+
+    ``identity`` is the column that tells the files of one feed apart; use ``file_name`` for a
+    folder, whose files are numbered afresh by every listing.
+    """
+    if LOADED_FILES not in store:
+        return delivery
+    same_route = (F.col("source") == delivery.feed.name) & (F.col("table_name") == name)
+    loaded = store.read(LOADED_FILES).where(same_route)
+    files = with_split(delivery.files).join(loaded, identity, "left_anti")
+    return None if files.isEmpty() else Delivery(delivery.feed, files)
+
+
+def note_loaded(writes: Transaction, name: str, delivery: Delivery) -> None:
+    route = [F.lit(delivery.feed.name).alias("source"), F.lit(name).alias("table_name")]
+    writes.append(LOADED_FILES, delivery.files.select(*route, "file_id", "file_name"))

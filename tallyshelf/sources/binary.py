@@ -37,6 +37,10 @@ SIZED_KINDS = {
 }
 # Type bytes that are a whole value.
 CONSTANTS = {0xC0: None, 0xC2: False, 0xC3: True}
+# Records lie two levels deep. What is nested deeper than this is checked, but comes out empty.
+DEEPEST_LEVEL = 32
+# No float is as large as an integer of more bits than this.
+FLOAT_BITS = 1024
 
 
 def decode_records(
@@ -74,7 +78,7 @@ def decode_pickle(content: bytes) -> object:
 
 def decode_message_pack(content: bytes) -> object:
     """The one value in a MessagePack document. Extension values come out as their bytes."""
-    value, end = _unpack(content, 0)
+    value, end = _unpack(content, 0, DEEPEST_LEVEL)
     if end != len(content):
         raise ValueError("The document does not end with its value")
     return value
@@ -110,6 +114,8 @@ def _spelt(value: object, is_untyped: bool = False) -> bytes | str | None:
     if kind is str:
         # Pickled text may hold lone surrogates, which have no place in UTF-8.
         return (":" + value if is_untyped else value).encode(errors="replace")
+    if kind is int and value.bit_length() > FLOAT_BITS:
+        return "inf" if value > 0 else "-inf"
     if kind in (int, float, bool):
         return str(value).lower()
     if value is None:
@@ -118,8 +124,12 @@ def _spelt(value: object, is_untyped: bool = False) -> bytes | str | None:
     return "[]"
 
 
-def _unpack(data: bytes, at: int) -> tuple[object, int]:
-    """The value that starts at offset ``at``, and the offset after it."""
+def _unpack(data: bytes, at: int, levels: int) -> tuple[object, int]:
+    """The value that starts at offset ``at``, and the offset after it.
+
+    With no ``levels`` left, a container is skipped. Below that, it is only opened, and stands for
+    the range of the values that follow.
+    """
     tag = data[at]
     at += 1
     if 0xA0 <= tag <= 0xBF:
@@ -143,17 +153,29 @@ def _unpack(data: bytes, at: int) -> tuple[object, int]:
 
     if kind == "str":
         return data[at : at + size].decode(), at + size
+    if kind in ("bin", "ext"):
+        end = at + size + (kind == "ext")
+        return data[at:end], end
+    if levels <= 0:
+        count = size * 2 if kind == "map" else size
+        return (range(count), at) if levels < 0 else ([], _skip(data, at, count))
     if kind == "map":
         entries = {}
         for _ in range(size):
-            key, at = _unpack(data, at)
-            entries[key], at = _unpack(data, at)
+            key, at = _unpack(data, at, levels - 1)
+            # A key that is a list or a map names no field, and cannot be the key of a dict.
+            entries[None if type(key) in (list, dict) else key], at = _unpack(data, at, levels - 1)
         return entries, at
-    if kind == "array":
-        items = []
-        for _ in range(size):
-            item, at = _unpack(data, at)
-            items.append(item)
-        return items, at
-    end = at + size + (kind == "ext")
-    return data[at:end], end
+    items = []
+    for _ in range(size):
+        item, at = _unpack(data, at, levels - 1)
+        items.append(item)
+    return items, at
+
+
+def _skip(data: bytes, at: int, count: int) -> int:
+    """The offset after ``count`` values, however deeply they are nested."""
+    while count:
+        value, at = _unpack(data, at, -1)
+        count += len(value) - 1 if type(value) is range else -1
+    return at

@@ -31,19 +31,20 @@ class Feed:
     def keys(self) -> list[str]:
         return list(dict.fromkeys(declared.key for declared in self.fields))
 
-    def parse(self, files: DataFrame) -> DataFrame:
+    def parse(self, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One typed row per record, good or bad, and one per unreadable file.
 
-        The columns are ``source``, the record's origin and those that ``conform`` gives. This takes
-        no shuffle and also works on a stream of files.
+        The columns are ``source``, the record's origin, the ``keep`` columns of its file and those
+        that ``conform`` gives. This takes no shuffle and also works on a stream of files.
         """
         untyped = {declared.key for declared in self.fields if declared.reading != TEXT}
-        records = scan_records(files, self.file_format, self.keys, untyped, self.defaults)
+        records = scan_records(files, self.file_format, self.keys, untyped, self.defaults, keep)
         unreadable = F.struct(F.lit(None), F.lit(UNREADABLE), F.lit(None)).cast(PROBLEM_TYPE)
         is_record = F.isnotnull("record_no")
-        return conform(records, self.fields, keep=ORIGIN).select(
+        return conform(records, self.fields, keep=[*ORIGIN, *keep]).select(
             F.lit(self.name).alias("source"),
             *ORIGIN,
+            *keep,
             *self.columns,
             F.when(is_record, F.col(PROBLEMS)).otherwise(F.array(unreadable)).alias(PROBLEMS),
             F.when(is_record, F.col(RAW_RECORD)).alias(RAW_RECORD),

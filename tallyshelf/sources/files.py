@@ -6,72 +6,123 @@ are fetched by the tasks that parse them, so only names are ever filtered, sorte
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.relational import union_all
-from tallyshelf.operators.row_ids import assign_row_ids
+from tallyshelf.operators.row_ids import RUN, assign_row_ids
 from tallyshelf.operators.skew import estimated_bytes
 from tallyshelf.session import shuffle_partitions
 from tallyshelf.sources import folder_tasks
 from tallyshelf.storage.scratch import materialize
 
 CONTENT = "content"
+# In a listing: how many records of the file lie before this piece of it.
+RECORDS_BEFORE = "records_before"
+# A number that puts files, and the pieces of a file, in order of delivery.
+TURN = "_turn"
 PIECE_BYTES = 16 * 1024 * 1024
-MIN_BYTES_PER_TASK = 512 * 1024
+# Delivered files compress so well that even this much of a table takes a while to parse.
+MIN_BYTES_PER_TASK = 96 * 1024
 # Parquet's usual row group size, which is the least that one task of a scan can take on.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def list_folder(
-    spark: SparkSession, location: str, pattern: str = "*", split_at: str | None = None
+    spark: SparkSession, location: str, pattern: str = "*", separators: tuple[str, str] | None = None
 ) -> DataFrame:
     """The files under a folder whose names match ``pattern``, numbered in the order of their paths.
 
     ``location`` may also be a single file. Names that start with a dot, ``_SUCCESS`` and
-    ``_temporary`` are left out. Given the record separator of a text format as ``split_at``, large
-    files are cut between records, and each piece is numbered and parsed like a file of its own.
+    ``_temporary`` are left out. Given the record and pair ``separators`` of key-value text, large
+    files are cut between records so that several tasks can parse them. That takes one more pass
+    over those files, and changes neither their ids nor the numbers of their records.
     """
-    if split_at and {"\r", "\n"} & set(split_at):
+    if separators and {"\r", "\n"} & set(separators[0]):
         raise ValueError("Files cannot be cut at a separator that spans lines")
-    files, size = _walk(spark, folder_tasks.normalised(location), pattern), F.col("size")
-    if split_at:
-        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(PIECE_BYTES))
-        start, end = F.explode(starts), F.least(F.col("start") + PIECE_BYTES, size)
-    else:
-        start, end = F.lit(0), size
-    pieces = files.withColumn("start", start).select(
-        "file_name", "start", end.alias("end"), F.lit(split_at or "").alias("split_at")
+    files = _walk(spark, folder_tasks.normalised(location), pattern)
+    pieces = assign_row_ids(files, ["file_name"], "file_id").select(
+        "file_id",
+        "file_name",
+        F.lit(0).cast("long").alias("start"),
+        F.col("size").alias("end"),
+        F.lit(separators[0] if separators else "").alias("split_at"),
+        F.lit(0).cast("long").alias(RECORDS_BEFORE),
     )
-    return in_delivery_order(assign_row_ids(pieces, ["file_name", "start"], "file_id"))
+    if separators:
+        is_large = F.col("end") > PIECE_BYTES
+        cut = _cut_into_pieces(pieces.where(is_large), separators[1])
+        pieces = assign_row_ids(pieces.where(~is_large).union(cut), ["file_id", "start"], TURN)
+    return in_runs(pieces)
 
 
 def with_content(files: DataFrame) -> DataFrame:
     """``files`` with their ``content``, fetched by name if they do not have it yet."""
     if CONTENT in files.columns:
         return files
-    return files.mapInArrow(folder_tasks.fetch, "file_id long, file_name string, content binary")
+    fetched = files.withColumn(CONTENT, F.lit(None).cast("binary"))
+    return files.mapInArrow(folder_tasks.fetch, fetched.schema)
 
 
-def in_delivery_order(files: DataFrame) -> DataFrame:
-    """Deal the files out to tasks that each hold one range of ids, earliest range first."""
-    if CONTENT in files.columns:
-        return files.repartitionByRange("file_id")
-    # A listing is tiny next to the work it stands for, so Spark must not merge its partitions.
-    return files.repartitionByRange(shuffle_partitions(files.sparkSession), "file_id")
+def in_runs(files: DataFrame) -> DataFrame:
+    """The files with their ``TURN``, sorted by it within each ``RUN`` of each task.
+
+    A large table stays where it is, with a run for each split of its scan. A small one, or a
+    listing, is dealt out in ranges. The number of those is stated, or Spark would merge them.
+    """
+    if TURN not in files.columns:
+        files = files.withColumn(TURN, F.col("file_id"))
+    is_listing = CONTENT not in files.columns
+    if tasks := shuffle_partitions(files.sparkSession) if is_listing else _tasks_if_small(files):
+        files = files.repartitionByRange(tasks, TURN).withColumn(RUN, F.lit(0).cast("long"))
+    return with_split(files).sortWithinPartitions(RUN, TURN)
+
+
+def with_split(files: DataFrame) -> DataFrame:
+    """Mark each file with the split of the scan that it comes from, as its ``RUN``."""
+    if RUN in files.columns:
+        return files
+    try:
+        return files.withColumn(RUN, F.xxhash64(F.input_file_name(), F.input_file_block_start()))
+    except AnalysisException:
+        # After a join of two tables, Spark no longer knows which split a row came from.
+        return files.withColumn(RUN, F.lit(0).cast("long"))
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal out a table of files that is too small for its scan to keep every core parsing.
+    """Deal out a table of files that is too small for its scan to keep every core parsing."""
+    tasks = _tasks_if_small(files) if CONTENT in files.columns else None
+    return files.repartition(tasks, "file_id") if tasks else files
 
-    Compressed files take far longer to parse than to read. Large tables are left as they are.
-    """
+
+def _tasks_if_small(files: DataFrame) -> int | None:
     cores = files.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(files)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if CONTENT not in files.columns or tasks < 2 or size >= cores * ROW_GROUP_BYTES:
-        return files
-    return files.repartition(tasks, "file_id")
+    return tasks if tasks > 1 and size < cores * ROW_GROUP_BYTES else None
+
+
+def _cut_into_pieces(files: DataFrame, pair_separator: str) -> DataFrame:
+    """The byte ranges of text files. A file that is not UTF-8 keeps one of its unreadable ones."""
+    starts = F.sequence("start", F.col("end") - 1, F.lit(PIECE_BYTES))
+    pieces = (
+        files.withColumn("start", F.explode(starts))
+        .withColumn("end", F.least(F.col("start") + PIECE_BYTES, "end"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "start")
+    )
+    counted = pieces.mapInArrow(
+        partial(folder_tasks.count_records, pair_separator=pair_separator),
+        pieces.withColumn("records", F.lit(None).cast("long")).schema,
+    )
+    file = Window.partitionBy("file_id")
+    unreadable_at = F.min(F.when(F.isnull("records"), F.col("start"))).over(file)
+    before = F.sum("records").over(file.orderBy("start")) - F.col("records")
+    return (
+        counted.withColumns({RECORDS_BEFORE: before, "unreadable_at": unreadable_at})
+        .where(F.coalesce("unreadable_at", "start") == F.col("start"))
+        .select(files.columns)
+    )
 
 
 def _walk(spark: SparkSession, location: str, pattern: str) -> DataFrame:

@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import cache
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,30 +42,53 @@ def list_entries(folders: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa
         filesystem, root = connect(host)
         entries = [filesystem.get_file_info(root + path)]
         if not entries[0].is_file:
-            found = filesystem.get_file_info(fs.FileSelector(root + path))
-            entries = [entry for entry in found if _is_delivered(entry, pattern)]
-        names = pa.array([host + entry.path.removeprefix(root) for entry in entries], pa.string())
-        sizes = pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64())
-        yield from pa.table({"file_name": names, "size": sizes}).to_batches(BATCH_NAMES)
+            entries = (e for e in _entries_of(filesystem, root + path) if _is_delivered(e, pattern))
+        entries = iter(entries)
+        while some := list(islice(entries, BATCH_NAMES)):
+            names = pa.array([host + entry.path.removeprefix(root) for entry in some], pa.string())
+            sizes = pa.array([entry.size if entry.is_file else None for entry in some], pa.int64())
+            yield pa.record_batch({"file_name": names, "size": sizes})
 
 
 def fetch(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The content of each listed piece, in batches of a bounded size."""
+    """Each listed piece with its ``content``, in batches of a bounded size."""
     connect = cache(_connect)
-    fetched, size = [], 0
-    for piece in (piece for batch in listing for piece in batch.to_pylist()):
-        host, path = _host_and_path(piece["file_name"])
-        filesystem, root = connect(host)
-        with filesystem.open_input_file(root + path) as file:
-            start, end = (_cut(file, piece[edge], piece["split_at"]) for edge in ("start", "end"))
-            content = file.read_at(end - start, start)
-        fetched.append({key: piece[key] for key in ("file_id", "file_name")} | {"content": content})
-        size += len(content)
-        if size >= BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(fetched)
-            fetched, size = [], 0
-    if fetched:
-        yield pa.RecordBatch.from_pylist(fetched)
+    for batch in listing:
+        contents, size = [], 0
+        for done, piece in enumerate(batch.to_pylist(), 1):
+            host, path = _host_and_path(piece["file_name"])
+            filesystem, root = connect(host)
+            with filesystem.open_input_file(root + path) as file:
+                start, end = (_cut(file, piece[edge], piece["split_at"]) for edge in ("start", "end"))
+                contents.append(file.read_at(end - start, start))
+            size += end - start
+            if size >= BATCH_BYTES or done == len(batch):
+                fetched = batch[done - len(contents) : done]
+                yield fetched.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def count_records(listing: Iterator[pa.RecordBatch], pair_separator: str) -> Iterator[pa.RecordBatch]:
+    """Each listed piece of key-value text with its number of ``records``; null if it is not UTF-8."""
+
+    def count(content: bytes, record_separator: str) -> int | None:
+        try:
+            return sum(pair_separator in part for part in content.decode().split(record_separator))
+        except UnicodeDecodeError:
+            return None
+
+    for batch in fetch(listing):
+        counts = map(count, batch["content"].to_pylist(), batch["split_at"].to_pylist())
+        yield batch.drop_columns("content").append_column("records", pa.array(counts, pa.int64()))
+
+
+def _entries_of(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. Arrow lists a remote one only as a whole."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(fs.FileSelector(folder))
 
 
 def _cut(file: pa.NativeFile, near: int, separator: str) -> int:

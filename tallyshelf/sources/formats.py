@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from tallyshelf.functions.text import WHITE_SPACE, quote_pattern
 from tallyshelf.sources.binary import decode_message_pack, decode_pickle, decode_records
-from tallyshelf.sources.files import CONTENT, with_content
+from tallyshelf.sources.files import CONTENT, RECORDS_BEFORE, with_content
 
 RECORDS = "records"
 ORIGIN = ("file_id", "file_name", "record_no")
@@ -23,6 +23,7 @@ NO_KEYS = StructType()
 # What ends a record of key-value text, and what divides a key from its value.
 RECORD_SEPARATOR = "====="
 PAIR_SEPARATOR = "::"
+_SEAL = "_seal"
 
 
 class FileFormat(ABC):
@@ -119,18 +120,21 @@ class JsonArray(ListOfMaps):
     def split(self, files: DataFrame, wanted: DataType, untyped: Collection[str] = ()) -> DataFrame:
         text = _mark_json_values(_text_of(files), untyped) if untyped else _text_of(files)
         # On its own, Spark takes a lone object for a list and ignores text after the first value.
-        # Inside this envelope both are errors.
+        # Inside this envelope both are errors. A file cannot close the envelope itself, because
+        # its list must stand between two seals, which hold the file's own hash.
+        seal = F.hex(F.xxhash64(CONTENT))
+        if isinstance(wanted, StructType):
+            wanted = StructType([*wanted, StructField(_SEAL, StringType())])
+        sealed, comma = F.concat(F.lit(f'[{{"{_SEAL}":"'), seal, F.lit('"}]')), F.lit(",")
         parsed = F.from_json(
-            F.concat(F.lit('{"lists":['), text, F.lit('],"complete":true}')),
-            StructType()
-            .add("lists", ArrayType(ArrayType(wanted)))
-            .add("complete", "boolean")
-            .add("corrupt", "string"),
+            F.concat(F.lit('{"lists":['), sealed, comma, text, comma, sealed, F.lit("]}")),
+            StructType().add("lists", ArrayType(ArrayType(wanted))).add("corrupt", "string"),
             {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"},
         )
         envelope = F.col("_envelope")
-        records = F.get(envelope.lists, 0)
-        is_one_list = envelope.complete & envelope.corrupt.isNull() & (F.size(envelope.lists) == 1)
+        records = F.get(envelope.lists, 1)
+        opened, closed = (F.get(F.get(envelope.lists, end), 0)[_SEAL] == seal for end in (0, 2))
+        is_one_list = opened & closed & envelope.corrupt.isNull()
         is_readable = is_one_list & F.forall(records, lambda record: record.isNotNull())
         return files.withColumn("_envelope", parsed).select(
             *files.columns, F.when(is_readable, records).alias(RECORDS)
@@ -159,12 +163,14 @@ def scan_records(
     keys: Sequence[str],
     untyped: Collection[str] = (),
     defaults: Mapping[str, float | bool] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per record with a column per key, and one with no ``record_no`` per unreadable file.
 
     Values come as text. Where the format has types, the ``untyped`` keys come as structs of the
     two sides of a ``RawValue``. A key of ``defaults`` is untyped too, and takes its default in
-    files where no record has it; where some do, it stays missing from the others.
+    files where no record has it; where some do, it stays missing from the others. The ``keep``
+    columns of ``files`` are handed on to their records.
     """
 
     def default_for_file(key: str) -> Column:
@@ -174,15 +180,14 @@ def scan_records(
     fillers = {key: f"_default_{index}" for index, key in enumerate(defaults or {})}
     untyped = {*untyped, *fillers}
     wanted = StructType([StructField(key, StringType()) for key in keys])
-    records = _one_row_per_record(
-        file_format.split(with_content(files), wanted, untyped),
-        {filler: default_for_file(key) for key, filler in fillers.items()},
-    )
+    per_file = {filler: default_for_file(key) for key, filler in fillers.items()}
+    per_file |= {name: F.col(name) for name in keep}
+    records = _one_row_per_record(file_format.split(with_content(files), wanted, untyped), per_file)
     columns = []
     for key, value in zip(keys, file_format.values(F.col("record"), keys)):
         filled = F.coalesce(value, fillers[key]) if key in fillers else value
         columns.append((file_format.as_sent(filled) if key in untyped else filled).alias(key))
-    return records.select(*ORIGIN, *columns)
+    return records.select(*ORIGIN, *keep, *columns)
 
 
 def scan_fields(files: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -218,11 +223,12 @@ def scan_key_value_text(
 def _one_row_per_record(split: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The origin, the ``record`` and the ``per_file`` columns, which see the whole file."""
     kept = ["file_id", "file_name", *per_file]
+    before = F.col(RECORDS_BEFORE) if RECORDS_BEFORE in split.columns else F.lit(0).cast("long")
     return (
-        split.withColumns({**per_file, "_unreadable": F.isnull(RECORDS)})
-        .select(*kept, "_unreadable", F.posexplode_outer(RECORDS).alias("_index", "record"))
-        .where(F.isnotnull("_index") | F.col("_unreadable"))
-        .select(*kept, "record", (F.col("_index").cast("long") + 1).alias("record_no"))
+        split.withColumns({**per_file, "_unreadable": F.isnull(RECORDS), "_before": before})
+        .select(*kept, "_unreadable", "_before", F.posexplode_outer(RECORDS).alias("_at", "record"))
+        .where(F.isnotnull("_at") | F.col("_unreadable"))
+        .select(*kept, "record", (F.col("_before") + F.col("_at") + 1).alias("record_no"))
     )
 
 

@@ -1,18 +1,15 @@
 """Reading published JSON reports back, with the order in which their rows were written."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.relational import union_all
-from tallyshelf.operators.row_ids import PLACE, TASK, measure_runs, pin_places, run_offsets
+from tallyshelf.operators.skew import lookup_join
+from tallyshelf.storage.scratch import materialize
 from tallyshelf.storage.store import Store
 
 # A split is the stretch of a file that one task reads from start to end.
 _SPLIT = ["report", "_file", "_start"]
-_OFFSET_SCHEMA = pa.schema(
-    {"report": pa.string(), "_file": pa.string(), "_start": pa.int64(), "_offset": pa.int64()}
-)
 
 
 def stack_reports(store: Store) -> DataFrame:
@@ -25,20 +22,21 @@ def stack_reports(store: Store) -> DataFrame:
 def stack_reports_in_order(store: Store) -> DataFrame:
     """``stack_reports`` with each row's ``position`` in its report's files, from 1.
 
-    Nothing is sorted. Only the number of lines in each split is collected, and one offset per
-    split is joined back.
+    The rows are neither sorted nor written again. One scan counts the lines of each split, and
+    the running total of those counts is joined to a second scan of the same splits.
     """
-    rows = pin_places(union_all(_with_split(store, name) for name in store.reports))
-    splits = sorted(measure_runs(rows, *_SPLIT), key=_written_order)
-    offsets = [
-        {**split.asDict(), "_offset": offset}
-        for name in store.reports
-        for split, offset in run_offsets(split for split in splits if split.report == name)
-    ]
-    offset_table = store.spark.createDataFrame(pa.Table.from_pylist(offsets, _OFFSET_SCHEMA))
-    position = (F.col(PLACE) + F.col("_offset")).alias("position")
-    values = [name for name in rows.columns if name not in (*_SPLIT, TASK, PLACE)]
-    return rows.join(offset_table, _SPLIT).select("report", position, *values)
+    rows = union_all(_with_split(store, name) for name in store.reports)
+    splits = rows.groupBy(*_SPLIT).agg(F.max("_place").alias("_last"), F.count("*").alias("_lines"))
+    # Files are named ``part-<task>-...``, and the task number can outgrow its padding.
+    task = F.split("_file", "-")[1].cast("long")
+    as_written = Window.partitionBy("report").orderBy(task, F.length("_file"), "_file", "_start")
+    offset = F.sum("_lines").over(as_written) - F.col("_last")
+    split = F.xxhash64(*_SPLIT).alias("_split")
+    offsets = materialize(splits.select(split, offset.alias("_offset"), "_lines"), "report-splits")
+
+    placed = lookup_join(rows.select("*", split), offsets, ["_split"], ["_place"], "left", "_lines")
+    values = [name for name in rows.columns if name not in (*_SPLIT, "_place")]
+    return placed.select("report", (F.col("_place") + F.col("_offset")).alias("position"), *values)
 
 
 def _with_split(store: Store, name: str) -> DataFrame:
@@ -46,10 +44,6 @@ def _with_split(store: Store, name: str) -> DataFrame:
         F.lit(name).alias("report"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"),
         "*",
     )
-
-
-def _written_order(split: Row) -> tuple:
-    """Files are named ``part-<task>-...``, and the task number can outgrow its padding."""
-    return int(split["_file"].split("-")[1]), len(split["_file"]), split["_file"], split["_start"]

@@ -108,6 +108,27 @@ def test_json_that_is_not_one_list_of_objects_is_unreadable(spark):
     assert_all_unreadable(spark, JSON_ARRAY, wrong_shape + damaged)
 
 
+def test_json_that_closes_more_than_it_opens_is_unreadable(spark):
+    contents = [
+        '[{"title":"a","price":1}]],"x":[1',
+        '[{"title":"b"}]],"complete":true} junk',
+        '[{"title":"c"}],[{"_seal":"0"}]]}',
+        '[]],"lists":[[],[{"title":"d"}]',
+    ]
+    assert_all_unreadable(spark, JSON_ARRAY, contents)
+
+
+def test_an_undeclared_field_may_hold_anything(spark):
+    start = bytes.fromhex("91 82 a161 a178 a162")
+    packed = [start + bytes.fromhex("81 9101 02"), start + b"\x91\x81\x01" * 5000 + b"\x00"]
+    for file_format, contents in [
+        (MESSAGE_PACK, packed),
+        (PICKLE, [pickle.dumps([{"a": "x", "b": 10**5000}])]),
+    ]:
+        records = scan_records(file_table(spark, *contents), file_format, ["a"])
+        assert_rows(records.select("record_no", "a"), [(1, "x")] * len(contents))
+
+
 def test_bytes_that_are_not_utf8_are_unreadable(spark):
     assert_all_unreadable(spark, JSON_ARRAY, [b'[{"a": "\xff"}]'])
     assert_all_unreadable(spark, KEY_VALUE_TEXT, [b"a::\xff"])

@@ -76,17 +76,28 @@ def test_good_records(spark, data_dir, query, sources):
 
 
 @pytest.mark.parametrize(
-    "query, source, key",
+    "query, source",
     [
-        (deliveries.scan_json_array, "sale_files", "title"),
-        (deliveries.ingest_msgpack, "song_pack_files", "song"),
-        (deliveries.ingest_pickle, "book_files", "author"),
+        (deliveries.scan_json_array, "sale_files"),
+        (deliveries.ingest_msgpack, "song_pack_files"),
+        (deliveries.ingest_pickle, "book_files"),
     ],
     ids=by_name,
 )
-def test_scans_keep_bad_records_too(spark, awkward_tables, query, source, key):
-    scanned = query(spark, awkward_tables).select("file_id", "record_no", key)
-    assert_rows(scanned, plain_loader.records(awkward_tables, source))
+def test_scans_keep_bad_records_too(spark, awkward_tables, query, source):
+    scanned = sorted(query(spark, awkward_tables).collect(), key=lambda row: row[:2])
+    records = plain_loader.records(awkward_tables, source)
+    assert [row[:2] for row in scanned] == [(row["file_id"], row["record_no"]) for row in records]
+    for row, record in zip(scanned, records):
+        for field in plain_loader.FIELDS[source].split():
+            key = field.partition(":")[0]
+            sent = record["raw"].get(key)
+            if sent is None or isinstance(sent, str):
+                assert row[key] == sent
+            elif isinstance(sent, list | dict):
+                assert row[key][0] in "[{"
+            else:
+                assert row[key].lower() == str(sent).lower()
 
 
 @pytest.mark.parametrize("job", REPORTS, ids=by_name)
