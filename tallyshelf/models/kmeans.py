@@ -1,13 +1,13 @@
-"""K-means clustering in few passes over the data.
+"""K-means clustering from several starts, all of them fitted and compared on every row.
 
-Lloyd's iterations run on all rows, each as one aggregation. What usually takes most of the passes,
-trying many starts to avoid a poor local optimum, is done beforehand on a small weighted summary.
-See Bachem, Lucic and Krause, "Scalable k-means clustering via lightweight coresets", KDD 2018.
+The starts share their passes over the data: one for each centre that k-means++ draws, and one for
+each of Lloyd's iterations. A pass collects one row per start and cluster.
 """
 
 import operator
 import sys
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -17,23 +17,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import is_finite
+from tallyshelf.storage.scratch import materialize, scratch_scope
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMMARY_POINTS = 4000
-STARTS = 12
-MAX_ITERATIONS = 50
-# Iteration stops when moving the centres lowers the cost by less than this share.
-TOLERANCE = 0.002
+
+class NotConvergedWarning(RuntimeWarning):
+    """The centres were still moving when the allowed iterations ran out."""
 
 
 def assign_clusters(
-    rows: DataFrame, features: Sequence[str], k: int, row_id: str = "id", seed: int = 0
+    rows: DataFrame,
+    features: Sequence[str],
+    k: int,
+    row_id: str = "id",
+    seed: int = 0,
+    starts: int = 12,
+    max_iterations: int = 100,
+    tolerance: float = 0.002,
 ) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1``, or null where a feature is not finite.
 
-    Features are scaled to mean 0 and variance 1 first, so their units do not matter.
+    Features are scaled to mean 0 and variance 1 first, so their units do not matter. A start has
+    converged when an iteration lowers its cost by less than the share ``tolerance``. If the best
+    one has not, its centres are used with a ``NotConvergedWarning``.
     """
     is_usable = reduce(operator.and_, map(is_finite, features))
     usable = rows.where(is_usable)
@@ -47,88 +55,85 @@ def assign_clusters(
         f"_axis_{index}": (F.col(name) - mean) / scale if 0 < scale < np.inf else F.lit(0.0)
         for index, (name, mean, scale) in enumerate(zip(features, means, scales))
     }
-    points = usable.withColumns(axes)
-    summary = _summarise(points, list(axes), count, F.xxhash64(row_id, F.lit(seed)))
-    centres = _best_start(summary, list(axes), k, seed)
-    centres = _refine(points, list(axes), centres)
-    cluster = F.when(is_usable, _nearest(list(axes), centres)["cluster"])
+    with scratch_scope():
+        luck = F.xxhash64(row_id, F.lit(seed)).alias("luck")
+        points = materialize(usable.withColumns(axes).select(luck, *axes), "points")
+        centres = np.empty((starts, 0, len(axes)))
+        for _ in range(k):
+            centres = np.concatenate([centres, _draw_centres(points, centres)[:, None]], axis=1)
+        best = _converge(points, centres, max_iterations, tolerance)
+    cluster = F.when(is_usable, _nearest(list(axes), best))
     return rows.withColumns(axes).select(*rows.columns, cluster.alias("cluster"))
 
 
-def _summarise(points: DataFrame, axes: list[str], count: int, row_hash: Column) -> DataFrame:
-    """About ``SUMMARY_POINTS`` points at most, each with a ``weight``. Outliers are favoured."""
-    spread = sum(F.col(axis) ** 2 for axis in axes) / len(axes)
-    chance = F.least(SUMMARY_POINTS * (1 + spread) / (2 * count), F.lit(1.0))
-    drawn = points.where(row_hash / 2.0**64 + 0.5 <= chance)
-    return drawn.select(*axes, (1 / chance).alias("weight"))
-
-
-def _best_start(summary: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
-    """The best centres that ``STARTS`` independent runs find for the summary."""
-
-    def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        table = table.sort_by([(axis, "ascending") for axis in axes])
-        points = np.column_stack([table[axis] for axis in axes])
-        weights = table["weight"].to_numpy()
-        random = np.random.default_rng([seed, key[0].as_py()])
-        cost, centres = _converge(points, weights, _spread(points, weights, k, random))
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
-
-    starts = summary.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
-    runs = starts.groupBy("start").applyInArrow(run, "cost double, centres array<array<double>>")
-    return np.array(min(runs.collect()).centres)
-
-
-def _refine(points: DataFrame, axes: list[str], centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        clusters = (
-            points.withColumn("_nearest", _nearest(axes, centres))
-            .groupBy("_nearest.cluster")
-            .agg(F.count("*"), F.sum("_nearest.distance"), F.array(*map(F.avg, axes)))
-            .collect()
-        )
-        numbers, sizes, costs, means = map(np.array, zip(*clusters))
-        gain = sizes @ np.square(means - centres[numbers]).sum(axis=1)
-        centres[numbers] = means
-        if gain <= TOLERANCE * costs.sum() + 1e-12:
+def _draw_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each start, a point drawn with odds of its squared distance from that start's centres.
+
+    Every point waits an exponential time at that rate, and the first one wins.
+    """
+    starts, drawn, _ = centres.shape
+    scramblers = np.random.default_rng(drawn).integers(2**64, size=(starts, 1), dtype=np.uint64) | 1
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.column_stack(batch.columns[1:])
+            uniform = batch["luck"].to_numpy().view(np.uint64) * scramblers / 2.0**64
+            odds = [_distances(places, own).min(axis=0) for own in centres] if drawn else 1
+            with np.errstate(divide="ignore"):
+                waits = -np.log(uniform) / odds
+            winners = places[waits.argmin(axis=1)].tolist()
+            yield pa.record_batch({"start": range(starts), "wait": waits.min(axis=1), "at": winners})
+
+    raced = points.mapInArrow(race, "start long, wait double, at array<double>")
+    winners = raced.groupBy("start").agg(F.min(F.struct("wait", "at"))["at"])
+    return np.array([at for _, at in sorted(winners.collect())])
+
+
+def _converge(
+    points: DataFrame, centres: np.ndarray, max_iterations: int, tolerance: float
+) -> np.ndarray:
+    """The centres of the start that ends with the least cost."""
+    costs, moving = np.zeros(len(centres)), np.arange(len(centres))
+    for _ in range(max_iterations):
+        before = centres[moving]
+        sizes, spreads, sums = np.split(_cluster_sums(points, before), [1, 2], axis=2)
+        centres[moving] = np.divide(sums, sizes, out=before.copy(), where=sizes > 0)
+        gains = (sizes * np.square(centres[moving] - before)).sum(axis=(1, 2))
+        costs[moving] = spreads.sum(axis=(1, 2)) - gains
+        moving = moving[gains > tolerance * costs[moving] + 1e-12]
+        if not len(moving):
             break
-    return centres
+    if costs.argmin() in moving:
+        warnings.warn(f"Stopped after {max_iterations} iterations", NotConvergedWarning, stacklevel=3)
+    return centres[costs.argmin()]
 
 
-def _nearest(axes: list[str], centres: np.ndarray) -> Column:
-    """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
+def _cluster_sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """By start and cluster: its points' number, squared distances and coordinates, summed."""
+    starts, k, width = centres.shape
 
-    def candidate(number: int, centre: list[float]) -> str:
-        distance = " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre))
-        return f"named_struct('distance', {distance}, 'cluster', {number})"
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((starts, k, width + 2))
+        for batch in batches:
+            places = np.column_stack(batch.columns[1:])
+            for start, own in enumerate(centres):
+                distances = _distances(places, own)
+                nearest, terms = distances.argmin(axis=0), [None, distances.min(axis=0), *places.T]
+                sums[start] += np.column_stack([np.bincount(nearest, term, k) for term in terms])
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.reshape(-1)})
 
-    candidates = [candidate(number, centre) for number, centre in enumerate(centres.tolist())]
-    return F.expr(f"array_min(array({', '.join(candidates)}))")
+    totals = points.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total")
+    return np.reshape([total for _, total in sorted(totals.collect())], (starts, k, width + 2))
 
 
-def _spread(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """K-means++ seeding. There are fewer than ``k`` centres if there are fewer distinct points."""
-    centres, odds, distances = [], weights, np.inf
-    while len(centres) < k and odds.sum() > 0:
-        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
-        distances = np.minimum(distances, np.square(points - centres[-1]).sum(axis=1))
-        odds = weights * distances
-    return np.array(centres)
+def _distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(np.square(along - at[:, None]) for along, at in zip(places.T, centres.T))
 
 
-def _converge(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    lengths = np.square(points).sum(axis=1)
-    cost = np.inf
-    for _ in range(MAX_ITERATIONS):
-        distances = np.square(centres).sum(axis=1, keepdims=True) - 2 * centres @ points.T + lengths
-        previous, cost = cost, weights @ distances.min(axis=0)
-        if previous - cost <= TOLERANCE / 10 * cost:
-            break
-        members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-        mass = members.sum(axis=1, keepdims=True)
-        centres = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-    return cost, centres
+def _nearest(axes: list[str], centres: np.ndarray) -> Column:
+    def candidate(number: int, centre: list[float]) -> str:
+        distance = " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre))
+        return f"named_struct('distance', {distance}, 'cluster', {number})"
+
+    candidates = [candidate(number, centre) for number, centre in enumerate(centres.tolist())]
+    return F.expr(f"array_min(array({', '.join(candidates)})).cluster")

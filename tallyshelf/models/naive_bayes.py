@@ -16,8 +16,8 @@ from tallyshelf.storage.scratch import materialize
 def predict_label(rows: DataFrame, text: str, label: Column, row_id: str = "id") -> DataFrame:
     """Add a ``prediction`` to every row, learnt from the rows whose ``label`` is not null.
 
-    A text gets the likeliest of the labels that share a word with it, or the most common label
-    if there are none. Unseen words are ignored, and each distinct text is scored once.
+    A text gets the likeliest label. Unseen words are ignored, so a text without known words gets
+    the most common one. Each distinct text is scored once.
     """
     train = rows.select(label.alias("label"), words(F.col(text)).alias("words"))
     # Every row also gets a null word, whose count is the label's number of rows.
@@ -37,27 +37,45 @@ def _best_labels(texts: DataFrame, text: str, counts: DataFrame) -> DataFrame:
     """With add-one smoothing, P(word | label) = (uses + 1) / (label's words + vocabulary size).
 
     A word that a label lacks adds nothing to the logarithm of the numerators, so those pairs are
-    never built.
+    never built. Of the labels that lack all of a text's words, the best depends only on how many
+    words that is, so it is found once for each number.
     """
     word_counts = counts.dropna(subset="word")
     vocabulary = word_counts.select("word").distinct()
     is_word = F.col("word").isNotNull()
+    denominator = F.sum(F.when(is_word, F.col("uses")).otherwise(0)) + vocabulary.count()
     labels = counts.groupBy("label").agg(
         F.log(F.sum(F.when(~is_word, F.col("uses")))).alias("log_prior"),
-        F.log(F.sum(F.when(is_word, F.col("uses"))) + vocabulary.count()).alias("log_denominator"),
+        F.log(denominator).alias("log_denominator"),
     )
 
     tokens = texts.withColumn("word", F.explode(words(F.col(text))))
     known = lookup_join(tokens, vocabulary, ["word"], [text], "left_semi").withColumn(
         "known_words", F.count("*").over(Window.partitionBy(text))
     )
+    known = materialize(known, "known-words")
     evidence = word_counts.select("word", "label", F.log1p("uses").alias("log_uses"))
     candidates = (
         lookup_join(known, evidence, ["word"], [text])
         .groupBy(text, "known_words", "label")
         .agg(F.sum("log_uses").alias("log_numerator"))
     )
-    log_likelihood = F.col("log_numerator") - F.col("known_words") * F.col("log_denominator")
-    score = F.col("log_prior") + log_likelihood
-    scored = lookup_join(candidates, labels, ["label"], [text]).withColumn("score", score)
-    return scored.groupBy(text).agg(F.max(F.struct("score", "label"))["label"].alias("prediction"))
+    without_evidence = F.col("log_prior") - F.col("known_words") * F.col("log_denominator")
+
+    def best(score: Column) -> Column:
+        return F.max(F.struct(score.alias("score"), "label"))
+
+    lengths = known.agg(F.collect_set("known_words")).scalar()
+    strangers = (
+        labels.withColumn("lengths", lengths)
+        .withColumn("known_words", F.explode("lengths"))
+        .groupBy("known_words")
+        .agg(best(without_evidence).alias("stranger"))
+    )
+    sharing = (
+        lookup_join(candidates, labels, ["label"], [text])
+        .groupBy(text, "known_words")
+        .agg(best(without_evidence + F.col("log_numerator")).alias("sharing"))
+    )
+    both = lookup_join(sharing, materialize(strangers, "best-strangers"), ["known_words"], [text])
+    return both.select(text, F.greatest("sharing", "stranger")["label"].alias("prediction"))

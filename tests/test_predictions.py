@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyshelf.models.kmeans import NotConvergedWarning, assign_clusters
 from tallyshelf.plans import predictions
 from tallyshelf.queries import products, songs
 from tallyshelf.sources.tables import read_table
@@ -140,3 +141,16 @@ def test_fewer_different_sounds_than_clusters(spark):
     first, second, third, fourth = sorted(predictions.sound_clusters(table).collect())
     assert first.cluster == second.cluster != third.cluster
     assert (fourth.usable, fourth.cluster) == (False, None)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark):
+    points = spark.range(1000).selectExpr("id", "double(id) AS x")
+    with pytest.warns(NotConvergedWarning):
+        assign_clusters(points, ["x"], 2, starts=1, max_iterations=1, tolerance=0)
+
+
+def test_one_mislabelled_row_does_not_outweigh_a_strong_prior(spark):
+    category = "if(pmod(hash(id), 100) < 85, 'usual', concat('odd ', pmod(hash(id, 1), 7)))"
+    rows = spark.range(4000).selectExpr("id", "concat('w', id div 2) name", f"{category} category")
+    tested = predictions.predict_category(rows).join(rows, "id").where("role = 'test'").toPandas()
+    assert (tested.predicted_category == tested.category).mean() >= (tested.category == "usual").mean()
