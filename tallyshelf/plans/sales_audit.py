@@ -1,6 +1,6 @@
 """How far the sales reports can be trusted: what they drop, overcount or do not know yet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.dates import calendar_day
@@ -11,6 +11,9 @@ from tallyshelf.operators.skew import lookup_join
 from tallyshelf.plans.sales import count_and_total, title_totals
 from tallyshelf.storage.scratch import materialize
 
+# A channel's current day is the median date of this many sales in a row.
+BATCH_SALES = 15
+
 
 def unknown_titles(books: DataFrame, sales: DataFrame) -> DataFrame:
     """The sold titles that no book has, which the joined reports drop without a word."""
@@ -55,9 +58,18 @@ def fanout_audit(books: DataFrame, sales: DataFrame) -> DataFrame:
 def arrival_delays(sales: DataFrame) -> DataFrame:
     """How many dated sales arrive how many days late, to tell when a day's figures are final.
 
-    A sale is late by the days from its date to the latest date that its channel had sent by then.
+    A channel's dated sales are taken in batches of ``BATCH_SALES``, in order of arrival. A sale is
+    late by the days from its date to the median date of the batch before its own. Late sales and
+    mistyped dates hardly move a median, and none of them affects any later batch.
     """
     dated = sales.select("id", "place", "price", calendar_day(F.col("date")).alias("day"))
-    seen = running_totals(dated.withColumn("latest", F.col("day")), "place", "id", latest=F.max)
-    delays = seen.withColumn("days_late", F.datediff("latest", "day").cast("long"))
-    return delays.dropna(subset="days_late").groupBy("place", "days_late").agg(*count_and_total())
+    counted = dated.dropna(subset="day").withColumn("arrival", F.lit(1).cast("long"))
+    batch = F.floor((F.col("arrival") - 1) / BATCH_SALES)
+    # Every sale sits in its own batch, and votes on the current day of the next.
+    seats = running_totals(counted, "place", "id", arrival=F.sum).select(
+        "place", "price", "day", F.posexplode(F.array(batch, batch + 1)).alias("votes", "batch")
+    )
+    votes = F.when(F.col("votes") == 1, F.unix_date("day"))
+    today = F.median(votes).over(Window.partitionBy("place", "batch")).cast("long")
+    delays = seats.withColumn("days_late", F.greatest(today - F.unix_date("day"), F.lit(0)))
+    return delays.where("votes = 0").groupBy("place", "days_late").agg(*count_and_total())

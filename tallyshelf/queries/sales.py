@@ -123,10 +123,15 @@ def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_ARRIVAL_DELAYS_SQL = f"""
-    SELECT place, days_late, count(*) AS sales_count, sum(price) AS total_sales
-    FROM (SELECT *, max(day) OVER (PARTITION BY place ORDER BY id) - day AS days_late
-          FROM (SELECT *, {SALE_DAY_SQL} AS day FROM ({SALES_WITHOUT_NAN_SQL}))
-          WHERE day IS NOT NULL)
+    WITH dated AS (
+        SELECT *, (row_number() OVER (PARTITION BY place ORDER BY id) - 1) // 15 AS batch
+        FROM (SELECT *, {SALE_DAY_SQL} AS day FROM ({SALES_WITHOUT_NAN_SQL})) WHERE day IS NOT NULL
+    ), batches AS (
+        SELECT place, batch, list(day ORDER BY day)[8] AS today FROM dated GROUP BY place, batch
+    )
+    SELECT d.place, greatest(today - day, 0) AS days_late,
+           count(*) AS sales_count, sum(price) AS total_sales
+    FROM dated d LEFT JOIN batches b ON d.place IS NOT DISTINCT FROM b.place AND d.batch = b.batch + 1
     GROUP BY ALL
 """
 
