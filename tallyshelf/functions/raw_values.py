@@ -72,3 +72,8 @@ OPERAND = Reading(_operand, checked=True, required=True)
 # Flags are equality tests, never null: "true", "yes" and a missing value are all false.
 TEXT_FLAG = Reading(lambda raw: raw.text.eqNullSafe("True"))
 NUMBER_FLAG = Reading(lambda raw: raw.number.eqNullSafe(1))
+
+
+def if_sent(flag: Reading) -> Reading:
+    """A flag that is null, rather than false, where the value is missing or null."""
+    return Reading(lambda raw: F.when(F.isnotnull(F.coalesce(*raw)), flag.read(raw)))

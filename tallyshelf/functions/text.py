@@ -40,3 +40,14 @@ def loose_spelling(text: Column | str) -> Column:
         return pc.utf8_normalize(pc.utf8_lower(pc.utf8_trim_whitespace(texts)), "NFD")
 
     return normalise(text)
+
+
+def canonical_spelling(text: Column | str) -> Column:
+    """``loose_spelling`` by Unicode's full rules for lower case, which depend on context."""
+
+    @F.arrow_udf("string")
+    def normalise(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
+
+    outer_space = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
+    return normalise(F.lower(F.regexp_replace(text, outer_space, "")))

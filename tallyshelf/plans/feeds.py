@@ -1,6 +1,6 @@
 """The six feeds that the shop receives."""
 
-from tallyshelf.functions.raw_values import FLOAT, INTEGER, NUMBER_FLAG, OPERAND, TEXT_FLAG
+from tallyshelf.functions.raw_values import FLOAT, INTEGER, NUMBER_FLAG, OPERAND, TEXT_FLAG, if_sent
 from tallyshelf.operators.change_rules import NUMERIC, Rules, method_does
 from tallyshelf.operators.conform import Field
 from tallyshelf.plans.products import STOCK_RULES
@@ -52,6 +52,12 @@ PACKED_SONGS = Feed(
     defaults={"explicit": False, "loudness": 0.0},
 )
 
+# Both song feeds without defaults: what a record does not say stays unknown.
+SONGS_AS_SENT = tuple(
+    Feed(feed.name, feed.file_format, _song_fields(Field("explicit", if_sent(flag))))
+    for feed, flag in ((TEXT_SONGS, TEXT_FLAG), (PACKED_SONGS, NUMBER_FLAG))
+)
+
 PRODUCTS = Feed(
     "product_files",
     KEY_VALUE_TEXT,

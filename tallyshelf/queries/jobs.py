@@ -1,11 +1,12 @@
-"""The four whole jobs. Each returns the reports it published, as read back and stacked."""
+"""The whole jobs. Each returns what it published, as read back; several reports are stacked."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshelf.plans import jobs
+from tallyshelf.plans import jobs, upkeep
 from tallyshelf.sources.reports import stack_reports, stack_reports_in_order
 from tallyshelf.sources.tables import read_table, read_tables
 from tallyshelf.storage.scratch import scratch_folder
+from tallyshelf.storage.store import scratch_store
 
 
 def books_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +33,25 @@ def products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From product files and change log files to the final table and four JSON reports."""
     files = read_tables(spark, data_dir, "product_files", "update_files")
     return stack_reports_in_order(jobs.run_products_job(*files, scratch_folder(spark, "products")))
+
+
+def books_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered book files into a stored copy of the catalogue."""
+    store = scratch_store(spark)
+    upkeep.merge_books(store, *read_tables(spark, data_dir, "books", "book_files"))
+    return store.read(upkeep.CATALOGUE)
+
+
+def products_derive_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commands that bring the stored products in line with the delivered product list."""
+    store = scratch_store(spark)
+    upkeep.derive_change_log(store, *read_tables(spark, data_dir, "products", "product_files"))
+    return store.read(upkeep.COMMANDS)
+
+
+def songs_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per song of both feeds, with gaps filled from its other records."""
+    store = scratch_store(spark)
+    files = read_tables(spark, data_dir, "song_text_files", "song_pack_files")
+    upkeep.build_song_master(store, *files)
+    return store.read(upkeep.SONG_MASTER)
