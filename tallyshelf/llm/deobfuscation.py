@@ -74,7 +74,7 @@ _CLOSING = ".,;:?"
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """``costs[context, symbol]``: how surprising a letter or a break is after a word's last three."""
+    """``costs[context, symbol]``: the surprise of a letter or break after a word's last three."""
 
     costs: np.ndarray
 
@@ -142,7 +142,8 @@ class CharacterModel:
             parent, choice = np.repeat(going, counts), ranges(choices[at], counts)
             row, before, symbol = row[parent], context[parent], symbols[choice]
             is_silent = (readings[choice] == NOTHING) | ((symbol == 0) & (before == 0))
-            cost = cost[parent] + prices[choice] + np.where(is_silent, 0, self.costs[before, symbol])
+            surprise = np.where(is_silent, 0, self.costs[before, symbol])
+            cost = cost[parent] + prices[choice] + surprise
             context = np.where(symbol == 0, 0, (before << SYMBOL_BITS | symbol) % CONTEXTS)
             context = np.where(is_silent, before, context)
             best = _survivors(row, context, cost)
@@ -157,7 +158,8 @@ class CharacterModel:
             path = parent[path]
         sizes = np.searchsorted([1, 0x80, 0x800, 0x10000], chosen, side="right")
         encoded = chosen[chosen != NOTHING].astype("<u4").tobytes().decode("utf-32-le").encode()
-        return binary_rows(np.frombuffer(encoded, np.uint8), bounds_of(sizes)[bounds]).cast("string")
+        spelt = binary_rows(np.frombuffer(encoded, np.uint8), bounds_of(sizes)[bounds])
+        return spelt.cast(pa.string())
 
 
 def _survivors(row: np.ndarray, context: np.ndarray, cost: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many keys, 32 MB of them, are broadcast rather than shuffling the texts.
-MAX_BROADCAST_KEYS = 4_000_000
+# Up to this many keys, a hash table of about 64 MB, are broadcast rather than shuffling the texts.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def document_key() -> Column:

@@ -85,7 +85,8 @@ class HuffmanCode:
         table, spare_bits = self._table, 32 - self._longest
         for step, count in enumerate(unfinished.tolist()):
             places = places[:count]
-            entries = table[(windows[places >> 3] >> (spare_bits - (places & 7))) & (len(table) - 1)]
+            patterns = windows[places >> 3] >> (spare_bits - (places & 7))
+            entries = table[patterns & (len(table) - 1)]
             ids[firsts[:count] + step] = entries >> 5
             places += entries & 31
         return ids

@@ -102,16 +102,14 @@ def identify_languages(
     prior = F.coalesce(_smoothed(others, F.col("domain_prior"), smoothing), F.lit(_shares(corpus)))
     neutral = F.lit([1.0] * count)
     product = F.zip_with(prior, F.coalesce("verdict", neutral), _times)
-    markup = F.get(_declaration_likelihoods(by_declaration, count), F.col("declared").cast("int") - 1)
+    markup = _declaration_likelihoods(by_declaration, count)[F.col("declared") - 1]
     posterior = _normalized(F.zip_with(product, F.coalesce(markup, neutral), _times))
     fused = lookup_join(rows, hosts, ["host"], ["kept"], "left").withColumn("posterior", posterior)
 
     confidence = F.array_max("posterior")
     return fused.select(
         "kept.*",
-        F.element_at(languages, F.array_position("posterior", confidence).cast("int")).alias(
-            "language"
-        ),
+        languages[F.array_position("posterior", confidence) - 1].alias("language"),
         confidence.alias("confidence"),
         "familiarity",
         (F.col("verdict").isNotNull() & (confidence >= min_confidence)).alias("accepted"),

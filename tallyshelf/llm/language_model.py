@@ -26,6 +26,8 @@ BUCKET_BITS = 16
 MAX_LANGUAGES = 256
 # The commonest trigrams of a language that make up this share of its text are familiar in it.
 FAMILIAR_SHARE = 0.995
+# A longer text is counted whole but weighs only this much, so that none outweighs a language.
+FULL_WEIGHT_TRIGRAMS = 2000
 
 _NOT_LETTER = ~byte_table([*string.ascii_letters.encode(), *range(0x80, 0x100)])
 
@@ -53,7 +55,8 @@ class TextModel:
         per_task = examples.mapInArrow(
             lambda batches: _count_trigrams(batches, languages), "cell long, uses double"
         )
-        totals = per_task.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+        # Rounding hides the order in which the sums were taken.
+        totals = per_task.groupBy("cell").agg(F.round(F.sum("uses"), 4).alias("uses")).toArrow()
         counts = np.zeros((len(languages), 1 << BUCKET_BITS))
         counts.reshape(-1)[numbers(totals["cell"])] = numbers(totals["uses"])
 
@@ -83,13 +86,14 @@ class TextModel:
             logs = logs - logs.max(axis=1, keepdims=True, initial=-np.inf)
             familiarity = totals(self.familiar) / np.maximum(words.totals(np.diff(bounds)), 1)
             rows = list_rows(logs.reshape(-1), np.arange(len(texts) + 1) * len(self.languages))
-            return pa.StructArray.from_arrays([rows, familiarity], ["log_likelihoods", "familiarity"])
+            names = ["log_likelihoods", "familiarity"]
+            return pa.StructArray.from_arrays([rows, familiarity], names)
 
         return chunked_udf(text_evidence, EVIDENCE)(F.make_valid_utf8(text))
 
 
 def _trigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, and for each distinct one a row of buckets: one for the trigram around each byte."""
+    """The words, and for each distinct one the hashed trigrams around its bytes, as rows."""
     words = split_words(texts, _NOT_LETTER)
     data, bounds = flat_bytes(pc.utf8_lower(words.vocabulary.cast(pa.string())))
     data = data.astype(np.uint32)
@@ -108,9 +112,12 @@ def _count_trigrams(
         for rows in chunks(batch["text"]):
             words, trigrams, bounds = _trigrams(batch["text"][rows])
             language_of_use = np.repeat(numbered[rows], words.counts)
+            lengths = np.maximum(words.totals(np.diff(bounds)), FULL_WEIGHT_TRIGRAMS)
+            weight_of_use = np.repeat(FULL_WEIGHT_TRIGRAMS / lengths, words.counts)
             for language in np.unique(numbered[rows]):
-                uses = np.bincount(words.uses[language_of_use == language], None, len(bounds) - 1)
-                weights = np.repeat(uses.astype(float), np.diff(bounds))
+                own = language_of_use == language
+                uses = np.bincount(words.uses[own], weight_of_use[own], len(bounds) - 1)
+                weights = np.repeat(uses, np.diff(bounds))
                 counts[language] += np.bincount(trigrams, weights, counts.shape[1])
     seen = np.flatnonzero(counts)
     yield pa.record_batch({"cell": seen, "uses": counts.reshape(-1)[seen]})

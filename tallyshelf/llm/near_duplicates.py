@@ -139,8 +139,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
 def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketches without later copies of a set, and edges from those copies to the first."""
-    firsts = sketches.groupBy(*FINGERPRINT).agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    firsts = materialize(firsts.where(F.col("n") > 1).drop("n"), "equal-sets")
+    sets = sketches.groupBy(*FINGERPRINT).agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    firsts = materialize(sets.where(F.col("n") > 1).drop("n"), "equal-sets")
     marked = lookup_join(sketches, firsts, FINGERPRINT, ["node"], "left")
     is_copy = (F.col("node") != F.col("first")).eqNullSafe(True)
     distinct = marked.where(~is_copy).select("node", "n_shingles", "registers")
@@ -149,7 +149,7 @@ def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
-    """Each ``node`` in each bucket that has several, its ``group``, and that one's ``least`` node."""
+    """Each ``node`` in each shared bucket, its ``group``, and that bucket's ``least`` node."""
     size = width * REGISTER_TYPE.itemsize
     bands = sketches.withColumn("band", F.explode(F.lit(list(range(REGISTERS // width)))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * size + 1, size))
@@ -167,7 +167,8 @@ def _seat_followers(leaders: DataFrame, block_bytes: int) -> DataFrame:
     crowds = materialize(crowds, "crowds")
     own_block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = lookup_join(followers, crowds, ["leader"], ["node"]).select("node", "leader", own_block)
+    placed = lookup_join(followers, crowds, ["leader"], ["node"])
+    placed = placed.select("node", "leader", own_block)
     return placed.union(crowds.select("leader", "leader", every_block)).select(
         "node",
         F.col("node").alias("component"),

@@ -85,7 +85,8 @@ GROUP BY s.doc_id
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of at most 1024 ids, with a checksum for each piece."""
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), sequence_encoder(spark))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pieces = pack_documents(documents, sequence_encoder(spark))
     return pieces.select(
         "doc_id",
         "start",

@@ -21,7 +21,12 @@ OPEN, LEFT, RIGHT = 0, 1, 2
 
 
 def seats(
-    group: Column, member: Column, is_passive: Column, active: Column, passive: Column, capacity: int
+    group: Column,
+    member: Column,
+    is_passive: Column,
+    active: Column,
+    passive: Column,
+    capacity: int,
 ) -> Column:
     """Generates a ``tile`` and a ``party`` for every tile that a row belongs to.
 

@@ -51,7 +51,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What ``fit_toxicity`` learns: how words are spelt, which are offensive, and how many it takes."""
+    """What ``fit_toxicity`` learns: how words are spelt, which offend, and how many it takes."""
 
     characters: CharacterModel
     lexicon: Lexicon
@@ -130,7 +130,7 @@ def _extreme_shingles(texts: pa.Array) -> pa.Array:
 
 
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
-    """A cue's strength is the expected margin by which texts that have it are toxic rather than not."""
+    """A cue's strength is the expected lead of toxic over harmless texts among those with it."""
     names = ("toxic", "harmless")
     counts = examples.mapInArrow(_count_cues, "cue long, toxic double, harmless double")
     # Rounding hides the order in which the sums were taken.

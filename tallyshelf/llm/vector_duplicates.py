@@ -136,11 +136,12 @@ class _SubspaceJoin:
                 found.append((rows[owner], np.full(len(owner), block), cell, visits))
         row, *columns = map(np.concatenate, zip(*found))
         order = np.argsort(row, kind="stable")
-        places = pa.StructArray.from_arrays([c[order] for c in columns], ["block", "cell", "visits"])
+        columns = [column[order] for column in columns]
+        places = pa.StructArray.from_arrays(columns, ["block", "cell", "visits"])
         return list_rows(places, np.searchsorted(row[order], np.arange(len(vectors) + 1)))
 
     def link(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """For each linked row of a tile, its number of ``links`` there and a node connected to it."""
+        """For each linked row of a tile, its number of ``links`` there and a connected node."""
         for start, stop in pairwise(run_bounds(numbers(tiles["tile"]))):
             if stop - start > 1:
                 yield self._link_tile(tiles[start:stop])
@@ -203,7 +204,8 @@ class _SubspaceJoin:
             slab = ranges(first, counts)
             row, cell, spent = (np.repeat(values, counts) for values in (row, cell, spent))
             x = points[row, axis]
-            cell, spent = cell * slabs + slab, spent + (x - x.clip(edges[slab], edges[slab + 1])) ** 2
+            gap = x - x.clip(edges[slab], edges[slab + 1])
+            cell, spent = cell * slabs + slab, spent + gap**2
         needed = (cell >= home[row]) & (spent <= budget)
         return row[needed], cell[needed], (cell > home[row])[needed]
 

@@ -27,12 +27,10 @@ def test_the_corpus_matches_sql_without_python(spark, corpus, corpus_dir):
 
 
 def test_every_occurrence_in_a_soup_of_phrase_words_is_found(spark):
-    chance = random.Random(0)
+    pick = random.Random(0).choice
     words = ["CC", "by", "cc by", "all", "All Rights", "reserved", "general public", "LICENSE", "é"]
     gaps = [" ", "-", "_\n", "", " "]
-    texts = [
-        "".join(chance.choice(words) + chance.choice(gaps) for _ in range(n % 40)) for n in range(400)
-    ]
+    texts = ["".join(pick(words) + pick(gaps) for _ in range(n % 40)) for n in range(400)]
     documents = text_table(spark, [*texts, "cc by " * 3000])
     assert_base_matches_sql(scan_licenses(documents), documents)
 

@@ -62,5 +62,6 @@ def test_the_corpus_is_counted_without_a_shuffle(spark, corpus, corpus_dir):
     later = {piece for piece in spelt if piece[0] != "▁"}
     first = {piece[1:] for piece in spelt - later} | {piece for piece in later if len(piece) == 1}
     counted = word_piece_counts(spark, corpus_dir)
-    assert_rows(counted, [(row[0], *plain_counts(row.text, first, later)) for row in corpus.collect()])
+    rows = corpus.collect()
+    assert_rows(counted, [(row.doc_id, *plain_counts(row.text, first, later)) for row in rows])
     assert "Exchange" not in plan_of(counted)

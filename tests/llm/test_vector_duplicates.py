@@ -11,7 +11,8 @@ from tests.support.compare import assert_rows
 def plain_groups(rows: list[tuple], threshold: float) -> list[tuple]:
     ids, vectors, labels = map(np.array, zip(*rows))
     norms = np.linalg.norm(vectors, axis=1)
-    links = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels[:, None] == labels)
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    links = (cosines >= threshold) & (labels[:, None] == labels)
     np.fill_diagonal(links, False)
     groups = zip(ids.tolist(), links.sum(axis=1).tolist(), least_reachable(ids, links))
     return [(own, count, least, own == least) for own, count, least in groups]
@@ -22,7 +23,8 @@ def clustered(width: int) -> list[tuple]:
     random = np.random.default_rng(width)
     centre = np.where(np.arange(900) < 300, 0, random.integers(150, size=900))
     noise = random.choice([0, 0.05, 0.14, 0.2], (900, 1)) * random.normal(size=(900, width))
-    vectors = (random.normal(size=(150, width))[centre] + noise) * random.choice([1, 1, 7], (900, 1))
+    vectors = random.normal(size=(150, width))[centre] + noise
+    vectors *= random.choice([1, 1, 7], (900, 1))
     labels = (random.random(900) < 0.1).astype(int)
     return list(zip(random.permutation(900).tolist(), vectors.tolist(), labels.tolist()))
 
