@@ -5,6 +5,8 @@ tables. All but the last return the columns of ``docs``. The operators that they
 becomes of null, empty and repeated rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.llm.language_id import drop_unidentified
@@ -19,7 +21,9 @@ from tallyshelf.llm.queries import (
     training_labels,
 )
 from tallyshelf.llm.toxicity import drop_toxic, fit_toxicity
-from tallyshelf.storage.scratch import materialize
+from tallyshelf.session import build_session
+from tallyshelf.storage.scratch import scratch_scope
+from tallyshelf.storage.store import Store, scratch_store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, so that the sources meet their weights."""
+    """Take each document from zero to three times, so that the sources meet their weights."""
     return apply_mix(docs, plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)))
 
 
@@ -56,9 +60,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results are committed under ``output``, if one is given, and a rerun after a stop goes on
+    from the last stage that was finished.
+    """
+    store = Store(spark, output) if output else scratch_store(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            if name not in store:
+                store.publish(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    args = parser.parse_args()
+    spark = build_session()
+    run(spark, args.tables, args.output)
+    store = Store(spark, args.output)
+    for name, _ in STAGES:
+        print(name, store.read(name).count(), *store.folders(name))
+
+
+if __name__ == "__main__":
+    main()
