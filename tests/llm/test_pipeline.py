@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyshelf.llm.queries import read_corpus_table
 from tallyshelf.storage.scratch import materialize
+from tallyshelf.storage.store import Store
 from tests.llm.test_near_duplicates import plain_groups
+from tests.support.stops import Stopped, stop_at_commit
 
 
 def ids_of(rows) -> set[int]:
@@ -30,9 +32,14 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus, corpus_d
 
 
 @pytest.mark.parametrize("table", ["odd_documents", "no_documents"])
-def test_odd_and_empty_corpora_pass_through(spark, tmp_path, request, table):
+def test_odd_and_empty_corpora_pass_through_despite_a_stop(spark, tmp_path, request, table):
     documents = request.getfixturevalue(table).withColumn("lang", F.when(F.col("doc_id") > 5, "en"))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     documents.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
-    packed = ids_of(corpus_pipeline.run(spark, str(tmp_path)))
+    with stop_at_commit(2), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+    packed = ids_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    assert Store(spark, f"{tmp_path}/out").version == len(corpus_pipeline.STAGES)
     assert (7 in packed) == (table == "odd_documents") and not packed & {3, 4, 5, 2**62}
