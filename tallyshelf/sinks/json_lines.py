@@ -14,6 +14,8 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructField, S
 
 from tallyshelf.functions.numbers import finite_or_null, nan_to_null
 
+_STRICT = {"mode": "FAILFAST"}
+
 
 class JsonLayout(StrEnum):
     OBJECTS = "json-objects"
@@ -51,21 +53,25 @@ def read_json(
 
     A damaged line fails the job.
     """
-    strict = {"mode": "FAILFAST"}
-    if layout == JsonLayout.ARRAYS:
-        elements = F.from_json("value", "array<string>", strict)
-        values = [elements[index].cast(field.dataType) for index, field in enumerate(schema)]
-    elif line_column:
-        record = F.from_json("value", schema, strict)
-        values = [record[name] for name in schema.names]
-    else:
-        return spark.read.json(folders, schema, **strict)
-    columns = [value.alias(name) for value, name in zip(values, schema.names)]
+    if layout == JsonLayout.OBJECTS and not line_column:
+        return spark.read.json(folders, schema, **_STRICT)
+    columns = parse_line("value", schema, layout)
     if line_column:
         columns.append(F.col("value").alias(line_column))
     return spark.read.text(folders).select(columns)
 
 
+def parse_line(line: Column | str, schema: StructType, layout: JsonLayout) -> list[Column]:
+    """The columns of the row that a line of an export holds."""
+    if layout == JsonLayout.ARRAYS:
+        elements = F.from_json(line, "array<string>", _STRICT)
+        values = [elements[index].cast(field.dataType) for index, field in enumerate(schema)]
+    else:
+        record = F.from_json(line, schema, _STRICT)
+        values = [record[name] for name in schema.names]
+    return [value.alias(name) for value, name in zip(values, schema.names)]
+
+
 def _json_value(column: str) -> Column:
     """Spark arrays have one element type, so each value is written as an array of its own."""
     alone = F.to_json(F.array(column))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.skew import lookup_join
+from tallyshelf.sinks.json_lines import JsonLayout, parse_line
 from tallyshelf.storage.scratch import materialize
 from tallyshelf.storage.store import Store
 
@@ -25,8 +26,9 @@ def stack_reports_in_order(store: Store) -> DataFrame:
     The rows are neither sorted nor written again. One scan counts the lines of each split, and
     the running total of those counts is joined to a second scan of the same splits.
     """
-    rows = union_all(_with_split(store, name) for name in store.reports)
-    splits = rows.groupBy(*_SPLIT).agg(F.max("_place").alias("_last"), F.count("*").alias("_lines"))
+    lines = {name: _lines(store, name) for name in store.reports}
+    splits = union_all(lines.values()).groupBy(*_SPLIT)
+    splits = splits.agg(F.max("_place").alias("_last"), F.count("*").alias("_lines"))
     # Files are named ``part-<task>-...``, and the task number can outgrow its padding.
     task = F.split("_file", "-")[1].cast("long")
     as_written = Window.partitionBy("report").orderBy(task, F.length("_file"), "_file", "_start")
@@ -34,16 +36,27 @@ def stack_reports_in_order(store: Store) -> DataFrame:
     split = F.xxhash64(*_SPLIT).alias("_split")
     offsets = materialize(splits.select(split, offset.alias("_offset"), "_lines"), "report-splits")
 
-    placed = lookup_join(rows.select("*", split), offsets, ["_split"], ["_place"], "left", "_lines")
-    values = [name for name in rows.columns if name not in (*_SPLIT, "_place")]
-    return placed.select("report", (F.col("_place") + F.col("_offset")).alias("position"), *values)
+    def rows_of(name: str) -> DataFrame:
+        output = store.outputs[name]
+        values = parse_line("value", output.schema, JsonLayout(output.layout))
+        return lines[name].select(split, "_place", "report", *values)
 
+    rows = union_all(map(rows_of, lines))
+    placed = lookup_join(rows, offsets, ["_split"], ["_place"], "left", row_count="_lines")
+    position = (F.col("_place") + F.col("_offset")).alias("position")
+    return placed.select("report", position, *rows.columns[3:])
 
-def _with_split(store: Store, name: str) -> DataFrame:
-    return store.read(name).select(
+
+def _lines(store: Store, name: str) -> DataFrame:
+    """A report's lines with their split and their place, which are the same in every scan."""
+    lines = store.spark.read.text(store.folders(name)).select(
         F.lit(name).alias("report"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_place"),
-        "*",
+        "value",
     )
+    # Spark divides files by the number of executors that it has just then. Planning the scan once
+    # keeps that division, even if executors come or go.
+    planned = store.spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema())
+    return DataFrame(planned, store.spark)
