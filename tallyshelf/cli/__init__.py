@@ -74,6 +74,14 @@ def _parser() -> argparse.ArgumentParser:
     merge_log.add_argument("--updates", required=True, nargs="+", help="Parquet change log")
     _number(merge_log, "--batches", int, products.MERGE_BATCHES, "how many commits to make")
 
+    merge_books = command("merge-books", commands.merge_books, "--files")
+    merge_books.add_argument("--catalogue", required=True, nargs="+", help="Parquet opening books")
+
+    derive_log = command("derive-log", commands.derive_log, "--files")
+    derive_log.add_argument("--products", required=True, nargs="+", help="Parquet stored products")
+
+    command("song-master", commands.song_master, "--text-songs", "--packed-songs")
+
     query = command("query", commands.query)
     _choice_of(query, QUERIES)
     query.add_argument("--format", choices=[PARQUET, *map(str, JsonLayout)], default=PARQUET)

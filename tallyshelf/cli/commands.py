@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyshelf.plans import feeds, jobs, loads, source_audit
+from tallyshelf.plans import feeds, jobs, loads, source_audit, upkeep
 from tallyshelf.plans.products import merge_change_log
 from tallyshelf.queries.catalogue import QUERIES
 from tallyshelf.sinks.json_lines import JsonLayout
@@ -99,7 +99,7 @@ def append(spark: SparkSession, args: Namespace) -> Store:
         store,
         args.table,
         Delivery(feed, _files(spark, args.files, feed)),
-        identity="file_id" if _is_table(args.files) else "file_name",
+        identity=_identity(args.files),
         id_column=args.id_column,
         strict=args.strict,
     )
@@ -114,6 +114,28 @@ def merge_log(spark: SparkSession, args: Namespace) -> Store:
     return store
 
 
+def merge_books(spark: SparkSession, args: Namespace) -> Store:
+    """Merge the book files not merged before into a stored catalogue."""
+    store, catalogue = Store(spark, args.output), spark.read.parquet(*args.catalogue)
+    upkeep.merge_books(store, catalogue, _files(spark, args.files), _identity(args.files))
+    return store
+
+
+def derive_log(spark: SparkSession, args: Namespace) -> Store:
+    """Write the commands that bring stored products in line with a delivered product list."""
+    store, files = Store(spark, args.output), _files(spark, args.files, feeds.PRODUCTS)
+    upkeep.derive_change_log(store, spark.read.parquet(*args.products), files)
+    return store
+
+
+def song_master(spark: SparkSession, args: Namespace) -> Store:
+    """Build one row per song from text and MessagePack song files."""
+    store = Store(spark, args.output)
+    files = _files(spark, args.text_songs, feeds.TEXT_SONGS), _files(spark, args.packed_songs)
+    upkeep.build_song_master(store, *files)
+    return store
+
+
 def query(spark: SparkSession, args: Namespace) -> Store:
     """Run a ready-made query on the stored tables and publish its result."""
     store, result = Store(spark, args.output), QUERIES[args.name](spark, args.tables)
@@ -175,5 +197,9 @@ def _files(spark: SparkSession, location: str, feed: Feed | None = None) -> Data
     return list_folder(spark, location)
 
 
+def _identity(location: str) -> str:
+    return "file_id" if _is_table(location) else "file_name"
+
+
 def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")

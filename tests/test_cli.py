@@ -111,6 +111,23 @@ def test_products_under_the_usual_and_under_given_rules(run):
     assert [row[2] for row in report(outputs, "expensive_products")] == [0, 2, 2]
 
 
+def test_the_upkeep_jobs(spark, run):
+    def table(outputs: dict[str, list[str]], name: str):
+        return spark.read.parquet(*outputs[name])
+
+    (catalogue,) = run("load books --files ./_books.pkl", "catalogue")["books"]
+    merged = run(f"merge-books --catalogue {catalogue} --files ./_books.pkl")
+    assert_rows(table(merged, "books").select("action"), [("unchanged",)] * len(BOOKS))
+
+    (stock,) = run("products --products ./_products.text --updates ./_updates.pack")["products"]
+    derived = run(f"derive-log --products {stock} --files ./_products.text")
+    commands = table(derived, "product_updates").select("method", "param_num")
+    assert_rows(commands, [("price_abs", 100.0), ("quantity_add", 5.0)])
+
+    songs = run("song-master --text-songs ./_songs.text --packed-songs ./_songs.pack")
+    assert_rows(table(songs, "song_master").select("song_id", "explicit"), [(1, True), (2, None)])
+
+
 def test_given_rules_decide_which_commands_need_a_number(run, tmp_path):
     (tmp_path / "rules.json").write_text(json.dumps({"ship": RULES["quantity_sub"]}))
     (tmp_path / "_ship.pack").write_bytes(message_pack([{"method": "ship", "param": "some"}]))
