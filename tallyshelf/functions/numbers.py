@@ -34,6 +34,6 @@ def times(left: Column, right: Column) -> Column:
 
 
 def wide_integer(value: Column) -> Column:
-    """A finite number truncated toward zero. One beyond 64 bits stays beyond, but raises no error."""
+    """A finite number truncated toward zero. One beyond 64 bits stays beyond, without error."""
     beyond = (F.signum(value) * F.least(F.abs(value), F.lit(1e20))).cast(WIDE_INTEGER)
     return F.when(F.abs(value) < 2.0**63, value.cast("long").cast(WIDE_INTEGER)).otherwise(beyond)

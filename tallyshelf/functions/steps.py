@@ -11,7 +11,8 @@ from tallyshelf.functions.numbers import times
 
 def step(seq: Column, factor: Column, shift: Column, low: Column) -> Column:
     """A step. ``seq`` comes first so that sorting steps puts them in log order."""
-    return F.struct(seq.alias("seq"), factor.alias("factor"), shift.alias("shift"), low.alias("low"))
+    parts = {"seq": seq, "factor": factor, "shift": shift, "low": low}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def apply_steps(value: Column | str, steps: Column | str) -> Column:

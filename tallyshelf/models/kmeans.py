@@ -81,8 +81,8 @@ def _draw_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
             odds = [_distances(places, own).min(axis=0) for own in centres] if drawn else 1
             with np.errstate(divide="ignore"):
                 waits = -np.log(uniform) / odds
-            winners = places[waits.argmin(axis=1)].tolist()
-            yield pa.record_batch({"start": range(starts), "wait": waits.min(axis=1), "at": winners})
+            firsts = places[waits.argmin(axis=1)].tolist()
+            yield pa.record_batch({"start": range(starts), "wait": waits.min(axis=1), "at": firsts})
 
     raced = points.mapInArrow(race, "start long, wait double, at array<double>")
     winners = raced.groupBy("start").agg(F.min(F.struct("wait", "at"))["at"])
@@ -104,7 +104,7 @@ def _converge(
         if not len(moving):
             break
     if costs.argmin() in moving:
-        warnings.warn(f"Stopped after {max_iterations} iterations", NotConvergedWarning, stacklevel=3)
+        warnings.warn(NotConvergedWarning(f"Stopped at iteration {max_iterations}"), stacklevel=3)
     return centres[costs.argmin()]
 
 

@@ -173,7 +173,7 @@ class Replay:
         return kept.dropna("all", subset=names)
 
     def _blocks(self, steps: DataFrame) -> DataFrame:
-        """Sorted arrays of steps: one for a short run, and one per stretch of the log for a long."""
+        """Sorted arrays of steps: one for a short run, or else one per stretch of the log."""
         block = F.when(F.col(_IS_LONG), F.shiftright(self.seq, ordered.BLOCK_BITS)).alias("_block")
         gathered = {target.steps: target.gathered() for target in self._ordered}
         return steps.groupBy(self.key, _IS_LONG, block).agg(*_named(gathered))
@@ -187,9 +187,8 @@ class Replay:
         start = F.when(F.col(_IS_LONG), target.start_value())
         started = started.select(*rows.columns, start.alias("_start"))
         runs = blocks.where(_IS_LONG).select(self.key, "_block", target.steps)
-        ends = carry_through(
-            started.select(self.key, "_start").toDF("key", "start"), runs.toDF("key", "block", "steps")
-        )
+        starts = started.select(self.key, "_start").toDF("key", "start")
+        ends = carry_through(starts, runs.toDF("key", "block", "steps"))
         ends = ends.toDF(self.key, "_start", target.end)
         return lookup_join(started, ends, [self.key, "_start"], ids, "left").drop("_start")
 

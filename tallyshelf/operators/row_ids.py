@@ -27,13 +27,13 @@ def assign_row_ids(
     return number_places(pin_places(rows.orderBy(*order).drop(RUN)), id_column, first_id)
 
 
-def pin_places(rows: DataFrame, counted: Column | None = None) -> DataFrame:
+def pin_places(rows: DataFrame, counted: Column | bool = True) -> DataFrame:
     """Store the rows with the ``TASK`` that holds each and its ``PLACE`` in that task.
 
     Rows that are not ``counted`` get no place, and leave no gap among the others.
     """
-    place = F.monotonically_increasing_id()
-    pins = {TASK: F.spark_partition_id(), PLACE: place if counted is None else F.when(counted, place)}
+    place = F.when(F.lit(counted), F.monotonically_increasing_id())
+    pins = {TASK: F.spark_partition_id(), PLACE: place}
     if RUN not in rows.columns:
         pins[RUN] = F.lit(0).cast("long")
     return materialize(rows.withColumns(pins), "places")
@@ -45,7 +45,7 @@ def number_places(pinned: DataFrame, id_column: str, first_id: int = 1) -> DataF
 
 
 def measure_runs(pinned: DataFrame, *extra: Column) -> list[Row]:
-    """Collect one row per run, with its ``first_place``, its ``length`` and ``extra`` aggregates."""
+    """Collect one row per run, with its ``first_place``, ``length`` and ``extra`` aggregates."""
     measures = [F.min(PLACE).alias("first_place"), F.count("*").alias("length"), *extra]
     return pinned.groupBy(TASK, RUN).agg(*measures).collect()
 

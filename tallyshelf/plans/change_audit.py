@@ -27,7 +27,7 @@ def net_changes(updates: DataFrame) -> DataFrame:
     replay = Replay(STOCK_RULES, StructType.fromDDL(TABLE_SCHEMAS[PRODUCTS]))
     effects = replay.effects(updates)
     totals = replay.totals(effects)
-    # The changes are what the log makes of a row that costs 1 and has no stock, if it sets no price.
+    # The changes are what the log, setting no price, makes of a row that costs 1 and has no stock.
     blank = totals.select(
         "name",
         F.xxhash64("name").alias("id"),

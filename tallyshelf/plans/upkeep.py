@@ -30,7 +30,9 @@ _SYNCED_FIELDS = ("price", "quantity", "is_available")
 
 
 @scratch_scope()
-def merge_books(store: Store, books: DataFrame, files: DataFrame, identity: str = "file_id") -> None:
+def merge_books(
+    store: Store, books: DataFrame, files: DataFrame, identity: str = "file_id"
+) -> None:
     """Merge the book files not merged before into the stored catalogue, which starts as ``books``.
 
     Books match if they have the same non-empty title and author, and of matching records only the
@@ -49,8 +51,8 @@ def merge_books(store: Store, books: DataFrame, files: DataFrame, identity: str
 
     refreshed = lookup_join(stored, latest, _BOOK_KEY, ["id"], "left")
     values = {name: F.coalesce(f"last.{name}", name) for name in ("rating", "views")}
-    is_same = values["rating"].eqNullSafe(F.col("rating")) & values["views"].eqNullSafe(F.col("views"))
-    action = F.when(is_same, "unchanged").otherwise("updated")
+    same_rating, same_views = (value.eqNullSafe(F.col(name)) for name, value in values.items())
+    action = F.when(same_rating & same_views, "unchanged").otherwise("updated")
     refreshed = refreshed.withColumns(values | {"action": action}).select(*stored.columns, "action")
 
     unknown = latest.join(stored.select(_BOOK_KEY).distinct(), _BOOK_KEY, "left_anti")

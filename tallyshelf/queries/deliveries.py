@@ -44,7 +44,10 @@ TEXT_FIELDS_SQL = r"""
 
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the readable JSON sales files, with their values as unchecked text."""
+    """The records of the readable JSON sales files, with their values as unchecked text.
+
+    A bare NaN, which JSON does not have, comes out in quotes.
+    """
     return _unchecked_records(spark, data_dir, feeds.SALES)
 
 

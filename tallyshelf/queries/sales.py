@@ -131,7 +131,8 @@ SALES_ARRIVAL_DELAYS_SQL = f"""
     )
     SELECT d.place, greatest(today - day, 0) AS days_late,
            count(*) AS sales_count, sum(price) AS total_sales
-    FROM dated d LEFT JOIN batches b ON d.place IS NOT DISTINCT FROM b.place AND d.batch = b.batch + 1
+    FROM dated d
+    LEFT JOIN batches b ON d.place IS NOT DISTINCT FROM b.place AND d.batch = b.batch + 1
     GROUP BY ALL
 """
 

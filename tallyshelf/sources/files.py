@@ -30,7 +30,10 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def list_folder(
-    spark: SparkSession, location: str, pattern: str = "*", separators: tuple[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    pattern: str = "*",
+    separators: tuple[str, str] | None = None,
 ) -> DataFrame:
     """The files under a folder whose names match ``pattern``, numbered in the order of their paths.
 

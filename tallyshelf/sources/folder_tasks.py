@@ -59,7 +59,7 @@ def fetch(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             host, path = _host_and_path(piece["file_name"])
             filesystem, root = connect(host)
             with filesystem.open_input_file(root + path) as file:
-                start, end = (_cut(file, piece[edge], piece["split_at"]) for edge in ("start", "end"))
+                start, end = (_cut(file, piece[at], piece["split_at"]) for at in ("start", "end"))
                 contents.append(file.read_at(end - start, start))
             size += end - start
             if size >= BATCH_BYTES or done == len(batch):
@@ -68,8 +68,10 @@ def fetch(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents, size = [], 0
 
 
-def count_records(listing: Iterator[pa.RecordBatch], pair_separator: str) -> Iterator[pa.RecordBatch]:
-    """Each listed piece of key-value text with its number of ``records``; null if it is not UTF-8."""
+def count_records(
+    listing: Iterator[pa.RecordBatch], pair_separator: str
+) -> Iterator[pa.RecordBatch]:
+    """Each piece of key-value text with its number of ``records``; null if it is not UTF-8."""
 
     def count(content: bytes, record_separator: str) -> int | None:
         try:

@@ -260,8 +260,8 @@ class Transaction:
 
     def _write(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> str:
         folder = self._new_folder(name)
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-        writer.parquet(f"{self._store.root}/{folder}")
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        rows.write.options(**options).parquet(f"{self._store.root}/{folder}")
         return folder
 
     def _new_folder(self, name: str) -> str:

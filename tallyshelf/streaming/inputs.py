@@ -18,7 +18,7 @@ def watch_table(
 ) -> DataFrame:
     """The rows of a table as its Parquet files arrive. A table of one file is one batch."""
     path = table_path(data_dir, name)
-    # A stream takes a folder or a pattern, so a single file is named by a pattern that only it fits.
+    # A stream takes a folder or a pattern, so a single file gets a pattern that only it fits.
     source = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
     return _read_stream(spark, source, name, files_per_batch)
 
@@ -41,7 +41,9 @@ def backfill_table(
     return _read_stream(store.spark, store.folders(staged)[0], name, files_per_batch)
 
 
-def _read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None) -> DataFrame:
+def _read_stream(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None
+) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

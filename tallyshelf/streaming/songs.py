@@ -42,7 +42,7 @@ def keep_longest_songs(
 ) -> StreamingQuery:
     """Keep a numbered list of the longest songs so far.
 
-    The list of ``k`` songs is the only state: a song that has dropped out of it can never come back.
+    The list of ``k`` songs is the only state: a song that has dropped out can never come back.
     """
     columns = ["id", "artist", "song", "duration_ms"]
 

@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyshelf.sources.tables import TABLE_SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
@@ -32,8 +30,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence | Mapping], ordere
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over a folder of tables, according to DuckDB."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

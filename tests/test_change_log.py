@@ -180,17 +180,17 @@ def test_a_huge_stock_command_matters_only_if_a_result_needs_it(spark, stock, lo
     ):
         assert_rows(plan(stock, frame(spark, COMMANDS + strays, LOG)), rows_of(plan(stock, log)))
 
+    needed = frame(spark, [(1, "mat", "quantity_add", 1e19, None)], LOG)
     with pytest.raises(Exception, match="OVERFLOW"):
-        products.replay(stock, frame(spark, [(1, "mat", "quantity_add", 1e19, None)], LOG)).collect()
+        products.replay(stock, needed).collect()
 
 
 def test_hand_worked_outcomes(stock, log):
     skipped = {9: "already_removed", 12: "unknown_method", 17: "bad_param"}
     skipped |= {13: "unknown_name", 18: "unknown_name"}
-    assert_rows(
-        change_audit.command_outcomes(stock, log),
-        [(seq, skipped.get(seq, "applied"), (seq not in skipped) + (seq <= 3)) for seq in range(1, 19)],
-    )
+    expected = [(seq, reason, 0) for seq, reason in skipped.items()]
+    expected += [(seq, "applied", 2 if seq <= 3 else 1) for seq in range(1, 19) - skipped.keys()]
+    assert_rows(change_audit.command_outcomes(stock, log), expected)
 
 
 def test_hand_worked_net_changes(log):

@@ -153,4 +153,5 @@ def test_one_mislabelled_row_does_not_outweigh_a_strong_prior(spark):
     category = "if(pmod(hash(id), 100) < 85, 'usual', concat('odd ', pmod(hash(id, 1), 7)))"
     rows = spark.range(4000).selectExpr("id", "concat('w', id div 2) name", f"{category} category")
     tested = predictions.predict_category(rows).join(rows, "id").where("role = 'test'").toPandas()
-    assert (tested.predicted_category == tested.category).mean() >= (tested.category == "usual").mean()
+    accuracy = (tested.predicted_category == tested.category).mean()
+    assert accuracy >= (tested.category == "usual").mean()

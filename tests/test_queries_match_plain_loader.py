@@ -1,5 +1,6 @@
 """The queries on delivered files agree with a record-by-record load in plain Python."""
 
+import math
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -96,6 +97,8 @@ def test_scans_keep_bad_records_too(spark, awkward_tables, query, source):
                 assert row[key] == sent
             elif isinstance(sent, list | dict):
                 assert row[key][0] in "[{"
+            elif math.isnan(sent) and source == "sale_files":
+                assert row[key] == '"NaN"'
             else:
                 assert row[key].lower() == str(sent).lower()
 

@@ -83,7 +83,7 @@ def test_a_scope_frees_only_the_scratch_that_was_made_in_it(spark):
     assert outer.count() == 3
 
 
-def test_many_appends_leave_few_folders_and_are_found_without_a_listing(spark, tmp_path, monkeypatch):
+def test_many_appends_leave_few_folders_and_need_no_listing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MERGED_APPENDS", 4)
     for number in range(51):
         store = Store(spark, str(tmp_path))

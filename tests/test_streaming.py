@@ -63,7 +63,8 @@ def test_a_table_of_one_file_can_be_watched(spark, awkward_tables, open_store):
     for _ in range(2):
         arriving = watch_table(spark, awkward_tables, "book_sales")
         sales.keep_daily_sales(arriving, open_store()).awaitTermination()
-    assert_matches_sql(open_store().read(sales.DAILY_SALES), awkward_tables, streams.DAILY_SALES_SQL)
+    days = open_store().read(sales.DAILY_SALES)
+    assert_matches_sql(days, awkward_tables, streams.DAILY_SALES_SQL)
 
 
 @pytest.mark.parametrize(

@@ -30,9 +30,10 @@ def test_merged_books_equal_a_plain_merge(spark, data_dir):
     expected = []
     for book in books:
         record = latest.get(key(book), book)
-        merged = book | {name: record[name] for name in ("views", "rating") if record[name] is not None}
+        sent = [name for name in ("views", "rating") if record[name] is not None]
+        merged = book | {name: record[name] for name in sent}
         expected.append(merged | {"action": "unchanged" if merged == book else "updated"})
-    new = sorted((latest[own] for own in latest.keys() - map(key, books)), key=lambda row: row["id"])
+    new = sorted(map(latest.get, latest.keys() - map(key, books)), key=lambda row: row["id"])
     for book_id, record in enumerate(new, max(book["id"] for book in books) + 1):
         expected.append(record | {"id": book_id, "action": "inserted"})
 
@@ -95,7 +96,8 @@ def test_hand_worked_commands(spark, tmp_path):
 
 def test_nothing_is_left_to_derive_after_a_replay(spark, tmp_path, shop_tables):
     stock, files = read_tables(spark, shop_tables, "products", "product_files")
-    commands, store = jobs.products_derive_change_log(spark, shop_tables), Store(spark, str(tmp_path))
+    commands = jobs.products_derive_change_log(spark, shop_tables)
+    store = Store(spark, str(tmp_path))
     upkeep.derive_change_log(store, products.replay(stock, commands), files)
     assert commands.count() > 0 and store.read(upkeep.COMMANDS).count() == 0
 
@@ -103,7 +105,8 @@ def test_nothing_is_left_to_derive_after_a_replay(spark, tmp_path, shop_tables):
 def test_the_song_master_equals_a_plain_consolidation(spark, data_dir):
     songs = {}
     for record in plain_loader.good_records(data_dir, "song_text_files", "song_pack_files"):
-        record |= {name: None for name in ("explicit", "loudness") if record["raw"].get(name) is None}
+        unsent = [name for name in ("explicit", "loudness") if record["raw"].get(name) is None]
+        record |= dict.fromkeys(unsent)
         names = [(record[name] or "").strip().lower() for name in ("artist", "song")]
         key = tuple(unicodedata.normalize("NFC", name) for name in names)
         blank = record | {"song_id": record["id"], "record_count": 0}
