@@ -6,7 +6,8 @@ come out as expected: Deville and Tille, "Efficient balanced sampling: the cube
 Biometrika 2004.
 
 Its flight phase runs on blocks of a source in parallel and leaves at most two documents of a block
-undecided. These fly on together, until two per source are left for the landing.
+undecided. These fly on together, until a few per source are left. The landing tries every way of
+rounding those.
 """
 
 import math
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.arrays import mix, numbers, ranges, run_bounds, whole_groups
+from tallyshelf.llm.arrays import mix, numbers, owners, ranges, run_bounds, whole_groups
 from tallyshelf.llm.documents import spare_name
 from tallyshelf.llm.words import WORD_PATTERN
 from tallyshelf.operators.relational import union_all
@@ -30,6 +31,8 @@ from tallyshelf.storage.scratch import materialize
 Weights = Callable[[DataFrame], DataFrame]
 # A probability this close to 0 or 1 has arrived there.
 TOLERANCE = 1e-9
+# Two totals can keep two rows from being decided. A landing with more to choose from comes closer.
+BALANCED_TOTALS, LANDING_ROWS = 2, 8
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
@@ -110,8 +113,10 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
 
-def fly(chance: np.ndarray, totals: np.ndarray, blocks: np.ndarray, luck: np.ndarray) -> None:
-    """Move each block's probabilities to 0 or 1, all but two, keeping every expected value.
+def fly(
+    chance: np.ndarray, totals: np.ndarray, blocks: np.ndarray, luck: np.ndarray, spare: np.ndarray
+) -> None:
+    """Move all but ``spare`` of each block's probabilities to 0 or 1, keeping their expectations.
 
     ``totals`` has a row's share of the two balanced totals, and ``luck`` is its random seed. For
     three rows, the cross product of those shares spans the moves that change neither total. A
@@ -122,7 +127,9 @@ def fly(chance: np.ndarray, totals: np.ndarray, blocks: np.ndarray, luck: np.nda
         chance[arrived] = np.round(chance[arrived])
         undecided = np.flatnonzero(~arrived)
         bounds = run_bounds(blocks[undecided])
-        triples = undecided[ranges(bounds[:-1], np.diff(bounds) // 3 * 3)].reshape(-1, 3)
+        left, firsts = np.diff(bounds), bounds[:-1]
+        moves = np.clip(left - spare[undecided[firsts]], 0, left // 3)
+        triples = undecided[ranges(firsts, 3 * moves)].reshape(-1, 3)
         if not len(triples):
             return
         documents, words = totals[triples, 0], totals[triples, 1]
@@ -140,17 +147,24 @@ def fly(chance: np.ndarray, totals: np.ndarray, blocks: np.ndarray, luck: np.nda
         chance[triples] = now + move[:, None] * direction
 
 
-def land(chance: np.ndarray, words: np.ndarray, blocks: np.ndarray, final: np.ndarray) -> None:
-    """Round the one or two undecided rows of each ``final`` block to the nearest word total."""
+def land(chance: np.ndarray, totals: np.ndarray, blocks: np.ndarray, final: np.ndarray) -> None:
+    """Round the undecided rows of each ``final`` block to the nearest total of words.
+
+    Only roundings that keep the number of rows within two of its expectation are considered.
+    """
     undecided = np.flatnonzero(final & (chance > 0) & (chance < 1))
     bounds = run_bounds(blocks[undecided])
-    first, last = undecided[bounds[:-1]], undecided[bounds[1:] - 1]
-    of_first, of_last = np.array([[0], [0], [1], [1]]), np.array([[0], [1], [0], [1]])
-    first_miss, last_miss = of_first - chance[first], (of_last - chance[last]) * (last != first)
-    word_miss = np.abs(first_miss * words[first] + last_miss * words[last])
-    best = np.lexsort((np.abs(first_miss + last_miss), word_miss), axis=0)[0]
-    chance[last] = of_last[best, 0]
-    chance[first] = of_first[best, 0]
+    seats = owners(bounds), ranges(0, np.diff(bounds))
+    chances, words = np.zeros((2, len(bounds) - 1, LANDING_ROWS))
+    chances[seats], words[seats] = chance[undecided], totals[undecided, 1]
+    roundings = np.arange(1 << LANDING_ROWS) >> np.arange(LANDING_ROWS)[:, None] & 1
+
+    def misses(shares: np.ndarray) -> np.ndarray:
+        return np.abs(shares @ roundings - (shares * chances).sum(axis=1, keepdims=True))
+
+    row_misses = misses(chances > 0)
+    best = np.lexsort((row_misses, misses(words), row_misses > BALANCED_TOTALS - TOLERANCE))[:, 0]
+    chance[undecided] = roundings.T[best][seats]
 
 
 def _row_hash() -> Column:
@@ -201,7 +215,8 @@ def _fly_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, blocks, luck = (numbers(batch[c]) for c in ("rows", "size", "flight", "luck"))
         totals = np.column_stack([rows, rows * size]).astype(float)
         chance = numbers(batch["chance"]).copy()
-        fly(chance, totals, blocks, luck)
-        land(chance, totals[:, 1], blocks, numbers(batch["blocks"]) == 1)
+        final = numbers(batch["blocks"]) == 1
+        fly(chance, totals, blocks, luck, np.where(final, LANDING_ROWS, BALANCED_TOTALS))
+        land(chance, totals, blocks, final)
         # Adding zero turns a negative zero into a plain one.
         yield batch.set_column(batch.schema.names.index("chance"), "chance", pa.array(chance + 0.0))

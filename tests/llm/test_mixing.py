@@ -43,8 +43,9 @@ def test_the_flight_keeps_both_totals_and_every_probability():
     totals = np.column_stack([np.ones(rows), [5, 5, 5, 0, 0, 0, *random.integers(1, 999, 6)]])
     chance = np.tile(start, runs)
     luck = random.integers(2**62, size=len(chance))
+    blocks = np.repeat(np.arange(runs), rows)
 
-    fly(chance, np.tile(totals, (runs, 1)), np.repeat(np.arange(runs), rows), luck)
+    fly(chance, np.tile(totals, (runs, 1)), blocks, luck, spare=np.full(len(chance), 2))
 
     chance = chance.reshape(runs, rows)
     assert np.allclose(chance @ totals, start @ totals)
@@ -54,7 +55,11 @@ def test_the_flight_keeps_both_totals_and_every_probability():
 
 def test_the_corpus(spark, corpus, corpus_dir):
     documents = corpus.select("doc_id", "text", "source").collect()
-    assert_targets_are_met(source_mix(spark, corpus_dir).collect(), documents)
+    plan = source_mix(spark, corpus_dir).collect()
+    assert_targets_are_met(plan, documents)
+    for source, target in {(row.source, row.target) for row in plan}:
+        taken = sum(row.taken for row in plan if row.source == source)
+        assert taken == pytest.approx(target, rel=0.05)
 
 
 @pytest.mark.usefixtures("salted_joins")
