@@ -5,8 +5,8 @@ shortest tier that holds it. Tiers are packed from the longest down, and the gap
 are filled from the shorter tiers. Sequences of one tier and of similar attention cost then form
 training steps, so that no device waits for another.
 
-Documents are dealt round-robin into groups that are packed independently. That mixes sources, and
-no key can overload a task.
+Documents are dealt by a hash into groups of a bounded size, which are packed independently. That
+mixes the sources and parts the copies of a document.
 """
 
 import math
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyshelf.llm.arrays import (
     binary_rows,
     bounds_of,
+    chunks,
     flat_bytes,
     flat_values,
     owners,
@@ -65,8 +66,8 @@ def pack_documents(
 
     A null or empty text is just the end id, and a long one takes as many windows as it needs.
     Every row is packed, also if it repeats another or has no ``doc_id``; ``row_id`` tells such
-    rows apart. Other columns are ignored, and an empty table gives no pieces. The same input,
-    divided in the same way, gives the same result.
+    rows apart. Other columns are ignored, and an empty table gives no pieces. The order of the rows
+    does not matter, as long as those of one ``doc_id`` stay together.
     """
     tiers = sorted(tiers)
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
@@ -75,6 +76,16 @@ def pack_documents(
     tasks = min(math.ceil(text_bytes / group_bytes), shuffle_partitions(documents.sparkSession))
     dtype = encoder.dtype
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous, copy = None, -1
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            copies = []
+            for doc_id in chunk["doc_id"].to_pylist():
+                previous, copy = doc_id, copy + 1 if doc_id == previous else 0
+                copies.append(copy)
+            ids = encoder.encode(chunk["text"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "copy": copies, "ids": ids})
+
     def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << TASK_SHIFT
         for group in _groups(batches, group_bytes):
@@ -104,10 +115,12 @@ def pack_documents(
             first_id += len(length)
 
     return (
-        documents.select(F.col("doc_id").cast("long"), encoder("text").alias("ids"))
-        .repartition(tasks)
+        documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(tokenize, "doc_id long, copy long, ids binary")
+        .withColumn("luck", F.xxhash64("doc_id", "copy", "ids"))
+        .repartition(tasks, "luck")
         # A fixed order makes a repeated task pack exactly as the lost one did.
-        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "ids")
+        .sortWithinPartitions("luck", "doc_id")
         .mapInArrow(pack_groups, PIECES)
     )
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyshelf.llm.packing import Piece, fill_windows, pack_documents, plan_steps
 from tallyshelf.llm.queries import packed_pieces, sequence_encoder
@@ -60,6 +61,17 @@ def test_odd_rows_can_be_put_together_again(spark, configure, odd_documents):
     assert_gapless(pieces, "sequence_id", "offset")
 
 
+def test_storage_does_not_matter_and_copies_are_parted(spark, corpus):
+    def packed(documents):
+        twice = documents.withColumn("time", F.explode(F.array(F.lit(1), F.lit(2))))
+        return pack_documents(twice, encoder, step_tokens=2048, group_bytes=20_000).collect()
+
+    some, encoder = corpus.where("doc_id < 100"), sequence_encoder(spark)
+    pieces = packed(some)
+    assert sorted(pieces) == sorted(packed(some.repartition(2)))
+    assert len({(piece.doc_id, piece.step_id) for piece in pieces if piece.start == 0}) > 190
+
+
 def test_no_documents(spark, no_documents):
     assert pack_documents(no_documents, sequence_encoder(spark)).count() == 0
 
