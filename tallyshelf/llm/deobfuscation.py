@@ -53,10 +53,10 @@ LOOKALIKES = {
     "|": "il",
 }
 # What the channel charges, in nats.
-LOOKALIKE_COST = 3.0
-INNER_BREAK_COST = 4.0
+LOOKALIKE_COST = 2.5
+SUSPECT_BREAK_COST = 9.0
 SPACING_COST = 0.3
-JOINING_COST = 6.0
+JOINING_COST = 8.0
 DOUBLING_COST = 9.0
 STRETCHING_COST = 0.5
 # Paths that fall this far behind the best one are given up.
@@ -194,12 +194,15 @@ def _lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ..
     stretched = before(repeat) | after(repeat)
     inner = before(solid) & after(solid)
     single = ~repeat & ~after(repeat)
-    spaces_out = inner & ~lookalike & ~before(solid, 2) & ~after(letter, 2)
-    # Punctuation ends a word for free, unless it could well be a letter or mere spacing.
-    suspect = spaces_out | (lookalike & single & (inner | ~np.isin(characters, list(b"!(*"))))
+    punctuation = np.isin(characters, list(b"!(*"))
+    between_singles = ~before(letter, 2) & ~after(letter, 2) & ~before(lookalike & ~punctuation, 2)
+    spaces_out = inner & between_singles & (~lookalike | (characters == ord("*")))
+    # A sign ends a word for free, unless it could well be a letter or mere spacing.
+    near_letters = np.repeat(row_sums(letter, bounds), np.diff(bounds))
+    suspect = near_letters & (spaces_out | (lookalike & single & (inner | ~punctuation)))
 
     offer(letter, characters, 0.0)
-    offer(~letter, BREAK, np.where(suspect, INNER_BREAK_COST, 0.0))
+    offer(~letter, BREAK, np.where(suspect, SUSPECT_BREAK_COST, 0.0))
     for sign, letters in LOOKALIKES.items():
         for meant in letters:
             offer(characters == ord(sign), ord(meant), LOOKALIKE_COST)

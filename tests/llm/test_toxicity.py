@@ -31,7 +31,9 @@ def restored(model, *texts: str | None) -> list[str]:
         ("The 1d10t is a l0$er.", "the idiot is a loser"),
         ("a p@th3t1c c1own", "a pathetic clown"),
         ("the i d i o t, the m.o.r.o.n", "the idiot the moron"),
-        ("s-t-u-p-1-d", "stupid"),
+        ("s-t-u-p-1-d l*o*s*e*r", "stupid loser"),
+        ("pa7h3t!c 10ser", "pathetic loser"),
+        ("the 1053 and 3.14", "the and"),
         ("stuuuuupid traaash!!!", "stupid trash"),
         ("st*pid and d!sgusting", "stupid and disgusting"),
         ("w 0 r t h l e s s", "worthless"),
