@@ -23,7 +23,7 @@ from tallyshelf.storage.scratch import materialize
 
 # Every ASCII character except digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANCHORS = "word int, template int, anchor_at int, n_template_words int"
+ANCHORS = "word int, template int, anchor_at int, n_template_words int, key_word int"
 TEMPLATES = (
     "template int, label string, is_base boolean, min_anchors int, words array<int>, "
     "weights array<double>, key_phrases array<array<int>>"
@@ -48,7 +48,7 @@ def scan_licenses(
 
     A score is the share of a template's words, weighted by rarity, that stand within ``slack``
     words of their place. A notice needs ``min_score``, all its key phrases, and two of its
-    ``anchors`` rarest words at exactly their distance.
+    anchors at exactly their distance. These are the rarer half of its words, at most ``anchors``.
 
     A null text has no words. Rows are scanned one by one, also if they repeat or have no
     ``doc_id``, and the work is linear in the length of a text. Other columns are ignored, and an
@@ -62,13 +62,10 @@ def scan_licenses(
 
     template_rows, anchor_rows = [], []
     for number, template in enumerate(templates):
-        described, places = _describe(template, numbered, rarity, anchors)
-        template_rows.append(described | {"template": number, "is_base": number < len(base_phrases)})
-        words = described["words"]
-        anchor_rows += [
-            {"word": words[at], "template": number, "anchor_at": at, "n_template_words": len(words)}
-            for at in places
-        ]
+        described, postings = _describe(template, numbered, rarity, anchors)
+        is_base = number < len(base_phrases)
+        template_rows.append(described | {"template": number, "is_base": is_base})
+        anchor_rows += [posting | {"template": number} for posting in postings]
 
     spark = documents.sparkSession
     matches = (
@@ -91,7 +88,8 @@ def _postings(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each row's number of words, and the place and number of those in the ``vocabulary``."""
     text = F.coalesce("text", F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = documents.select("doc_id", F.array_remove(F.split(lowered, SEPARATORS), "").alias("all"))
+    split = F.array_remove(F.split(lowered, SEPARATORS), "")
+    words = documents.select("doc_id", split.alias("all"))
     listed = F.split(F.lit(" ".join(vocabulary)), " ")
 
     def posting(word: Column, at: Column) -> Column:
@@ -120,18 +118,19 @@ def _inverse_document_frequencies(index: DataFrame, word_count: int) -> list[flo
 
 def _describe(
     template: Template, numbered: Mapping[str, int], rarity: list[float], anchors: int
-) -> tuple[dict, list[int]]:
-    """A template in terms of word numbers, and the places of its anchors."""
+) -> tuple[dict, list[dict]]:
+    """A template in terms of word numbers, and the postings of its anchors."""
     spelt = words_of(template.text)
     words = [numbered[word] for word in spelt]
     weights = [rarity[word] for word in words]
-    places = set(sorted(range(len(words)), key=lambda at: -weights[at])[:anchors])
+    rarest_first = sorted(range(len(words)), key=lambda at: -weights[at])
+    places = set(rarest_first[: min(anchors, math.ceil(len(words) / 2))])
     key_phrases = []
-    for key_phrase in map(words_of, template.key_phrases):
+    for key_phrase in map(words_of, template.key_phrases or [""]):
         size = len(key_phrase)
         first = next((at for at in range(len(spelt)) if spelt[at : at + size] == key_phrase), None)
         if first is None or not size:
-            raise ValueError(f"A key phrase of {template.label} is not part of its text")
+            raise ValueError(f"{template.label} needs key phrases that are part of its text")
         places.add(max(range(first, first + size), key=weights.__getitem__))
         key_phrases.append(words[first : first + size])
     described = {
@@ -141,7 +140,9 @@ def _describe(
         "weights": weights,
         "key_phrases": key_phrases,
     }
-    return described, sorted(places)
+    key_word = max((word for own in key_phrases for word in own), key=rarity.__getitem__)
+    shared = {"n_template_words": len(words), "key_word": key_word}
+    return described, [shared | {"word": words[at], "anchor_at": at} for at in sorted(places)]
 
 
 def _small_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
@@ -160,14 +161,17 @@ def _alignments(index: DataFrame, anchors: DataFrame, slack: int) -> DataFrame:
         "row",
         "template",
         "n_template_words",
+        "key_word",
         (F.col("hit.at") - F.col("anchor_at")).alias("start"),
         F.slice("postings", first + 1, F.col("n_template_words") + 2 * slack).alias("nearby"),
     )
+    # Without the rarest mandatory word close by, an anchor is not worth shuffling.
+    aligned = aligned.where(F.array_contains("nearby.word", F.col("key_word")))
     agreed = aligned.groupBy("row", "template", "n_template_words", "start").agg(
         F.count("*").alias("anchors"), F.first("nearby").alias("nearby")
     )
-    start, size = F.col("start"), F.col("n_template_words")
-    in_reach = F.filter("nearby", lambda p: p["at"].between(start - slack, start + size + slack - 1))
+    reach = F.col("start") - slack, F.col("start") + F.col("n_template_words") + slack - 1
+    in_reach = F.filter("nearby", lambda posting: posting["at"].between(*reach))
     return agreed.withColumn("nearby", in_reach)
 
 
