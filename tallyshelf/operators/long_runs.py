@@ -7,6 +7,7 @@ few blocks and one *lane* of start values at a time; a key with more values gets
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -33,6 +34,15 @@ def carry_through(starts: DataFrame, blocks: DataFrame) -> DataFrame:
     ``starts`` has ``key`` and ``start``. ``blocks`` has ``key``, a ``block`` number that gives
     their order, and sorted ``steps`` (see ``tallyshelf.functions.steps``).
     """
+    return _carry(starts, blocks, at_end=True).select("key", "start", F.col("value").alias("end"))
+
+
+def carry_into_blocks(starts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Like ``carry_through``, but gives the ``value`` with which a start enters each ``block``."""
+    return _carry(starts, blocks, at_end=False)
+
+
+def _carry(starts: DataFrame, blocks: DataFrame, at_end: bool) -> DataFrame:
     starts = materialize(starts.where(F.isnotnull("start")).distinct(), "start-values")
     lanes = starts.groupBy("key").agg(F.ceil(F.count("*") / LANE_VALUES).alias("lanes"))
     own_lane = F.pmod(F.xxhash64("start"), "lanes")
@@ -41,28 +51,39 @@ def carry_through(starts: DataFrame, blocks: DataFrame) -> DataFrame:
         lookup_join(starts, lanes, ["key"], ["start"]).withColumn("lane", own_lane),
         lookup_join(blocks, lanes, ["key"], ["block"]).withColumn("lane", every_lane),
     ]
-    ends = (
+    schema = starts.selectExpr("key", "start", "0L AS block", "start AS value").schema
+    values = (
         union_all(both)
         .repartition("key", "lane")
         .sortWithinPartitions("key", "lane", F.asc_nulls_first("block"))
-        .mapInArrow(_carry_lanes, starts.withColumn("end", F.col("start")).schema)
+        .mapInArrow(partial(_carry_lanes, at_end=at_end), schema)
     )
-    return materialize(ends, "end-values")
+    return materialize(values, "carried-values")
 
 
-def _carry_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = ("key", "lane", "start", "steps")
+def _carry_lanes(batches: Iterator[pa.RecordBatch], at_end: bool) -> Iterator[pa.RecordBatch]:
+    columns = ("key", "lane", "start", "block", "steps")
     rows = (row for batch in batches for row in zip(*map(batch.column, columns)))
     for (key, _), lane in groupby(rows, lambda row: row[:2]):
         for is_start, part in groupby(lane, lambda row: row[2].is_valid):
             if is_start:
-                starts = pa.array([start for _, _, start, _ in part])
+                starts = pa.array([row[2] for row in part])
                 values = starts.to_numpy(zero_copy_only=False)
             else:
-                for *_, steps in part:
+                for *_, block, steps in part:
+                    if not at_end:
+                        yield _lane_rows(key, starts, block, values)
                     values = _apply_block(values, steps.values)
-        ends = pa.array(values, starts.type)
-        yield pa.record_batch({"key": pa.repeat(key, len(ends)), "start": starts, "end": ends})
+        if at_end:
+            yield _lane_rows(key, starts, pa.scalar(0), values)
+
+
+def _lane_rows(
+    key: pa.Scalar, starts: pa.Array, block: pa.Scalar, values: np.ndarray
+) -> pa.RecordBatch:
+    keys, blocks = pa.repeat(key, len(starts)), pa.repeat(block, len(starts))
+    values = pa.array(values, starts.type)
+    return pa.record_batch({"key": keys, "start": starts, "block": blocks, "value": values})
 
 
 def _apply_block(values: np.ndarray, steps: pa.StructArray) -> np.ndarray:

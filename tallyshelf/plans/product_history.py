@@ -6,12 +6,14 @@ the log. They therefore use ``ordered.running``, which splits such a name betwee
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import clamp_lower, times
+from tallyshelf.operators import ordered
 from tallyshelf.operators.change_log import DELETED_AT, UPDATES, Replay
-from tallyshelf.operators.ordered import Over, plan_blocks, running, running_totals, so_far
+from tallyshelf.operators.long_runs import carry_into_blocks
+from tallyshelf.operators.ordered import HEAVY, Over, plan_blocks, running, running_totals, so_far
 from tallyshelf.operators.relational import union_all
 from tallyshelf.operators.skew import join_inner, lookup_join
 from tallyshelf.plans.products import STOCK_RULES, opening_stock
@@ -24,36 +26,42 @@ def change_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     """Each row's values just after every command that hit it, up to its first remove.
 
     The commands are accumulated once per name, and only then paired with the rows of that name.
+    Percentages round, so each row takes them one by one, as in the replay. They fall into *runs*,
+    which begin at a name's first command and at each fixed price, and are named by that ``seq``.
     """
-    # ``amount`` is a price once ``priced`` is true, and until then a factor on the row's own price.
-    # Prices are never negative, so stopping each factor at zero stops the price there too.
-    factor = clamp_lower(F.col("price_step.factor"))
     commands = _effects(products, updates, ["price", "quantity", "is_available"]).select(
         "name",
         "seq",
         "method",
-        F.isnotnull("price_set").alias("priced"),
-        F.coalesce("price_set", factor, F.lit(1.0)).alias("amount"),
+        "price_step",
+        "price_set",
+        "price_set_at",
+        F.col("seq").alias("first_seq"),
         F.col("quantity_shift").alias("moved"),
         F.col("is_available_set").alias("flag"),
         UPDATES,
         DELETED_AT,
     )
-    states = running(
-        commands,
-        plan_blocks(commands, "name", "seq"),
-        ["priced", "amount", "moved", "flag", UPDATES, DELETED_AT],
-        _accumulate_states,
+    blocks = plan_blocks(commands, "name", "seq")
+    accumulated = ["price_set", "price_set_at", "first_seq", "moved", "flag", UPDATES, DELETED_AT]
+    states = (
+        blocks.mark(running(commands, blocks, accumulated, _accumulate_states))
+        .where(F.coalesce(DELETED_AT, "seq") == F.col("seq"))
+        .withColumn("run", F.coalesce("price_set_at", "first_seq"))
+        .withColumn("block", F.when(F.col(HEAVY), F.shiftright("seq", ordered.BLOCK_BITS)))
     )
+    if blocks.levels:
+        states = materialize(states, "command-states")
     lots = opening_stock(products).select("name", "id", "price", "quantity", "is_available")
     hits = join_inner(states, lots, ["name"], "seq", "id")
-    own_price, amount = F.col("price"), F.col("amount")
-    price = F.when(F.col("priced"), amount).when(own_price.isNotNull(), times(own_price, amount))
-    return hits.where(F.coalesce(DELETED_AT, "seq") == F.col("seq")).select(
+    hits = hits.withColumn("start", F.coalesce("price_set", "price"))
+    if blocks.levels:
+        hits = _carry_starts(hits, states, lots)
+    return _with_running_price(hits).select(
         "id",
         "seq",
         "method",
-        price.alias("price"),
+        "price",
         (F.col("quantity") + F.coalesce("moved", F.lit(0))).cast("long").alias("quantity"),
         F.coalesce("flag", "is_available").alias("is_available"),
         F.col(UPDATES).alias("update_counter"),
@@ -160,18 +168,43 @@ def _effects(products: DataFrame, updates: DataFrame, targets: Sequence[str]) ->
 
 def _accumulate_states(rows: DataFrame, over: Over) -> DataFrame:
     window = so_far(over())
-    totals = rows.withColumns(
+    return rows.withColumns(
         {
-            "prices_set": F.count_if("priced").over(window),
+            "price_set": F.last("price_set", ignorenulls=True).over(window),
+            "price_set_at": F.max("price_set_at").over(window),
+            "first_seq": F.min("first_seq").over(window),
             "moved": F.sum("moved").over(window),
             "flag": F.last("flag", ignorenulls=True).over(window),
             UPDATES: F.sum(UPDATES).over(window),
             DELETED_AT: F.min(DELETED_AT).over(window),
         }
     )
-    # Each set price starts a new product. NaN can only come from zero times an overflow.
-    amount = F.nanvl(F.product("amount").over(so_far(over("prices_set"))), F.lit(0.0))
-    return totals.withColumns({"amount": amount, "priced": F.col("prices_set") > 0})
+
+
+def _carry_starts(hits: DataFrame, states: DataFrame, lots: DataFrame) -> DataFrame:
+    """Where a run spans blocks, replace ``start`` by the price with which each block begins."""
+    steps = F.sort_array(F.collect_list("price_step")).alias("steps")
+    blocks = states.where(HEAVY).groupBy("run", "name", "price_set", "block").agg(steps)
+    spanning = blocks.groupBy("run", "name", "price_set").count().where(F.col("count") > 1)
+    spanning = materialize(spanning, "spanning-runs")
+    unpriced = lookup_join(lots, spanning.where(F.isnull("price_set")), ["name"], ["id"])
+    starts = spanning.select("run", "price_set").union(unpriced.select("run", "price"))
+    carried = carry_into_blocks(
+        starts.toDF("key", "start"), blocks.select(F.col("run").alias("key"), "block", "steps")
+    ).withColumnRenamed("key", "run")
+    entered = lookup_join(hits, carried, ["run", "start", "block"], ["id", "seq"], "left")
+    return entered.withColumn("start", F.coalesce("value", "start"))
+
+
+def _with_running_price(hits: DataFrame) -> DataFrame:
+    """Multiply ``start`` by the factors of its block in turn. An unknown price stays unknown."""
+    block = Window.partitionBy("id", "run", "block").orderBy("seq")
+    # Prices are never negative, so stopping each factor at zero stops the price there too.
+    start, factor = F.col("start"), F.coalesce(clamp_lower(F.col("price_step.factor")), F.lit(1.0))
+    term = F.when(F.row_number().over(block) == 1, times(start, factor)).otherwise(factor)
+    # NaN can only come from zero times an overflow.
+    price = F.nanvl(F.product("term").over(so_far(block)), F.lit(0.0))
+    return hits.withColumn("term", term).withColumn("price", F.when(start.isNotNull(), price))
 
 
 def _accumulate_flips(rows: DataFrame, over: Over) -> DataFrame:

@@ -39,5 +39,6 @@ def _calculate(action: Action, value, number):
     if value is None:
         return None
     if action == Action.SCALE:
-        return value * (1 + number / 100)
+        # Taking off 100 % leaves nothing, even of a value that has overflowed.
+        return 0.0 if number == -100 else value * (1 + number / 100)
     return value + number if action == Action.ADD else value - number

@@ -153,6 +153,39 @@ def test_the_length_of_a_run_does_not_change_its_rounding(spark, commands):
     assert replayed[0].price < 100 and math.isfinite(replayed[1].price)
 
 
+@pytest.mark.parametrize("ways", [[], ["tiny_blocks"], ["tiny_blocks", "salted_joins"]], ids=str)
+def test_each_price_in_the_history_equals_that_of_a_replay_up_to_it(spark, request, ways):
+    for way in ways:
+        request.getfixturevalue(way)
+    chance = random.Random(1)
+    methods = ["price_percent"] * 20 + ["quantity_add"] * 9 + ["price_abs"]
+    runs = {
+        "there and back": [("price_percent", 1e12)] * 31 + [("price_percent", -99.9)] * 20,
+        "overflowing": [("price_percent", percent) for percent in [1e200] * 20 + [-100.0, 5.0] * 9],
+        "mixed": [(chance.choice(methods), chance.uniform(-30, 40)) for _ in range(100)],
+    }
+    log = [
+        (len(runs) * seq + turn, name, *command, None)
+        for turn, (name, run) in enumerate(runs.items())
+        for seq, command in enumerate(run)
+    ]
+    lots = [(name, price) for name in runs for price in (0.001, 0.001, 72.7, 1.1, 9.0, 0.0, None)]
+    table = frame(spark, [(n, *lot, 0, True) for n, lot in enumerate(lots)], STOCK)
+
+    def price_after(lot: dict, seq: int) -> float | None:
+        so_far = [command for command in log if command[0] <= seq]
+        return plain_replay([lot], so_far, STOCK_RULES)[0]["price"]
+
+    history = product_history.change_history(table, frame(spark, log, LOG))
+
+    assert sorted(rows_of(history.select("id", "seq", "price"))) == sorted(
+        (lot.id, seq, price_after(lot.asDict(), seq))
+        for lot in table.collect()
+        for seq, name, *_ in log
+        if name == lot.name
+    )
+
+
 @pytest.mark.parametrize("rules", [STOCK_RULES, products.NO_BACKORDER_RULES])
 @pytest.mark.usefixtures("salted_joins", "tiny_blocks")
 def test_a_replay_reads_a_large_log_twice(spark, stock, log, rules):
