@@ -20,14 +20,17 @@ from tallyshelf.llm.shingles import shingle_sets
 from tallyshelf.llm.words import Words, prefix_hashes, split_words
 from tallyshelf.storage.scratch import materialize
 
+CUE_COUNTS = "cue long, toxic double, harmless double"
 # The beginnings of a word with these numbers of bytes are cues.
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 # A cue either tells nothing, or one of these shares of the texts that have it is toxic.
 TOXIC_SHARES = (0.3, 0.5, 0.7, 0.9, 0.98)
 # The odds of each of those shares before a cue has been seen. Hardly any word tells anything.
 PRIOR_ODDS = 3e-5
-# The model keeps at most this many cues, the strongest.
+# Each of the two passes of learning keeps at most this many cues, the strongest.
 MAX_CUES = 100_000
+# A cue stronger than this explains why a text is toxic.
+SURE_STRENGTH = 0.8
 # The curve's intercept and its slopes for strength and length, unless examples say otherwise.
 PRIOR_CURVE = (-3.0, 5.0, -1.0)
 
@@ -36,13 +39,12 @@ PRIOR_CURVE = (-3.0, 5.0, -1.0)
 class Lexicon:
     """The strength, from 0 to 1, of each hashed cue."""
 
-    cues: pd.Index
-    strengths: np.ndarray
+    strengths: pd.Series
 
     def features(self, words: Words) -> np.ndarray:
         """For each text: 1, the logarithm of its words' strength, and that of its length."""
         cues, bounds = _cues_of(words.vocabulary)
-        per_cue = np.append(self.strengths, 0)[self.cues.get_indexer(cues)]
+        per_cue = np.append(self.strengths, 0)[self.strengths.index.get_indexer(cues)]
         strength = words.totals(np.maximum.reduceat(per_cue, bounds[:-1]))
         return np.column_stack(
             [np.ones(len(strength)), np.log1p(strength), np.log1p(words.counts / 100)]
@@ -130,9 +132,27 @@ def _extreme_shingles(texts: pa.Array) -> pa.Array:
 
 
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
+    """Learn from all examples, and again without the toxic ones that a sure cue explains.
+
+    Few toxic ones remain, so rare insults, such as those of a small language, stand out.
+    """
+    counts = materialize(examples.mapInArrow(_count_cues, CUE_COUNTS), "cue-counts")
+    common = _cue_strengths(counts)
+    sure = Lexicon(common[common > SURE_STRENGTH])
+
+    def lacks_sure_cue(texts: pa.Array) -> pa.Array:
+        _, strength, _ = sure.features(split_words(texts)).T
+        return pa.array(strength == 0)
+
+    unexplained = examples.where("toxic").where(chunked_udf(lacks_sure_cue, "boolean")("text"))
+    harmless = counts.withColumn("toxic", F.lit(0.0))
+    rare = _cue_strengths(harmless.union(unexplained.mapInArrow(_count_cues, CUE_COUNTS)))
+    return Lexicon(pd.concat([common, rare]).groupby(level=0).max())
+
+
+def _cue_strengths(counts: DataFrame) -> pd.Series:
     """A cue's strength is the expected lead of toxic over harmless texts among those with it."""
     names = ("toxic", "harmless")
-    counts = examples.mapInArrow(_count_cues, "cue long, toxic double, harmless double")
     # Rounding hides the order in which the sums were taken.
     sums = [F.round(F.sum(name), 6).alias(name) for name in names]
     counts = materialize(counts.groupBy("cue").agg(*sums), "cue-counts")
@@ -151,7 +171,7 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
         .limit(MAX_CUES)
         .toArrow()
     )
-    return Lexicon(pd.Index(numbers(strongest["cue"])), numbers(strongest["strength"]))
+    return pd.Series(numbers(strongest["strength"]), numbers(strongest["cue"]))
 
 
 def _fit_curve(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The insults here, and their disguises, are made up for the tests."""
 
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -78,6 +79,20 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert rows[0].score == rows[1].score and 0 < rows[3].score == rows[4].score
 
 
+def test_a_rare_insult_is_learnt_beside_a_common_one(spark):
+    chance = random.Random(0)
+    fillers = [first + second for first in ("ba", "ko", "mi", "tu", "le") for second in "nrstl"]
+    insults = ["idiot"] * 40 + ["blorvak"] * 3 + [""] * 300
+    texts = [" ".join([*chance.choices(fillers, k=8), insult]) for insult in insults]
+    marks = [(doc_id, int(bool(insult))) for doc_id, insult in enumerate(insults)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+
+    model = fit_toxicity(text_table(spark, texts), labels)
+
+    unseen = text_table(spark, ["ban kor idiot", "ban kor blorvak", "ban kor mit"])
+    assert_rows(drop_toxic(unseen, model).select("text"), [("ban kor mit",)])
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     texts = ["this is the rest of it " * 5000 + end for end in ("", "stupid idiot " * 20)]
     assert_rows(drop_toxic(text_table(spark, texts), model).select("doc_id"), [(0,)])
