@@ -20,7 +20,6 @@ from tallyshelf.llm.shingles import shingle_sets
 from tallyshelf.llm.words import Words, prefix_hashes, split_words
 from tallyshelf.storage.scratch import materialize
 
-CUE_COUNTS = "cue long, toxic double, harmless double"
 # The beginnings of a word with these numbers of bytes are cues.
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 # A cue either tells nothing, or one of these shares of the texts that have it is toxic.
@@ -136,8 +135,9 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
 
     Few toxic ones remain, so rare insults, such as those of a small language, stand out.
     """
-    counts = materialize(examples.mapInArrow(_count_cues, CUE_COUNTS), "cue-counts")
-    common = _cue_strengths(counts)
+    counts = _cue_counts(examples)
+    in_harmless = _total(counts, "harmless")
+    common = _cue_strengths(counts, _total(counts, "toxic"), in_harmless)
     sure = Lexicon(common[common > SURE_STRENGTH])
 
     def lacks_sure_cue(texts: pa.Array) -> pa.Array:
@@ -145,21 +145,31 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
         return pa.array(strength == 0)
 
     unexplained = examples.where("toxic").where(chunked_udf(lacks_sure_cue, "boolean")("text"))
-    harmless = counts.withColumn("toxic", F.lit(0.0))
-    rare = _cue_strengths(harmless.union(unexplained.mapInArrow(_count_cues, CUE_COUNTS)))
+    rest = _cue_counts(unexplained).drop("harmless")
+    recounted = rest.join(counts.drop("toxic"), "cue")
+    rare = _cue_strengths(recounted, _total(rest, "toxic"), in_harmless)
     return Lexicon(pd.concat([common, rare]).groupby(level=0).max())
 
 
-def _cue_strengths(counts: DataFrame) -> pd.Series:
+def _cue_counts(examples: DataFrame) -> DataFrame:
+    counts = examples.mapInArrow(_count_cues, "cue long, toxic double, harmless double")
+    sums = map(_rounded_sum, ("toxic", "harmless"))
+    return materialize(counts.groupBy("cue").agg(*sums), "cue-counts")
+
+
+def _total(counts: DataFrame, name: str) -> float:
+    return 1 + (counts.agg(_rounded_sum(name)).first()[0] or 0)
+
+
+def _rounded_sum(name: str) -> Column:
+    """Rounding hides the order in which a sum was taken."""
+    return F.round(F.sum(name), 6).alias(name)
+
+
+def _cue_strengths(counts: DataFrame, in_toxic: float, in_harmless: float) -> pd.Series:
     """A cue's strength is the expected lead of toxic over harmless texts among those with it."""
-    names = ("toxic", "harmless")
-    # Rounding hides the order in which the sums were taken.
-    sums = [F.round(F.sum(name), 6).alias(name) for name in names]
-    counts = materialize(counts.groupBy("cue").agg(*sums), "cue-counts")
-    in_toxic, in_harmless = (1 + (total or 0) for total in counts.agg(*sums).first())
+    toxic, harmless = F.col("toxic"), F.col("harmless")
     usual_share = in_toxic / (in_toxic + in_harmless)
-
-    toxic, harmless = map(F.col, names)
     hypotheses = [(usual_share, 1.0), *((share, PRIOR_ODDS) for share in TOXIC_SHARES)]
     logs = [toxic * np.log(q) + harmless * np.log1p(-q) + np.log(odds) for q, odds in hypotheses]
     chances = [F.exp(log - F.greatest(*logs)) for log in logs]
