@@ -137,7 +137,9 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """
     counts = _cue_counts(examples)
     in_harmless = _total(counts, "harmless")
-    common = _cue_strengths(counts, _total(counts, "toxic"), in_harmless)
+    cues = _strongest_cues(counts, _total(counts, "toxic"), in_harmless)
+    too_broad = _broad_stems(examples, cues["lead"])
+    common = cues["strength"].drop(too_broad)
     sure = Lexicon(common[common > SURE_STRENGTH])
 
     def lacks_sure_cue(texts: pa.Array) -> pa.Array:
@@ -146,14 +148,30 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
 
     unexplained = examples.where("toxic").where(chunked_udf(lacks_sure_cue, "boolean")("text"))
     rest = _cue_counts(unexplained).drop("harmless")
-    recounted = rest.join(counts.drop("toxic"), "cue")
-    rare = _cue_strengths(recounted, _total(rest, "toxic"), in_harmless)
+    recounted = rest.join(counts.select("cue", "harmless"), "cue")
+    cues = _strongest_cues(recounted, _total(rest, "toxic"), in_harmless)
+    rare = cues["strength"].drop(too_broad, errors="ignore")
     return Lexicon(pd.concat([common, rare]).groupby(level=0).max())
 
 
+def _broad_stems(examples: DataFrame, leads: pd.Series) -> np.ndarray:
+    """The cues, such as ``lose``, that have a smaller lead than a longer one, such as ``loser``."""
+
+    def find_outdone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _example_chunks(batches):
+            cues, bounds = _cues_of(words.vocabulary)
+            longest_first = leads.reindex(cues[::-1])
+            best_so_far = longest_first.groupby(owners(bounds)[::-1]).cummax()
+            yield pa.record_batch({"cue": cues[::-1][longest_first < best_so_far]})
+
+    outdone = examples.where("toxic").mapInArrow(find_outdone, "cue long").distinct()
+    return numbers(outdone.toArrow()["cue"])
+
+
 def _cue_counts(examples: DataFrame) -> DataFrame:
-    counts = examples.mapInArrow(_count_cues, "cue long, toxic double, harmless double")
-    sums = map(_rounded_sum, ("toxic", "harmless"))
+    columns = "cue long, toxic double, harmless double, toxic_texts double"
+    counts = examples.mapInArrow(_count_cues, columns)
+    sums = map(_rounded_sum, counts.columns[1:])
     return materialize(counts.groupBy("cue").agg(*sums), "cue-counts")
 
 
@@ -166,22 +184,26 @@ def _rounded_sum(name: str) -> Column:
     return F.round(F.sum(name), 6).alias(name)
 
 
-def _cue_strengths(counts: DataFrame, in_toxic: float, in_harmless: float) -> pd.Series:
-    """A cue's strength is the expected lead of toxic over harmless texts among those with it."""
+def _strongest_cues(counts: DataFrame, in_toxic: float, in_harmless: float) -> pd.DataFrame:
+    """By cue, the ``lead`` of toxic over harmless texts, and the ``strength``, its expected share.
+
+    A cue needs two toxic texts, so that one wrong label cannot turn a word into an insult.
+    """
     toxic, harmless = F.col("toxic"), F.col("harmless")
     usual_share = in_toxic / (in_toxic + in_harmless)
     hypotheses = [(usual_share, 1.0), *((share, PRIOR_ODDS) for share in TOXIC_SHARES)]
     logs = [toxic * np.log(q) + harmless * np.log1p(-q) + np.log(odds) for q, odds in hypotheses]
     chances = [F.exp(log - F.greatest(*logs)) for log in logs]
     margin = sum(chance * max(2 * q - 1, 0) for chance, q in zip(chances[1:], TOXIC_SHARES))
+    strength = F.round(margin / sum(chances), 6)
     strongest = (
-        counts.where((toxic > harmless) & (toxic > 1))
-        .select("cue", F.round(margin / sum(chances), 6).alias("strength"))
+        counts.where((toxic > harmless) & (F.col("toxic_texts") > 1))
+        .select("cue", strength.alias("strength"), F.round(toxic - harmless, 4).alias("lead"))
         .orderBy(F.desc("strength"), "cue")
         .limit(MAX_CUES)
         .toArrow()
     )
-    return pd.Series(numbers(strongest["strength"]), numbers(strongest["cue"]))
+    return strongest.to_pandas().set_index("cue")
 
 
 def _fit_curve(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -233,6 +255,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, bounds = words.expand(numbered, bounds)
         pairs, repeats = np.unique(owners(bounds) << 32 | found, return_counts=True)
         cue, in_toxic, weight = pairs & 0xFFFFFFFF, toxic[pairs >> 32], 1 + np.log(repeats) / 2
-        sides = {"toxic": in_toxic, "harmless": ~in_toxic}
-        counts = {name: np.bincount(cue, weight * own).astype(float) for name, own in sides.items()}
+        terms = {"toxic": weight * in_toxic, "harmless": weight * ~in_toxic}
+        terms["toxic_texts"] = in_toxic
+        counts = {name: np.bincount(cue, term).astype(float) for name, term in terms.items()}
         yield pa.record_batch({"cue": distinct, **counts})

@@ -79,18 +79,32 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert rows[0].score == rows[1].score and 0 < rows[3].score == rows[4].score
 
 
-def test_a_rare_insult_is_learnt_beside_a_common_one(spark):
+@pytest.fixture(scope="module")
+def small_model(spark):
+    """Learnt from texts of made-up syllables, each with one word that matters."""
     chance = random.Random(0)
     fillers = [first + second for first in ("ba", "ko", "mi", "tu", "le") for second in "nrstl"]
-    insults = ["idiot"] * 40 + ["blorvak"] * 3 + [""] * 300
-    texts = [" ".join([*chance.choices(fillers, k=8), insult]) for insult in insults]
-    marks = [(doc_id, int(bool(insult))) for doc_id, insult in enumerate(insults)]
+    toxic = ["loser"] * 60 + ["blorvak"] * 3 + ["teapot " * 200]
+    harmless = ["loses"] * 4 + [""] * 500
+    texts = [" ".join([*chance.choices(fillers, k=8), word]) for word in toxic + harmless]
+    marks = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    return fit_toxicity(text_table(spark, texts), labels)
 
-    model = fit_toxicity(text_table(spark, texts), labels)
 
-    unseen = text_table(spark, ["ban kor idiot", "ban kor blorvak", "ban kor mit"])
-    assert_rows(drop_toxic(unseen, model).select("text"), [("ban kor mit",)])
+@pytest.mark.parametrize(
+    "word, predicted",
+    [
+        pytest.param("loser", 1, id="a common insult"),
+        pytest.param("losers", 1, id="an unseen form of it"),
+        pytest.param("loses", 0, id="a harmless word that begins like it"),
+        pytest.param("blorvak", 1, id="a rare insult"),
+        pytest.param("teapot", 0, id="a word repeated in one mislabelled text"),
+    ],
+)
+def test_which_words_are_learnt_as_insults(spark, small_model, word, predicted):
+    scored = score_toxicity(text_table(spark, [f"ban {word} kor {word}"]), small_model)
+    assert scored.first().predicted == predicted
 
 
 def test_the_end_of_a_long_text_counts(spark, model):
