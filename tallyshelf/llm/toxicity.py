@@ -141,13 +141,7 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
     too_broad = _broad_stems(examples, cues["lead"])
     common = cues["strength"].drop(too_broad)
     sure = Lexicon(common[common > SURE_STRENGTH])
-
-    def lacks_sure_cue(texts: pa.Array) -> pa.Array:
-        _, strength, _ = sure.features(split_words(texts)).T
-        return pa.array(strength == 0)
-
-    unexplained = examples.where("toxic").where(chunked_udf(lacks_sure_cue, "boolean")("text"))
-    rest = _cue_counts(unexplained).drop("harmless")
+    rest = _cue_counts(examples.where("toxic"), explained_by=sure).drop("harmless")
     recounted = rest.join(counts.select("cue", "harmless"), "cue")
     cues = _strongest_cues(recounted, _total(rest, "toxic"), in_harmless)
     rare = cues["strength"].drop(too_broad, errors="ignore")
@@ -168,9 +162,19 @@ def _broad_stems(examples: DataFrame, leads: pd.Series) -> np.ndarray:
     return numbers(outdone.toArrow()["cue"])
 
 
-def _cue_counts(examples: DataFrame) -> DataFrame:
+def _cue_counts(examples: DataFrame, explained_by: Lexicon | None = None) -> DataFrame:
+    """The counts of each cue in the examples that have no cue of ``explained_by``."""
+
+    # Filtering in a step of its own would give every task a second Python process.
+    def count_unexplained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for toxic, words in _example_chunks(batches):
+            if explained_by:
+                _, strength, _ = explained_by.features(words).T
+                toxic, words = toxic[strength == 0], words.filter(strength == 0)
+            yield _count_cues(toxic, words)
+
     columns = "cue long, toxic double, harmless double, toxic_texts double"
-    counts = examples.mapInArrow(_count_cues, columns)
+    counts = examples.mapInArrow(count_unexplained, columns)
     sums = map(_rounded_sum, counts.columns[1:])
     return materialize(counts.groupBy("cue").agg(*sums), "cue-counts")
 
@@ -247,15 +251,13 @@ def _example_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
             yield numbers(batch["toxic"][rows]), split_words(batch["text"][rows])
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cues(toxic: np.ndarray, words: Words) -> pa.RecordBatch:
     """How many toxic and harmless texts have each cue. Repeats within a text add a little."""
-    for toxic, words in _example_chunks(batches):
-        cues, bounds = _cues_of(words.vocabulary)
-        numbered, distinct = pd.factorize(cues)
-        found, bounds = words.expand(numbered, bounds)
-        pairs, repeats = np.unique(owners(bounds) << 32 | found, return_counts=True)
-        cue, in_toxic, weight = pairs & 0xFFFFFFFF, toxic[pairs >> 32], 1 + np.log(repeats) / 2
-        terms = {"toxic": weight * in_toxic, "harmless": weight * ~in_toxic}
-        terms["toxic_texts"] = in_toxic
-        counts = {name: np.bincount(cue, term).astype(float) for name, term in terms.items()}
-        yield pa.record_batch({"cue": distinct, **counts})
+    cues, bounds = _cues_of(words.vocabulary)
+    numbered, distinct = pd.factorize(cues)
+    found, bounds = words.expand(numbered, bounds)
+    pairs, repeats = np.unique(owners(bounds) << 32 | found, return_counts=True)
+    cue, in_toxic, weight = pairs & 0xFFFFFFFF, toxic[pairs >> 32], 1 + np.log(repeats) / 2
+    terms = {"toxic": weight * in_toxic, "harmless": weight * ~in_toxic, "toxic_texts": in_toxic}
+    counts = {name: np.bincount(cue, term).astype(float) for name, term in terms.items()}
+    return pa.record_batch({"cue": distinct, **counts})

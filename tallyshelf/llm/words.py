@@ -41,6 +41,11 @@ class Words(NamedTuple):
         lengths = np.diff(bounds)[self.uses]
         return values[ranges(bounds[self.uses], lengths)], bounds_of(lengths)[self.bounds]
 
+    def filter(self, wanted: np.ndarray) -> "Words":
+        """The texts marked as ``wanted``, with only their words in the vocabulary."""
+        used, uses = np.unique(self.uses[np.repeat(wanted, self.counts)], return_inverse=True)
+        return Words(self.vocabulary.take(used), uses, bounds_of(self.counts[wanted]))
+
 
 def cut_at(data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray) -> Words:
     """Cut texts before each byte marked in ``starts_word``. Every byte stays in some word."""
