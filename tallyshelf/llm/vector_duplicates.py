@@ -7,7 +7,8 @@ misses nothing. A pair is verified in the first block that admits it, which form
 candidates without writing them out.
 
 Each block's space is cut into cells. A vector lives in one cell and visits the later cells that
-its range touches. Crowded cells are divided into tiles.
+its range touches. Crowded cells are divided into tiles. Where the vectors of a label are too few
+to gain from cutting, all blocks share one cell and are joined side by side in its tiles.
 """
 
 import math
@@ -34,6 +35,8 @@ FINGERPRINT = ["vector_hash", "vector_check"]
 # so all tasks agree on which block admits a pair first.
 GRID = 2.0**24
 ROWS_AT_ONCE = 128
+# The block of a cell that all blocks share.
+EVERY_BLOCK = -1
 
 
 def duplicate_vector_groups(
@@ -97,8 +100,10 @@ def duplicate_vector_groups(
 
 def _seat(vectors: DataFrame, join: "_SubspaceJoin", cell_components: int) -> DataFrame:
     """Each vector in each tile of each cell that it lives in or visits."""
-    space = ["label", "width"]
-    halvings = F.greatest(F.ceil(F.log2(F.sum("width") / cell_components)), F.lit(0))
+    space, cells = ["label", "width"], F.sum("width") / cell_components
+    # Uncut, a space ships each vector once per cell's worth of rows; cut, at least once per block.
+    worth_cutting = cells > F.ceil(F.col("width") / join.block_width)
+    halvings = F.when(worth_cutting, F.ceil(F.log2(cells))).otherwise(0)
     spaces = materialize(vectors.groupBy(*space).agg(halvings.alias("halvings")), "spaces")
     places = F.arrow_udf(join.places, PLACES)("embedding", "halvings")
     placed = lookup_join(vectors, spaces, space, ["node"])
@@ -130,6 +135,10 @@ class _SubspaceJoin:
         found = []
         for kind in np.unique(kinds, axis=0):
             rows = np.flatnonzero((kinds == kind).all(axis=1))
+            if not kind[1]:
+                cell = np.zeros(len(rows), np.int64)
+                found.append((rows, np.full(len(rows), EVERY_BLOCK), cell, cell.astype(bool)))
+                continue
             rotated = self._rotate(_scaled(vectors.take(rows)))
             for block, points in enumerate(rotated):
                 owner, cell, visits = self._cells(points, len(rotated), int(kind[1]))
@@ -150,12 +159,8 @@ class _SubspaceJoin:
         nodes, copies = numbers(tile["node"]), numbers(tile["copies"])
         vectors = _scaled(tile["embedding"])
         norms, rotated = np.linalg.norm(vectors, axis=1), self._rotate(vectors)
-        block, budget = tile["block"][0].as_py(), self._budget(len(rotated))
         links, least = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for left, right, pairs in _range_join(rotated[block], budget, partner_ranges(tile)[0]):
-            for earlier in rotated[:block]:
-                pairs &= _squared_distances(earlier[left], earlier[right]) > budget
-                left, right, pairs = _without_blanks(left, right, pairs)
+        for left, right, pairs in self._candidates(tile, rotated):
             cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
             pairs &= cosines >= self.threshold
             links[left] += pairs @ copies[right]
@@ -165,6 +170,19 @@ class _SubspaceJoin:
         rows = np.flatnonzero(links)
         return pa.record_batch({"node": nodes[rows], "links": links[rows], "b": nodes[least[rows]]})
 
+    def _candidates(
+        self, tile: pa.RecordBatch, rotated: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, their partners and the pairs that a block of the tile is the first to admit."""
+        own, budget = tile["block"][0].as_py(), self._budget(len(rotated))
+        first_partners, _ = partner_ranges(tile)
+        for block in range(len(rotated)) if own == EVERY_BLOCK else [own]:
+            for left, right, pairs in _range_join(rotated[block], budget, first_partners):
+                for earlier in rotated[:block]:
+                    pairs &= _squared_distances(earlier[left], earlier[right]) > budget
+                    left, right, pairs = _without_blanks(left, right, pairs)
+                yield left, right, pairs
+
     def _rotate(self, vectors: np.ndarray) -> np.ndarray:
         """The directions in grid units, by block, row and coordinate.
 

@@ -1,6 +1,9 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from tallyshelf.llm import vector_duplicates
 from tallyshelf.llm.queries import near_duplicate_vectors, read_corpus_table
 from tallyshelf.llm.vector_duplicates import duplicate_vector_groups
 from tests.llm.odd_rows import ODD_VECTORS, vector_table
@@ -31,7 +34,13 @@ def clustered(width: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "width, block_width, cell_rows, threshold",
-    [(64, 8, 10_000, 0.98), (64, 8, 40, 0.98), (13, 2, 20, 0.98), (3, 8, 50, 0.9)],
+    [
+        (64, 8, 10_000, 0.98),
+        (64, 8, 200, 0.98),
+        (64, 8, 40, 0.98),
+        (13, 2, 20, 0.98),
+        (3, 8, 50, 0.9),
+    ],
 )
 def test_any_cells_and_tiles_give_the_brute_force_result(
     spark, width, block_width, cell_rows, threshold
@@ -48,6 +57,13 @@ def test_the_corpus(spark, corpus_dir):
     assert_rows(near_duplicate_vectors(spark, corpus_dir), plain_groups(rows, 0.98))
 
 
+def test_the_vectors_of_small_labels_are_shipped_once(spark, corpus_dir):
+    embeddings = read_corpus_table(spark, corpus_dir, "embeddings")
+    with patch.object(vector_duplicates, "map_tiles", wraps=vector_duplicates.map_tiles) as spy:
+        duplicate_vector_groups(embeddings)
+    assert 0 < spy.call_args.args[0].count() <= embeddings.count()
+
+
 def test_odd_rows(spark):
     extreme = [(12, [1e300, 1e290, 0.0], 1), (13, [1e-300, 0.0, 0.0], 1)]
     assert_rows(
