@@ -40,6 +40,8 @@ PIECES = (
 )
 # Row, sequence and step ids have the number of their task above this many bits.
 TASK_SHIFT = 36
+# This many documents are worth a task of their own, however short they are.
+TASK_DOCUMENTS = 2048
 
 
 class Piece(NamedTuple):
@@ -72,9 +74,7 @@ def pack_documents(
     tiers = sorted(tiers)
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("Tiers must be positive, and a step must hold the longest of them")
-    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    tasks = min(math.ceil(text_bytes / group_bytes), shuffle_partitions(documents.sparkSession))
-    dtype = encoder.dtype
+    tasks, dtype = _task_count(documents, group_bytes), encoder.dtype
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous, copy = None, -1
@@ -178,6 +178,18 @@ def plan_steps(
     return steps, seats
 
 
+def _task_count(documents: DataFrame, group_bytes: int) -> int:
+    """Every partition, unless few documents would leave them without a whole group each.
+
+    Counting rows reads no text, so a large corpus is read only to tokenize it.
+    """
+    partitions = shuffle_partitions(documents.sparkSession)
+    if documents.count() >= partitions * TASK_DOCUMENTS:
+        return partitions
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return min(math.ceil(text_bytes / group_bytes), partitions)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with about ``group_bytes`` of ids, however they were batched."""
     held, room = [], group_bytes
