@@ -64,14 +64,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``. Each result is written as Parquet and read again.
 
     The results are committed under ``output``, if one is given, and a rerun after a stop goes on
-    from the last stage that was finished.
+    from the last stage that was finished. An ``output`` begun from other tables is refused.
     """
     store = Store(spark, output) if output else scratch_store(spark)
+    tables = sf_dir.rstrip("/")
+    if store.progress.get("tables", tables) != tables:
+        raise ValueError(f"{output} holds stages of {store.progress['tables']}, not of {tables}")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
-            if name not in store:
-                store.publish(name, stage(spark, docs, sf_dir))
+        if name not in store:
+            with scratch_scope(), store.transaction(tables=tables) as writes:
+                writes.replace(name, stage(spark, docs, sf_dir))
         docs = store.read(name)
     return docs
 
