@@ -38,6 +38,8 @@ def test_odd_and_empty_corpora_pass_through_despite_a_stop(spark, tmp_path, requ
     documents.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
     with stop_at_commit(2), pytest.raises(Stopped):
         corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="holds stages of"):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", f"{tmp_path}/out")
 
     packed = ids_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
 
