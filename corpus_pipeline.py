@@ -9,6 +9,7 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshelf.llm.arrays import CHUNK_BYTES
 from tallyshelf.llm.language_id import drop_unidentified
 from tallyshelf.llm.language_model import TextModel
 from tallyshelf.llm.mixing import apply_mix, cycling_weights, plan_mix
@@ -25,29 +26,45 @@ from tallyshelf.session import build_session
 from tallyshelf.storage.scratch import scratch_scope
 from tallyshelf.storage.store import Store, scratch_store
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a chunk at a time, unless it names a size itself.
+
+    The operators work on chunks anyway, and both the JVM and Python hold copies of each batch.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's languages."""
+    use_small_batches(spark)
     return drop_unidentified(docs, TextModel.fit(docs))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the labelled ones finds toxic."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of texts that share 80 % of their five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document from zero to three times, so that the sources meet their weights."""
+    use_small_batches(spark)
     return apply_mix(docs, plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, with their token ids."""
+    use_small_batches(spark)
     return pack_documents(docs, sequence_encoder(spark))
 
 
