@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tallyshelf.functions.text import WHITE_SPACE, quote_pattern
-from tallyshelf.sources.binary import decode_message_pack, decode_pickle, decode_records
+from tallyshelf.sources.binary import decode_pickle, decode_records, message_pack_items
 from tallyshelf.sources.files import CONTENT, RECORDS_BEFORE, with_content
 
 RECORDS = "records"
@@ -143,7 +143,10 @@ class JsonArray(ListOfMaps):
 
 @dataclass(frozen=True)
 class BinaryList(ListOfMaps):
-    """A format that Spark cannot read, with a function that decodes one file to Python values."""
+    """A format that Spark cannot read, with a function that decodes one file to Python values.
+
+    In place of a list, the function may give an iterator, so that the records are never all held.
+    """
 
     decode: Callable[[bytes], object]
 
@@ -153,7 +156,7 @@ class BinaryList(ListOfMaps):
 
 KEY_VALUE_TEXT = KeyValueText()
 JSON_ARRAY = JsonArray()
-MESSAGE_PACK = BinaryList(decode_message_pack)
+MESSAGE_PACK = BinaryList(message_pack_items)
 PICKLE = BinaryList(decode_pickle)
 
 

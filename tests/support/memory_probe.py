@@ -1,6 +1,7 @@
 """Watching what a Python worker holds while it decodes files."""
 
 import sys
+import tracemalloc
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -23,6 +24,21 @@ def probed(file_format: BinaryList, key: str) -> BinaryList:
     return BinaryList(decode_with_reading)
 
 
+def traced(file_format: BinaryList, key: str) -> BinaryList:
+    """The format, with an empty file giving the peak bytes of Python objects of the file before."""
+    decode = file_format.decode
+
+    def decode_or_report(content: bytes) -> object:
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if not content:
+            return [{key: peak}]
+        tracemalloc.start()
+        return decode(content)
+
+    return BinaryList(decode_or_report)
+
+
 def assert_level(readings: Sequence[str]) -> None:
     """Neither Python objects nor Arrow arrays piled up between the readings."""
     objects, arrow_bytes = zip(*(map(int, reading.split()) for reading in readings))

@@ -240,3 +240,17 @@ def test_records_stay_with_their_files_across_batches(spark, configure, monkeypa
     for file_id, length in lengths.items():
         expected += [(file_id, at + 1, str(file_id)) for at in range(length or 0)]
     assert_rows(records.drop("file_name"), expected)
+
+
+@pytest.mark.parametrize(
+    "file_format, encode", [(MESSAGE_PACK, message_pack), (PICKLE, pickle.dumps)]
+)
+def test_a_file_of_several_slices_is_read_whole_or_not_at_all(
+    spark, monkeypatch, file_format, encode
+):
+    monkeypatch.setattr(binary, "SLICE_RECORDS", 3)
+    files = [[{"a": str(number)} for number in range(length)] for length in (0, 2, 3, 4, 6, 10)]
+    assert scanned(spark, file_format, list(map(encode, files))) == files
+    whole = encode(files[-1])
+    late_faults = [whole[:-1], whole + b"\x00", encode([*files[-1], None])]
+    assert_all_unreadable(spark, file_format, late_faults)
